@@ -30,8 +30,9 @@ TRAINING_END = datetime(2024, 3, 1, tzinfo=timezone.utc)
 ENTRY_FACTORS = ("referral_source", "homeclub", "entry_hour", "entry_weekday")
 
 _HASHED_SLOTS = 2**14
-# The precision of the zero-centred prior on each coefficient and on each referrer's offset.
-_PRIOR_PRECISION = 4.0
+# Precisions of the zero-centred priors, which keep rare values and new referrers near the mean.
+_FACTOR_PRECISION = 10.0
+_REFERRER_PRECISION = 4.0
 _OFFSETS_SCHEMA = "referrer_id string, offset double"
 
 
@@ -62,7 +63,7 @@ class EffectsModel:
             regression = (LogisticRegression if self.binary else LinearRegression)(
                 labelCol="_label",
                 weightCol="_weight",
-                regParam=_PRIOR_PRECISION / cells.seen["weight"],
+                regParam=_FACTOR_PRECISION / cells.seen["weight"],
                 standardization=False,
                 tol=1e-5,
             )
@@ -71,7 +72,7 @@ class EffectsModel:
         # One Newton step from zero, which is exact for least squares.
         expected = self._expectation(F.col("_score"))
         curvature = expected * (1 - expected) if self.binary else F.lit(1.0)
-        offset = F.sum(F.col("_label") - expected) / (F.sum(curvature) + _PRIOR_PRECISION)
+        offset = F.sum(F.col("_label") - expected) / (F.sum(curvature) + _REFERRER_PRECISION)
         scored = self._scored(known.where(F.isnotnull("referrer_id")), path)
         offsets = scored.groupBy("referrer_id").agg(offset.alias("offset"))
         offsets.write.parquet(folders.child(path, "offsets"))

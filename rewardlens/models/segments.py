@@ -62,7 +62,11 @@ def referrer_segments(
     # Referrers with equal habits are one weighted point, so there are far fewer points than members.
     points = habits.rows.groupBy(*_HABITS).count().withColumn("features", features)
     with ScratchTable(points) as saved:
-        learners = [KMeans(k=segments, weightCol="count", maxIter=100, seed=seed) for seed in _SEEDS]
+        # The block solver fails when there are fewer points than segments.
+        learners = [
+            KMeans(k=segments, weightCol="count", maxIter=100, solver="row", seed=seed)
+            for seed in _SEEDS
+        ]
         fits = side_by_side(spark, [partial(learner.fit, saved.rows) for learner in learners])
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
 

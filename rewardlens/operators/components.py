@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rewardlens.operators.forests import trace_roots
 from rewardlens.operators.joins import join_evenly, lookup
 from rewardlens.operators.stacking import stack
 from rewardlens.sources.scratch import ScratchTable
@@ -59,6 +60,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     found = [edges.limit(0).toDF("node", "component")]
     for attempt in count():
         edges, remaining = _trim(edges)
+        if remaining and attempt:
+            edges, remaining = _cut_tails(edges)
         if not remaining:
             break
         best = _best_reachable(edges, attempt)
@@ -104,13 +107,38 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
         before = remaining
 
 
+def _cut_tails(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Drop whole chains that lead in from nowhere or out to nowhere, which trimming only shortens.
+
+    In each direction a node points to its only predecessor, or to itself if it has several. Nodes
+    whose pointers end at a node without a predecessor cannot lie on a circle.
+    """
+    arcs = _both_ways(edges).select(
+        F.struct("forward", F.col("node").alias("id")).alias("before"),
+        F.struct("forward", F.col("onward").alias("id")).alias("node"),
+    )
+    first, last = F.min("before"), F.max("before")
+    parents = (
+        stack([arcs, arcs.select(F.col("before").alias("node"))])
+        .groupBy("node")
+        .agg(F.when(first != last, F.col("node")).otherwise(first).alias("parent"))
+    )
+    stuck = trace_roots(parents).where(F.isnull("root"))
+    kept = stuck.groupBy(F.col("node.id").alias("node")).count().where("count = 2")
+    return _save_edges(with_both_ends(edges, kept, "count").select("src", "dst"))
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, onward)")
+
+
 def _best_reachable(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with ``best``: the best-ranked nodes ``upstream`` and ``downstream`` of it.
 
     Both directions spread in the same passes. Besides hearing from its neighbours, a node adopts
     the best node's own best node, which skips over long stretches of a chain.
     """
-    arcs = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, onward)")
+    arcs = _both_ways(edges)
     state = (
         edges.select(F.explode(F.array("src", "dst")).alias("node"))
         .distinct()

@@ -46,7 +46,7 @@ def lookup(
     ``spread_by`` names columns that vary among the rows whose key is null. Rows for which
     ``only_if`` is not true stay in the result without a match.
     """
-    return _join(rows, table, keys, "left", _salt_or_scatter(F.lit(0), keys, spread_by, only_if))
+    return _join(rows, table, keys, "left", _salt_or_scatter(_zero(keys), keys, spread_by, only_if))
 
 
 def lookup_all(

@@ -29,9 +29,11 @@ def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int | No
     """
     files = _reader(spark, files_per_batch).schema("value string").text(str(folder), wholetext=True)
     lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    return files.select(
-        F.col("_metadata.file_name").alias("file_name"), F.posexplode(lines).alias("place", "line_text")
-    ).select("file_name", (F.col("place") + 1).cast("bigint").alias("line_no"), "line_text")
+    # Spark gives the name as part of a URI, in which a plus sign is not a space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    numbered = files.select(name.alias("file_name"), F.posexplode(lines).alias("place", "line_text"))
+    line_no = (F.col("place") + 1).cast("bigint")
+    return numbered.select("file_name", line_no.alias("line_no"), "line_text")
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
