@@ -4,12 +4,12 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 from inspect import getdoc, signature
 
 from pyspark.sql import SparkSession
 
-from rewardlens.catalog import REPORTS, TOPICS
+from rewardlens.catalog import REPORTS, TOPICS, Report
 from rewardlens.jobs import merges, refresh
 from rewardlens.jobs.backfill import MonthlyReport
 from rewardlens.jobs.reward_audit import (
@@ -17,6 +17,7 @@ from rewardlens.jobs.reward_audit import (
     DEFAULT_OUTPUT,
     ROWS_PER_FILE,
     UnknownZoneError,
+    UnsafeOutputError,
     run_reward_audit,
 )
 from rewardlens.plans.audit import audited_rows
@@ -48,6 +49,14 @@ STREAMS = {
     "payments": (payments.match_payments, [REFERRALS, PAYMENTS]),
 }
 
+_SETTING_READERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda seconds: timedelta(seconds=float(seconds)),
+}
+
 log = logging.getLogger("rewardlens")
 
 
@@ -62,12 +71,23 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _report_arguments(report: Report, options: argparse.Namespace) -> dict:
+    """The audit date and the ``--set`` values, each read as the type of its parameter's default."""
+    defaults = {name: part.default for name, part in list(signature(report).parameters.items())[2:]}
+    arguments = {"as_of": options.as_of} if "as_of" in defaults else {}
+    for setting in options.set:
+        name, _, text = setting.partition("=")
+        if name not in defaults:
+            raise SystemExit(f"{options.name} takes {', '.join(defaults) or 'no settings'}, not {name}")
+        arguments[name] = _SETTING_READERS.get(type(defaults[name]), str)(text)
+    return arguments
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     report = REPORTS[options.name]
-    dated = {"as_of": options.as_of} if "as_of" in signature(report).parameters else {}
-    rows = report(spark, options.input, **dated)
+    rows = report(spark, options.input, **_report_arguments(report, options))
     if options.format == "csv":
-        write_csv(rows, options.output, replace=False)
+        write_csv(rows, options.output)
     else:
         rows.write.parquet(options.output)
 
@@ -148,6 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, "write one report to a new folder")
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="a name from 'list'")
     report.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    report.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report"
+    )
 
     backfill = command("backfill", _backfill, "publish the report by month, resuming where it stopped")
     backfill.add_argument("--most-months", type=int, help="stop after so many months")
@@ -189,7 +212,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         use_environment_credentials(session)
         options.run(session, options)
-    except (MissingInputError, UnknownZoneError) as error:
+    except (MissingInputError, UnknownZoneError, UnsafeOutputError) as error:
         log.error("%s", error)
         return 1
     finally:

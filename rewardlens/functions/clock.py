@@ -59,19 +59,20 @@ def is_known_zone(zone: Column) -> Column:
 
 def wall_clock(moment: Column | str, zone: Column) -> Column:
     """What the clocks of each row's zone show at the instant; null for an unknown zone."""
-    return _shown_in(moment, F.when(is_known_zone(zone), zone))
+    # Most rows are at home, and a constant zone is looked up once instead of on every row.
+    at_home = F.when(zone == HOME_ZONE, F.from_utc_timestamp(moment, HOME_ZONE))
+    return _read_in_utc(at_home.when(is_known_zone(zone), F.from_utc_timestamp(moment, zone)))
 
 
 def home_clock(moment: Column | str) -> Column:
     """What the clocks of the home zone show at the instant."""
-    return _shown_in(moment, F.lit(HOME_ZONE))
+    return _read_in_utc(F.from_utc_timestamp(moment, HOME_ZONE))
 
 
-def _shown_in(moment: Column | str, zone: Column) -> Column:
-    # A cast to timestamp_ntz would go through the session's zone; counting from the epoch does not.
+def _read_in_utc(moment: Column) -> Column:
+    # A cast to timestamp_ntz would use the session's zone; counting from the epoch does not.
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch)
-    return F.convert_timezone(F.lit("UTC"), zone, in_utc)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch)
 
 
 def local_day(moment: Column | str) -> Column:

@@ -5,6 +5,7 @@ from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -20,3 +21,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def holds(condition: Column) -> Column:
     """True only where the condition is known to be true; never null."""
     return condition.eqNullSafe(True)
+
+
+def sum_where(condition: Column, amount: Column) -> Column:
+    """The aggregate sum of the amounts for which the condition is true; 0 if it never is."""
+    return F.sum(F.when(condition, amount).otherwise(0))

@@ -43,5 +43,5 @@ def report_pseudonymized_export(
     """Write the pseudonymised report to a new folder as headed CSV files, and return what they hold."""
     output_path = output_path or new_folder(spark, "export")
     export = pseudonymize(audited_rows(spark, source, as_of), salt)
-    write_csv(export, output_path, replace=False)
+    write_csv(export, output_path)
     return read_csv(spark, output_path, export.schema.toDDL(), multiline=True)

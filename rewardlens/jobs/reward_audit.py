@@ -2,6 +2,7 @@
 
 import logging
 import math
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ DEFAULT_OUTPUT = "result"
 # About 4 GB of report. A longer report is spread over several files, written side by side.
 ROWS_PER_FILE = 10_000_000
 
+# CSV files, and what Spark leaves beside them after a finished or a stopped write.
+_REPORT_FILE = re.compile(r".*\.csv|.*\.crc|_.*|\.spark-staging.*")
+
 log = logging.getLogger(__name__)
 
 
@@ -32,6 +36,10 @@ class UnknownZoneError(ValueError):
     """A claimed payment names a time zone that does not exist, so it cannot be audited."""
 
 
+class UnsafeOutputError(ValueError):
+    """The output folder holds something other than an earlier report."""
+
+
 def run_reward_audit(
     spark: SparkSession,
     input_prefix: str = DEFAULT_INPUT,
@@ -49,9 +57,7 @@ def run_reward_audit(
     available to SQL as temporary views.
     """
     use_environment_credentials(spark)
-    for spec in SOURCE_TABLES:
-        if folders.contains(spark, output_path, folders.child(input_prefix, f"{spec.name}.csv")):
-            raise ValueError(f"replacing {output_path} would destroy the input {spec.name}")
+    _require_replaceable(spark, output_path, input_prefix)
 
     log.info("Reading the exports under %s", input_prefix)
     tables = load_csv_tables(spark, input_prefix, multiline=multiline)
@@ -62,11 +68,22 @@ def run_reward_audit(
 
     with ScratchTable(with_row_ids(judge(enriched, as_of)), length=F.count("*")) as report:
         length = report.seen["length"]
-        write_csv(report.rows, output_path, files=max(1, math.ceil(length / rows_per_file)))
+        files = max(1, math.ceil(length / rows_per_file))
+        write_csv(report.rows, output_path, files=files, replace=True)
     log.info("Wrote %d report rows to %s", length, output_path)
     return length
 
 
+def _require_replaceable(spark: SparkSession, output_path: str, input_prefix: str) -> None:
+    """Refuse an output folder that holds the input, or anything that a report does not consist of."""
+    for spec in SOURCE_TABLES:
+        if folders.contains(spark, output_path, folders.child(input_prefix, f"{spec.name}.csv")):
+            raise UnsafeOutputError(f"replacing {output_path} would destroy the input {spec.name}")
+    for name in folders.names_in(spark, output_path):
+        if not _REPORT_FILE.fullmatch(name):
+            raise UnsafeOutputError(f"{output_path} holds {name}, which is no part of a report")
+
+
 def require_known_zones(tables: Tables) -> None:
     """Raise if a payment that some referral claims has an unknown zone. A null zone is allowed."""
     zone = F.col("timezone_transaction")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.functions.clock import local_day
+from rewardlens.functions.logic import sum_where
 from rewardlens.operators.joins import lookup
 from rewardlens.plans.entities import current_referrals, with_current_profile
 from rewardlens.sources.scratch import checkpoint
@@ -81,7 +82,7 @@ def forecast_volumes(history: DataFrame, start: date, days: int) -> DataFrame:
     weighted = F.col("referrals") * F.pow(0.5, -offset / _HALF_LIFE)
     clubs = past.groupBy("homeclub").agg(
         F.sum(weighted).alias("mass"),
-        F.array(*[F.sum(F.when(weekday == day, weighted).otherwise(0)) for day in range(7)]).alias("own"),
+        F.array(*[sum_where(weekday == day, weighted) for day in range(7)]).alias("own"),
     )
     borrowed = _BORROWED_REFERRALS * F.get(F.lit(shape.shares), weekday)
     share = (F.get("own", weekday) + borrowed) / (F.col("mass") + _BORROWED_REFERRALS)

@@ -60,6 +60,7 @@ def lookup_all(
     """Left join to a table with any number of rows per key: one result row for each match.
 
     A crowded key's rows are dealt out over several salts, and each left row visits them all.
+    Rows are dealt by their hash, so drop exact copies first if there may be many.
     """
     keys = list(keys)
     table = table.where(all_of(F.isnotnull(key) for key in keys))

@@ -76,16 +76,19 @@ def narrowed_to(tables: Tables, referrals: DataFrame) -> Tables:
     return tables.replacing(sides | {REFERRALS.name: referrals})
 
 
-def audit_report(
-    spark: SparkSession, source: Source, as_of: date | None = PERIOD_CLOSE
-) -> DataFrame:
-    """The 22-column audit report. Pass ``as_of=None`` to audit as of today.
+def audit_report(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
+    """The 22-column audit report as of a date, today by default.
 
     A referral has a row for each combination of its matches, so ``referral_id`` may repeat.
     """
     return with_row_ids(audited_rows(spark, source, as_of))
 
 
+def closing_audit_report(spark: SparkSession, source: Source) -> DataFrame:
+    """The audit report as of the close of the reporting period."""
+    return audit_report(spark, source, PERIOD_CLOSE)
+
+
 def reward_rule_flags(
     spark: SparkSession, source: Source, as_of: date | None = PERIOD_CLOSE
 ) -> DataFrame:

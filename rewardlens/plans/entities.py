@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rewardlens.functions.clock import micros_between
 from rewardlens.functions.logic import holds
+from rewardlens.functions.parsing import parse_reward_days
 from rewardlens.operators.cleaning import clean_values
 from rewardlens.operators.dedup import first_per_key
 from rewardlens.operators.joins import flag_matches, lookup
@@ -21,12 +22,14 @@ from rewardlens.sources.schemas import (
     MEMBERS,
     PAYMENTS,
     REFERRALS,
+    REWARDS,
     STATUSES,
     TableSpec,
 )
 from rewardlens.sources.tables import Tables
 
 STATUS_ID = "user_referral_status_id"
+PROFILE_COLUMNS = ("name", "phone_number", "homeclub", "membership_expired_date", "is_deleted")
 
 
 def typed(raw: DataFrame, spec: TableSpec, *columns: str) -> DataFrame:
@@ -58,15 +61,28 @@ def member_rows(raw: DataFrame) -> DataFrame:
     return with_club_in_capitals(typed(raw, MEMBERS)).where(F.isnotnull(MEMBERS.key))
 
 
+def current_members(tables: Tables, *columns: str) -> DataFrame:
+    """The id and the named columns of each member's most recently logged profile, deleted or not."""
+    logged = member_rows(tables[MEMBERS]).select(MEMBERS.key, LOG_ID, *columns)
+    return first_per_key(logged, [MEMBERS.key], [F.desc(LOG_ID)]).drop(LOG_ID)
+
+
 def with_current_profile(referrals: DataFrame, tables: Tables, *columns: str) -> DataFrame:
-    """Add columns of the referrer's most recently logged profile, deleted or not."""
-    logged = member_rows(tables[MEMBERS]).select(
-        F.col(MEMBERS.key).alias("referrer_id"), LOG_ID, *columns
-    )
-    current = first_per_key(logged, ["referrer_id"], [F.desc(LOG_ID)]).drop(LOG_ID)
+    """Add columns of the referrer's current profile."""
+    current = current_members(tables, *columns).withColumnRenamed(MEMBERS.key, "referrer_id")
     return lookup(referrals, current, ["referrer_id"], spread_by=referrals.columns)
 
 
+def reward_worth(tables: Tables) -> DataFrame:
+    """The rewards that are worth something, each id with its greatest number of ``reward_days``."""
+    return (
+        typed(tables[REWARDS], REWARDS)
+        .groupBy(F.col("id").alias("referral_reward_id"))
+        .agg(F.max(parse_reward_days(F.col("reward_value"))).alias("reward_days"))
+        .where("reward_days > 0")
+    )
+
+
 def status_ids(raw_statuses: DataFrame, description: str) -> DataFrame:
     """The status ids that have this description, possibly among others."""
     statuses = typed(raw_statuses, STATUSES).where(F.col("description") == description)
@@ -79,11 +95,15 @@ def with_status_flag(referrals: DataFrame, tables: Tables, description: str, fla
     return flag_matches(referrals, ids, [STATUS_ID], flag, spread_by=[REFERRALS.key])
 
 
+def time_with_status(status: str) -> Column:
+    """A cleaned payment row's time if its status is this one in any case, else null."""
+    return F.when(F.lower("transaction_status") == status.lower(), F.col("transaction_at"))
+
+
 def payment_rows(raw: DataFrame) -> DataFrame:
     """Each payment row's ``transaction_id``, and ``paid_at`` if it is paid and has a time."""
     payments = typed(raw, PAYMENTS, "transaction_id", "transaction_status", "transaction_at")
-    paid_at = F.when(F.lower("transaction_status") == PAID.lower(), F.col("transaction_at"))
-    return payments.select("transaction_id", paid_at.alias("paid_at"))
+    return payments.select("transaction_id", time_with_status(PAID).alias("paid_at"))
 
 
 def with_next_payment(claims: DataFrame, payments: DataFrame, *, strictly: bool = False) -> DataFrame:

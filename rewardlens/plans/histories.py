@@ -1,25 +1,30 @@
-"""What the two change logs say: grants over time, and versions of members."""
+"""What the histories say: grants over time, states of referrals and versions of members."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardlens.functions.clock import local_month, whole_seconds_between
+from rewardlens.functions.clock import HOUR, local_month, micros_between, whole_seconds_between
 from rewardlens.functions.logic import holds
-from rewardlens.functions.parsing import parse_reward_days
-from rewardlens.operators.joins import join_evenly, lookup, lookup_all
+from rewardlens.operators.joins import join_evenly, lookup
 from rewardlens.operators.ordered import consecutive_runs
+from rewardlens.operators.stacking import stack
 from rewardlens.plans.entities import (
+    PROFILE_COLUMNS,
+    STATUS_ID,
     current_referrals,
     grant_events,
     grant_summaries,
     member_rows,
     payment_rows,
+    reward_worth,
+    time_with_status,
     typed,
 )
-from rewardlens.sources.schemas import GRANT_LOGS, LOG_ID, MEMBERS, PAYMENTS, REFERRALS, REWARDS
+from rewardlens.programme import PAID, REFUNDED
+from rewardlens.sources.schemas import GRANT_LOGS, LOG_ID, MEMBERS, PAYMENTS, REFERRALS
+from rewardlens.sources.scratch import checkpoint
 from rewardlens.sources.tables import Source, open_tables
 
-PROFILE_COLUMNS = ("name", "phone_number", "homeclub", "membership_expired_date", "is_deleted")
 DELAY_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
@@ -29,14 +34,11 @@ def ungranted_rewards(spark: SparkSession, source: Source) -> DataFrame:
     The state is 'no_log', 'never_granted', 'disputed' (the latest rows disagree) or 'revoked'.
     """
     tables = open_tables(spark, source)
-    worth = typed(tables[REWARDS], REWARDS).select(
-        F.col("id").alias("referral_reward_id"), parse_reward_days(F.col("reward_value")).alias("days")
-    )
     claims = typed(tables[REFERRALS], REFERRALS, "referral_id", "referral_reward_id").dropna()
     carried = (
-        join_evenly(claims, worth.where("days > 0").distinct(), ["referral_reward_id"])
+        join_evenly(claims, reward_worth(tables), ["referral_reward_id"])
         .groupBy("referral_id")
-        .agg(F.max("days").alias("reward_days"))
+        .agg(F.max("reward_days").alias("reward_days"))
     )
     state = (
         F.when(F.isnull("ever_granted"), "no_log")
@@ -51,6 +53,38 @@ def ungranted_rewards(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def refunded_rewards(spark: SparkSession, source: Source) -> DataFrame:
+    """Rewards that stand granted although their payment was refunded and not paid again.
+
+    The audit leaves these valid or undecided, because none of its rules looks at refunds.
+    """
+    tables = open_tables(spark, source)
+    refunds = (
+        typed(tables[PAYMENTS], PAYMENTS)
+        .groupBy("transaction_id")
+        .agg(
+            F.max(time_with_status(REFUNDED)).alias("refunded_at"),
+            F.max(time_with_status(PAID)).alias("paid_at"),
+        )
+        .where("refunded_at >= coalesce(paid_at, refunded_at)")
+    )
+    granted = grant_summaries(grant_events(tables[GRANT_LOGS])).where("any_granted")
+    return (
+        current_referrals(tables, "referrer_id", "referral_reward_id", "transaction_id")
+        .transform(join_evenly, reward_worth(tables), ["referral_reward_id"])
+        .transform(join_evenly, refunds, ["transaction_id"])
+        .transform(join_evenly, granted, ["referral_id"])
+        .select(
+            "referral_id",
+            "referrer_id",
+            "transaction_id",
+            "reward_days",
+            "first_granted_at",
+            "refunded_at",
+        )
+    )
+
+
 def grant_state_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Each referral's grant log as alternating periods in which the reward stood granted or not.
 
@@ -81,8 +115,10 @@ def grant_state_at_payment(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("paid_at").alias("paid_at"))
         .dropna()
     )
-    paid = join_evenly(current_referrals(tables, "transaction_id"), first_paid, ["transaction_id"])
-    logged = lookup_all(paid, grant_events(tables[GRANT_LOGS]), ["referral_id"])
+    claims = current_referrals(tables, "transaction_id")
+    paid = checkpoint(join_evenly(claims, first_paid, ["transaction_id"]))
+    # Unlike a left join, an inner join can be split where one referral has most of the log.
+    logged = stack([paid, join_evenly(paid, grant_events(tables[GRANT_LOGS]), ["referral_id"])])
 
     logged_at, granted = F.col("logged_at"), F.col("granted")
     by_then = logged_at <= F.col("paid_at")
@@ -114,6 +150,31 @@ def approx_grant_delay_quantiles(
     )
 
 
+def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
+    """How often referrals move from one status id to another, and after how many hours on average.
+
+    Moves out of a final status point to corrections or to tampering. States without a time or a
+    status are passed over, and of those at one instant the smallest status id counts.
+    """
+    raw = open_tables(spark, source)[REFERRALS]
+    states = (
+        typed(raw, REFERRALS, "referral_id", "updated_at", STATUS_ID)
+        .groupBy("referral_id", "updated_at")
+        .agg(F.min(STATUS_ID).alias("status_id"))
+        .dropna()
+    )
+    spells = checkpoint(consecutive_runs(states, ["referral_id"], "updated_at", ["status_id"]))
+    following = spells.selectExpr("referral_id", "run_no - 1 AS run_no", "status_id AS to_status_id")
+    return (
+        join_evenly(spells, following.where("run_no > 0"), ["referral_id", "run_no"])
+        .groupBy(F.col("status_id").alias("from_status_id"), "to_status_id")
+        .agg(
+            F.count("*").alias("moves"),
+            F.avg(micros_between("run_start", "next_start") / HOUR).alias("mean_hours"),
+        )
+    )
+
+
 def member_history_versions(spark: SparkSession, source: Source) -> DataFrame:
     """The member log as numbered versions, one for each real change of the profile."""
     logged = member_rows(open_tables(spark, source)[MEMBERS]).distinct()

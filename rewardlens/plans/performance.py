@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from rewardlens.functions.clock import HOUR, local_day, local_month, month_label
 from rewardlens.functions.logic import holds
-from rewardlens.operators.dedup import top_per_key
-from rewardlens.operators.joins import flag_matches, lookup
+from rewardlens.operators.dedup import first_per_key, top_per_key
+from rewardlens.operators.joins import flag_matches, join_evenly, lookup
 from rewardlens.operators.ordered import exact_percentiles, join_history, look_back
 from rewardlens.operators.series import daily_sums, running_total
 from rewardlens.plans.cleaned import clean_table
@@ -18,12 +18,14 @@ from rewardlens.plans.entities import (
     current_referrals,
     grant_events,
     payment_rows,
+    reward_worth,
+    time_with_status,
     typed,
     with_current_profile,
     with_payment_delay,
     with_status_flag,
 )
-from rewardlens.programme import LEAD_SOURCE, PENDING, SUCCESSFUL
+from rewardlens.programme import LEAD_SOURCE, PAID, PENDING, SUCCESSFUL
 from rewardlens.sources.schemas import GRANT_LOGS, LEADS, LOG_ID, PAYMENTS
 from rewardlens.sources.tables import Source, open_tables
 
@@ -78,6 +80,33 @@ def top_referrers_by_club(spark: SparkSession, source: Source, places: int = 10)
     )
 
 
+def cross_club_referrals(spark: SparkSession, source: Source) -> DataFrame:
+    """Successful, paid referrals and their reward days by the referrer's club and the paid club.
+
+    The referrer's club gives the free days while the other takes the payment, so the pairs that
+    differ are what clubs have to settle with each other.
+    """
+    tables = open_tables(spark, source)
+    paid_rows = typed(tables[PAYMENTS], PAYMENTS).select(
+        "transaction_id",
+        time_with_status(PAID).alias("paid_at"),
+        F.upper("transaction_location").alias("paid_club"),
+    )
+    first_paid = first_per_key(
+        paid_rows.where(F.isnotnull("paid_at")), ["transaction_id"], ["paid_at", F.asc_nulls_last("paid_club")]
+    )
+    return (
+        current_referrals(tables, "referrer_id", STATUS_ID, "referral_reward_id", "transaction_id")
+        .transform(with_status_flag, tables, SUCCESSFUL, "successful")
+        .where("successful")
+        .transform(join_evenly, first_paid, ["transaction_id"])
+        .transform(lookup, reward_worth(tables), ["referral_reward_id"], spread_by=["referral_id"])
+        .transform(with_current_profile, tables, "homeclub")
+        .groupBy("homeclub", "paid_club")
+        .agg(F.count("*").alias("referrals"), F.zeroifnull(F.sum("reward_days")).alias("reward_days"))
+    )
+
+
 def payment_delay_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Exact percentiles of the hours from referral to payment, by month and source."""
     tables = open_tables(spark, source)

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.functions.clock import micros, micros_between, whole_seconds_between
-from rewardlens.functions.parsing import matches, parse_date, parse_time
+from rewardlens.functions.logic import sum_where
+from rewardlens.functions.parsing import matches, parse_time
 from rewardlens.functions.text import BLANK, NULL_TOKEN, clean_text, null_if_in
 from rewardlens.operators.ordered import look_back
 from rewardlens.operators.stacking import cells, stack
@@ -22,8 +23,16 @@ WATCHED_KEYS = (
     (MEMBERS, ("user_id",)),
 )
 
-_EXACT_DAY = r"\d{4}-\d\d-\d\d"
-_EXACT_TIME = _EXACT_DAY + r"(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?"
+# The types that a text column may have, in order of preference, and the spellings each can hold.
+CANDIDATE_TYPES = {
+    "int": ("int",),
+    "bigint": ("int", "bigint"),
+    "double": ("int", "bigint", "double"),
+    "date": ("date",),
+    "timestamp": ("date", "timestamp"),
+    "boolean": ("boolean",),
+}
+_EXACT_TIME = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?"
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,30 +51,30 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     filled = null_if_in(text, BLANK, NULL_TOKEN)
     return spellings.groupBy("table_name", "column_name").agg(
         F.sum(weight).alias("row_count"),
-        _sum_where(text.isNull(), weight).alias("raw_nulls"),
-        _sum_where(text == BLANK, weight).alias("blanks"),
-        _sum_where(text == NULL_TOKEN, weight).alias("null_tokens"),
-        _sum_where(filled.isNotNull(), F.col("padded")).alias("padded"),
+        sum_where(text.isNull(), weight).alias("raw_nulls"),
+        sum_where(text == BLANK, weight).alias("blanks"),
+        sum_where(text == NULL_TOKEN, weight).alias("null_tokens"),
+        sum_where(filled.isNotNull(), F.col("padded")).alias("padded"),
         F.count(filled).alias("distinct_values"),
         F.max(F.length(filled)).alias("max_length"),
     )
 
 
-def _sum_where(condition: Column, amount: Column) -> Column:
-    return F.sum(F.when(condition, amount).otherwise(0))
-
-
-def _fits(value: Column) -> dict[str, Column]:
-    """Whether a raw value is an exact spelling of each candidate type, narrowest type first."""
+def _narrowest_type(value: Column) -> Column:
+    """The first candidate type of which the raw value is an exact spelling, or null."""
     number = F.when(matches(value, r"[+-]?0*\d{1,19}"), value).try_cast("bigint")
-    return {
-        "int": number.between(-(2**31), 2**31 - 1),
-        "bigint": number.isNotNull(),
-        "double": matches(value, r"[+-]?\d+(?:\.\d+)?"),
-        "date": matches(value, _EXACT_DAY) & parse_date(value).isNotNull(),
-        "timestamp": matches(value, _EXACT_TIME) & parse_time(value).isNotNull(),
-        "boolean": matches(value, "(?i)true|false"),
-    }
+    numeric = (
+        F.when(number.between(-(2**31), 2**31 - 1), "int")
+        .when(number.isNotNull(), "bigint")
+        .otherwise("double")
+    )
+    is_time = matches(value, _EXACT_TIME) & parse_time(value).isNotNull()
+    dated = F.when(is_time, F.when(F.length(value) == 10, "date").otherwise("timestamp"))
+    return (
+        F.when(F.substring(value, 5, 1) == "-", dated)
+        .when(F.lower(F.substring(value, 1, 6)).isin("true", "false"), "boolean")
+        .when(matches(value, r"[+-]?\d+(?:\.\d+)?"), numeric)
+    )
 
 
 def infer_column_types(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -76,12 +85,21 @@ def infer_column_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     from real text.
     """
     value = F.col("value")
+    kinds = (
+        cells(tables)
+        .groupBy("table_name", "column_name", _narrowest_type(value).alias("kind"))
+        .agg(F.count_if(value != BLANK).alias("values"))
+    )
     candidates = [
-        F.struct(F.count_if(fits).alias("fits"), F.lit(-place).alias("rank"), F.lit(name).alias("name"))
-        for place, (name, fits) in enumerate(_fits(value).items())
+        F.struct(
+            sum_where(F.col("kind").isin(*covered), F.col("values")).alias("fits"),
+            F.lit(-place).alias("rank"),
+            F.lit(name).alias("name"),
+        )
+        for place, (name, covered) in enumerate(CANDIDATE_TYPES.items())
     ]
-    tallied = cells(tables).groupBy("table_name", "column_name").agg(
-        F.count_if(value != BLANK).alias("filled_values"), F.greatest(*candidates).alias("best")
+    tallied = kinds.groupBy("table_name", "column_name").agg(
+        F.sum("values").alias("filled_values"), F.greatest(*candidates).alias("best")
     )
     closest = F.when(F.col("best.fits") > 0, F.col("best.name"))
     misfits = F.col("filled_values") - F.col("best.fits")

@@ -1,19 +1,22 @@
 """Summaries of the audit's verdicts: by referral, rule, club and referrer, and over time."""
 
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rewardlens.functions.clock import instant, month_label
-from rewardlens.functions.logic import any_of, holds
+from rewardlens.functions.logic import any_of, holds, sum_where
 from rewardlens.functions.rules import RewardRules, verdict_counts
 from rewardlens.operators.cleaning import typed_column
 from rewardlens.operators.dedup import top_per_key
-from rewardlens.plans.audit import audited_rows
-from rewardlens.plans.enrichment import enriched_rows
-from rewardlens.programme import PERIOD_CLOSE
-from rewardlens.sources.schemas import GRANT_LOGS, PAYMENTS, REFERRALS, VERDICT
+from rewardlens.operators.stacking import stack
+from rewardlens.plans.audit import audited_rows, judge
+from rewardlens.plans.cleaned import clean_tables
+from rewardlens.plans.enrichment import enrich, enriched_rows
+from rewardlens.plans.entities import PROFILE_COLUMNS, current_members, current_referrals
+from rewardlens.programme import PERIOD_CLOSE, audit_date
+from rewardlens.sources.schemas import GRANT_LOGS, MEMBERS, PAYMENTS, REFERRALS, VERDICT
 from rewardlens.sources.scratch import checkpoint
 from rewardlens.sources.tables import Source, Tables, open_tables
 
@@ -22,38 +25,44 @@ PREVIOUS_QUARTER_CLOSE = date(2024, 3, 1)
 # When each row of the changing tables came to be.
 EVENT_TIMES = ((REFERRALS, "updated_at"), (GRANT_LOGS, "created_at"), (PAYMENTS, "transaction_at"))
 
+_OUTCOMES = ["invalid", "valid", "undecided"]
+
+
+def _verdict_code() -> Column:
+    """A row's verdict as its place in ``_OUTCOMES``."""
+    return F.coalesce(F.col(VERDICT).cast("int"), F.lit(2))
 
-def _verdict_label() -> Column:
-    verdict = F.col(VERDICT)
-    return F.when(verdict, "valid").when(~verdict, "invalid").otherwise("undecided")
 
+def _outcome(code: Column) -> Column:
+    """The aggregate that names a group's common verdict, or 'conflict'; null without any row."""
+    common = F.get(F.lit(_OUTCOMES), F.min(code))
+    return F.when(F.min(code) != F.max(code), "conflict").otherwise(common)
 
-def _outcome(label: Column) -> Column:
-    """The aggregate that gives a group's common label, or 'conflict'; null without any label."""
-    return F.when(F.min(label) != F.max(label), "conflict").otherwise(F.min(label))
+
+def _changed_outcomes(**reports: DataFrame) -> DataFrame:
+    """The referrals whose outcomes differ between two reports, under the reports' names."""
+    codes = stack(
+        rows.select("referral_id", _verdict_code().alias(name)) for name, rows in reports.items()
+    )
+    outcomes = [F.coalesce(_outcome(F.col(name)), F.lit("absent")).alias(name) for name in reports]
+    first, second = map(F.col, reports)
+    by_referral = codes.where(F.isnotnull("referral_id")).groupBy("referral_id")
+    return by_referral.agg(*outcomes).where(first != second)
 
 
 def referral_verdicts(
     spark: SparkSession, source: Source, as_of: date | None = PERIOD_CLOSE
 ) -> DataFrame:
     """One outcome per referral: the verdict that all its report rows share, or 'conflict'."""
-    counted = (
+    return (
         audited_rows(spark, source, as_of)
         .where(F.isnotnull("referral_id"))
         .groupBy("referral_id")
-        .agg(*verdict_counts(F.col(VERDICT)), F.max("num_reward_days").alias("reward_days"))
-    )
-    return counted.select(
-        "referral_id",
-        "valid_rows",
-        "invalid_rows",
-        "undecided_rows",
-        F.when(F.expr("invalid_rows + undecided_rows = 0"), "valid")
-        .when(F.expr("valid_rows + undecided_rows = 0"), "invalid")
-        .when(F.expr("valid_rows + invalid_rows = 0"), "undecided")
-        .otherwise("conflict")
-        .alias("outcome"),
-        "reward_days",
+        .agg(
+            *verdict_counts(F.col(VERDICT)),
+            _outcome(_verdict_code()).alias("outcome"),
+            F.max("num_reward_days").alias("reward_days"),
+        )
     )
 
 
@@ -76,25 +85,51 @@ def verdict_drift(
     spark: SparkSession,
     source: Source,
     then: date = PREVIOUS_QUARTER_CLOSE,
-    now: date | None = PERIOD_CLOSE,
+    as_of: date | None = PERIOD_CLOSE,
 ) -> DataFrame:
     """Replay the audit as it stood on an earlier date, and list the outcomes that have changed."""
     tables = open_tables(spark, source).open_all()
     earlier = as_it_stood(tables, datetime.combine(then, time(), timezone.utc))
-    labels = [
-        audited_rows(spark, stage, as_of).select("referral_id", _verdict_label().alias(name))
-        for name, stage, as_of in (("then", earlier, then), ("now", tables, now))
-    ]
+    return _changed_outcomes(
+        outcome_then=audited_rows(spark, earlier, then),
+        outcome_now=audited_rows(spark, tables, as_of),
+    )
+
+
+def superseded_row_effects(
+    spark: SparkSession, source: Source, as_of: date | None = PERIOD_CLOSE
+) -> DataFrame:
+    """Referrals whose outcome changes once old referral states and member versions are left out.
+
+    The audit judges every state against every version, which is where most conflicts come from.
+    ``current_outcome`` is what the same rules say about things as they stand now.
+    """
+    tables = open_tables(spark, source)
+    cleaned = clean_tables(tables)
+    current = {
+        REFERRALS.name: current_referrals(tables, *list(REFERRALS.columns)[1:]),
+        MEMBERS.name: current_members(tables, *PROFILE_COLUMNS),
+    }
+    return _changed_outcomes(
+        audited_outcome=judge(enrich(cleaned), as_of),
+        current_outcome=judge(enrich(cleaned | current), as_of),
+    )
+
+
+def expiring_rewards(
+    spark: SparkSession, source: Source, as_of: date | None = PERIOD_CLOSE, days: int = 30
+) -> DataFrame:
+    """Earned rewards that will turn undecided within so many days, as the membership runs out."""
+    as_of = audit_date(as_of)
     return (
-        labels[0]
-        .unionByName(labels[1], allowMissingColumns=True)
-        .where(F.isnotnull("referral_id"))
-        .groupBy("referral_id")
+        enriched_rows(spark, source)
+        .where(RewardRules(as_of).accepting["earned"] & F.isnotnull("referral_id"))
+        .groupBy("referral_id", "referrer_id")
         .agg(
-            F.coalesce(_outcome(F.col("then")), F.lit("absent")).alias("outcome_then"),
-            _outcome(F.col("now")).alias("outcome_now"),
+            F.max("reward_value").alias("reward_days"),
+            F.max("membership_expired_date").alias("lapses_on"),
         )
-        .where("outcome_then != outcome_now")
+        .where(F.col("lapses_on") <= as_of + timedelta(days))
     )
 
 
@@ -142,7 +177,7 @@ def undecided_reasons(
         .groupBy("condition_name", F.nvl2("value", F.lit("failed"), F.lit("unknown")).alias("state"))
         .agg(
             F.sum("count").alias("report_rows"),
-            F.sum(F.when(F.col("causes") == 1, F.col("count")).otherwise(0)).alias("sole_cause_rows"),
+            sum_where(F.col("causes") == 1, F.col("count")).alias("sole_cause_rows"),
         )
     )
 
@@ -163,7 +198,7 @@ def verdict_rollup(
             F.count("*").alias("report_rows"),
             F.count_distinct("referral_id").alias("referrals"),
             *verdict_counts(verdict),
-            F.sum(F.when(~verdict & (days > 0), days).otherwise(0)).alias("invalid_days"),
+            sum_where(~verdict & (days > 0), days).alias("invalid_days"),
         )
     )
     return totals.select("level", *[name for name in totals.columns if name != "level"])
@@ -191,7 +226,7 @@ def reward_days_by_referrer(
     shares = {"owed_days": owed, "refused_days": refused, "review_days": ~owed & ~refused}
     return claims.groupBy("referrer_id").agg(
         F.count("*").alias("claims"),
-        *[F.sum(F.when(part, F.col("days")).otherwise(0)).alias(name) for name, part in shares.items()],
+        *[sum_where(part, F.col("days")).alias(name) for name, part in shares.items()],
     )
 
 

@@ -18,9 +18,11 @@ LEAD_SOURCE = "Lead"
 # The status and the type of a payment that earns a reward, in title case.
 PAID = "Paid"
 NEW_MEMBERSHIP = "New"
+# The status of a payment that was given back.
+REFUNDED = "Refunded"
 
-# Verdicts depend on the audit date, because memberships expire. The named reports are drawn up
-# for the close of the reporting period unless told otherwise, so that they can be reproduced.
+# Verdicts depend on the audit date, because memberships expire. The audit runs as of today, but
+# the analyses of its verdicts default to the close of the reporting period, to be reproducible.
 PERIOD_CLOSE = date(2024, 6, 1)
 
 

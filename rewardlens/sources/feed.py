@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.functions.csv_lines import split_fields
+from rewardlens.functions.logic import holds
 from rewardlens.functions.text import BLANK, null_if_in
 from rewardlens.operators.cleaning import clean_values
+from rewardlens.operators.stacking import stack
 from rewardlens.sources.schemas import FEED, REFERRALS
 from rewardlens.sources.tables import Source, open_tables
 
@@ -33,7 +35,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
         for place, name in enumerate(REFERRALS.columns)
     ]
     return (
-        lines.where(F.col("line_no").cast("bigint") > 1)
+        lines.where(F.col("line_no") > 1)
         .withColumn("_fields", split_fields(F.col("line_text")))
         .select(*FEED.columns, F.array_size("_fields").alias("field_count"), *fields)
     )
@@ -70,3 +72,24 @@ def referral_feed_scan(spark: SparkSession, source: Source) -> DataFrame:
     """Read the feed leniently into raw text columns, skipping blank and badly quoted lines."""
     lines = open_tables(spark, source)[FEED].where(~_is_blank())
     return split_lines(lines).where(F.isnotnull("field_count")).drop("line_text")
+
+
+def feed_file_health(spark: SparkSession, source: Source) -> DataFrame:
+    """For each delivered file: whether its header is right, and how many lines are lost or bad.
+
+    Fields are read by position, so a file with another header would load into the wrong columns
+    without any single line looking wrong.
+    """
+    lines = open_tables(spark, source)[FEED]
+    header = split_fields(F.col("line_text")) == F.lit(list(REFERRALS.columns))
+    headers = lines.where(F.col("line_no") == 1).select(*FEED.columns, header.alias("as_expected"))
+    return (
+        stack([headers, judge_lines(lines, require_times=True)])
+        .groupBy("file_name")
+        .agg(
+            holds(F.bool_and("as_expected")).alias("header_ok"),
+            (F.max("line_no") - F.count("*")).alias("missing_lines"),
+            F.count_if(F.col("line_no") > 1).alias("data_lines"),
+            F.count("reason").alias("rejected_lines"),
+        )
+    )

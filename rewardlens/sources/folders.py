@@ -20,6 +20,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or [])
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside a folder; none if it does not exist."""
+    file_system, located = locate(spark, folder)
+    entries = file_system.listStatus(located) if file_system.exists(located) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def contains(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether the path is the folder itself or lies anywhere below it."""
     outer, inner = (child(qualified(spark, name), "") for name in (folder, path))

@@ -18,14 +18,12 @@ def shared_folder(spark: SparkSession) -> str:
     its machines cannot read each other's disks.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="rewardlens-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rewardlens-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,7 +33,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and continue from the saved copy."""
-    shared_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    shared, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    # Spark reads the setting only at start-up, and it may have been made since.
+    if not in_use or not folders.contains(spark, shared, in_use):
+        spark.sparkContext.setCheckpointDir(shared)
     return rows.checkpoint()
 
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from rewardlens.functions.rules import RewardRules
 from rewardlens.plans import cleaned
-from rewardlens.plans.audit import audit_report, audited_rows, narrowed_to, reward_rule_flags
+from rewardlens.plans.audit import (
+    audit_report,
+    audited_rows,
+    closing_audit_report,
+    narrowed_to,
+    reward_rule_flags,
+)
 from rewardlens.plans.enrichment import referral_enrichment
 from rewardlens.programme import PERIOD_CLOSE
 from rewardlens.sources.schemas import REFERRALS, REPORT_COLUMNS, SOURCE_TABLES, MissingInputError
@@ -123,7 +129,8 @@ def test_the_audit_date_is_today_unless_given(spark, tmp_path):
     folder = write_tables(tmp_path, **tables)
 
     def verdict(*as_of):
-        return audited_rows(spark, folder, *as_of).where("referral_id = 'earned'").first().is_business_logic_valid
+        report = audit_report(spark, folder, *as_of)
+        return report.where("referral_id = 'earned'").first().is_business_logic_valid
 
     assert verdict() is None
     assert verdict(date.today() - timedelta(days=3)) is True
@@ -197,7 +204,7 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
 
 
 def test_report_has_its_published_columns_and_unique_ids(cluster_like, sample):
-    report = audit_report(cluster_like, sample)
+    report = closing_audit_report(cluster_like, sample)
     assert report.dtypes == list(REPORT_COLUMNS.items())
     rows = rows_of(report)
     assert len({row[0] for row in rows} - {None}) == len(rows)

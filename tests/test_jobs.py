@@ -158,6 +158,9 @@ def test_the_command_line_lists_and_writes_reports(spark, tmp_path, mess, capsys
     output = tmp_path / "leads"
     assert main(["report", "clean_leads", "-i", mess, "-o", str(output)], spark) == 0
     assert read_csv(spark, output).count() == ask(mess, "SELECT count(*) FROM leads")[0][0]
+    best = ["report", "top_referrers_by_club", "-i", mess, "-o", str(tmp_path / "best")]
+    assert main([*best, "--set", "places=1", "--format", "parquet"], spark) == 0
+    assert {row.place for row in spark.read.parquet(str(tmp_path / "best")).collect()} == {1}
     assert main(["merge", "members", "-i", mess, "-o", str(tmp_path / "members")], spark) == 0
     assert_same_rows(
         merges.live_members(spark, tmp_path / "members").select("user_id", "last_log_id"),

@@ -5,8 +5,10 @@ import pytest
 from rewardlens.catalog import REPORTS, TOPICS
 from rewardlens.plans.profiling import column_profile
 from rewardlens.plans.sql import plain_sql
-from rewardlens.sources.schemas import SOURCE_TABLES
+from rewardlens.sources.feed import feed_file_health
+from rewardlens.sources.schemas import FEED, REFERRALS, SOURCE_TABLES
 from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.session import raw
 
 STATED = [name for name, report in REPORTS.items() if plain_sql(report)]
 STEPS = TOPICS["Single steps of the audit"]
@@ -16,6 +18,7 @@ WHOLE_REPORTS = [name for name in STATED if name not in STEPS]
 UNSTATED = {
     "audit_report",
     "audited_rows",
+    "closing_audit_report",
     "approx_hot_keys",
     "approx_grant_delay_quantiles",
     "approx_programme_reach",
@@ -61,3 +64,17 @@ def test_on_empty_tables(spark, empty, name):
 def test_empty_tables_are_still_profiled(spark, empty):
     columns = [(spec.name, name) for spec in SOURCE_TABLES for name in spec.columns]
     assert_same_rows(column_profile(spark, empty), [(*column, 0, 0, 0, 0, 0, 0, None) for column in columns])
+
+
+def test_a_changed_header_and_lost_lines_are_noticed(spark):
+    columns = list(REFERRALS.columns)
+    files = {"reordered": {1: ",".join(reversed(columns)), 2: ""}, "cut": {3: "a,b"}}
+    lines = [
+        {"file_name": name, "line_no": number, "line_text": text}
+        for name, texts in files.items()
+        for number, text in texts.items()
+    ]
+    assert_same_rows(
+        feed_file_health(spark, {FEED.name: raw(spark, FEED.name, lines)}),
+        [("reordered", False, 0, 1, 1), ("cut", False, 2, 1, 1)],
+    )

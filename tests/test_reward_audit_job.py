@@ -98,6 +98,13 @@ def test_the_report_may_not_replace_its_own_input(spark, tmp_path):
         run_reward_audit(spark, exports, tmp_path)
 
 
+def test_a_folder_of_other_things_is_not_replaced(spark, tmp_path):
+    (tmp_path / "home").mkdir()
+    (tmp_path / "home" / "thesis.txt").write_text("kept")
+    with pytest.raises(ValueError, match="thesis.txt"):
+        run_reward_audit(spark, write_csv_tables(tmp_path / "data"), tmp_path / "home")
+
+
 def test_columns_are_matched_by_their_header(spark, tmp_path):
     exports = Path(write_csv_tables(tmp_path / "data", **small_tables()))
     (exports / "user_referral_statuses.csv").write_text("note,description,id\r\nx,Menunggu,01\r\n")
@@ -107,7 +114,7 @@ def test_columns_are_matched_by_their_header(spark, tmp_path):
 
 def test_awkward_text_survives_a_round_trip(spark, tmp_path):
     rows = frame(spark, [(text, text) for text in AWKWARD_TEXTS] + [(None, None)], "first string, last string")
-    write_csv(rows, tmp_path, files=3)
+    write_csv(rows, tmp_path, files=3, replace=True)
     assert len(report_files(tmp_path)) == 3
     assert_same_rows(read_csv(spark, tmp_path), rows)
 
