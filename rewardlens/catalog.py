@@ -28,20 +28,21 @@ Report = Callable[..., DataFrame]
 
 def _reports_in(*modules: ModuleType) -> dict[str, Report]:
     """The modules' own public functions that make a DataFrame from just a session and a source."""
-
-    def is_report(function: Callable) -> bool:
-        shape = signature(function)
-        required = [name for name, part in shape.parameters.items() if part.default is part.empty]
-        return required == ["spark", "source"] and shape.return_annotation is DataFrame
-
     return {
         name: function
         for module in modules
         for name, function in getmembers(module, isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_") and is_report(function)
+        if function.__module__ == module.__name__ and _is_report(function)
     }
 
 
+def _is_report(function: Callable) -> bool:
+    shape = signature(function)
+    required = [name for name, part in shape.parameters.items() if part.default is part.empty]
+    is_public = not function.__name__.startswith("_")
+    return is_public and required == ["spark", "source"] and shape.return_annotation is DataFrame
+
+
 TOPICS = {
     "The audit": _reports_in(cleaned, enrichment, audit),
     "Verdicts": _reports_in(verdicts, export),

@@ -78,7 +78,9 @@ def _report_arguments(report: Report, options: argparse.Namespace) -> dict:
     for setting in options.set:
         name, _, text = setting.partition("=")
         if name not in defaults:
-            raise SystemExit(f"{options.name} takes {', '.join(defaults) or 'no settings'}, not {name}")
+            raise SystemExit(
+                f"{options.name} takes {', '.join(defaults) or 'no settings'}, not {name}"
+            )
         arguments[name] = _SETTING_READERS.get(type(defaults[name]), str)(text)
     return arguments
 
@@ -93,7 +95,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    table, audited = MonthlyReport(spark, options.output), audited_rows(spark, options.input, options.as_of)
+    table = MonthlyReport(spark, options.output)
+    audited = audited_rows(spark, options.input, options.as_of)
     if options.replace:
         table.republish(audited, options.replace)
     else:
@@ -161,8 +164,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     audit = command("audit", _audit, "audit seven CSV exports and replace the CSV report")
-    audit.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="longest report file")
-    audit.add_argument("--multiline", action="store_true", help="allow line breaks in quoted values")
+    audit.add_argument(
+        "--rows-per-file", type=int, default=ROWS_PER_FILE, help="longest report file"
+    )
+    audit.add_argument(
+        "--multiline", action="store_true", help="allow line breaks in quoted values"
+    )
 
     commands.add_parser("list", help="list the reports")
     report = command("report", _report, "write one report to a new folder")
@@ -172,9 +179,13 @@ def _parser() -> argparse.ArgumentParser:
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report"
     )
 
-    backfill = command("backfill", _backfill, "publish the report by month, resuming where it stopped")
+    backfill = command(
+        "backfill", _backfill, "publish the report by month, resuming where it stopped"
+    )
     backfill.add_argument("--most-months", type=int, help="stop after so many months")
-    backfill.add_argument("--replace", nargs="+", metavar="YYYY-MM", help="publish these months again")
+    backfill.add_argument(
+        "--replace", nargs="+", metavar="YYYY-MM", help="publish these months again"
+    )
 
     refreshing = command("refresh", _refresh, "store the report, or bring a stored one up to date")
     refreshing.add_argument("--delivery", help="folder with the new grant logs and payments")

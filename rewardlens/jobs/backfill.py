@@ -51,7 +51,9 @@ class MonthlyReport:
 
     def republish(self, audited: DataFrame, months: Collection[str]) -> list[str]:
         """Replace these months and leave all others untouched."""
-        others = {month: last for month, last in self.finished_months().items() if month not in months}
+        others = {
+            month: last for month, last in self.finished_months().items() if month not in months
+        }
         return self._publish(_with_month(audited).where(F.col(MONTH).isin(list(months))), others)
 
     def read(self) -> DataFrame:
@@ -70,7 +72,9 @@ class MonthlyReport:
             )
         )
 
-    def _publish(self, rows: DataFrame, kept: dict[str, int], most_months: int | None = None) -> list[str]:
+    def _publish(
+        self, rows: DataFrame, kept: dict[str, int], most_months: int | None = None
+    ) -> list[str]:
         with ScratchTable(with_row_ids(rows, above=max(kept.values(), default=0))) as report:
             expected = dict(sorted(_tally(report.rows).items())[:most_months])
             self._record(kept)
@@ -102,7 +106,9 @@ class MonthlyReport:
 
 
 def _with_month(audited: DataFrame) -> DataFrame:
-    return audited.withColumn(MONTH, F.coalesce(month_label(F.col("referral_at")), F.lit(UNKNOWN_MONTH)))
+    return audited.withColumn(
+        MONTH, F.coalesce(month_label(F.col("referral_at")), F.lit(UNKNOWN_MONTH))
+    )
 
 
 def _tally(report: DataFrame) -> dict[str, tuple[int, int]]:

@@ -40,7 +40,7 @@ def report_pseudonymized_export(
     salt: str = DEFAULT_SALT,
     as_of: date | None = PERIOD_CLOSE,
 ) -> DataFrame:
-    """Write the pseudonymised report to a new folder as headed CSV files, and return what they hold."""
+    """Write the pseudonymised report to a new folder as CSV files, and return what they hold."""
     output_path = output_path or new_folder(spark, "export")
     export = pseudonymize(audited_rows(spark, source, as_of), salt)
     write_csv(export, output_path)

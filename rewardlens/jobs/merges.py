@@ -52,7 +52,7 @@ def merge_feed(spark: SparkSession, path: str, lines: DataFrame) -> None:
 
 
 def member_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored table of members. Deleted ones stay in it, so that a late row cannot revive them."""
+    """The stored table of members. Deleted ones stay, so that a late row cannot revive them."""
     return KeyedTable(spark, path, MEMBERS.columns, [MEMBERS.key])
 
 

@@ -37,7 +37,7 @@ UNREADABLE = {
 
 
 def with_faults(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``faults``: the missing key and the values that cleaning would silently turn into null."""
+    """Add ``faults``: a missing key, and values that cleaning would silently turn into null."""
 
     def text(name: str) -> Column:
         return clean_text(F.col(name).cast("string"))
@@ -49,7 +49,9 @@ def with_faults(raw: DataFrame, spec: TableSpec) -> DataFrame:
             checks.append((name, UNREADABLE[data_type], lost))
     if spec is PAYMENTS:
         zone = text("timezone_transaction")
-        checks.append(("timezone_transaction", "unknown_zone", zone.isNotNull() & ~is_known_zone(zone)))
+        checks.append(
+            ("timezone_transaction", "unknown_zone", zone.isNotNull() & ~is_known_zone(zone))
+        )
 
     faults = [
         F.when(
@@ -77,7 +79,9 @@ def quarantine_table(raw: DataFrame, spec: TableSpec, path: str) -> DataFrame:
     return stored.where("outcome = 'quarantined'").drop("outcome")
 
 
-def source_quarantine(spark: SparkSession, source: Source, output_path: str | None = None) -> DataFrame:
+def source_quarantine(
+    spark: SparkSession, source: Source, output_path: str | None = None
+) -> DataFrame:
     """Validate the five growing tables into a new folder, and count the rows behind each fault."""
     tables = open_tables(spark, source).open_all(VALIDATED_TABLES)
     output_path = output_path or new_folder(spark, "source-quarantine")

@@ -41,8 +41,10 @@ def reach_by_month(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_programme_reach(spark: SparkSession, source: Source, sketch_path: str | None = None) -> DataFrame:
-    """Add the source's daily sketches to a folder, and answer every level from that folder alone."""
+def approx_programme_reach(
+    spark: SparkSession, source: Source, sketch_path: str | None = None
+) -> DataFrame:
+    """Estimate distinct referrers and referees from daily sketches that it adds to a folder."""
     sketch_path = sketch_path or new_folder(spark, "reach")
     sketches = daily_sketches(open_tables(spark, source)[REFERRALS])
     sketches.write.parquet(sketch_path, mode="append")

@@ -36,7 +36,7 @@ def refresh_report(
     new_payments: DataFrame,
     as_of: date | None = None,
 ) -> int:
-    """Re-audit the referrals that new raw logs or payments touch; return how many raw rows that was.
+    """Re-audit the raw referral rows that new logs or payments touch, and return their number.
 
     ``source`` must hold all earlier deliveries and may hold this one. Use the audit date that the
     report was built with. Repeating a refresh, whole or after a stop, changes nothing further.
@@ -56,7 +56,9 @@ def refresh_report(
         return referrals.seen["length"]
 
 
-def touched_referrals(referrals: DataFrame, new_logs: DataFrame, new_payments: DataFrame) -> DataFrame:
+def touched_referrals(
+    referrals: DataFrame, new_logs: DataFrame, new_payments: DataFrame
+) -> DataFrame:
     """The raw referral rows that have one of the new log rows or claim one of the new payments."""
     news = (
         ("referral_id", new_logs, GRANT_LOGS.key, "_logged"),

@@ -75,7 +75,7 @@ def run_reward_audit(
 
 
 def _require_replaceable(spark: SparkSession, output_path: str, input_prefix: str) -> None:
-    """Refuse an output folder that holds the input, or anything that a report does not consist of."""
+    """Refuse an output folder that holds the input, or anything but an earlier report."""
     for spec in SOURCE_TABLES:
         if folders.contains(spark, output_path, folders.child(input_prefix, f"{spec.name}.csv")):
             raise UnsafeOutputError(f"replacing {output_path} would destroy the input {spec.name}")
@@ -90,10 +90,9 @@ def require_known_zones(tables: Tables) -> None:
     payments = typed(tables[PAYMENTS], PAYMENTS, "transaction_id", "timezone_transaction")
     unplaced = payments.where(zone.isNotNull() & ~is_known_zone(zone))
     claims = typed(tables[REFERRALS], REFERRALS, "transaction_id")
-    for payment in join_evenly(unplaced, claims.distinct(), ["transaction_id"], "semi").take(1):
-        raise UnknownZoneError(
-            f"payment {payment.transaction_id} has the unknown zone {payment.timezone_transaction!r}"
-        )
+    if found := join_evenly(unplaced, claims.distinct(), ["transaction_id"], "semi").first():
+        payment, name = found
+        raise UnknownZoneError(f"payment {payment} has the unknown zone {name!r}")
 
 
 def read_report(spark: SparkSession, output_path: str, *, multiline: bool = False) -> DataFrame:

@@ -63,7 +63,7 @@ def warning_signs(tables: Tables, as_of: date | None) -> DataFrame:
 
 
 def _surprise(hits: Column, trials: Column, rate: float) -> Column:
-    """How unlikely so many hits are at that rate, as a binomial log-likelihood ratio; 0 if not high."""
+    """How unlikely so many hits are at that rate, as a log-likelihood ratio; 0 if not high."""
 
     def part(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
@@ -85,7 +85,10 @@ def referrer_anomaly_scores(
         warning_signs(open_tables(spark, source), as_of),
         usual_volume=F.zeroifnull(F.avg(log_volume)),
         volume_variance=F.zeroifnull(F.var_pop(log_volume)),
-        **{sign: (F.zeroifnull(F.sum(sign)) + 0.5) / (F.zeroifnull(F.sum(referrals)) + 1) for sign in SIGNS},
+        **{
+            sign: (F.zeroifnull(F.sum(sign)) + 0.5) / (F.zeroifnull(F.sum(referrals)) + 1)
+            for sign in SIGNS
+        },
     )
     usual = counts.seen
     above_usual = F.greatest(log_volume - usual["usual_volume"], F.lit(0.0))
@@ -93,14 +96,26 @@ def referrer_anomaly_scores(
     evidence["volume"] = above_usual**2 / (2 * max(usual["volume_variance"], 0.01))
 
     weightiest = F.greatest(
-        *[F.struct(weight.alias("weight"), F.lit(name).alias("name")) for name, weight in evidence.items()]
+        *[
+            F.struct(weight.alias("weight"), F.lit(name).alias("name"))
+            for name, weight in evidence.items()
+        ]
     )
     # Rounding keeps the order independent of how the sums above were partitioned.
     score = F.round(sum(evidence.values()), 6)
     scored = counts.rows.withColumns(
-        {"anomaly_score": score, "main_reason": F.when(score > 0, weightiest["name"]), "worst_first": -score}
+        {
+            "anomaly_score": score,
+            "main_reason": F.when(score > 0, weightiest["name"]),
+            "worst_first": -score,
+        }
     )
     ranked = look_back(scored, [], ["worst_first", "referrer_id"], sums={"ahead": F.lit(1)})
     return ranked.select(
-        "referrer_id", (F.col("ahead") + 1).alias("place"), "anomaly_score", "main_reason", "referrals", *SIGNS
+        "referrer_id",
+        (F.col("ahead") + 1).alias("place"),
+        "anomaly_score",
+        "main_reason",
+        "referrals",
+        *SIGNS,
     )

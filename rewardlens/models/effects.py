@@ -81,7 +81,9 @@ class EffectsModel:
         """Add the label that a stored model expects, which for a 0/1 label is a probability."""
         reader = rows.sparkSession.read.schema(_OFFSETS_SCHEMA)
         offsets = reader.parquet(folders.child(path, "offsets"))
-        scored = lookup(self._scored(rows, path), offsets, ["referrer_id"], spread_by=["referral_id"])
+        scored = lookup(
+            self._scored(rows, path), offsets, ["referrer_id"], spread_by=["referral_id"]
+        )
         expected = self._expectation(F.col("_score") + F.zeroifnull("offset"))
         return scored.select(*rows.columns, expected.alias(name))
 
@@ -98,7 +100,10 @@ class EffectsModel:
     def _hashed(self, rows: DataFrame) -> DataFrame:
         factors = list(self.factors)
         hasher = FeatureHasher(
-            numFeatures=_HASHED_SLOTS, inputCols=factors, categoricalCols=factors, outputCol="features"
+            numFeatures=_HASHED_SLOTS,
+            inputCols=factors,
+            categoricalCols=factors,
+            outputCol="features",
         )
         return hasher.transform(rows)
 

@@ -89,7 +89,9 @@ def forecast_volumes(history: DataFrame, start: date, days: int) -> DataFrame:
     level = F.col("mass") * share / F.get(F.lit(shape.weighted_days), weekday)
     growth = F.greatest(1 + shape.daily_growth * (offset - shape.centre), F.lit(0.0))
     return clubs.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
-        "homeclub", F.date_add(F.lit(start), offset).alias("day"), (level * growth).alias("forecast")
+        "homeclub",
+        F.date_add(F.lit(start), offset).alias("day"),
+        (level * growth).alias("forecast"),
     )
 
 

@@ -31,7 +31,7 @@ _ENTRY_COLUMNS = ("referral_at", "referral_source", "referrer_id")
 
 
 def conversion_examples(tables: Tables) -> DataFrame:
-    """Dated referrals with their factors and a ``label``: 1 if successful, 0 if failed, else null."""
+    """Dated referrals with their factors and a ``label``: 1 for success, 0 for failure."""
     label = F.when(F.col("succeeded"), 1).when(F.col("failed"), 0)
     return (
         current_referrals(tables, *_ENTRY_COLUMNS, "referee_id", STATUS_ID)
@@ -40,7 +40,9 @@ def conversion_examples(tables: Tables) -> DataFrame:
         .transform(with_status_flag, tables, FAILED, "failed")
         .transform(with_lead, clean_table(tables[LEADS], LEADS))
         .transform(with_entry_factors, tables)
-        .select("referral_id", "referral_at", "referrer_id", *CONVERSION.factors, label.alias("label"))
+        .select(
+            "referral_id", "referral_at", "referrer_id", *CONVERSION.factors, label.alias("label")
+        )
     )
 
 
@@ -50,7 +52,7 @@ def conversion_model(
     model_path: str | None = None,
     training_end: datetime = TRAINING_END,
 ) -> DataFrame:
-    """Learn the chance of success, store the model in a new folder, and score later referrals with it."""
+    """Learn the chance of success, store the model, and score later referrals with it."""
     model_path = model_path or new_folder(spark, "conversion-model")
     past, recent = _split(conversion_examples(open_tables(spark, source)), training_end)
     CONVERSION.fit(past, model_path)
@@ -86,7 +88,9 @@ def payment_delay_model(
     past, recent = _split(examples, training_end)
     PAYMENT_DELAY.fit(past, model_path)
     return PAYMENT_DELAY.predict(recent, model_path, "expected").select(
-        "referral_id", "actual_hours", F.greatest(F.expm1("expected"), F.lit(0.0)).alias("predicted_hours")
+        "referral_id",
+        "actual_hours",
+        F.greatest(F.expm1("expected"), F.lit(0.0)).alias("predicted_hours"),
     )
 
 

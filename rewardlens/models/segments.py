@@ -39,7 +39,7 @@ def referrer_habits(tables: Tables, as_of: date) -> DataFrame:
 def referrer_segments(
     spark: SparkSession, source: Source, as_of: date | None = PERIOD_CLOSE, segments: int = 5
 ) -> DataFrame:
-    """Cluster referrers on their standardised habits. Segments are numbered from the least active."""
+    """Cluster referrers on their standardised habits, numbering segments from the least active."""
     scales = {
         "volume": F.log1p("referrals"),
         "success": F.col("success_rate"),
@@ -59,7 +59,7 @@ def referrer_segments(
         return (scales[name] - mean) / spread if spread > 1e-12 else F.lit(0.0)
 
     features = array_to_vector(F.array(*map(standardised, scales)))
-    # Referrers with equal habits are one weighted point, so there are far fewer points than members.
+    # Referrers with equal habits are one weighted point, which leaves far fewer points to cluster.
     points = habits.rows.groupBy(*_HABITS).count().withColumn("features", features)
     with ScratchTable(points) as saved:
         # The block solver fails when there are fewer points than segments.

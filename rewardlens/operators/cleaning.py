@@ -21,7 +21,9 @@ def coerce(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.withColumns(_conversions(rows, types))
 
 
-def clean_values(rows: DataFrame, types: Mapping[str, str], keep: Collection[str] = ()) -> DataFrame:
+def clean_values(
+    rows: DataFrame, types: Mapping[str, str], keep: Collection[str] = ()
+) -> DataFrame:
     """Type the named columns and clean all other text, except the columns in ``keep``."""
     typed = _conversions(rows, types)
     texts = [name for name in _text_columns(rows) if name not in typed and name not in keep]

@@ -100,8 +100,8 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     while True:
         entered = edges.select(F.col("dst").alias("src")).distinct()
         left_again = edges.select(F.col("src").alias("dst")).distinct()
-        inner = join_evenly(join_evenly(edges, left_again, ["dst"], "semi"), entered, ["src"], "semi")
-        edges, remaining = _save_edges(inner)
+        continued = join_evenly(edges, left_again, ["dst"], "semi")
+        edges, remaining = _save_edges(join_evenly(continued, entered, ["src"], "semi"))
         if not remaining or (before and remaining > _WORTHWHILE_TRIM * before):
             return edges, remaining
         before = remaining

@@ -36,7 +36,8 @@ def one_edit_pairs(rows: DataFrame, key: str, text: str) -> DataFrame:
     details = [name for name in rows.columns if name != key]
     row = F.struct(text, *[name for name in rows.columns if name != text])
     for end in ("_id", "_other"):
-        met = join_evenly(met, suspects.select(F.col("_id").alias(end), row.alias(f"{end}_row")), [end])
+        at_end = suspects.select(F.col("_id").alias(end), row.alias(f"{end}_row"))
+        met = join_evenly(met, at_end, [end])
     first, second = F.least("_id_row", "_other_row"), F.greatest("_id_row", "_other_row")
     # Comparing the texts themselves rules out a collision of hashes.
     confirmed = (first[key] == second[key]) & (F.levenshtein(first[text], second[text], 1) == 1)

@@ -41,7 +41,9 @@ class _Slices:
         if not self.keys:
             return self.rows
         group = F.struct(*self.keys)
-        ends = self.rows.groupBy(_SLICE).agg(F.min(group).alias("_low"), F.max(group).alias("_high"))
+        ends = self.rows.groupBy(_SLICE).agg(
+            F.min(group).alias("_low"), F.max(group).alias("_high")
+        )
         outermost = (group == F.col("_low")) | (group == F.col("_high"))
         return self.rows.join(F.broadcast(ends), _SLICE).where(outermost).drop("_low", "_high")
 
@@ -69,18 +71,19 @@ def look_back(
     the maximum of a struct that starts with the order columns is the previous row.
     """
     slices = _Slices(rows, keys, order)
-    measures = [
-        *[(name, value, F.sum, _EARLIER_ROWS, _plus) for name, value in (sums or {}).items()],
-        *[(name, value, F.max, _EARLIER_ROWS, F.greatest) for name, value in (maxima or {}).items()],
-        *[(name, value, F.sum, _ALL_ROWS, F.coalesce) for name, value in (totals or {}).items()],
-    ]
+    kinds = (
+        (sums, F.sum, _EARLIER_ROWS, _plus),
+        (maxima, F.max, _EARLIER_ROWS, F.greatest),
+        (totals, F.sum, _ALL_ROWS, F.coalesce),
+    )
     per_slice, carried, local, combined = [], {}, {}, {}
-    for name, value, aggregate, frame, combine in measures:
-        outside = f"_outside_{name}"
-        per_slice.append(aggregate(value).alias(outside))
-        carried[outside] = aggregate(outside).over(slices.across.rowsBetween(*frame))
-        local[name] = aggregate(value).over(slices.inside.rowsBetween(*frame))
-        combined[name] = combine(F.col(outside), F.col(name))
+    for measures, aggregate, frame, combine in kinds:
+        for name, value in (measures or {}).items():
+            outside = f"_outside_{name}"
+            per_slice.append(aggregate(value).alias(outside))
+            carried[outside] = aggregate(outside).over(slices.across.rowsBetween(*frame))
+            local[name] = aggregate(value).over(slices.inside.rowsBetween(*frame))
+            combined[name] = combine(F.col(outside), F.col(name))
 
     summary = slices.at_the_cuts().groupBy(_SLICE, *keys).agg(*per_slice).withColumns(carried)
     result = slices.attach(slices.rows.withColumns(local), summary)

@@ -62,7 +62,7 @@ def member_rows(raw: DataFrame) -> DataFrame:
 
 
 def current_members(tables: Tables, *columns: str) -> DataFrame:
-    """The id and the named columns of each member's most recently logged profile, deleted or not."""
+    """The id and the named columns of each member's last logged profile, deleted or not."""
     logged = member_rows(tables[MEMBERS]).select(MEMBERS.key, LOG_ID, *columns)
     return first_per_key(logged, [MEMBERS.key], [F.desc(LOG_ID)]).drop(LOG_ID)
 
@@ -89,7 +89,9 @@ def status_ids(raw_statuses: DataFrame, description: str) -> DataFrame:
     return statuses.select(F.col("id").alias(STATUS_ID))
 
 
-def with_status_flag(referrals: DataFrame, tables: Tables, description: str, flag: str) -> DataFrame:
+def with_status_flag(
+    referrals: DataFrame, tables: Tables, description: str, flag: str
+) -> DataFrame:
     """Add a flag that says whether the referral has that status."""
     ids = status_ids(tables[STATUSES], description)
     return flag_matches(referrals, ids, [STATUS_ID], flag, spread_by=[REFERRALS.key])
@@ -106,7 +108,9 @@ def payment_rows(raw: DataFrame) -> DataFrame:
     return payments.select("transaction_id", time_with_status(PAID).alias("paid_at"))
 
 
-def with_next_payment(claims: DataFrame, payments: DataFrame, *, strictly: bool = False) -> DataFrame:
+def with_next_payment(
+    claims: DataFrame, payments: DataFrame, *, strictly: bool = False
+) -> DataFrame:
     """Add ``paid_at``: the claimed payment's first paid row at or after ``referral_at``.
 
     With ``strictly``, a payment at the very instant of the referral does not count.
@@ -114,7 +118,9 @@ def with_next_payment(claims: DataFrame, payments: DataFrame, *, strictly: bool
     # The as-of join looks backwards, so it is run on negated time.
     probes = claims.withColumn("_until", -F.unix_micros("referral_at") - int(strictly))
     events = payments.withColumn("_until", -F.unix_micros("paid_at"))
-    found = join_history(probes, events, "transaction_id", "_until", maxima={"_next": F.col("_until")})
+    found = join_history(
+        probes, events, "transaction_id", "_until", maxima={"_next": F.col("_until")}
+    )
     return found.select(*claims.columns, F.timestamp_micros(-F.col("_next")).alias("paid_at"))
 
 
@@ -139,7 +145,8 @@ def grant_summaries(events: DataFrame) -> DataFrame:
     granted, logged_at = holds(F.col("granted")), F.col("logged_at")
 
     def among_latest(condition: Column) -> Column:
-        return F.bool_or(condition) & F.max(F.when(condition, logged_at)).eqNullSafe(F.max(logged_at))
+        last_time = F.max(F.when(condition, logged_at))
+        return F.bool_or(condition) & last_time.eqNullSafe(F.max(logged_at))
 
     return (
         events.where(F.isnotnull("referral_id"))

@@ -9,8 +9,10 @@ from rewardlens.functions.text import comparable_name, phone_digits
 from rewardlens.operators.joins import flag_matches, join_evenly
 from rewardlens.operators.near_texts import one_edit_pairs
 from rewardlens.operators.ordered import join_history, look_back
+from rewardlens.operators.stacking import stack
 from rewardlens.plans.entities import current_referrals, typed
 from rewardlens.sources.schemas import MEMBERS, PAYMENTS
+from rewardlens.sources.scratch import checkpoint
 from rewardlens.sources.tables import Source, Tables, open_tables
 
 # The trailing spans over which a referrer's pace is measured, both ends included.
@@ -119,17 +121,18 @@ def referral_velocity(spark: SparkSession, source: Source, threshold: int = 5) -
         .select("referrer_id")
         .distinct()
     )
-    suspects = join_evenly(referrals, hasty, ["referrer_id"], "semi")
-
-    def change(time, **amounts: int):
-        counts = [F.lit(amounts.get(name, 0)).alias(name) for name in PACE_SPANS]
-        return F.struct(time.alias("referral_at"), *counts)
-
-    entry = change(F.col("referral_at"), **dict.fromkeys(PACE_SPANS, 1))
-    exits = [change(shifted("referral_at", span + 1), **{name: -1}) for name, span in PACE_SPANS.items()]
-    changes = suspects.select("referrer_id", F.inline(F.array(entry, *exits)))
+    suspects = checkpoint(join_evenly(referrals, hasty, ["referrer_id"], "semi"))
+    entries = suspects.withColumns(dict.fromkeys(PACE_SPANS, F.lit(1)))
+    exits = [
+        suspects.withColumns({"referral_at": shifted("referral_at", span + 1), name: F.lit(-1)})
+        for name, span in PACE_SPANS.items()
+    ]
     paced = join_history(
-        suspects, changes, "referrer_id", "referral_at", sums={name: F.col(name) for name in PACE_SPANS}
+        suspects,
+        stack([entries, *exits]),
+        "referrer_id",
+        "referral_at",
+        sums={name: F.col(name) for name in PACE_SPANS},
     )
     return paced.where(F.col("referrals_1h") >= threshold)
 

@@ -107,7 +107,7 @@ def grant_state_periods(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def grant_state_at_payment(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether a reward already stood granted when its referral was first paid, and when it next was."""
+    """Whether a reward stood granted when its referral was first paid, and when it next was."""
     tables = open_tables(spark, source)
     first_paid = (
         payment_rows(tables[PAYMENTS])
@@ -124,9 +124,10 @@ def grant_state_at_payment(spark: SparkSession, source: Source) -> DataFrame:
     by_then = logged_at <= F.col("paid_at")
     last_word = F.max(F.when(by_then & granted.isNotNull(), logged_at))
     last_refusal = F.max(F.when(by_then & ~granted, logged_at))
+    stood_granted = F.when(last_word.isNotNull(), ~last_word.eqNullSafe(last_refusal))
     return logged.groupBy("referral_id", "transaction_id", "paid_at").agg(
         last_word.alias("logged_at"),
-        F.when(last_word.isNotNull(), ~last_word.eqNullSafe(last_refusal)).alias("granted_at_payment"),
+        stood_granted.alias("granted_at_payment"),
         F.min(F.when(~by_then & granted, logged_at)).alias("next_grant_at"),
     )
 
@@ -134,7 +135,7 @@ def grant_state_at_payment(spark: SparkSession, source: Source) -> DataFrame:
 def approx_grant_delay_quantiles(
     spark: SparkSession, source: Source, accuracy: int = 10_000
 ) -> DataFrame:
-    """Monthly quantiles of the wait from referral to first grant, off by at most 1/accuracy in rank."""
+    """Monthly quantiles of the wait from referral to first grant, within 1/accuracy in rank."""
     tables = open_tables(spark, source)
     grants = grant_events(tables[GRANT_LOGS]).where("granted")
     delays = (
@@ -164,7 +165,9 @@ def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
         .dropna()
     )
     spells = checkpoint(consecutive_runs(states, ["referral_id"], "updated_at", ["status_id"]))
-    following = spells.selectExpr("referral_id", "run_no - 1 AS run_no", "status_id AS to_status_id")
+    following = spells.selectExpr(
+        "referral_id", "run_no - 1 AS run_no", "status_id AS to_status_id"
+    )
     return (
         join_evenly(spells, following.where("run_no > 0"), ["referral_id", "run_no"])
         .groupBy(F.col("status_id").alias("from_status_id"), "to_status_id")

@@ -168,11 +168,12 @@ def payment_clock_mismatch(spark: SparkSession, source: Source) -> DataFrame:
         ["transaction_id"],
     )
     paid, referred = F.col("paid"), F.col("referred")
+    same_month = F.month(paid) == F.month(referred)
     compared = pairs.withColumns(
         {
             "true_order": order_label(F.col("transaction_at"), F.col("referral_at")),
             "clock_order": order_label(paid, referred),
-            "year_ignored": (F.month(paid) == F.month(referred)) & (F.year(paid) != F.year(referred)),
+            "year_ignored": same_month & (F.year(paid) != F.year(referred)),
         }
     )
     return compared.where("true_order != clock_order OR year_ignored").drop("paid", "referred")

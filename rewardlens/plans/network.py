@@ -28,7 +28,8 @@ def _sponsors(tables: Tables) -> DataFrame:
     """Every person as a ``node`` whose ``parent`` is the first member to have referred them."""
     claim = F.struct(F.isnull("referral_at"), "referral_at", "referral_id", "referrer_id")
     people = _referrals_of_others(tables).select(
-        claim.alias("claim"), F.posexplode(F.array("referrer_id", "referee_id")).alias("role", "node")
+        claim.alias("claim"),
+        F.posexplode(F.array("referrer_id", "referee_id")).alias("role", "node"),
     )
     first_claim = F.min(F.when(F.col("role") == 1, F.col("claim")))
     return people.groupBy("node").agg(first_claim["referrer_id"].alias("parent"))

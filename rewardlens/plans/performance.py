@@ -76,7 +76,12 @@ def top_referrers_by_club(spark: SparkSession, source: Source, places: int = 10)
     )
     best = top_per_key(scores, ["homeclub"], [F.desc("successful"), "referrer_id"], places, "place")
     return best.select(
-        "homeclub", "place", "referrer_id", F.col("name").alias("referrer_name"), "successful", "referrals"
+        "homeclub",
+        "place",
+        "referrer_id",
+        F.col("name").alias("referrer_name"),
+        "successful",
+        "referrals",
     )
 
 
@@ -93,7 +98,9 @@ def cross_club_referrals(spark: SparkSession, source: Source) -> DataFrame:
         F.upper("transaction_location").alias("paid_club"),
     )
     first_paid = first_per_key(
-        paid_rows.where(F.isnotnull("paid_at")), ["transaction_id"], ["paid_at", F.asc_nulls_last("paid_club")]
+        paid_rows.where(F.isnotnull("paid_at")),
+        ["transaction_id"],
+        ["paid_at", F.asc_nulls_last("paid_club")],
     )
     return (
         current_referrals(tables, "referrer_id", STATUS_ID, "referral_reward_id", "transaction_id")
@@ -103,7 +110,9 @@ def cross_club_referrals(spark: SparkSession, source: Source) -> DataFrame:
         .transform(lookup, reward_worth(tables), ["referral_reward_id"], spread_by=["referral_id"])
         .transform(with_current_profile, tables, "homeclub")
         .groupBy("homeclub", "paid_club")
-        .agg(F.count("*").alias("referrals"), F.zeroifnull(F.sum("reward_days")).alias("reward_days"))
+        .agg(
+            F.count("*").alias("referrals"), F.zeroifnull(F.sum("reward_days")).alias("reward_days")
+        )
     )
 
 
@@ -116,7 +125,9 @@ def payment_delay_percentiles(spark: SparkSession, source: Source) -> DataFrame:
         .transform(with_payment_delay, tables)
         .select(_referral_month(), "referral_source", (F.col("delay_micros") / HOUR).alias("hours"))
     )
-    summary = exact_percentiles(delays, ["referral_month", "referral_source"], "hours", DELAY_PERCENTILES)
+    summary = exact_percentiles(
+        delays, ["referral_month", "referral_source"], "hours", DELAY_PERCENTILES
+    )
     return summary.withColumnsRenamed({"count": "referrals", "mean": "mean_hours"})
 
 
@@ -129,12 +140,18 @@ def referrer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         .count()
     )
     # Both windows see one row per month, however busy the referrer or large the cohort.
-    cohorts = active_months.withColumn("cohort", F.min("month").over(Window.partitionBy("referrer_id")))
+    cohorts = active_months.withColumn(
+        "cohort", F.min("month").over(Window.partitionBy("referrer_id"))
+    )
     month, cohort = F.col("month"), F.col("cohort")
     months_since = 12 * (F.year(month) - F.year(cohort)) + F.month(month) - F.month(cohort)
-    at_start = F.first("active_referrers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    at_start = F.first("active_referrers").over(
+        Window.partitionBy("cohort_month").orderBy("months_since")
+    )
     return (
-        cohorts.groupBy(month_label(cohort).alias("cohort_month"), months_since.alias("months_since"))
+        cohorts.groupBy(
+            month_label(cohort).alias("cohort_month"), months_since.alias("months_since")
+        )
         .agg(F.count("*").alias("active_referrers"), F.sum("count").alias("referrals"))
         .withColumn("cohort_size", at_start)
         .withColumn("retention", F.col("active_referrers") / F.col("cohort_size"))
@@ -154,7 +171,9 @@ def daily_referral_trend(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.isnotnull("referral_at"))
         .groupBy("referrer_id", local_day("referral_at").alias("day"))
         .count()
-        .withColumn("next_day", F.lead("day").over(Window.partitionBy("referrer_id").orderBy("day")))
+        .withColumn(
+            "next_day", F.lead("day").over(Window.partitionBy("referrer_id").orderBy("day"))
+        )
         .transform(with_current_profile, tables, "homeclub")
         .withColumn("known", F.isnotnull("referrer_id").cast("bigint"))
     )
@@ -168,7 +187,11 @@ def daily_referral_trend(spark: SparkSession, source: Source) -> DataFrame:
     )
     trailing = ("referrals_7d", "referrers_28d")
     series = daily_sums(
-        changes, "homeclub", "referral_day", ["referrals", *trailing], spanning=F.col("referrals") > 0
+        changes,
+        "homeclub",
+        "referral_day",
+        ["referrals", *trailing],
+        spanning=F.col("referrals") > 0,
     )
     return series.withColumns(
         {name: running_total(F.col(name), "homeclub", "referral_day") for name in trailing}
@@ -181,7 +204,9 @@ def lead_attribution(spark: SparkSession, source: Source) -> DataFrame:
     referred = (
         current_referrals(tables, "referral_at", "referral_source", "referee_id")
         .where(F.col("referral_source") == LEAD_SOURCE)
-        .select("referral_id", F.col("referee_id").alias("lead_id"), F.col("referral_at").alias("at"))
+        .select(
+            "referral_id", F.col("referee_id").alias("lead_id"), F.col("referral_at").alias("at")
+        )
     )
     touches = typed(tables[LEADS], LEADS).distinct().withColumnRenamed("created_at", "at")
     touched = join_history(
@@ -220,7 +245,8 @@ def pending_backlog_daily(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     events = spans.selectExpr(
-        "referral_source", "stack(2, opened_on, 1, 0, closed_on, 0, 1) AS (backlog_day, opened, closed)"
+        "referral_source",
+        "stack(2, opened_on, 1, 0, closed_on, 0, 1) AS (backlog_day, opened, closed)",
     ).where(F.isnotnull("backlog_day"))
     series = daily_sums(events, "referral_source", "backlog_day", ["opened", "closed"])
     change = F.col("opened") - F.col("closed")
@@ -228,7 +254,7 @@ def pending_backlog_daily(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def referrer_concentration(spark: SparkSession, source: Source) -> DataFrame:
-    """All referrers from the busiest down, with the share of the programme reached at each place."""
+    """All referrers from the busiest down, with their cumulative share of the programme."""
     counts = (
         current_referrals(open_tables(spark, source), "referrer_id")
         .where(F.isnotnull("referrer_id"))

@@ -136,7 +136,9 @@ def approx_hot_keys(spark: SparkSession, source: Source, share: float = 0.01) ->
             )
             for name in names
         ]
-        sketched = tables[spec].agg(F.count("*").alias("total_rows"), F.array(*sketches).alias("all"))
+        sketched = tables[spec].agg(
+            F.count("*").alias("total_rows"), F.array(*sketches).alias("all")
+        )
         found.append(
             sketched.select(F.lit(spec.name).alias("table_name"), "total_rows", F.inline("all"))
         )
@@ -161,7 +163,10 @@ def late_log_arrivals(
     raw = open_tables(spark, source)[GRANT_LOGS]
     logs = typed(raw, GRANT_LOGS, LOG_ID, "user_referral_id", "created_at").distinct()
     marked = look_back(
-        logs.where(F.isnotnull("created_at")), [], [LOG_ID], maxima={"high_water": F.col("created_at")}
+        logs.where(F.isnotnull("created_at")),
+        [],
+        [LOG_ID],
+        maxima={"high_water": F.col("created_at")},
     )
     late = marked.where(micros_between("created_at", "high_water") > micros(tolerance))
     return late.withColumn("late_seconds", whole_seconds_between("created_at", "high_water"))

@@ -13,7 +13,7 @@ from pathlib import Path
 # In each shorthand, @ stands for its argument.
 _SHORTHANDS = {
     "as_text": "nullif(nullif(trim(@, ' '), ''), 'null')",
-    "as_integer": r"CASE WHEN regexp_full_match(@, '\s*[+-]?\d+\s*') THEN TRY_CAST(@ AS INTEGER) END",
+    "as_integer": r"TRY_CAST(regexp_extract(@, '^\s*([+-]?\d+)\s*$', 1) AS INTEGER)",
     "as_date": r"TRY_CAST(regexp_extract(@, '^\s*(\d{4}-\d\d-\d\d)([T ]\d.*)?\s*$', 1) AS DATE)",
     "as_flag": r"""CASE WHEN regexp_full_match(lower(@), '\s*(t|true|y|yes|1)\s*') THEN true
         WHEN regexp_full_match(lower(@), '\s*(f|false|n|no|0)\s*') THEN false END""",
@@ -24,8 +24,8 @@ _SHORTHANDS = {
             INTERVAL 0 SECOND) END""",
     "digits_of": "nullif(regexp_replace(@, '[^0-9]', '', 'g'), '')",
     "at_home": "timezone('Asia/Jakarta', timezone('UTC', @))",
-    "in_title_case": """array_to_string(
-        list_transform(string_split(lower(@), ' '), lambda word: upper(word[1]) || word[2:]), ' ')""",
+    "in_title_case": """array_to_string(list_transform(
+        string_split(lower(@), ' '), lambda word: upper(word[1]) || word[2:]), ' ')""",
 }
 _SHARED = ("cleaning", "audit", "entities", "feed")
 

@@ -7,7 +7,13 @@ from rewardlens.functions.text import BLANK, NULL_TOKEN, null_if_in
 from rewardlens.operators.cleaning import coerce, map_text
 from rewardlens.operators.dedup import latest_per_key
 from rewardlens.operators.stacking import stack
-from rewardlens.plans.cleaned import clean_table, clean_tables, drop_repeats, first_logged, register_views
+from rewardlens.plans.cleaned import (
+    clean_table,
+    clean_tables,
+    drop_repeats,
+    first_logged,
+    register_views,
+)
 from rewardlens.plans.entities import typed
 from rewardlens.sources.schemas import GRANT_LOGS, LEADS, MEMBERS, PAYMENTS, REFERRALS, TableSpec
 from rewardlens.sources.tables import Source, open_tables
@@ -89,5 +95,6 @@ def cleaned_view_sizes(spark: SparkSession, source: Source) -> DataFrame:
     cleaned = clean_tables(open_tables(spark, source))
     register_views(cleaned)
     return stack(
-        spark.sql(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}") for name in cleaned
+        spark.sql(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}")
+        for name in cleaned
     )

@@ -20,7 +20,10 @@ from rewardlens.sources.tables import Source, open_tables
 
 
 def _joined(
-    spark: SparkSession, source: Source, side: TableSpec, join: Callable[[DataFrame, DataFrame], DataFrame]
+    spark: SparkSession,
+    source: Source,
+    side: TableSpec,
+    join: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     tables = open_tables(spark, source)
     return join(clean_table(tables[REFERRALS], REFERRALS), clean_table(tables[side], side))
@@ -62,7 +65,7 @@ def referrals_with_all_sides(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def enriched_rows_by_status(spark: SparkSession, source: Source) -> DataFrame:
-    """Enriched rows and their reward days by status and source, asked in SQL of the enriched view."""
+    """Enriched rows and reward days by status and source, asked of the enriched view in SQL."""
     enrichment.referral_enrichment(spark, source)
     return spark.sql(
         f"""

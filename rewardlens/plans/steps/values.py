@@ -29,7 +29,9 @@ def member_clubs(spark: SparkSession, source: Source) -> DataFrame:
 
 def payment_labels(spark: SparkSession, source: Source) -> DataFrame:
     """The status and type of each payment, in title case."""
-    return clean_payments(spark, source).select("transaction_id", "transaction_status", "transaction_type")
+    return clean_payments(spark, source).select(
+        "transaction_id", "transaction_status", "transaction_type"
+    )
 
 
 def referral_reward_days(spark: SparkSession, source: Source) -> DataFrame:
@@ -74,10 +76,14 @@ def payment_order(spark: SparkSession, source: Source) -> DataFrame:
 
 def payment_month_matches(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each claimed payment has the month number of its referral, in any year."""
-    return _claim_clocks(spark, source).withColumn("same_month", RewardRules().conditions["same_month"])
+    return _claim_clocks(spark, source).withColumn(
+        "same_month", RewardRules().conditions["same_month"]
+    )
 
 
-def active_memberships(spark: SparkSession, source: Source, as_of: date | None = PERIOD_CLOSE) -> DataFrame:
+def active_memberships(
+    spark: SparkSession, source: Source, as_of: date | None = PERIOD_CLOSE
+) -> DataFrame:
     """Whether each member version expires strictly after the audit date."""
     active = RewardRules(as_of).conditions["membership_active"].alias("membership_active")
     return clean_members(spark, source).select("id", "user_id", "membership_expired_date", active)
@@ -94,7 +100,10 @@ def source_categories(spark: SparkSession, source: Source) -> DataFrame:
     """The category that each referral's source, or its lead, gives it."""
     category = source_category(F.col("referral_source"), F.col("lead_source_category"))
     return referrals_with_lead(spark, source).select(
-        "referral_id", "referral_source", "lead_source_category", category.alias("referral_source_category")
+        "referral_id",
+        "referral_source",
+        "lead_source_category",
+        category.alias("referral_source_category"),
     )
 
 

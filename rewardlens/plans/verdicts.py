@@ -141,7 +141,9 @@ def rule_overlap_summary(
     flags = rules.flags()
     combinations = (
         enriched_rows(spark, source)
-        .groupBy(*[flag.alias(name) for name, flag in flags.items()], rules.verdict().alias("verdict"))
+        .groupBy(
+            *[flag.alias(name) for name, flag in flags.items()], rules.verdict().alias("verdict")
+        )
         .agg(F.count("*").alias("report_rows"), F.count_distinct("referral_id").alias("referrals"))
     )
     names = F.concat_ws(",", *[F.when(F.col(name), name) for name in flags])
@@ -172,9 +174,13 @@ def undecided_reasons(
     unmet = F.map_filter(met, lambda _, value: ~holds(value))
     return (
         patterns.select(
-            "count", F.size(unmet).alias("causes"), F.explode(unmet).alias("condition_name", "value")
+            "count",
+            F.size(unmet).alias("causes"),
+            F.explode(unmet).alias("condition_name", "value"),
+        )
+        .groupBy(
+            "condition_name", F.nvl2("value", F.lit("failed"), F.lit("unknown")).alias("state")
         )
-        .groupBy("condition_name", F.nvl2("value", F.lit("failed"), F.lit("unknown")).alias("state"))
         .agg(
             F.sum("count").alias("report_rows"),
             sum_where(F.col("causes") == 1, F.col("count")).alias("sole_cause_rows"),

@@ -35,7 +35,9 @@ def read_csv(
     return reader.csv(str(path), schema=schema)
 
 
-def write_csv(rows: DataFrame, path: str, *, files: int | None = None, replace: bool = False) -> None:
+def write_csv(
+    rows: DataFrame, path: str, *, files: int | None = None, replace: bool = False
+) -> None:
     """Write headed CSV files to a new folder, or ``replace`` one. Nulls are empty fields.
 
     By default each task writes a file of its own. Asking for a number of ``files`` adds a shuffle,

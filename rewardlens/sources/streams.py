@@ -21,7 +21,9 @@ def read_table_stream(
     return reader.load(str(folder))
 
 
-def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def read_feed_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The numbered lines of the feed's files.
 
     Line numbers need each file in one piece. That suits the feed, which grows by more files
@@ -31,7 +33,9 @@ def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int | No
     lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
     # Spark gives the name as part of a URI, in which a plus sign is not a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    numbered = files.select(name.alias("file_name"), F.posexplode(lines).alias("place", "line_text"))
+    numbered = files.select(
+        name.alias("file_name"), F.posexplode(lines).alias("place", "line_text")
+    )
     line_no = (F.col("place") + 1).cast("bigint")
     return numbered.select("file_name", line_no.alias("line_no"), "line_text")
 

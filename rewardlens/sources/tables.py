@@ -64,7 +64,7 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 
 
 def load_csv_tables(spark: SparkSession, prefix: str, *, multiline: bool = False) -> Tables:
-    """Open all seven ``PREFIX/NAME.csv`` exports as text, raising if a file or column is missing."""
+    """Open the seven ``PREFIX/NAME.csv`` exports as text; raise if a file or column is missing."""
     return Tables(spark, lambda spec: _read_export(spark, prefix, spec, multiline)).open_all()
 
 

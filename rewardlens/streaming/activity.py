@@ -36,8 +36,10 @@ def hourly_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, folders.child(path, "hours"), _HOURLY_COLUMNS, keys)
 
 
-def count_hourly_referrals(referrals: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Count a stream of raw referral rows by hour and source, ignoring re-sent rows and later states."""
+def count_hourly_referrals(
+    referrals: DataFrame, path: str, every: str | None = None
+) -> StreamingQuery:
+    """Count streaming referrals by hour and source, ignoring re-sent rows and later states."""
     table = hourly_table(referrals.sparkSession, path)
     entries = (
         typed(referrals, REFERRALS, "referral_id", "referral_at", "referral_source")

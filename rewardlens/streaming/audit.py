@@ -34,6 +34,7 @@ def audit_arrivals(
     tables = open_tables(spark, standing)
 
     def audit(arrivals: DataFrame, batch: int) -> None:
-        audited_table(spark, path).write(audited_rows(spark, narrowed_to(tables, arrivals), as_of), batch)
+        audited = audited_rows(spark, narrowed_to(tables, arrivals), as_of)
+        audited_table(spark, path).write(audited, batch)
 
     return start(first_sightings(referrals), path, saved_first(spark, audit), every)

@@ -93,7 +93,7 @@ def watch_overdue_grants(
         clocks.overwrite(times.agg(F.max("now").alias("now")), batch)
         unmet = ~holds(F.col("first_granted_at") <= F.col("due_at"))
         overdue = unmet & holds(F.col("due_at") < clocks.read().scalar())
-        # Besides the referrals in this batch, the clock may have overtaken others that were waiting.
+        # The clock may also have overtaken referrals that are not in this batch.
         overtaken = (
             alerts.read(before=batch)
             .where(overdue & ~F.col("is_open"))

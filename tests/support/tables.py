@@ -26,7 +26,9 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
         (column, pa.int64() if data_type == "bigint" else pa.string())
         for column, data_type in spec.columns.items()
     ]
-    numbered = [{"id": place} | dict(row) if spec.is_log else row for place, row in enumerate(rows, 1)]
+    numbered = [
+        {"id": place} | dict(row) if spec.is_log else row for place, row in enumerate(rows, 1)
+    ]
     return pa.Table.from_pylist(numbered, pa.schema(fields))
 
 
@@ -54,18 +56,25 @@ def write_csv_tables(folder: Path, **tables: Rows) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name in SPECS.keys() - {"referral_feed"}:
         table = arrow_table(name, tables.get(name, []))
-        values = [[None if value is None else str(value) for value in row.values()] for row in table.to_pylist()]
+        values = [
+            [None if value is None else str(value) for value in row.values()]
+            for row in table.to_pylist()
+        ]
         lines = map(csv_line, [table.column_names, *values])
         (folder / f"{name}.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
     return str(folder)
 
 
 class Mess:
-    """Random tables with few distinct keys and times, so that ties, repeats and odd values abound."""
+    """Random tables with few distinct keys and times, full of ties, repeats and odd values."""
 
-    _MOMENTS = ("2023-05-31T16:30:00", "2024-02-29T16:00:00", "2024-04-30T22:00:00", "2024-05-04T00:00:00")
+    _MOMENTS = (
+        "2023-05-31T16:30:00", "2024-02-29T16:00:00", "2024-04-30T22:00:00", "2024-05-04T00:00:00"
+    )
     _STEPS = (0, 1, 1_800, 1_801, 3_600, 3_601, 5_400, 7_200, 86_400, 259_200, 259_201, 2_592_000)
-    _NAMES = ("Ana", "ana", "Anna", "An  a", "An a", "Bna", "naA", "A", "B", "Añа", "A😀a", "A😁a", "\tAna")
+    _NAMES = (
+        "Ana", "ana", "Anna", "An  a", "An a", "Bna", "naA", "A", "B", "Añа", "A😀a", "A😁a", "\tAna"
+    )
     _AWKWARD_NAMES = ('Li, "Bo"', "back\\slash", 'end,\\', "Ana ", "#1", "x" * 300, "x" * 299 + "y")
     _FLAGS = ("TRUE", "true", "y", "1", "FALSE", "f", "No", "0", "\tt", "maybe")
 
@@ -136,7 +145,9 @@ class Mess:
 
     def key(self, prefix: str, count: int) -> str | None:
         """A key among ``count``, the first of which is hot."""
-        return self.pick(f"{prefix}{0 if self.random.random() < 0.15 else self.random.randrange(count)}")
+        return self.pick(
+            f"{prefix}{0 if self.random.random() < 0.15 else self.random.randrange(count)}"
+        )
 
     def time(self) -> str | None:
         moment = datetime.fromisoformat(self.random.choice(self._MOMENTS))
@@ -154,20 +165,28 @@ class Mess:
 
     def phone(self) -> str | None:
         number = self.random.randrange(self.size)
-        return self.pick(f"0099{number}", f"0099{number}", f"(00) 99-{number}", f"99{number}", "n/a")
+        return self.pick(
+            f"0099{number}", f"0099{number}", f"(00) 99-{number}", f"99{number}", "n/a"
+        )
 
     def referral(self) -> dict:
         return {
             "referral_id": self.key("r", self.size // 2),
             "referral_at": self.time(),
             "updated_at": self.time(),
-            "referral_source": self.pick("User Sign Up", "Draft Transaction", "Lead", "Lead", "lead"),
+            "referral_source": self.pick(
+                "User Sign Up", "Draft Transaction", "Lead", "Lead", "lead"
+            ),
             "referrer_id": self.key("p", self.size // 6),
             "referee_id": self.key("p", self.size // 3),
             "referee_name": self.pick(*self._NAMES, *self._AWKWARD_NAMES),
             "referee_phone": self.phone(),
-            "user_referral_status_id": self.pick("1", "2", "2", "02", "3", "4", "5", "6", "9", "x", "2.0"),
-            "referral_reward_id": self.pick("1", "1", "+2", "3", "4", "5", "6", "7", "null", "null", "99"),
+            "user_referral_status_id": self.pick(
+                "1", "2", "2", "02", "3", "4", "5", "6", "9", "x", "2.0"
+            ),
+            "referral_reward_id": self.pick(
+                "1", "1", "+2", "3", "4", "5", "6", "7", "null", "null", "99"
+            ),
             "transaction_id": self.key("t", self.size // 2),
         }
 
@@ -191,13 +210,20 @@ class Mess:
             "transaction_location": self.pick("North"),
             "transaction_type": self.pick("NEW", "new", "plan UPGRADE"),
             "timezone_transaction": self.pick(
-                "Asia/Jakarta", "Asia/Jakarta", "Asia/Jayapura", "America/New_York", "Asia/Nowhere", "asia/jakarta"
+                "Asia/Jakarta",
+                "Asia/Jakarta",
+                "Asia/Jayapura",
+                "America/New_York",
+                "Asia/Nowhere",
+                "asia/jakarta",
             ),
         }
 
     def feed_line(self) -> str:
         line = csv_line(list(self.referral().values()))
-        damaged = ["", "  ", line[: len(line) // 2], f"{line},extra", f'"{line}', f'{line}"', f'"a"b{line}']
+        damaged = [
+            "", "  ", line[: len(line) // 2], f"{line},extra", f'"{line}', f'{line}"', f'"a"b{line}'
+        ]
         return self.random.choice(damaged) if self.random.random() < 0.25 else line
 
     def with_copies(self, rows: list[dict]) -> list[dict]:

@@ -50,7 +50,9 @@ CASES = {
         True,
     ),
     "paid a year later": ({"paid_at": "2025-05-03 05:00:00"}, "earned", True),
-    "earlier but further east": ({"paid_at": "2024-05-01 04:00:00", "zone": "Asia/Jayapura"}, "earned", True),
+    "earlier but further east": (
+        {"paid_at": "2024-05-01 04:00:00", "zone": "Asia/Jayapura"}, "earned", True
+    ),
     "pending with a reward": ({"status": "Menunggu"}, "reward_without_success", False),
     "status in lower case": ({"status": "berhasil"}, "reward_without_success", False),
     "no claim": ({"claims": False}, "reward_without_transaction", False),
@@ -77,7 +79,7 @@ CASES = {
 
 
 def case_tables(*, keep_empty_rows: bool) -> dict[str, list[dict]]:
-    """One referral per case. A side whose values are all null is either a row of nulls or no row."""
+    """One referral per case. A side without values is either a row of nulls or no row."""
     tables = {spec.name: [] for spec in SOURCE_TABLES}
     for number, (name, (changes, _, _)) in enumerate(CASES.items()):
         case, key = EARNED | changes, str(number)
@@ -95,7 +97,9 @@ def case_tables(*, keep_empty_rows: bool) -> dict[str, list[dict]]:
             "user_referral_statuses": ({"id": key}, {"description": "status"}),
             "referral_rewards": ({"id": key}, {"reward_value": "reward"}),
             "user_referral_logs": ({"user_referral_id": name}, {"is_reward_granted": "granted"}),
-            "user_logs": ({"user_id": key}, {"membership_expired_date": "expiry", "is_deleted": "deleted"}),
+            "user_logs": (
+                {"user_id": key}, {"membership_expired_date": "expiry", "is_deleted": "deleted"}
+            ),
             "paid_transactions": (
                 {"transaction_id": key},
                 {
@@ -117,7 +121,9 @@ def case_tables(*, keep_empty_rows: bool) -> dict[str, list[dict]]:
 def test_worked_verdicts(spark, tmp_path, keep_empty_rows):
     folder = write_tables(tmp_path, **case_tables(keep_empty_rows=keep_empty_rows))
     found = {
-        row.referral_id: (" ".join(name for name in RewardRules().flags() if row[name]), row.verdict)
+        row.referral_id: (
+            " ".join(name for name in RewardRules().flags() if row[name]), row.verdict
+        )
         for row in reward_rule_flags(spark, folder).collect()
     }
     assert found == {name: (rules, verdict) for name, (_, rules, verdict) in CASES.items()}
@@ -140,17 +146,42 @@ def test_ties_and_versions_multiply_rows_but_leads_do_not(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         user_referrals=[
-            {"referral_id": "r1", "referrer_id": "u1", "referee_id": "l1", "referral_source": "Lead"},
+            {
+                "referral_id": "r1",
+                "referrer_id": "u1",
+                "referee_id": "l1",
+                "referral_source": "Lead",
+            },
             {"referral_id": "r2", "referee_id": "l1", "referral_source": "User Sign Up"},
             {"referral_id": "r3", "referee_id": "nobody", "referral_source": "Lead"},
             {"referral_id": None, "referee_id": "l1", "referral_source": "Kiosk"},
         ],
         user_referral_logs=[
-            {"user_referral_id": "r1", "created_at": "2024-05-01 10:00:00", "is_reward_granted": "t"},
-            {"user_referral_id": "r1", "created_at": "2024-05-01 10:00:00", "is_reward_granted": "f"},
-            {"user_referral_id": "r2", "created_at": "2024-05-01 10:00:00", "is_reward_granted": "f"},
-            {"user_referral_id": "r2", "created_at": "2024-05-01 09:00:00", "is_reward_granted": "t"},
-            {"user_referral_id": None, "created_at": "2024-05-01 09:00:00", "is_reward_granted": "t"},
+            {
+                "user_referral_id": "r1",
+                "created_at": "2024-05-01 10:00:00",
+                "is_reward_granted": "t",
+            },
+            {
+                "user_referral_id": "r1",
+                "created_at": "2024-05-01 10:00:00",
+                "is_reward_granted": "f",
+            },
+            {
+                "user_referral_id": "r2",
+                "created_at": "2024-05-01 10:00:00",
+                "is_reward_granted": "f",
+            },
+            {
+                "user_referral_id": "r2",
+                "created_at": "2024-05-01 09:00:00",
+                "is_reward_granted": "t",
+            },
+            {
+                "user_referral_id": None,
+                "created_at": "2024-05-01 09:00:00",
+                "is_reward_granted": "t",
+            },
         ],
         user_logs=[{"user_id": "u1", "homeclub": club} for club in ("café", "café", "north")],
         lead_log=[
@@ -180,19 +211,27 @@ def test_repeats_go_before_values_are_cleaned(spark):
 def test_null_times_rank_last(spark):
     logs = [
         {"user_referral_id": referral, "created_at": at, "is_reward_granted": flag}
-        for referral, at, flag in [("a", "2024-05-01", "t"), ("a", None, "f"), ("b", "junk", "t"), ("b", None, "f")]
+        for referral, at, flag in [
+            ("a", "2024-05-01", "t"), ("a", None, "f"), ("b", "junk", "t"), ("b", None, "f")
+        ]
     ]
-    found = cleaned.clean_grant_logs(spark, {"user_referral_logs": raw(spark, "user_referral_logs", logs)})
+    found = cleaned.clean_grant_logs(
+        spark, {"user_referral_logs": raw(spark, "user_referral_logs", logs)}
+    )
     assert sorted(row.id for row in found.collect()) == [1, 3, 4]
 
 
 def test_extra_columns_tell_rows_apart_and_reach_the_enriched_view(spark, empty):
     tables = open_tables(spark, empty)
     base = raw(spark, REFERRALS.name, [{"referral_id": "r1"}])
-    noted = base.withColumn("desk.note", F.explode(F.lit(["a", " b "]))).withColumn("created_at", F.lit("2024-05-01"))
+    noted = (
+        base.withColumn("desk.note", F.explode(F.lit(["a", " b "])))
+        .withColumn("created_at", F.lit("2024-05-01"))
+    )
     enriched = referral_enrichment(spark, tables.replacing({REFERRALS.name: noted}))
     assert_same_rows(
-        enriched.select("`desk.note`", "created_at"), [(note, datetime(2024, 5, 1)) for note in "ab"]
+        enriched.select("`desk.note`", "created_at"),
+        [(note, datetime(2024, 5, 1)) for note in "ab"],
     )
 
 
@@ -200,7 +239,9 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="user_referrals"):
         cleaned.clean_referrals(spark, tmp_path)
     with pytest.raises(MissingInputError, match="referee_name"):
-        cleaned.clean_referrals(spark, {REFERRALS.name: raw(spark, REFERRALS.name, []).drop("referee_name")})
+        cleaned.clean_referrals(
+            spark, {REFERRALS.name: raw(spark, REFERRALS.name, []).drop("referee_name")}
+        )
 
 
 def test_report_has_its_published_columns_and_unique_ids(cluster_like, sample):
@@ -213,9 +254,15 @@ def test_report_has_its_published_columns_and_unique_ids(cluster_like, sample):
 
 def test_order_copies_and_ansi_mode_do_not_matter(spark, mess):
     tables = open_tables(spark, mess)
-    doubled = {spec.name: tables[spec].union(tables[spec]).orderBy(F.rand(1)) for spec in SOURCE_TABLES}
-    with settings(spark, {"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false"}):
-        assert_same_rows(audited_rows(spark, doubled, PERIOD_CLOSE), ask(mess, "SELECT * FROM report"))
+    doubled = {
+        spec.name: tables[spec].union(tables[spec]).orderBy(F.rand(1)) for spec in SOURCE_TABLES
+    }
+    with settings(
+        spark, {"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false"}
+    ):
+        assert_same_rows(
+            audited_rows(spark, doubled, PERIOD_CLOSE), ask(mess, "SELECT * FROM report")
+        )
 
 
 def test_narrowed_tables_audit_some_referrals_exactly(spark, mess):

@@ -44,8 +44,15 @@ def test_hot_keys(spark, folder):
 
 
 def test_hot_keys_among_more_keys_than_the_sketch_has_counters(spark, tmp_path):
-    keys = ["early"] * 600 + [f"member {number}" for number in range(58_550)] + ["late"] * 600 + ["lukewarm"] * 250
-    found = check_hot_keys(spark, write_tables(tmp_path, user_logs=[{"user_id": key} for key in keys]))
+    keys = (
+        ["early"] * 600
+        + [f"member {number}" for number in range(58_550)]
+        + ["late"] * 600
+        + ["lukewarm"] * 250
+    )
+    found = check_hot_keys(
+        spark, write_tables(tmp_path, user_logs=[{"user_id": key} for key in keys])
+    )
     assert {key for _, _, key in found} == {"early", "late"}
 
 
@@ -63,7 +70,10 @@ def test_grant_delay_quantiles(spark, folder, accuracy):
     ):
         delays[month].append(seconds)
     found = approx_grant_delay_quantiles(spark, folder, accuracy).collect()
-    assert {row.referral_month: row.referrals for row in found} == {month: len(all_) for month, all_ in delays.items()}
+    assert (
+        {row.referral_month: row.referrals for row in found}
+        == {month: len(all_) for month, all_ in delays.items()}
+    )
     for row in found:
         ordered, count = sorted(delays[row.referral_month]), row.referrals
         for name, fraction in DELAY_QUANTILES.items():
@@ -86,7 +96,9 @@ def test_reach(spark, folder, tmp_path):
     found = {row[:3]: row[3:] for row in once}
     assert set(found) == {row[:3] for row in exact}
     for row in exact:
-        assert all(abs(guess - true) <= max(0.05 * true, 2) for guess, true in zip(found[row[:3]], row[3:]))
+        assert all(
+            abs(guess - true) <= max(0.05 * true, 2) for guess, true in zip(found[row[:3]], row[3:])
+        )
 
     twice = rows_of(approx_programme_reach(spark, folder, str(tmp_path)))
     assert_same_rows([row[:3] for row in twice], list(found))

@@ -82,12 +82,16 @@ CASES = {
         "-5 days": -5,
         "2.5 days": 2,
         "3.  days": 3,
-        **dict.fromkeys(["1 day", "10 Days", "10days", "10", "up to 10 days", "99999999999 days", None]),
+        **dict.fromkeys(
+            ["1 day", "10 Days", "10days", "10", "up to 10 days", "99999999999 days", None]
+        ),
     },
     clock.is_known_zone: {
         "Asia/Jakarta": True,
         "America/Argentina/Buenos_Aires": True,
-        **dict.fromkeys(["asia/jakarta", "Asia/Nowhere", "local time", "Asia/Jakarta\t", "", None], False),
+        **dict.fromkeys(
+            ["asia/jakarta", "Asia/Nowhere", "local time", "Asia/Jakarta\t", "", None], False
+        ),
     },
     split_fields: {
         "a,,b": ["a", "", "b"],
@@ -102,7 +106,9 @@ CASES = {
 MODES = {
     "ansi": {"spark.sql.ansi.enabled": "true"},
     "legacy": {"spark.sql.ansi.enabled": "false"},
-    "interpreted": {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"},
+    "interpreted": {
+        "spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"
+    },
 }
 
 
@@ -131,11 +137,15 @@ def test_wall_clocks_ignore_the_session_zone(spark, zone):
             clock.shifted(moment, -clock.DAY),
             clock.local_month(parsing.parse_time(F.lit("2023-12-31 17:00:00"))),
         )
-        assert rows_of(derived) == [(datetime(2024, 11, 3, 6), datetime(2024, 11, 2, 6, 30), "2024-01")]
+        assert rows_of(derived) == [
+            (datetime(2024, 11, 3, 6), datetime(2024, 11, 2, 6, 30), "2024-01")
+        ]
 
 
 def test_periods_round_down_before_the_epoch(spark):
-    periods = evaluate(spark, lambda value: clock.period_number(value.cast("bigint"), 10), ["-11", "-10", "9"])
+    periods = evaluate(
+        spark, lambda value: clock.period_number(value.cast("bigint"), 10), ["-11", "-10", "9"]
+    )
     assert periods == [-2, -1, 0]
 
 
@@ -146,11 +156,15 @@ def test_an_instant_needs_a_zone(spark):
 
 def test_pseudonyms_are_salted_hashes(spark):
     expected = hashlib.sha256("pepper:Änä".encode()).hexdigest()
-    assert evaluate(spark, partial(text.pseudonym, salt="pepper:"), ["Änä", None]) == [expected, None]
+    assert (
+        evaluate(spark, partial(text.pseudonym, salt="pepper:"), ["Änä", None]) == [expected, None]
+    )
 
 
 def test_typed_input_is_converted_without_the_session_zone(spark):
-    rows = frame(spark, [(2, datetime(2024, 5, 1, 12), 1.0)], "flag int, at timestamp_ntz, amount double")
+    rows = frame(
+        spark, [(2, datetime(2024, 5, 1, 12), 1.0)], "flag int, at timestamp_ntz, amount double"
+    )
     typed = coerce(rows, {"flag": "boolean", "at": "timestamp", "amount": "int", "absent": "date"})
     assert rows_of(typed) == [(True, datetime(2024, 5, 1, 12), 1)]
 

@@ -88,7 +88,9 @@ def test_trace_roots(spark, parents, passes):
     for node, parent in parents.items():
         path = path_to_root(parents, node)
         expected.append((node, parent, path and path[-1], path and len(path) - 1))
-    assert_same_rows(trace_roots(frame(spark, list(parents.items()), "node int, parent int")), expected)
+    assert_same_rows(
+        trace_roots(frame(spark, list(parents.items()), "node int, parent int")), expected
+    )
     assert passes["passes"] <= 12
 
 
@@ -98,15 +100,22 @@ def test_subtree_totals(spark, parents, passes):
         for steps, above in enumerate(path_to_root(parents, node) or []):
             below[above].append(steps)
     expected = [(node, steps.count(1), len(steps) - 1, max(steps)) for node, steps in below.items()]
-    assert_same_rows(subtree_totals(frame(spark, list(parents.items()), "node int, parent int")), expected)
+    assert_same_rows(
+        subtree_totals(frame(spark, list(parents.items()), "node int, parent int")), expected
+    )
     assert passes["passes"] <= 12
 
 
 def test_connected_components(spark, passes):
     star = [(5_000, leaf) for leaf in range(5_001, 5_200)]
     edges = scattered(1, 300, 170) + chain(1_000, 1_600) + star + [(9_000, 9_000)]
-    expected = {frozenset(group) for group in reachable(edges + [edge[::-1] for edge in edges]).values()}
-    assert groups_of(connected_components(frame(spark, edges, EDGES))) == {g for g in expected if len(g) > 1}
+    expected = {
+        frozenset(group) for group in reachable(edges + [edge[::-1] for edge in edges]).values()
+    }
+    assert (
+        groups_of(connected_components(frame(spark, edges, EDGES)))
+        == {g for g in expected if len(g) > 1}
+    )
     assert passes["passes"] <= 16
 
 
@@ -123,12 +132,17 @@ def test_connected_components(spark, passes):
 def test_strong_components(spark, edges, passes):
     reach = reachable(edges)
     expected = {frozenset(other for other in reach[node] if node in reach[other]) for node in reach}
-    assert groups_of(strong_components(frame(spark, edges, EDGES))) == {g for g in expected if len(g) > 1}
+    assert (
+        groups_of(strong_components(frame(spark, edges, EDGES)))
+        == {g for g in expected if len(g) > 1}
+    )
     assert passes["passes"] <= 60
 
 
 @pytest.mark.parametrize(
-    "links", [scattered(3, 40, 55), [(1, 0), (2, 0), (3, 1), (3, 2)]], ids=["with circles", "shallow"]
+    "links",
+    [scattered(3, 40, 55), [(1, 0), (2, 0), (3, 1), (3, 2)]],
+    ids=["with circles", "shallow"],
 )
 def test_pagerank(spark, links):
     nodes = {node for link in links for node in link}

@@ -13,7 +13,15 @@ from rewardlens.jobs.quarantine import VALIDATED_TABLES, referral_feed_quarantin
 from rewardlens.plans.audit import audited_rows
 from rewardlens.programme import PERIOD_CLOSE
 from rewardlens.sources.csv_files import read_csv
-from rewardlens.sources.schemas import AUDITED_COLUMNS, FEED, GRANT_LOGS, MEMBERS, PAYMENTS, REFERRALS, REPORT_ID
+from rewardlens.sources.schemas import (
+    AUDITED_COLUMNS,
+    FEED,
+    GRANT_LOGS,
+    MEMBERS,
+    PAYMENTS,
+    REFERRALS,
+    REPORT_ID,
+)
 from rewardlens.sources.scratch import checkpoint
 from rewardlens.sources.tables import open_tables
 from tests.support.compare import ask, assert_same_rows, rows_of
@@ -46,11 +54,21 @@ def test_referral_merges_in_any_order_and_replayed(spark, tmp_path, mess):
 
 def test_only_a_newer_row_revives_a_deleted_member(spark, tmp_path):
     def apply(*rows):
-        log = [{"id": number, "user_id": user, "is_deleted": flag, "homeclub": "north"} for number, user, flag in rows]
+        log = [
+            {"id": number, "user_id": user, "is_deleted": flag, "homeclub": "north"}
+            for number, user, flag in rows
+        ]
         merges.merge_member_log(spark, tmp_path, raw(spark, MEMBERS.name, log))
-        return sorted(rows_of(merges.live_members(spark, tmp_path).select("user_id", "last_log_id", "homeclub")))
-
-    assert apply((1, "a", "f"), (2, "b", None), (3, None, "f")) == [("a", 1, "NORTH"), ("b", 2, "NORTH")]
+        return sorted(
+            rows_of(
+                merges.live_members(spark, tmp_path).select("user_id", "last_log_id", "homeclub")
+            )
+        )
+
+    assert (
+        apply((1, "a", "f"), (2, "b", None), (3, None, "f"))
+        == [("a", 1, "NORTH"), ("b", 2, "NORTH")]
+    )
     assert apply((9, "a", "t"), (10, "b", "f")) == [("b", 10, "NORTH")]
     assert apply((5, "a", "f"), (4, "b", "t")) == [("b", 10, "NORTH")]
     assert apply((11, " a", "f")) == [("a", 11, "NORTH"), ("b", 10, "NORTH")]
@@ -97,10 +115,14 @@ def test_refreshes_add_up_to_the_whole_audit(spark, tmp_path, mess_rows, mess):
 
     def source(held_back: int):
         known = {GRANT_LOGS.name: logs[held_back:], PAYMENTS.name: payments[held_back:]}
-        return open_tables(spark, mess).replacing({name: raw(spark, name, rows) for name, rows in known.items()})
+        return open_tables(spark, mess).replacing(
+            {name: raw(spark, name, rows) for name, rows in known.items()}
+        )
 
     def deliver(start: int, stop: int) -> int:
-        new = raw(spark, GRANT_LOGS.name, logs[start:stop]), raw(spark, PAYMENTS.name, payments[start:stop])
+        new = raw(spark, GRANT_LOGS.name, logs[start:stop]), raw(
+            spark, PAYMENTS.name, payments[start:stop]
+        )
         return refresh.refresh_report(spark, source(stop), tmp_path, *new, PERIOD_CLOSE)
 
     refresh.build_report(spark, source(60), tmp_path, PERIOD_CLOSE)
@@ -111,14 +133,19 @@ def test_refreshes_add_up_to_the_whole_audit(spark, tmp_path, mess_rows, mess):
 
 
 def test_a_refresh_reaches_referrals_without_an_id(spark, tmp_path):
-    folder = write_tables(tmp_path / "tables", user_referrals=[{"transaction_id": "t1"}, {"transaction_id": "t2"}])
+    folder = write_tables(
+        tmp_path / "tables", user_referrals=[{"transaction_id": "t1"}, {"transaction_id": "t2"}]
+    )
     delivery = write_tables(
-        tmp_path / "delivery", paid_transactions=[{"transaction_id": "t1 ", "transaction_status": "PAID"}]
+        tmp_path / "delivery",
+        paid_transactions=[{"transaction_id": "t1 ", "transaction_status": "PAID"}],
     )
     command = ["refresh", "-i", folder, "-o", str(tmp_path / "report")]
     assert main(command, spark) == main([*command, "--delivery", delivery], spark) == 0
     stored = refresh.report_table(spark, tmp_path / "report").read()
-    assert_same_rows(stored.select("transaction_id", "transaction_status"), [("t1", "Paid"), ("t2", None)])
+    assert_same_rows(
+        stored.select("transaction_id", "transaction_status"), [("t1", "Paid"), ("t2", None)]
+    )
 
 
 def test_every_source_row_is_stored_once_and_unchanged(spark, tmp_path, mess):
@@ -134,7 +161,9 @@ def test_every_feed_line_is_accepted_or_rejected(spark, tmp_path, mess, mess_row
     rejected = referral_feed_quarantine(spark, mess, str(tmp_path))
     accepted = spark.read.parquet(str(tmp_path / "accepted"))
     assert accepted.dtypes == list(REFERRALS.columns.items())
-    assert accepted.count() + rejected.count() == sum(line["line_no"] > 1 for line in mess_rows[FEED.name])
+    assert accepted.count() + rejected.count() == sum(
+        line["line_no"] > 1 for line in mess_rows[FEED.name]
+    )
     assert rejected.select("reason").distinct().count() == 6
 
 
@@ -142,10 +171,13 @@ def test_an_export_holds_no_clear_name_or_phone(spark, tmp_path):
     # Made-up people.
     folder = write_tables(
         tmp_path / "tables",
-        user_referrals=[{"referrer_id": "u1", "referee_name": "Zed Quux", "referee_phone": "(0099) 123-456789"}],
+        user_referrals=[
+            {"referrer_id": "u1", "referee_name": "Zed Quux", "referee_phone": "(0099) 123-456789"}
+        ],
         user_logs=[{"user_id": "u1", "name": "Xu Wolf", "phone_number": "0099123456789"}],
     )
-    [row] = report_pseudonymized_export(spark, folder, str(tmp_path / "export"), salt="pepper").collect()
+    export = report_pseudonymized_export(spark, folder, str(tmp_path / "export"), salt="pepper")
+    [row] = export.collect()
     assert row.referrer_phone_token == row.referee_phone_token is not None
     written = "".join(file.read_text() for file in (tmp_path / "export").glob("*.csv"))
     assert row.referee_name_token in written

@@ -20,11 +20,15 @@ EAGER_SKEW_HANDLING = {
 @pytest.fixture
 def sides(cluster_like):
     draw = random.Random(3)
-    left = [(row, draw.choice(["hot", "hot", "same", "a", "b", "left only", None])) for row in range(60)]
+    left = [
+        (row, draw.choice(["hot", "hot", "same", "a", "b", "left only", None])) for row in range(60)
+    ]
     right = [(draw.choice(["hot"] * 5 + ["a", "b", "right only", None]), row) for row in range(60)]
     # Identical rows share a salt, which leaves their key's other salts empty.
     right += [("same", 0)] * 20
-    return frame(cluster_like, left, "row int, key string"), frame(cluster_like, right, "key string, value int")
+    return frame(cluster_like, left, "row int, key string"), frame(
+        cluster_like, right, "key string, value int"
+    )
 
 
 def largest_task_share(rows) -> float:
@@ -51,7 +55,10 @@ def test_lookup_all_is_a_left_join(sides, monkeypatch, most_crowded_keys):
 def test_a_condition_withholds_matches_but_keeps_rows(sides):
     left, right = sides
     condition = F.when(F.col("row") > 5, F.col("row") < 30)
-    plain = left.join(right, (left.key == right.key) & condition, "left").select("row", left.key, "value")
+    plain = (
+        left.join(right, (left.key == right.key) & condition, "left")
+        .select("row", left.key, "value")
+    )
     assert_same_rows(lookup(left, right, ["key"], spread_by=["row"], only_if=condition), plain)
 
 
@@ -75,7 +82,9 @@ def test_a_crowded_right_key_is_dealt_out(cluster_like):
 
 @pytest.mark.parametrize("join", [lookup, lookup_all, join_evenly])
 def test_a_hot_left_key_is_split_even_against_a_grouped_table(cluster_like, join):
-    left = cluster_like.range(30_000, numPartitions=8).selectExpr("sha1(string(id)) AS row", "if(id % 3 = 0, 0, id) AS key")
+    left = cluster_like.range(30_000, numPartitions=8).selectExpr(
+        "sha1(string(id)) AS row", "if(id % 3 = 0, 0, id) AS key"
+    )
     right = cluster_like.range(30_000).groupBy((F.col("id") % 20_000).alias("key")).count()
     with settings(cluster_like, EAGER_SKEW_HANDLING):
         assert "skew=true" in final_plan(join(left, right, ["key"]))

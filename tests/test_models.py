@@ -35,7 +35,8 @@ def test_conversion_beats_the_base_rate_and_is_stored(spark, sample, tmp_path):
         sample,
         """
         SELECT avg((description = 'Berhasil')::INTEGER)
-        FROM current_referrals JOIN (SELECT DISTINCT * FROM statuses) ON id = user_referral_status_id
+        FROM current_referrals
+        JOIN (SELECT DISTINCT * FROM statuses) ON id = user_referral_status_id
         WHERE description IN ('Berhasil', 'Tidak Berhasil') AND referral_at < '2024-03-01'
         """,
     )
@@ -43,22 +44,31 @@ def test_conversion_beats_the_base_rate_and_is_stored(spark, sample, tmp_path):
     assert rows.success_probability.between(0, 1).all()
     known = rows.dropna()
     assert len(known) >= 500
-    assert ((known.label - known.success_probability) ** 2).mean() <= 0.98 * ((known.label - base_rate) ** 2).mean()
+    assert (
+        ((known.label - known.success_probability) ** 2).mean()
+        <= 0.98 * ((known.label - base_rate) ** 2).mean()
+    )
 
     # Scoring needs nothing but the stored model, and takes no notice of a referral's outcome.
     tables = open_tables(spark, sample)
     blanked = tables[REFERRALS].withColumns(
-        dict.fromkeys(["user_referral_status_id", "referral_reward_id", "transaction_id"], F.lit("null"))
+        dict.fromkeys(
+            ["user_referral_status_id", "referral_reward_id", "transaction_id"], F.lit("null")
+        )
     )
     examples = outcomes.conversion_examples(tables.replacing({REFERRALS.name: blanked}))
-    again = outcomes.score_conversions(examples.where(F.col("referral_at") >= instant(TRAINING_END)), str(tmp_path))
+    again = outcomes.score_conversions(
+        examples.where(F.col("referral_at") >= instant(TRAINING_END)), str(tmp_path)
+    )
     assert_same_rows(again.drop("label"), scored.drop("label"))
 
 
 def test_payment_delays_beat_the_median(spark, sample):
     predicted = outcomes.payment_delay_model(spark, sample)
     delays = ask(sample, DELAYS)
-    assert_same_rows(predicted.drop("predicted_hours"), [(key, hours) for key, recent, hours in delays if recent])
+    assert_same_rows(
+        predicted.drop("predicted_hours"), [(key, hours) for key, recent, hours in delays if recent]
+    )
 
     median = np.median([hours for _, recent, hours in delays if not recent and hours is not None])
     rows = predicted.toPandas()
@@ -72,7 +82,9 @@ def test_payment_delays_beat_the_median(spark, sample):
 def test_later_outcomes_do_not_leak_into_training(spark, mess):
     tables = open_tables(spark, mess)
     recent = parse_time(F.col("referral_at")) >= instant(TRAINING_END)
-    unclaimed = tables[REFERRALS].withColumn("transaction_id", F.when(~recent, F.col("transaction_id")))
+    unclaimed = tables[REFERRALS].withColumn(
+        "transaction_id", F.when(~recent, F.col("transaction_id"))
+    )
     first, second = (
         dict(outcomes.payment_delay_model(spark, source).drop("actual_hours").collect())
         for source in (tables, tables.replacing({REFERRALS.name: unclaimed}))
@@ -130,10 +142,15 @@ def test_the_forecast_beats_repeating_last_week(spark, sample):
     rows = club_volume_forecast(spark, sample).collect()
     clubs = {club for club, day in counts if day < FORECAST_START}
     days = [FORECAST_START + timedelta(ahead) for ahead in range(28)]
-    assert_same_rows([row[:3] for row in rows], [(c, day, counts.get((c, day), 0)) for c in clubs for day in days])
+    assert_same_rows(
+        [row[:3] for row in rows],
+        [(c, day, counts.get((c, day), 0)) for c in clubs for day in days],
+    )
 
     def last_week(club, day):
-        return counts.get((club, FORECAST_START + timedelta((day - FORECAST_START).days % 7 - 7)), 0)
+        return counts.get(
+            (club, FORECAST_START + timedelta((day - FORECAST_START).days % 7 - 7)), 0
+        )
 
     error = sum((actual - forecast) ** 2 for _, _, actual, forecast in rows)
     assert error <= 0.8 * sum((actual - last_week(club, day)) ** 2 for club, day, actual, _ in rows)
@@ -147,8 +164,13 @@ def test_the_forecast_follows_growth_and_weekdays_but_not_the_future(spark):
         ("club", FORECAST_START + timedelta(offset), truth(offset) if offset < 0 else 10**6)
         for offset in range(-400, 14)
     ]
-    forecast = forecast_volumes(frame(spark, history, "homeclub string, day date, referrals long"), FORECAST_START, 14)
-    assert [value for *_, value in sorted(rows_of(forecast))] == pytest.approx(list(map(truth, range(14))), rel=0.03)
+    forecast = forecast_volumes(
+        frame(spark, history, "homeclub string, day date, referrals long"), FORECAST_START, 14
+    )
+    assert (
+        [value for *_, value in sorted(rows_of(forecast))]
+        == pytest.approx(list(map(truth, range(14))), rel=0.03)
+    )
 
 
 def test_planted_fraudsters_rank_first(spark, tmp_path):
@@ -166,13 +188,18 @@ def test_planted_fraudsters_rank_first(spark, tmp_path):
         }
         return made | changes
 
-    referrals = [referral(f"member {number}") for number in range(100) for _ in range(draw.randint(1, 12))]
+    referrals = [
+        referral(f"member {number}") for number in range(100) for _ in range(draw.randint(1, 12))
+    ]
     cheats = {
         "in_bursts": {"referral_at": "2024-04-10 08:15:00"},
         "shared_payments": {"transaction_id": "one payment"},
         "self_referrals": {"referee_id": "self_referrals"},
     }
     referrals += [referral(name, **changes) for name, changes in cheats.items() for _ in range(8)]
-    ranked = sorted(referrer_anomaly_scores(spark, write_tables(tmp_path, user_referrals=referrals)).collect(), key=lambda row: row.place)
+    scores = referrer_anomaly_scores(spark, write_tables(tmp_path, user_referrals=referrals))
+    ranked = scores.orderBy("place").collect()
     assert [row.place for row in ranked] == list(range(1, 104))
-    assert {row.referrer_id: row.main_reason for row in ranked[:3]} == {name: name for name in cheats}
+    assert (
+        {row.referrer_id: row.main_reason for row in ranked[:3]} == {name: name for name in cheats}
+    )

@@ -21,18 +21,30 @@ def check(spark, rows: list[tuple[str, str]]) -> int:
         for (key, first), (other, second) in combinations(sorted(rows), 2)
         if key == other and one_edit_apart(first, second)
     ]
-    assert_same_rows(one_edit_pairs(frame(spark, rows, "key string, text string"), "key", "text"), expected)
+    assert_same_rows(
+        one_edit_pairs(frame(spark, rows, "key string, text string"), "key", "text"), expected
+    )
     return len(expected)
 
 
 def test_every_short_text_over_a_small_alphabet(cluster_like):
     texts = ["".join(letters) for length in range(5) for letters in product("aé😀", repeat=length)]
-    assert check(cluster_like, [("all", text) for text in texts] + [("few", text) for text in texts[::5]]) > 500
+    assert check(
+        cluster_like, [("all", text) for text in texts] + [("few", text) for text in texts[::5]]
+    ) > 500
 
 
 def test_long_texts_are_compared_whole(spark):
     draw = random.Random(4)
     base = "".join(draw.choices("abcdé ", k=3_000))
-    variants = {base, "Z" + base[1:], base + "Z", base[:1_499] + base[1_500:], base[:2_000] + "Z" + base[2_000:]}
+    variants = {
+        base,
+        "Z" + base[1:],
+        base + "Z",
+        base[:1_499] + base[1_500:],
+        base[:2_000] + "Z" + base[2_000:],
+    }
     two_edits = {"Z" + base[1:-1] + "Z", base[:10] + "YZ" + base[12:]}
-    assert check(spark, [("one", text) for text in variants | two_edits] + [("other", base[1:])]) >= 4
+    assert check(
+        spark, [("one", text) for text in variants | two_edits] + [("other", base[1:])]
+    ) >= 4

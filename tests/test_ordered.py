@@ -7,7 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rewardlens.operators.ordered import consecutive_runs, exact_percentiles, join_history, look_back
+from rewardlens.operators.ordered import (
+    consecutive_runs,
+    exact_percentiles,
+    join_history,
+    look_back,
+)
 from tests.support.compare import assert_same_rows
 from tests.support.session import frame
 
@@ -74,12 +79,16 @@ def test_consecutive_runs(cluster_like, rows, steady):
             (key, number, run[0][2], starts[number - 1], starts[number], len(run))
             for number, run in enumerate(runs, 1)
         ]
-    assert_same_rows(consecutive_runs(frame(cluster_like, rows, SCHEMA), ["key"], "place", ["value"]), expected)
+    assert_same_rows(
+        consecutive_runs(frame(cluster_like, rows, SCHEMA), ["key"], "place", ["value"]), expected
+    )
 
 
 def test_join_history(cluster_like, rows):
     events = [(key, None if place % 50 == 0 else place // 10, value) for key, place, value in rows]
-    probes = [(key, at) for key in ("hot", "a", "unseen", None) for at in (None, -1, 0, 7, 7, 18, 99)]
+    probes = [
+        (key, at) for key in ("hot", "a", "unseen", None) for at in (None, -1, 0, 7, 7, 18, 99)
+    ]
     expected = []
     for key, at in probes:
         seen = [
@@ -107,5 +116,7 @@ def test_exact_percentiles(cluster_like, rows):
         values = [value for other, value in rows if other == key and value is not None]
         percentiles = np.quantile(values, list(fractions.values())).tolist()
         expected.append((key, len(values), float(np.mean(values)), *percentiles))
-    found = exact_percentiles(frame(cluster_like, rows, "key string, value int"), ["key"], "value", fractions)
+    found = exact_percentiles(
+        frame(cluster_like, rows, "key string, value int"), ["key"], "value", fractions
+    )
     assert_same_rows(found, expected)

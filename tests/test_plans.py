@@ -38,8 +38,12 @@ def test_no_python_and_no_pairing_of_all_rows(cluster_like, mess, name):
 def test_the_audit_forces_only_bounded_broadcasts(cluster_like, mess):
     plan = first_plan(REPORTS["audit_report"](cluster_like, mess))
     lines = plan.splitlines()
-    below_broadcasts = [lines[place + 1] for place, line in enumerate(lines) if "BroadcastExchange" in line]
-    assert all("TakeOrderedAndProject(limit=1000" in line or "Filter" in line for line in below_broadcasts)
+    below_broadcasts = [
+        lines[place + 1] for place, line in enumerate(lines) if "BroadcastExchange" in line
+    ]
+    assert all(
+        "TakeOrderedAndProject(limit=1000" in line or "Filter" in line for line in below_broadcasts
+    )
     assert "SinglePartition" not in plan
 
 
@@ -47,7 +51,9 @@ def test_the_audit_forces_only_bounded_broadcasts(cluster_like, mess):
 def test_finding_crowded_keys_does_not_read_a_table_again(cluster_like, mess, monkeypatch, join):
     monkeypatch.setattr(enrichment, "lookup_all", partial(lookup_all, rows_per_salt=2))
     tables, side = open_tables(cluster_like, mess), MEMBERS if join is with_referrer else PAYMENTS
-    plan = final_plan(join(clean_table(tables[REFERRALS], REFERRALS), clean_table(tables[side], side)))
+    plan = final_plan(
+        join(clean_table(tables[REFERRALS], REFERRALS), clean_table(tables[side], side))
+    )
     assert "BroadcastHashJoin" in plan
     assert plan.count("FileScan") == 2
 

@@ -63,7 +63,9 @@ def test_on_empty_tables(spark, empty, name):
 
 def test_empty_tables_are_still_profiled(spark, empty):
     columns = [(spec.name, name) for spec in SOURCE_TABLES for name in spec.columns]
-    assert_same_rows(column_profile(spark, empty), [(*column, 0, 0, 0, 0, 0, 0, None) for column in columns])
+    assert_same_rows(
+        column_profile(spark, empty), [(*column, 0, 0, 0, 0, 0, 0, None) for column in columns]
+    )
 
 
 def test_a_changed_header_and_lost_lines_are_noticed(spark):

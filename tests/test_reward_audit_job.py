@@ -17,14 +17,25 @@ from tests.support.compare import ask, assert_same_rows, rows_of
 from tests.support.session import frame
 from tests.support.tables import STATUS_ROWS, write_csv_tables, write_tables
 
-AWKWARD_TEXTS = ['Li, "Bo"', "back\\slash", 'end,\\', '\\"', '"', "\ttab\t", " pad ", "Zoë 😀", "#1", "\\N"]
+AWKWARD_TEXTS = [
+    'Li, "Bo"', "back\\slash", 'end,\\', '\\"', '"', "\ttab\t", " pad ", "Zoë 😀", "#1", "\\N"
+]
 
 
 def small_tables(**changes) -> dict:
     return {
         "user_referrals": [
-            {"referral_id": "r1", "referee_phone": "0812", "transaction_id": "t1", "user_referral_status_id": "1"},
-            {"referral_id": "r2", "referral_at": "2024-05-01T05:00:00.123456Z", "referee_name": '\tLi, "Bö"'},
+            {
+                "referral_id": "r1",
+                "referee_phone": "0812",
+                "transaction_id": "t1",
+                "user_referral_status_id": "1",
+            },
+            {
+                "referral_id": "r2",
+                "referral_at": "2024-05-01T05:00:00.123456Z",
+                "referee_name": '\tLi, "Bö"',
+            },
         ],
         "paid_transactions": [
             {"transaction_id": "t1", "timezone_transaction": "Asia/Makassar"},
@@ -56,22 +67,34 @@ def test_the_written_report_is_the_audit_of_the_files(spark, tmp_path, mess_rows
     assert next(csv.reader(file.open(encoding="utf-8"))) == list(REPORT_COLUMNS)
     rows = rows_of(read_report(spark, output))
     assert len({row[0] for row in rows} - {None}) == len(rows) == length
-    assert_same_rows([row[1:] for row in rows], ask(write_tables(tmp_path / "parquet", **tables), "FROM report"))
+    assert_same_rows(
+        [row[1:] for row in rows], ask(write_tables(tmp_path / "parquet", **tables), "FROM report")
+    )
 
 
 def test_a_second_run_replaces_the_first(spark, tmp_path):
     output = tmp_path / "result"
-    run_reward_audit(spark, write_csv_tables(tmp_path / "first", **small_tables()), output, rows_per_file=1)
+    run_reward_audit(
+        spark, write_csv_tables(tmp_path / "first", **small_tables()), output, rows_per_file=1
+    )
     assert_same_rows(
-        read_report(spark, output).select("referral_at", "referee_name", "referee_phone", "is_business_logic_valid"),
-        [(None, None, "0812", True), (datetime(2024, 5, 1, 12, 0, 0, 123456), '\tLi, "Bö"', None, None)],
+        read_report(spark, output).select(
+            "referral_at", "referee_name", "referee_phone", "is_business_logic_valid"
+        ),
+        [
+            (None, None, "0812", True),
+            (datetime(2024, 5, 1, 12, 0, 0, 123456), '\tLi, "Bö"', None, None),
+        ],
     )
     assert spark.sql("SELECT count(*) FROM user_referrals").first()[0] == 2
 
     second = small_tables(user_referrals=[{"referral_id": "r3", "referee_name": "two\nlines"}])
     run_reward_audit(spark, write_csv_tables(tmp_path / "second", **second), output, multiline=True)
     assert len(report_files(output)) == 1
-    assert rows_of(read_report(spark, output, multiline=True).select("referee_name")) == [("two\nlines",)]
+    assert (
+        rows_of(read_report(spark, output, multiline=True).select("referee_name"))
+        == [("two\nlines",)]
+    )
 
 
 def test_bad_input_leaves_the_previous_report_alone(spark, tmp_path):
@@ -79,7 +102,9 @@ def test_bad_input_leaves_the_previous_report_alone(spark, tmp_path):
     output.mkdir()
     (output / "previous.csv").write_text("kept")
 
-    unknown_zone = small_tables(paid_transactions=[{"transaction_id": " t1", "timezone_transaction": "WIB?"}])
+    unknown_zone = small_tables(
+        paid_transactions=[{"transaction_id": " t1", "timezone_transaction": "WIB?"}]
+    )
     with pytest.raises(UnknownZoneError, match="WIB"):
         run_reward_audit(spark, write_csv_tables(tmp_path / "zone", **unknown_zone), output)
 
@@ -108,12 +133,20 @@ def test_a_folder_of_other_things_is_not_replaced(spark, tmp_path):
 def test_columns_are_matched_by_their_header(spark, tmp_path):
     exports = Path(write_csv_tables(tmp_path / "data", **small_tables()))
     (exports / "user_referral_statuses.csv").write_text("note,description,id\r\nx,Menunggu,01\r\n")
-    assert main(["-i", str(exports), "-o", str(tmp_path / "result"), "--as-of", "2024-06-01"], spark) == 0
-    assert_same_rows(read_report(spark, tmp_path / "result").select("referral_status"), [("Menunggu",), (None,)])
+    assert main(
+        ["-i", str(exports), "-o", str(tmp_path / "result"), "--as-of", "2024-06-01"], spark
+    ) == 0
+    assert_same_rows(
+        read_report(spark, tmp_path / "result").select("referral_status"), [("Menunggu",), (None,)]
+    )
 
 
 def test_awkward_text_survives_a_round_trip(spark, tmp_path):
-    rows = frame(spark, [(text, text) for text in AWKWARD_TEXTS] + [(None, None)], "first string, last string")
+    rows = frame(
+        spark,
+        [(text, text) for text in AWKWARD_TEXTS] + [(None, None)],
+        "first string, last string",
+    )
     write_csv(rows, tmp_path, files=3, replace=True)
     assert len(report_files(tmp_path)) == 3
     assert_same_rows(read_csv(spark, tmp_path), rows)
@@ -132,7 +165,10 @@ def test_column_types_are_judged_by_all_their_values(spark, tmp_path):
         "large": (["1", "2147483648", "+3"], (3, "bigint", 0, "bigint")),
         "huge": (["1.5", "9" * 20, "2"], (3, "double", 0, "double")),
         "days": (["2024-02-29", "2023-02-29", "2024-01-01"], (3, "date", 1, "string")),
-        "times": (["2024-01-01", "2024-01-01 10:00:00.5+07:00", "2024-01-01T10:00"], (3, "timestamp", 1, "string")),
+        "times": (
+            ["2024-01-01", "2024-01-01 10:00:00.5+07:00", "2024-01-01T10:00"],
+            (3, "timestamp", 1, "string"),
+        ),
         "flags": (["TRUE", "false", "null"], (3, "boolean", 1, "string")),
         "padded": ([" 1", "1.", "yes"], (3, None, 3, "string")),
         "unfilled": (["", "", ""], (0, None, 0, "string")),
@@ -150,7 +186,9 @@ def test_credentials_are_taken_from_the_environment_only_as_a_pair(spark):
     assert not use_environment_credentials(spark, {"AWS_ACCESS_KEY": "made-up"})
     assert hadoop.get("fs.s3a.access.key") is None
     try:
-        assert use_environment_credentials(spark, {"AWS_ACCESS_KEY": "made-up", "AWS_SECRET_ACCESS_KEY": "fake"})
+        assert use_environment_credentials(
+            spark, {"AWS_ACCESS_KEY": "made-up", "AWS_SECRET_ACCESS_KEY": "fake"}
+        )
         assert [hadoop.get(setting) for setting in CREDENTIAL_VARIABLES] == ["made-up", "fake"]
     finally:
         for setting in CREDENTIAL_VARIABLES:

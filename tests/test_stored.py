@@ -57,7 +57,11 @@ def test_an_unfinished_write_is_invisible(spark, tmp_path):
     # As if the job had stopped with its files in place but before its marker.
     next(tmp_path.glob("00000001-*/_SUCCESS")).unlink()
     with pytest.raises(Exception, match="stopped"):
-        table.write(spark.range(2).select(F.lit("a").alias("key"), F.raise_error("stopped").cast("int").alias("value")))
+        table.write(
+            spark.range(2).select(
+                F.lit("a").alias("key"), F.raise_error("stopped").cast("int").alias("value")
+            )
+        )
     assert_same_rows(table.read(), [("a", 1)])
     table.write(rows(spark, ("a", 3)))
     assert_same_rows(table.read(), [("a", 3)])

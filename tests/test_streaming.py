@@ -6,7 +6,6 @@ from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from rewardlens.cli import main
 from rewardlens.programme import PERIOD_CLOSE
@@ -61,19 +60,27 @@ def test_hourly_counts(spark, tmp_path, mess, mess_rows):
     path = Run(spark, tmp_path, activity.count_hourly_referrals, REFERRALS).replay(mess_rows)
     entries = {
         (referral, at.replace(minute=0, second=0, microsecond=0), source)
-        for referral, at, source in ask(mess, "SELECT referral_id, referral_at, referral_source FROM referrals")
+        for referral, at, source in ask(
+            mess, "SELECT referral_id, referral_at, referral_source FROM referrals"
+        )
         if referral and at
     }
     counts = Counter(entry[1:] for entry in entries)
-    assert_same_rows(activity.hourly_table(spark, path).read(), [(*key, count) for key, count in counts.items()])
+    assert_same_rows(
+        activity.hourly_table(spark, path).read(), [(*key, count) for key, count in counts.items()]
+    )
 
 
 def test_sessions(spark, tmp_path, mess, mess_rows):
     path = Run(spark, tmp_path, activity.track_sessions, REFERRALS).replay(mess_rows)
-    events = filter(all, ask(mess, "SELECT DISTINCT referrer_id, referral_at, referral_id FROM referrals"))
+    events = filter(
+        all, ask(mess, "SELECT DISTINCT referrer_id, referral_at, referral_id FROM referrals")
+    )
     sessions = []
     for referrer, at, _ in sorted(events):
-        if sessions and sessions[-1][0] == referrer and at - sessions[-1][2] <= timedelta(minutes=30):
+        if sessions and sessions[-1][0] == referrer and at - sessions[-1][2] <= timedelta(
+            minutes=30
+        ):
             sessions[-1][2:] = at, sessions[-1][3] + 1
         else:
             sessions.append([referrer, at, at, 1])
@@ -83,16 +90,24 @@ def test_sessions(spark, tmp_path, mess, mess_rows):
 def test_a_late_referral_joins_two_sessions(spark, tmp_path):
     run = Run(spark, tmp_path, activity.track_sessions, REFERRALS)
     for clocks, expected in ((["10:00", "11:00"], [1, 1]), (["10:30"], [3])):
-        rows = [{"referral_id": at, "referrer_id": "u", "referral_at": f"2024-05-01 {at}:00"} for at in clocks]
+        rows = [
+            {"referral_id": at, "referrer_id": "u", "referral_at": f"2024-05-01 {at}:00"}
+            for at in clocks
+        ]
         run.deliver(user_referrals=rows)
         run.resume()
-        assert [row.referrals for row in activity.session_table(spark, run.path).read().collect()] == expected
+        assert (
+            [row.referrals for row in activity.session_table(spark, run.path).read().collect()]
+            == expected
+        )
 
 
 def test_grant_states(spark, tmp_path, mess, mess_rows):
     path = Run(spark, tmp_path, grants.track_grant_states, GRANT_LOGS).replay(mess_rows)
     histories = defaultdict(list)
-    for referral, at, flag in ask(mess, "SELECT user_referral_id, created_at, is_reward_granted FROM grant_log"):
+    for referral, at, flag in ask(
+        mess, "SELECT user_referral_id, created_at, is_reward_granted FROM grant_log"
+    ):
         histories[referral].append((at, bool(flag)))
     histories.pop(None)
     expected = []
@@ -109,12 +124,16 @@ def test_alerts_open_with_the_clock_and_close_with_a_late_grant(spark, tmp_path)
     run = Run(spark, tmp_path, job, REFERRALS, GRANT_LOGS)
 
     def alerts_after(*logs):
-        rows = [dict(zip(("user_referral_id", "created_at", "is_reward_granted"), log)) for log in logs]
+        rows = [
+            dict(zip(("user_referral_id", "created_at", "is_reward_granted"), log)) for log in logs
+        ]
         run.deliver(user_referral_logs=rows)
         run.resume()
         return sorted(row.referral_id for row in grants.open_alerts(spark, run.path).collect())
 
-    success = {"updated_at": "2024-05-01", "user_referral_status_id": "2", "referral_reward_id": "1"}
+    success = {
+        "updated_at": "2024-05-01", "user_referral_status_id": "2", "referral_reward_id": "1"
+    }
     run.deliver(
         user_referrals=[
             success | {"referral_id": "late"},
@@ -126,16 +145,25 @@ def test_alerts_open_with_the_clock_and_close_with_a_late_grant(spark, tmp_path)
     assert alerts_after(("other", "2024-05-04 00:00:00", "f")) == []
     assert alerts_after((None, "2024-05-04 00:00:01", "f")) == ["late", "timely"]
     run.forget_last_batch()
-    assert alerts_after(("timely", "2024-05-04 00:00:00", "t"), ("late", "2024-05-04 00:00:01", "t")) == ["late"]
+    assert (
+        alerts_after(("timely", "2024-05-04 00:00:00", "t"), ("late", "2024-05-04 00:00:01", "t"))
+        == ["late"]
+    )
 
 
 def test_payment_matches(spark, tmp_path, mess, mess_rows):
     path = Run(spark, tmp_path, payments.match_payments, REFERRALS, PAYMENTS).replay(mess_rows)
     paid_rows = ask(mess, "FROM paid_rows")
     expected = []
-    for claim in filter(all, ask(mess, "SELECT DISTINCT referral_id, transaction_id, referral_at FROM referrals")):
+    for claim in filter(
+        all, ask(mess, "SELECT DISTINCT referral_id, transaction_id, referral_at FROM referrals")
+    ):
         _, transaction, at = claim
-        timely = [paid for key, paid in paid_rows if key == transaction and at < paid <= at + timedelta(days=30)]
+        timely = [
+            paid
+            for key, paid in paid_rows
+            if key == transaction and at < paid <= at + timedelta(days=30)
+        ]
         expected.append((*claim, min(timely, default=None), bool(timely)))
     assert_same_rows(payments.match_table(spark, path).read(), expected)
 
@@ -178,13 +206,15 @@ def test_csv_files_stream_with_their_declared_schema(spark, tmp_path):
     inbox = tmp_path / GRANT_LOGS.name
     inbox.mkdir()
     (inbox / "first.csv").write_text(",".join(GRANT_LOGS.columns) + "\n1,r1,2024-05-01,yes\n")
-    assert main(["stream", "grants", "--inbox", str(tmp_path), "-o", str(tmp_path / "job")], spark) == 0
+    assert main(
+        ["stream", "grants", "--inbox", str(tmp_path), "-o", str(tmp_path / "job")], spark
+    ) == 0
     states = grants.grant_state_table(spark, tmp_path / "job").read()
     assert rows_of(states.select("referral_id", "all_granted")) == [("r1", True)]
 
 
-@pytest.mark.parametrize("setting", ["spark.sql.streaming.stateStore.providerClass"])
-def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tmp_path, setting):
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(setting)
     run = Run(spark, tmp_path, grants.track_grant_states, GRANT_LOGS)
     run.deliver(user_referral_logs=[{"user_referral_id": "r1"}])
