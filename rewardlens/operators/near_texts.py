@@ -18,55 +18,82 @@ def one_edit_pairs(rows: DataFrame, key: str, text: str) -> DataFrame:
     only true pairs, however large the group.
     """
     numbered = checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
-    suspects = checkpoint(_sharing_a_half(numbered, key, text))
+    suspects = checkpoint(numbered.join(_possible_gaps(numbered, key, text), "_id"))
 
-    gap = F.col("_gap")
-    shortened = F.overlay(text, F.lit(""), gap, F.lit(1))
-    deletions = checkpoint(
-        suspects.where(F.length(text) > 0)
-        .select(key, text, "_id", F.explode(F.sequence(F.lit(1), F.length(text))).alias("_gap"))
-        .select("_id", "_gap", F.xxhash64(key, shortened).alias("_hash"))
-    )
-    whole = suspects.select(F.col("_id").alias("_other"), F.xxhash64(key, text).alias("_hash"))
-    others = deletions.withColumnRenamed("_id", "_other")
-    replaced = join_evenly(deletions, others, ["_hash", "_gap"]).where("_id < _other")
-    inserted = join_evenly(deletions, whole, ["_hash"])
-    met = replaced.unionByName(inserted).select("_id", "_other").distinct()
-
-    details = [name for name in rows.columns if name != key]
     row = F.struct(text, *[name for name in rows.columns if name != text])
+    met = _meetings(suspects, key, text)
     for end in ("_id", "_other"):
         at_end = suspects.select(F.col("_id").alias(end), row.alias(f"{end}_row"))
         met = join_evenly(met, at_end, [end])
-    first, second = F.least("_id_row", "_other_row"), F.greatest("_id_row", "_other_row")
+
+    one, other = F.col("_id_row"), F.col("_other_row")
     # Comparing the texts themselves rules out a collision of hashes.
-    confirmed = (first[key] == second[key]) & (F.levenshtein(first[text], second[text], 1) == 1)
-    return met.where(confirmed).select(
-        first[key].alias(key),
+    same_rest = _without(one[text], "_gap") == _without(other[text], "_other_gap")
+    sides = {"a": F.least(one, other), "b": F.greatest(one, other)}
+    return met.where((one[key] == other[key]) & same_rest).select(
+        one[key].alias(key),
         *[
             side[name].alias(f"{name}_{suffix}")
-            for name in details
-            for suffix, side in (("a", first), ("b", second))
+            for name in rows.columns
+            if name != key
+            for suffix, side in sides.items()
         ],
     )
 
 
-def _sharing_a_half(numbered: DataFrame, key: str, text: str) -> DataFrame:
-    """The rows that may have a partner at all.
+def _without(text: Column | str, position: str) -> Column:
+    return F.overlay(text, F.lit(""), position, F.lit(1))
+
+
+def _meetings(suspects: DataFrame, key: str, text: str) -> DataFrame:
+    """Pairs of ids whose texts hash alike once ``_gap`` and ``_other_gap`` are deleted."""
+    gap = F.col("_gap")
+    # Every letter of a run leaves the same text behind, so only the first counts as inserted.
+    opens_run = (gap == 1) | (F.substring(text, gap, 1) != F.substring(text, gap - 1, 1))
+    deletions = checkpoint(
+        suspects.where(F.length(text) > 0)
+        .withColumn("_gap", F.explode("_gaps"))
+        .select(
+            "_id",
+            "_gap",
+            opens_run.alias("_opens_run"),
+            F.xxhash64(key, _without(text, "_gap")).alias("_hash"),
+        )
+    )
+    shortened = deletions.selectExpr("_id AS _other", "_gap AS _other_gap", "_gap", "_hash")
+    whole = suspects.select(
+        F.col("_id").alias("_other"),
+        (F.length(text) + 1).alias("_other_gap"),
+        F.xxhash64(key, text).alias("_hash"),
+    )
+    replaced = join_evenly(deletions, shortened, ["_hash", "_gap"]).where("_id < _other")
+    inserted = join_evenly(deletions.where("_opens_run"), whole, ["_hash"])
+    return replaced.unionByName(inserted).select("_id", "_gap", "_other", "_other_gap")
 
-    One edit leaves either the first or the second half of the shorter text untouched. Counting
-    halves is linear in a text's length and spares most texts the quadratic work of deletions.
-    """
 
-    def halves(shorter: Column) -> list[Column]:
-        head = F.shiftright(shorter, 1)
-        return [
-            F.xxhash64(key, shorter, F.lit("head"), F.left(text, head)),
-            F.xxhash64(key, shorter, F.lit("tail"), F.right(text, shorter - head)),
-        ]
+def _possible_gaps(numbered: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows that may have a partner at all, each with the positions where the edit can lie.
 
-    signatures = F.array(*halves(F.length(text)), *halves(F.length(text) - 1))
-    signed = numbered.select("_id", F.explode(signatures).alias("_half"))
-    shared = signed.groupBy("_half").count().where("count > 1").select("_half")
-    ids = join_evenly(signed, shared, ["_half"], "semi").select("_id").distinct()
-    return numbered.join(ids, "_id", "semi")
+    Two partners are equal outside one block of the shorter text. Each text is therefore hashed
+    without each of its blocks, once as the shorter partner and once as the longer one. A name has
+    about two blocks. A text of length n has about the root of n, which costs n ** 1.5 steps in all
+    where deleting every position would cost n ** 2.
+    """
+    length, shorter, head = F.length(text), F.col("_shorter"), F.col("_head")
+    width = F.greatest(F.ceil(2 * F.sqrt(shorter)).cast("int"), F.lit(1))
+    tail = F.greatest(shorter - head - width, F.lit(0))
+    blocks = (
+        numbered.withColumn("_shorter", F.explode(F.array(length, length - 1)))
+        .where(shorter >= 0)
+        .withColumn("_head", F.explode(F.sequence(F.lit(0), shorter, width)))
+        .where((head < shorter) | (head == 0))
+        .select(
+            "_id",
+            (head + 1).alias("_first"),
+            (length - tail).alias("_last"),
+            F.xxhash64(key, shorter, head, F.left(text, head), F.right(text, tail)).alias("_rest"),
+        )
+    )
+    shared = blocks.groupBy("_rest").count().where("count > 1").select("_rest")
+    gaps = F.array_distinct(F.flatten(F.collect_list(F.sequence("_first", "_last"))))
+    return join_evenly(blocks, shared, ["_rest"], "semi").groupBy("_id").agg(gaps.alias("_gaps"))

@@ -3,6 +3,8 @@
 import random
 from itertools import combinations, product
 
+import pytest
+
 from rewardlens.operators.near_texts import one_edit_pairs
 from tests.support.compare import assert_same_rows
 from tests.support.session import frame
@@ -29,14 +31,26 @@ def check(spark, rows: list[tuple[str, str]]) -> int:
 
 def test_every_short_text_over_a_small_alphabet(cluster_like):
     texts = ["".join(letters) for length in range(5) for letters in product("aé😀", repeat=length)]
-    assert check(
-        cluster_like, [("all", text) for text in texts] + [("few", text) for text in texts[::5]]
-    ) > 500
+    rows = [("all", text) for text in texts] + [("few", text) for text in texts[::5]]
+    assert check(cluster_like, rows) > 500
+
+
+def test_an_edit_is_found_at_every_position_of_every_length(cluster_like):
+    """Each pair has a key to itself, so that no third text can make it a suspect."""
+    letters = "abcdefghijklmnopqrstuvwxyzé😀0123456789"
+    pairs = [
+        (letters[:length], letters[:place] + "Z" + letters[place + replaced : length])
+        for length in range(len(letters))
+        for replaced in (0, 1)
+        for place in range(length + 1 - replaced)
+    ]
+    rows = [(str(number), text) for number, pair in enumerate(pairs) for text in pair]
+    assert check(cluster_like, rows) == len(pairs)
 
 
-def test_long_texts_are_compared_whole(spark):
-    draw = random.Random(4)
-    base = "".join(draw.choices("abcdé ", k=3_000))
+@pytest.mark.parametrize("length", [3_000, 60_000])
+def test_long_texts_are_compared_whole(spark, length):
+    base = "".join(random.Random(4).choices("abcdé ", k=length))
     variants = {
         base,
         "Z" + base[1:],
@@ -45,6 +59,5 @@ def test_long_texts_are_compared_whole(spark):
         base[:2_000] + "Z" + base[2_000:],
     }
     two_edits = {"Z" + base[1:-1] + "Z", base[:10] + "YZ" + base[12:]}
-    assert check(
-        spark, [("one", text) for text in variants | two_edits] + [("other", base[1:])]
-    ) >= 4
+    rows = [("one", text) for text in variants | two_edits] + [("other", base[1:])]
+    assert check(spark, rows) >= 4
