@@ -1,12 +1,13 @@
-"""The reports that the command line can run by name."""
+"""The reports, streams and stored tables that the command line knows by name."""
 
 from collections.abc import Callable
 from inspect import getmembers, isfunction, signature
 from types import ModuleType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from rewardlens.jobs import export, quarantine, reach
+from rewardlens.jobs import export, merges, quarantine, reach, refresh
+from rewardlens.jobs.backfill import MonthlyReport
 from rewardlens.models import anomalies, forecast, outcomes, segments
 from rewardlens.plans import (
     audit,
@@ -22,6 +23,9 @@ from rewardlens.plans import (
 )
 from rewardlens.plans.steps import cleaning, findings, joining, values
 from rewardlens.sources import feed
+from rewardlens.sources.schemas import FEED, GRANT_LOGS, PAYMENTS, REFERRALS
+from rewardlens.streaming import activity, grants, ingest, payments
+from rewardlens.streaming.audit import audit_arrivals, audited_table
 
 Report = Callable[..., DataFrame]
 
@@ -54,3 +58,35 @@ TOPICS = {
     "Single steps of the audit": _reports_in(cleaning, joining, values, findings),
 }
 REPORTS = {name: report for reports in TOPICS.values() for name, report in reports.items()}
+
+# Each streaming job and the tables that it reads as streams.
+STREAMS = {
+    "feed": (ingest.ingest_feed, [FEED]),
+    "audit": (audit_arrivals, [REFERRALS]),
+    "grants": (grants.track_grant_states, [GRANT_LOGS]),
+    "overdue": (grants.watch_overdue_grants, [REFERRALS, GRANT_LOGS]),
+    "hourly": (activity.count_hourly_referrals, [REFERRALS]),
+    "sessions": (activity.track_sessions, [REFERRALS]),
+    "payments": (payments.match_payments, [REFERRALS, PAYMENTS]),
+}
+
+
+def _rows_of(table: Callable) -> Callable[[SparkSession, str], DataFrame]:
+    return lambda spark, path: table(spark, path).read()
+
+
+# How to read what a job or a stream has stored under a path, by the name that it was run with.
+STORED_TABLES = {
+    "backfill": _rows_of(MonthlyReport),
+    "refresh": _rows_of(refresh.report_table),
+    "referrals": _rows_of(merges.referral_table),
+    "members": merges.live_members,
+    "feed": _rows_of(ingest.ingested_table),
+    "feed-quarantine": _rows_of(ingest.quarantine_table),
+    "audit": _rows_of(audited_table),
+    "grants": _rows_of(grants.grant_state_table),
+    "overdue": grants.open_alerts,
+    "hourly": _rows_of(activity.hourly_table),
+    "sessions": _rows_of(activity.session_table),
+    "payments": _rows_of(payments.match_table),
+}

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from inspect import getdoc, signature
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from rewardlens.catalog import REPORTS, TOPICS, Report
+from rewardlens.catalog import REPORTS, STORED_TABLES, STREAMS, TOPICS, Report
 from rewardlens.jobs import merges, refresh
 from rewardlens.jobs.backfill import MonthlyReport
 from rewardlens.jobs.reward_audit import (
@@ -32,22 +32,10 @@ from rewardlens.sources.schemas import (
     REFERRALS,
     STATUSES,
     MissingInputError,
+    TableSpec,
 )
 from rewardlens.sources.streams import read_feed_stream, read_table_stream
-from rewardlens.sources.tables import open_tables
-from rewardlens.streaming import activity, grants, ingest, payments
-from rewardlens.streaming.audit import audit_arrivals
-
-# Each streaming job and the tables that it reads as streams.
-STREAMS = {
-    "feed": (ingest.ingest_feed, [FEED]),
-    "audit": (audit_arrivals, [REFERRALS]),
-    "grants": (grants.track_grant_states, [GRANT_LOGS]),
-    "overdue": (grants.watch_overdue_grants, [REFERRALS, GRANT_LOGS]),
-    "hourly": (activity.count_hourly_referrals, [REFERRALS]),
-    "sessions": (activity.track_sessions, [REFERRALS]),
-    "payments": (payments.match_payments, [REFERRALS, PAYMENTS]),
-}
+from rewardlens.sources.tables import Tables, open_tables
 
 _SETTING_READERS = {
     int: int,
@@ -60,6 +48,17 @@ _SETTING_READERS = {
 log = logging.getLogger("rewardlens")
 
 
+def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    return open_tables(spark, options.input, multiline=options.multiline)
+
+
+def _write(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.format == "csv":
+        write_csv(rows, options.output)
+    else:
+        rows.write.parquet(options.output)
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     run_reward_audit(
         spark,
@@ -78,25 +77,27 @@ def _report_arguments(report: Report, options: argparse.Namespace) -> dict:
     for setting in options.set:
         name, _, text = setting.partition("=")
         if name not in defaults:
-            raise SystemExit(
-                f"{options.name} takes {', '.join(defaults) or 'no settings'}, not {name}"
-            )
+            known = ", ".join(defaults) or "no settings"
+            raise SystemExit(f"{options.name} takes {known}, not {name}")
         arguments[name] = _SETTING_READERS.get(type(defaults[name]), str)(text)
     return arguments
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     report = REPORTS[options.name]
-    rows = report(spark, options.input, **_report_arguments(report, options))
-    if options.format == "csv":
-        write_csv(rows, options.output)
-    else:
-        rows.write.parquet(options.output)
+    _write(report(spark, _tables(spark, options), **_report_arguments(report, options)), options)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows = STORED_TABLES[options.name](spark, options.input)
+    if not rows.inputFiles():
+        raise MissingInputError(f"nothing is stored as {options.name} under {options.input}")
+    _write(rows, options)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     table = MonthlyReport(spark, options.output)
-    audited = audited_rows(spark, options.input, options.as_of)
+    audited = audited_rows(spark, _tables(spark, options), options.as_of)
     if options.replace:
         table.republish(audited, options.replace)
     else:
@@ -104,13 +105,12 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables, path = _tables(spark, options), options.output
     if options.delivery is None:
-        refresh.build_report(spark, options.input, options.output, options.as_of)
+        refresh.build_report(spark, tables, path, options.as_of)
     else:
-        new = open_tables(spark, options.delivery)
-        refresh.refresh_report(
-            spark, options.input, options.output, new[GRANT_LOGS], new[PAYMENTS], options.as_of
-        )
+        new = open_tables(spark, options.delivery, multiline=options.multiline)
+        refresh.refresh_report(spark, tables, path, new[GRANT_LOGS], new[PAYMENTS], options.as_of)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,22 +119,24 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
         "feed": (merges.merge_feed, FEED),
         "members": (merges.merge_member_log, MEMBERS),
     }[options.table]
-    merge(spark, options.output, open_tables(spark, options.input)[spec])
+    merge(spark, options.output, _tables(spark, options)[spec])
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, specs = STREAMS[options.name]
-    inboxes = [(spec, folders.child(options.inbox, spec.name)) for spec in specs]
-    inputs = [
-        read_feed_stream(spark, inbox) if spec is FEED else read_table_stream(spark, inbox, spec)
-        for spec, inbox in inboxes
-    ]
+    def arrivals(spec: TableSpec) -> DataFrame:
+        inbox, most = folders.child(options.inbox, spec.name), options.files_per_batch
+        if spec is FEED:
+            return read_feed_stream(spark, inbox, most)
+        return read_table_stream(spark, inbox, spec, "csv", most, multiline=options.multiline)
+
     standing = {}
-    if job is audit_arrivals:
-        standing = {"standing": options.input, "as_of": options.as_of}
-    elif job is grants.watch_overdue_grants:
-        standing = {"statuses": open_tables(spark, options.input)[STATUSES]}
-    job(*inputs, path=options.output, every=options.every, **standing).awaitTermination()
+    if options.name == "audit":
+        standing = {"standing": _tables(spark, options), "as_of": options.as_of}
+    elif options.name == "overdue":
+        standing = {"statuses": _tables(spark, options)[STATUSES]}
+    job, specs = STREAMS[options.name]
+    query = job(*map(arrivals, specs), path=options.output, every=options.every, **standing)
+    query.awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -154,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         help="folder or URI to write to (default: %(default)s)",
     )
     common.add_argument("--as-of", type=date.fromisoformat, help="audit date (default: today)")
+    common.add_argument("--multiline", action="store_true", help="allow line breaks in CSV values")
 
     parser = argparse.ArgumentParser(prog="rewardlens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -164,28 +167,23 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     audit = command("audit", _audit, "audit seven CSV exports and replace the CSV report")
-    audit.add_argument(
-        "--rows-per-file", type=int, default=ROWS_PER_FILE, help="longest report file"
-    )
-    audit.add_argument(
-        "--multiline", action="store_true", help="allow line breaks in quoted values"
-    )
+    audit.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="longest file")
 
     commands.add_parser("list", help="list the reports")
     report = command("report", _report, "write one report to a new folder")
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="a name from 'list'")
-    report.add_argument("--format", choices=["csv", "parquet"], default="csv")
     report.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report"
     )
 
-    backfill = command(
-        "backfill", _backfill, "publish the report by month, resuming where it stopped"
-    )
+    export = command("export", _export, "copy the stored table in -i to a new folder of files")
+    export.add_argument("name", choices=STORED_TABLES, help="the job or stream that stored it")
+    for writing in (report, export):
+        writing.add_argument("--format", choices=["csv", "parquet"], default="csv")
+
+    backfill = command("backfill", _backfill, "publish the report by month; resumes after a stop")
     backfill.add_argument("--most-months", type=int, help="stop after so many months")
-    backfill.add_argument(
-        "--replace", nargs="+", metavar="YYYY-MM", help="publish these months again"
-    )
+    backfill.add_argument("--replace", nargs="+", metavar="YYYY-MM", help="publish these again")
 
     refreshing = command("refresh", _refresh, "store the report, or bring a stored one up to date")
     refreshing.add_argument("--delivery", help="folder with the new grant logs and payments")
@@ -197,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder with a subfolder per streamed table")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such batches")
     return parser
 
 

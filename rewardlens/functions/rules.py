@@ -19,11 +19,14 @@ class RewardRules:
 
     ``conditions`` are the ten requirements of an earned reward. ``accepting`` and ``rejecting``
     are the rules built from them. Each is a mapping from a name to a boolean column.
+
+    To try out a change, give another wall-clock time as ``paid_at``, or conditions by name.
     """
 
-    def __init__(self, as_of: date | None = None):
+    def __init__(self, as_of: date | None = None, paid_at: Column | None = None, **changed: Column):
         days, status = F.col("reward_value"), F.col("referral_status")
-        paid_at, referred_at = F.col("transaction_at_local"), F.col("referral_at_local")
+        paid_at = F.col("transaction_at_local") if paid_at is None else paid_at
+        referred_at = F.col("referral_at_local")
 
         met = self.conditions = {
             "positive_days": days > 0,
@@ -38,7 +41,7 @@ class RewardRules:
             "membership_active": F.col("membership_expired_date") > programme.audit_date(as_of),
             "not_deleted": ~F.col("is_deleted"),
             "granted": F.col("is_reward_granted"),
-        }
+        } | changed
         rewarded, no_reward = met["positive_days"], days.isNull()
         paid_afterwards = met["has_transaction"] & met["paid"] & met["after_referral"]
 

@@ -14,6 +14,14 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``table_name`` with its ``row_count``, also for empty tables."""
+    return stack(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+    )
+
+
 def cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every value of every table as text: ``table_name``, ``column_name``, ``value``, ``weight``.
 

@@ -229,6 +229,36 @@ def lead_attribution(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def lead_funnel(spark: SparkSession, source: Source) -> DataFrame:
+    """What becomes of sales leads, by the month and the category that each was first logged with.
+
+    ``uncredited`` counts leads that were referred, but never under the source 'Lead'. The audit
+    gives their category no credit.
+    """
+    tables = open_tables(spark, source)
+    outcomes = (
+        current_referrals(tables, "referral_source", "referee_id", STATUS_ID)
+        .transform(with_status_flag, tables, SUCCESSFUL, "successful")
+        .groupBy(F.col("referee_id").alias("lead_id"))
+        .agg(
+            F.bool_or(holds(F.col("referral_source") == LEAD_SOURCE)).alias("credited"),
+            F.bool_or("successful").alias("successful"),
+        )
+    )
+    return (
+        clean_table(tables[LEADS], LEADS)
+        .where(F.isnotnull("lead_id"))
+        .transform(lookup, outcomes, ["lead_id"])
+        .groupBy(local_month("created_at").alias("lead_month"), "source_category")
+        .agg(
+            F.count("*").alias("leads"),
+            F.count("credited").alias("referred"),
+            F.count_if(~F.col("credited")).alias("uncredited"),
+            F.count_if("successful").alias("successful"),
+        )
+    )
+
+
 def pending_backlog_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Referrals opened, closed and still awaiting a decision at the end of each day, by source."""
     tables = open_tables(spark, source)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rewardlens.functions.text import BLANK, NULL_TOKEN, null_if_in
 from rewardlens.operators.cleaning import coerce, map_text
 from rewardlens.operators.dedup import latest_per_key
-from rewardlens.operators.stacking import stack
+from rewardlens.operators.stacking import row_counts
 from rewardlens.plans.cleaned import (
     clean_table,
     clean_tables,
@@ -94,7 +94,4 @@ def cleaned_view_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """Expose the cleaned tables to SQL, and count the rows of each view."""
     cleaned = clean_tables(open_tables(spark, source))
     register_views(cleaned)
-    return stack(
-        spark.sql(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}")
-        for name in cleaned
-    )
+    return row_counts({name: spark.table(name) for name in cleaned})

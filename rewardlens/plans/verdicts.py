@@ -5,7 +5,7 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rewardlens.functions.clock import instant, month_label
+from rewardlens.functions.clock import home_clock, instant, month_label
 from rewardlens.functions.logic import any_of, holds, sum_where
 from rewardlens.functions.rules import RewardRules, verdict_counts
 from rewardlens.operators.cleaning import typed_column
@@ -159,6 +159,36 @@ def rule_overlap_summary(
     )
 
 
+def rule_change_effects(
+    spark: SparkSession, source: Source, as_of: date | None = PERIOD_CLOSE
+) -> DataFrame:
+    """How many verdicts would change, from what to what, under each of four changes to the rules.
+
+    'one_clock' reads payments on the home clock, like referrals. 'same_year' asks for the same
+    month of the same year. 'member_when_referred' tests the membership on the referral's day, so
+    that verdicts stop changing with the audit date. 'rejections_first' lets rejecting rules win.
+    """
+    rules = RewardRules(as_of)
+    paid_on = F.col("transaction_at_local").cast("date")
+    referred_on = F.col("referral_at_local").cast("date")
+    same_month = F.trunc(paid_on, "month") == F.trunc(referred_on, "month")
+    was_member = F.col("membership_expired_date") > referred_on
+    verdicts = {
+        "one_clock": RewardRules(as_of, paid_at=home_clock("transaction_at")).verdict(),
+        "same_year": RewardRules(as_of, same_month=same_month).verdict(),
+        "member_when_referred": RewardRules(as_of, membership_active=was_member).verdict(),
+        "rejections_first": rules.verdict() & ~holds(any_of(rules.rejecting.values())),
+    }
+    return (
+        enriched_rows(spark, source)
+        .withColumns(verdicts | {"verdict": rules.verdict()})
+        .unpivot(["referral_id", "verdict"], list(verdicts), "rule_change", "new_verdict")
+        .where(~F.col("verdict").eqNullSafe(F.col("new_verdict")))
+        .groupBy("rule_change", "verdict", "new_verdict")
+        .agg(F.count("*").alias("report_rows"), F.count_distinct("referral_id").alias("referrals"))
+    )
+
+
 def undecided_reasons(
     spark: SparkSession, source: Source, as_of: date | None = PERIOD_CLOSE
 ) -> DataFrame:

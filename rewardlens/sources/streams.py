@@ -13,11 +13,13 @@ def read_table_stream(
     spec: TableSpec,
     file_format: str = "csv",
     files_per_batch: int | None = None,
+    *,
+    multiline: bool = False,
 ) -> DataFrame:
     """The raw rows of a source table, from headed CSV or from Parquet files."""
     reader = _reader(spark, files_per_batch).schema(spec.raw_schema).format(file_format)
     if file_format == "csv":
-        reader = reader.options(header=True, enforceSchema=False)
+        reader = reader.options(header=True, enforceSchema=False, multiLine=multiline)
     return reader.load(str(folder))
 
 

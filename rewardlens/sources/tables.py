@@ -30,6 +30,10 @@ class Tables:
         side_by_side(self.spark, [partial(self.__getitem__, spec) for spec in specs])
         return self
 
+    def reopened(self) -> "Tables":
+        """The same tables, with their folders listed afresh on next use."""
+        return Tables(self.spark, self._open_table)
+
     def replacing(self, replacements: Mapping[str, DataFrame]) -> "Tables":
         """The same tables, with those named swapped for other rows."""
         return Tables(
@@ -41,10 +45,11 @@ class Tables:
 Source = str | PathLike | Mapping[str, DataFrame] | Tables
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
+def open_tables(spark: SparkSession, source: Source, *, multiline: bool = False) -> Tables:
     """Tables from a mapping of names to raw DataFrames, or from a folder.
 
-    In a folder each table is ``NAME.parquet`` or, failing that, ``NAME.csv``.
+    In a folder each table is ``NAME.parquet`` or, failing that, ``NAME.csv``. ``multiline`` allows
+    line breaks in the quoted values of the latter.
     """
     if isinstance(source, Tables):
         return source
@@ -58,7 +63,7 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
         path = folders.child(source, f"{spec.name}.parquet")
         if folders.exists(spark, path):
             return spark.read.parquet(path)
-        return _read_export(spark, source, spec)
+        return _read_export(spark, source, spec, multiline)
 
     return Tables(spark, from_mapping if isinstance(source, Mapping) else from_folder)
 
@@ -68,9 +73,7 @@ def load_csv_tables(spark: SparkSession, prefix: str, *, multiline: bool = False
     return Tables(spark, lambda spec: _read_export(spark, prefix, spec, multiline)).open_all()
 
 
-def _read_export(
-    spark: SparkSession, prefix: str, spec: TableSpec, multiline: bool = False
-) -> DataFrame:
+def _read_export(spark: SparkSession, prefix: str, spec: TableSpec, multiline: bool) -> DataFrame:
     path = folders.child(prefix, f"{spec.name}.csv")
     if not folders.exists(spark, path):
         raise MissingInputError(f"there is no table {spec.name} under {prefix}")

@@ -28,13 +28,14 @@ def audit_arrivals(
     """Audit each new raw referral row of a stream against the six other tables in ``standing``.
 
     It is the batch audit, run on each micro-batch and on just the rows that the batch can match.
-    A raw row that is identical to an earlier one adds nothing.
+    Each batch sees a standing folder as it is at that time, and earlier batches are not audited
+    again. A raw row that is identical to an earlier one adds nothing.
     """
     spark = referrals.sparkSession
     tables = open_tables(spark, standing)
 
     def audit(arrivals: DataFrame, batch: int) -> None:
-        audited = audited_rows(spark, narrowed_to(tables, arrivals), as_of)
+        audited = audited_rows(spark, narrowed_to(tables.reopened(), arrivals), as_of)
         audited_table(spark, path).write(audited, batch)
 
     return start(first_sightings(referrals), path, saved_first(spark, audit), every)

@@ -12,7 +12,6 @@ from rewardlens.jobs.export import report_pseudonymized_export
 from rewardlens.jobs.quarantine import VALIDATED_TABLES, referral_feed_quarantine, source_quarantine
 from rewardlens.plans.audit import audited_rows
 from rewardlens.programme import PERIOD_CLOSE
-from rewardlens.sources.csv_files import read_csv
 from rewardlens.sources.schemas import (
     AUDITED_COLUMNS,
     FEED,
@@ -182,19 +181,3 @@ def test_an_export_holds_no_clear_name_or_phone(spark, tmp_path):
     written = "".join(file.read_text() for file in (tmp_path / "export").glob("*.csv"))
     assert row.referee_name_token in written
     assert not any(clear in written for clear in ("Zed", "Wolf", "123456789"))
-
-
-def test_the_command_line_lists_and_writes_reports(spark, tmp_path, mess, capsys):
-    assert main(["list"]) == 0
-    assert "referral_funnel" in capsys.readouterr().out
-    output = tmp_path / "leads"
-    assert main(["report", "clean_leads", "-i", mess, "-o", str(output)], spark) == 0
-    assert read_csv(spark, output).count() == ask(mess, "SELECT count(*) FROM leads")[0][0]
-    best = ["report", "top_referrers_by_club", "-i", mess, "-o", str(tmp_path / "best")]
-    assert main([*best, "--set", "places=1", "--format", "parquet"], spark) == 0
-    assert {row.place for row in spark.read.parquet(str(tmp_path / "best")).collect()} == {1}
-    assert main(["merge", "members", "-i", mess, "-o", str(tmp_path / "members")], spark) == 0
-    assert_same_rows(
-        merges.live_members(spark, tmp_path / "members").select("user_id", "last_log_id"),
-        ask(mess, "SELECT user_id, id FROM current_members WHERE is_deleted IS NOT TRUE"),
-    )

@@ -11,10 +11,11 @@ from rewardlens.cli import main
 from rewardlens.programme import PERIOD_CLOSE
 from rewardlens.sources.schemas import FEED, GRANT_LOGS, PAYMENTS, REFERRALS, STATUSES
 from rewardlens.sources.streams import read_feed_stream, read_table_stream
+from rewardlens.sources.tables import open_tables
 from rewardlens.streaming import activity, audit, grants, ingest, payments
 from tests.support.compare import ask, assert_same_rows, rows_of
 from tests.support.session import raw
-from tests.support.tables import STATUS_ROWS, arrow_table
+from tests.support.tables import STATUS_ROWS, arrow_table, write_tables
 
 
 class Run:
@@ -174,6 +175,22 @@ def test_the_streaming_audit_equals_the_batch_audit(spark, tmp_path, mess, mess_
     assert_same_rows(audit.audited_table(spark, path).read(), ask(mess, "FROM report"))
 
 
+def test_each_batch_of_the_audit_sees_the_standing_tables_as_they_are_then(spark, tmp_path):
+    standing = tmp_path / "standing"
+    job = partial(audit.audit_arrivals, standing=open_tables(spark, write_tables(standing)))
+    run = Run(spark, tmp_path, job, REFERRALS)
+    for referral, status in (("early", "PAID"), ("late", "REFUNDED")):
+        payment = {"transaction_id": "t1", "transaction_status": status}
+        write_tables(standing, paid_transactions=[payment])
+        run.deliver(user_referrals=[{"referral_id": referral, "transaction_id": "t1"}])
+        run.resume()
+    audited = audit.audited_table(spark, run.path).read()
+    assert_same_rows(
+        audited.select("referral_id", "transaction_status"),
+        [("early", "Paid"), ("late", "Refunded")],
+    )
+
+
 def test_feed_files_are_loaded_once_even_if_delivered_twice(spark, tmp_path, mess, mess_rows):
     files = defaultdict(str)
     for line in mess_rows[FEED.name]:
