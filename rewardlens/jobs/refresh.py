@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from rewardlens.functions.text import clean_text
 from rewardlens.operators.joins import flag_matches
 from rewardlens.plans.audit import audited_rows, narrowed_to
-from rewardlens.sources.schemas import AUDITED_COLUMNS, GRANT_LOGS, PAYMENTS, REFERRALS
+from rewardlens.sources.schemas import (
+    AUDITED_COLUMNS,
+    GRANT_LOGS,
+    PAYMENTS,
+    REFERRALS,
+    MissingInputError,
+)
 from rewardlens.sources.scratch import ScratchTable
 from rewardlens.sources.stored import KeyedTable
 from rewardlens.sources.tables import Source, open_tables
@@ -41,6 +47,9 @@ def refresh_report(
     ``source`` must hold all earlier deliveries and may hold this one. Use the audit date that the
     report was built with. Repeating a refresh, whole or after a stop, changes nothing further.
     """
+    report = report_table(spark, path)
+    if not report.commits():
+        raise MissingInputError(f"there is no report to refresh under {path}; build it first")
     tables = open_tables(spark, source).open_all()
     delivered = tables.replacing(
         {
@@ -51,8 +60,7 @@ def refresh_report(
     touched = touched_referrals(tables[REFERRALS], new_logs, new_payments)
     with ScratchTable(touched, length=F.count("*")) as referrals:
         if referrals.seen["length"]:
-            audited = audited_rows(spark, narrowed_to(delivered, referrals.rows), as_of)
-            report_table(spark, path).write(audited)
+            report.write(audited_rows(spark, narrowed_to(delivered, referrals.rows), as_of))
         return referrals.seen["length"]
 
 

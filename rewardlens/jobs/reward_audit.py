@@ -26,8 +26,10 @@ DEFAULT_OUTPUT = "result"
 # About 4 GB of report. A longer report is spread over several files, written side by side.
 ROWS_PER_FILE = 10_000_000
 
-# CSV files, and what Spark leaves beside them after a finished or a stopped write.
-_REPORT_FILE = re.compile(r".*\.csv|.*\.crc|_.*|\.spark-staging.*")
+# Spark's own CSV files, and what it leaves beside them after a finished or a stopped write.
+_REPORT_FILE = re.compile(
+    r"part-\d+.*\.csv|_SUCCESS|\..*\.crc|_temporary|__magic.*|\.spark-staging.*"
+)
 
 log = logging.getLogger(__name__)
 

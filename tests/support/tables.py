@@ -1,6 +1,7 @@
 """Small source tables for tests. All people, phones and damaged values in them are made up."""
 
 import random
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -65,6 +66,37 @@ def write_csv_tables(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
+def rare_cases() -> dict[str, list[dict]]:
+    """What random rows seldom hit: bursts, self-referrals and earned rewards, each at its limit."""
+    clocks = ["01 10:00:00"] * 2 + ["01 10:20:00", "01 10:40:00", "01 11:00:00", "01 11:00:01"]
+    burst = [
+        {"referral_id": f"b{number}", "referrer_id": "hasty", "referral_at": f"2024-05-{clock}"}
+        for number, clock in enumerate(clocks + ["02 10:20:00"] * 5)
+    ]
+    burst[0] |= {"referee_id": "hasty "}
+    burst[1] |= {"referee_id": "alias", "referee_phone": "(0098) 1"}
+    tables = defaultdict(list, user_referrals=burst)
+    tables["user_logs"].append({"id": 1, "user_id": "hasty", "phone_number": "00981"})
+
+    # The last day of the membership, and the day on which the payment was refunded.
+    endings = [("06-02", "05-02"), ("07-01", "05-03"), ("07-02", "05-04")]
+    for number, (expiry, refund) in enumerate(endings, 2):
+        key = f"earned{number}"
+        referral = dict.fromkeys(["referral_id", "referrer_id", "transaction_id"], key)
+        reward = {"user_referral_status_id": "2", "referral_reward_id": "1"}
+        member = {"user_id": key, "membership_expired_date": f"2024-{expiry}", "is_deleted": "f"}
+        grant = {"user_referral_id": key, "created_at": "2024-05-03", "is_reward_granted": "t"}
+        payment = {"transaction_type": "NEW", "timezone_transaction": "Asia/Jakarta"}
+        tables["user_referrals"].append(referral | reward | {"referral_at": "2024-05-01"})
+        tables["user_logs"].append(member | {"id": number})
+        tables["user_referral_logs"].append(grant | {"id": number})
+        tables["paid_transactions"] += [
+            payment | {"transaction_id": key, "transaction_status": status, "transaction_at": at}
+            for status, at in (("PAID", "2024-05-03"), ("REFUNDED", f"2024-{refund}"))
+        ]
+    return tables
+
+
 class Mess:
     """Random tables with few distinct keys and times, full of ties, repeats and odd values."""
 
@@ -82,6 +114,10 @@ class Mess:
         self.random, self.size = random.Random(seed), size
 
     def tables(self) -> dict[str, Rows]:
+        rare = rare_cases()
+        return {name: [*rows, *rare[name]] for name, rows in self.random_tables().items()}
+
+    def random_tables(self) -> dict[str, Rows]:
         size, pick = self.size, self.pick
         return {
             "user_referrals": self.with_copies([self.referral() for _ in range(size)]),

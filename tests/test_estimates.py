@@ -70,10 +70,8 @@ def test_grant_delay_quantiles(spark, folder, accuracy):
     ):
         delays[month].append(seconds)
     found = approx_grant_delay_quantiles(spark, folder, accuracy).collect()
-    assert (
-        {row.referral_month: row.referrals for row in found}
-        == {month: len(all_) for month, all_ in delays.items()}
-    )
+    sizes = {month: len(waits) for month, waits in delays.items()}
+    assert {row.referral_month: row.referrals for row in found} == sizes
     for row in found:
         ordered, count = sorted(delays[row.referral_month]), row.referrals
         for name, fraction in DELAY_QUANTILES.items():

@@ -156,9 +156,8 @@ def test_an_instant_needs_a_zone(spark):
 
 def test_pseudonyms_are_salted_hashes(spark):
     expected = hashlib.sha256("pepper:Änä".encode()).hexdigest()
-    assert (
-        evaluate(spark, partial(text.pseudonym, salt="pepper:"), ["Änä", None]) == [expected, None]
-    )
+    salted = partial(text.pseudonym, salt="pepper:")
+    assert evaluate(spark, salted, ["Änä", None]) == [expected, None]
 
 
 def test_typed_input_is_converted_without_the_session_zone(spark):

@@ -112,10 +112,8 @@ def test_connected_components(spark, passes):
     expected = {
         frozenset(group) for group in reachable(edges + [edge[::-1] for edge in edges]).values()
     }
-    assert (
-        groups_of(connected_components(frame(spark, edges, EDGES)))
-        == {g for g in expected if len(g) > 1}
-    )
+    found = groups_of(connected_components(frame(spark, edges, EDGES)))
+    assert found == {group for group in expected if len(group) > 1}
     assert passes["passes"] <= 16
 
 
@@ -132,10 +130,8 @@ def test_connected_components(spark, passes):
 def test_strong_components(spark, edges, passes):
     reach = reachable(edges)
     expected = {frozenset(other for other in reach[node] if node in reach[other]) for node in reach}
-    assert (
-        groups_of(strong_components(frame(spark, edges, EDGES)))
-        == {g for g in expected if len(g) > 1}
-    )
+    found = groups_of(strong_components(frame(spark, edges, EDGES)))
+    assert found == {group for group in expected if len(group) > 1}
     assert passes["passes"] <= 60
 
 

@@ -58,16 +58,11 @@ def test_only_a_newer_row_revives_a_deleted_member(spark, tmp_path):
             for number, user, flag in rows
         ]
         merges.merge_member_log(spark, tmp_path, raw(spark, MEMBERS.name, log))
-        return sorted(
-            rows_of(
-                merges.live_members(spark, tmp_path).select("user_id", "last_log_id", "homeclub")
-            )
-        )
+        live = merges.live_members(spark, tmp_path)
+        return sorted(rows_of(live.select("user_id", "last_log_id", "homeclub")))
 
-    assert (
-        apply((1, "a", "f"), (2, "b", None), (3, None, "f"))
-        == [("a", 1, "NORTH"), ("b", 2, "NORTH")]
-    )
+    at_first = apply((1, "a", "f"), (2, "b", None), (3, None, "f"))
+    assert at_first == [("a", 1, "NORTH"), ("b", 2, "NORTH")]
     assert apply((9, "a", "t"), (10, "b", "f")) == [("b", 10, "NORTH")]
     assert apply((5, "a", "f"), (4, "b", "t")) == [("b", 10, "NORTH")]
     assert apply((11, " a", "f")) == [("a", 11, "NORTH"), ("b", 10, "NORTH")]
@@ -119,8 +114,9 @@ def test_refreshes_add_up_to_the_whole_audit(spark, tmp_path, mess_rows, mess):
         )
 
     def deliver(start: int, stop: int) -> int:
-        new = raw(spark, GRANT_LOGS.name, logs[start:stop]), raw(
-            spark, PAYMENTS.name, payments[start:stop]
+        new = (
+            raw(spark, GRANT_LOGS.name, logs[start:stop]),
+            raw(spark, PAYMENTS.name, payments[start:stop]),
         )
         return refresh.refresh_report(spark, source(stop), tmp_path, *new, PERIOD_CLOSE)
 
@@ -147,6 +143,11 @@ def test_a_refresh_reaches_referrals_without_an_id(spark, tmp_path):
     )
 
 
+def test_a_delivery_needs_a_stored_report_to_refresh(spark, tmp_path, mess):
+    assert main(["refresh", "-i", mess, "-o", str(tmp_path), "--delivery", mess], spark) == 1
+    assert not list(tmp_path.iterdir())
+
+
 def test_every_source_row_is_stored_once_and_unchanged(spark, tmp_path, mess):
     source_quarantine(spark, mess, str(tmp_path))
     for spec in VALIDATED_TABLES:
@@ -160,9 +161,8 @@ def test_every_feed_line_is_accepted_or_rejected(spark, tmp_path, mess, mess_row
     rejected = referral_feed_quarantine(spark, mess, str(tmp_path))
     accepted = spark.read.parquet(str(tmp_path / "accepted"))
     assert accepted.dtypes == list(REFERRALS.columns.items())
-    assert accepted.count() + rejected.count() == sum(
-        line["line_no"] > 1 for line in mess_rows[FEED.name]
-    )
+    data_lines = sum(line["line_no"] > 1 for line in mess_rows[FEED.name])
+    assert accepted.count() + rejected.count() == data_lines
     assert rejected.select("reason").distinct().count() == 6
 
 

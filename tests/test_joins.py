@@ -26,8 +26,9 @@ def sides(cluster_like):
     right = [(draw.choice(["hot"] * 5 + ["a", "b", "right only", None]), row) for row in range(60)]
     # Identical rows share a salt, which leaves their key's other salts empty.
     right += [("same", 0)] * 20
-    return frame(cluster_like, left, "row int, key string"), frame(
-        cluster_like, right, "key string, value int"
+    return (
+        frame(cluster_like, left, "row int, key string"),
+        frame(cluster_like, right, "key string, value int"),
     )
 
 

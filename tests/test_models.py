@@ -44,10 +44,8 @@ def test_conversion_beats_the_base_rate_and_is_stored(spark, sample, tmp_path):
     assert rows.success_probability.between(0, 1).all()
     known = rows.dropna()
     assert len(known) >= 500
-    assert (
-        ((known.label - known.success_probability) ** 2).mean()
-        <= 0.98 * ((known.label - base_rate) ** 2).mean()
-    )
+    squared_error = ((known.label - known.success_probability) ** 2).mean()
+    assert squared_error <= 0.98 * ((known.label - base_rate) ** 2).mean()
 
     # Scoring needs nothing but the stored model, and takes no notice of a referral's outcome.
     tables = open_tables(spark, sample)
@@ -148,9 +146,8 @@ def test_the_forecast_beats_repeating_last_week(spark, sample):
     )
 
     def last_week(club, day):
-        return counts.get(
-            (club, FORECAST_START + timedelta((day - FORECAST_START).days % 7 - 7)), 0
-        )
+        in_last_known_week = FORECAST_START + timedelta((day - FORECAST_START).days % 7 - 7)
+        return counts.get((club, in_last_known_week), 0)
 
     error = sum((actual - forecast) ** 2 for _, _, actual, forecast in rows)
     assert error <= 0.8 * sum((actual - last_week(club, day)) ** 2 for club, day, actual, _ in rows)
@@ -167,10 +164,8 @@ def test_the_forecast_follows_growth_and_weekdays_but_not_the_future(spark):
     forecast = forecast_volumes(
         frame(spark, history, "homeclub string, day date, referrals long"), FORECAST_START, 14
     )
-    assert (
-        [value for *_, value in sorted(rows_of(forecast))]
-        == pytest.approx(list(map(truth, range(14))), rel=0.03)
-    )
+    values = [value for *_, value in sorted(rows_of(forecast))]
+    assert values == pytest.approx(list(map(truth, range(14))), rel=0.03)
 
 
 def test_planted_fraudsters_rank_first(spark, tmp_path):
@@ -200,6 +195,5 @@ def test_planted_fraudsters_rank_first(spark, tmp_path):
     scores = referrer_anomaly_scores(spark, write_tables(tmp_path, user_referrals=referrals))
     ranked = scores.orderBy("place").collect()
     assert [row.place for row in ranked] == list(range(1, 104))
-    assert (
-        {row.referrer_id: row.main_reason for row in ranked[:3]} == {name: name for name in cheats}
-    )
+    reasons = {row.referrer_id: row.main_reason for row in ranked[:3]}
+    assert reasons == {name: name for name in cheats}

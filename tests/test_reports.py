@@ -7,7 +7,7 @@ from rewardlens.plans.profiling import column_profile
 from rewardlens.plans.sql import plain_sql
 from rewardlens.sources.feed import feed_file_health
 from rewardlens.sources.schemas import FEED, REFERRALS, SOURCE_TABLES
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, database
 from tests.support.session import raw
 
 STATED = [name for name, report in REPORTS.items() if plain_sql(report)]
@@ -30,6 +30,12 @@ def test_no_report_is_left_unchecked():
     assert set(REPORTS) - set(STATED) == UNSTATED
 
 
+def test_the_messy_tables_give_every_report_something_to_find(mess):
+    tables = database(mess)
+    results = {name: tables.sql(plain_sql(REPORTS[name])).to_arrow_table() for name in STATED}
+    assert [name for name, rows in results.items() if not rows.num_rows] == []
+
+
 @pytest.mark.parametrize("name", WHOLE_REPORTS)
 def test_on_realistic_tables(spark, sample, name):
     assert_matches_sql(REPORTS[name](spark, sample), plain_sql(REPORTS[name]), sample)

@@ -91,16 +91,23 @@ def test_a_second_run_replaces_the_first(spark, tmp_path):
     second = small_tables(user_referrals=[{"referral_id": "r3", "referee_name": "two\nlines"}])
     run_reward_audit(spark, write_csv_tables(tmp_path / "second", **second), output, multiline=True)
     assert len(report_files(output)) == 1
-    assert (
-        rows_of(read_report(spark, output, multiline=True).select("referee_name"))
-        == [("two\nlines",)]
-    )
+    names = read_report(spark, output, multiline=True).select("referee_name")
+    assert rows_of(names) == [("two\nlines",)]
+
+
+def test_a_run_after_a_stopped_write_leaves_one_complete_report(spark, tmp_path):
+    output = tmp_path / "result"
+    (output / "_temporary" / "0").mkdir(parents=True)
+    (output / "part-00007.csv").write_text("referral_details_id,referr")
+    length = run_reward_audit(spark, write_csv_tables(tmp_path / "data", **small_tables()), output)
+    assert len(report_files(output)) == 1 and not (output / "_temporary").exists()
+    assert read_report(spark, output).count() == length == 2
 
 
 def test_bad_input_leaves_the_previous_report_alone(spark, tmp_path):
     output = tmp_path / "result"
     output.mkdir()
-    (output / "previous.csv").write_text("kept")
+    (output / "part-00000.csv").write_text("kept")
 
     unknown_zone = small_tables(
         paid_transactions=[{"transaction_id": " t1", "timezone_transaction": "WIB?"}]
@@ -123,19 +130,19 @@ def test_the_report_may_not_replace_its_own_input(spark, tmp_path):
         run_reward_audit(spark, exports, tmp_path)
 
 
-def test_a_folder_of_other_things_is_not_replaced(spark, tmp_path):
+@pytest.mark.parametrize("name", ["thesis.txt", "accounts.csv", "_drafts"])
+def test_a_folder_of_other_things_is_not_replaced(spark, tmp_path, name):
     (tmp_path / "home").mkdir()
-    (tmp_path / "home" / "thesis.txt").write_text("kept")
-    with pytest.raises(ValueError, match="thesis.txt"):
+    (tmp_path / "home" / name).write_text("kept")
+    with pytest.raises(ValueError, match=name):
         run_reward_audit(spark, write_csv_tables(tmp_path / "data"), tmp_path / "home")
 
 
 def test_columns_are_matched_by_their_header(spark, tmp_path):
     exports = Path(write_csv_tables(tmp_path / "data", **small_tables()))
     (exports / "user_referral_statuses.csv").write_text("note,description,id\r\nx,Menunggu,01\r\n")
-    assert main(
-        ["-i", str(exports), "-o", str(tmp_path / "result"), "--as-of", "2024-06-01"], spark
-    ) == 0
+    command = ["-i", str(exports), "-o", str(tmp_path / "result"), "--as-of", "2024-06-01"]
+    assert main(command, spark) == 0
     assert_same_rows(
         read_report(spark, tmp_path / "result").select("referral_status"), [("Menunggu",), (None,)]
     )
@@ -185,10 +192,9 @@ def test_credentials_are_taken_from_the_environment_only_as_a_pair(spark):
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
     assert not use_environment_credentials(spark, {"AWS_ACCESS_KEY": "made-up"})
     assert hadoop.get("fs.s3a.access.key") is None
+    pair = {"AWS_ACCESS_KEY": "made-up", "AWS_SECRET_ACCESS_KEY": "fake"}
     try:
-        assert use_environment_credentials(
-            spark, {"AWS_ACCESS_KEY": "made-up", "AWS_SECRET_ACCESS_KEY": "fake"}
-        )
+        assert use_environment_credentials(spark, pair)
         assert [hadoop.get(setting) for setting in CREDENTIAL_VARIABLES] == ["made-up", "fake"]
     finally:
         for setting in CREDENTIAL_VARIABLES:

@@ -76,6 +76,14 @@ def test_scratch_tables_live_in_the_shared_folder_and_clean_up_after_themselves(
     assert set(shared.iterdir()) == before
 
 
+def test_checkpoints_live_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+    saved = scratch.checkpoint(spark.range(5))
+    assert len(set(shared.glob("*/rdd-*")) - before) == 1
+    assert saved.count() == 5
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

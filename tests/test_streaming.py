@@ -59,11 +59,10 @@ class Run:
 
 def test_hourly_counts(spark, tmp_path, mess, mess_rows):
     path = Run(spark, tmp_path, activity.count_hourly_referrals, REFERRALS).replay(mess_rows)
+    referrals = ask(mess, "SELECT referral_id, referral_at, referral_source FROM referrals")
     entries = {
         (referral, at.replace(minute=0, second=0, microsecond=0), source)
-        for referral, at, source in ask(
-            mess, "SELECT referral_id, referral_at, referral_source FROM referrals"
-        )
+        for referral, at, source in referrals
         if referral and at
     }
     counts = Counter(entry[1:] for entry in entries)
@@ -74,14 +73,10 @@ def test_hourly_counts(spark, tmp_path, mess, mess_rows):
 
 def test_sessions(spark, tmp_path, mess, mess_rows):
     path = Run(spark, tmp_path, activity.track_sessions, REFERRALS).replay(mess_rows)
-    events = filter(
-        all, ask(mess, "SELECT DISTINCT referrer_id, referral_at, referral_id FROM referrals")
-    )
-    sessions = []
-    for referrer, at, _ in sorted(events):
-        if sessions and sessions[-1][0] == referrer and at - sessions[-1][2] <= timedelta(
-            minutes=30
-        ):
+    events = ask(mess, "SELECT DISTINCT referrer_id, referral_at, referral_id FROM referrals")
+    sessions, gap = [], timedelta(minutes=30)
+    for referrer, at, _ in sorted(filter(all, events)):
+        if sessions and sessions[-1][0] == referrer and at - sessions[-1][2] <= gap:
             sessions[-1][2:] = at, sessions[-1][3] + 1
         else:
             sessions.append([referrer, at, at, 1])
@@ -97,18 +92,15 @@ def test_a_late_referral_joins_two_sessions(spark, tmp_path):
         ]
         run.deliver(user_referrals=rows)
         run.resume()
-        assert (
-            [row.referrals for row in activity.session_table(spark, run.path).read().collect()]
-            == expected
-        )
+        sessions = activity.session_table(spark, run.path).read().collect()
+        assert [session.referrals for session in sessions] == expected
 
 
 def test_grant_states(spark, tmp_path, mess, mess_rows):
     path = Run(spark, tmp_path, grants.track_grant_states, GRANT_LOGS).replay(mess_rows)
+    logs = ask(mess, "SELECT user_referral_id, created_at, is_reward_granted FROM grant_log")
     histories = defaultdict(list)
-    for referral, at, flag in ask(
-        mess, "SELECT user_referral_id, created_at, is_reward_granted FROM grant_log"
-    ):
+    for referral, at, flag in logs:
         histories[referral].append((at, bool(flag)))
     histories.pop(None)
     expected = []
@@ -146,19 +138,16 @@ def test_alerts_open_with_the_clock_and_close_with_a_late_grant(spark, tmp_path)
     assert alerts_after(("other", "2024-05-04 00:00:00", "f")) == []
     assert alerts_after((None, "2024-05-04 00:00:01", "f")) == ["late", "timely"]
     run.forget_last_batch()
-    assert (
-        alerts_after(("timely", "2024-05-04 00:00:00", "t"), ("late", "2024-05-04 00:00:01", "t"))
-        == ["late"]
-    )
+    late_arrivals = ("timely", "2024-05-04 00:00:00", "t"), ("late", "2024-05-04 00:00:01", "t")
+    assert alerts_after(*late_arrivals) == ["late"]
 
 
 def test_payment_matches(spark, tmp_path, mess, mess_rows):
     path = Run(spark, tmp_path, payments.match_payments, REFERRALS, PAYMENTS).replay(mess_rows)
     paid_rows = ask(mess, "FROM paid_rows")
+    claims = ask(mess, "SELECT DISTINCT referral_id, transaction_id, referral_at FROM referrals")
     expected = []
-    for claim in filter(
-        all, ask(mess, "SELECT DISTINCT referral_id, transaction_id, referral_at FROM referrals")
-    ):
+    for claim in filter(all, claims):
         _, transaction, at = claim
         timely = [
             paid
@@ -223,9 +212,8 @@ def test_csv_files_stream_with_their_declared_schema(spark, tmp_path):
     inbox = tmp_path / GRANT_LOGS.name
     inbox.mkdir()
     (inbox / "first.csv").write_text(",".join(GRANT_LOGS.columns) + "\n1,r1,2024-05-01,yes\n")
-    assert main(
-        ["stream", "grants", "--inbox", str(tmp_path), "-o", str(tmp_path / "job")], spark
-    ) == 0
+    command = ["stream", "grants", "--inbox", str(tmp_path), "-o", str(tmp_path / "job")]
+    assert main(command, spark) == 0
     states = grants.grant_state_table(spark, tmp_path / "job").read()
     assert rows_of(states.select("referral_id", "all_granted")) == [("r1", True)]
 
