@@ -35,7 +35,7 @@ def daily_sums(
     )
 
 
-def running_total(amount: Column, key: str, day: str) -> Column:
-    """The sum up to and including each day of a daily series, whose length the calendar bounds."""
-    so_far = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
+def running_total(amount: Column, key: str, period: str) -> Column:
+    """The sum up to and including each day or month of a series that the calendar bounds."""
+    so_far = Window.partitionBy(key).orderBy(period).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(amount).over(so_far)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.functions.clock import HOUR, local_month, micros_between, whole_seconds_between
-from rewardlens.functions.logic import holds
+from rewardlens.functions.logic import holds, sum_where
 from rewardlens.operators.joins import join_evenly, lookup
 from rewardlens.operators.ordered import consecutive_runs
+from rewardlens.operators.series import running_total
 from rewardlens.operators.stacking import stack
 from rewardlens.plans.entities import (
     PROFILE_COLUMNS,
@@ -19,6 +20,7 @@ from rewardlens.plans.entities import (
     reward_worth,
     time_with_status,
     typed,
+    with_current_profile,
 )
 from rewardlens.programme import PAID, REFUNDED
 from rewardlens.sources.schemas import GRANT_LOGS, LOG_ID, MEMBERS, PAYMENTS, REFERRALS
@@ -106,6 +108,37 @@ def grant_state_periods(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def reward_ledger(spark: SparkSession, source: Source) -> DataFrame:
+    """Reward days granted and taken back in each month by the referrer's club, with the balance.
+
+    A reward is booked at its present worth whenever its grant state changes, so a retry loop that
+    repeats a grant books it once. Months without a booking have no row.
+    """
+    tables = open_tables(spark, source)
+    rewards = (
+        current_referrals(tables, "referrer_id", "referral_reward_id")
+        .transform(join_evenly, reward_worth(tables), ["referral_reward_id"])
+        .transform(with_current_profile, tables, "homeclub")
+    )
+    granted, days = F.col("granted"), F.col("changes") * F.col("reward_days")
+    changes = (
+        grant_state_periods(spark, tables)
+        .where(granted | (F.col("period_no") > 1))
+        .groupBy("referral_id", local_month("started_at").alias("ledger_month"), "granted")
+        .agg(F.count("*").alias("changes"))
+    )
+    months = (
+        join_evenly(changes, rewards, ["referral_id"])
+        .groupBy("homeclub", "ledger_month")
+        .agg(
+            sum_where(granted, days).alias("granted_days"),
+            sum_where(~granted, days).alias("revoked_days"),
+        )
+    )
+    booked = F.col("granted_days") - F.col("revoked_days")
+    return months.withColumn("standing_days", running_total(booked, "homeclub", "ledger_month"))
+
+
 def grant_state_at_payment(spark: SparkSession, source: Source) -> DataFrame:
     """Whether a reward stood granted when its referral was first paid, and when it next was."""
     tables = open_tables(spark, source)

@@ -3,6 +3,8 @@
 Each referral counts once, in its newest state. Days and months are those of the home zone.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from rewardlens.operators.series import daily_sums, running_total
 from rewardlens.plans.cleaned import clean_table
 from rewardlens.plans.entities import (
     STATUS_ID,
+    current_members,
     current_referrals,
     grant_events,
     payment_rows,
@@ -25,7 +28,7 @@ from rewardlens.plans.entities import (
     with_payment_delay,
     with_status_flag,
 )
-from rewardlens.programme import LEAD_SOURCE, PAID, PENDING, SUCCESSFUL
+from rewardlens.programme import LEAD_SOURCE, PAID, PENDING, PERIOD_CLOSE, SUCCESSFUL, audit_date
 from rewardlens.sources.schemas import GRANT_LOGS, LEADS, LOG_ID, PAYMENTS
 from rewardlens.sources.tables import Source, open_tables
 
@@ -259,6 +262,39 @@ def lead_funnel(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def referee_outcomes(
+    spark: SparkSession, source: Source, as_of: date | None = PERIOD_CLOSE
+) -> DataFrame:
+    """Whether referred people joined, are still members and refer in turn, by month and source.
+
+    A person counts once, under the first referral that another member made for them. ``active``
+    members are not deleted, and their membership runs past the audit date.
+    """
+    tables = open_tables(spark, source)
+    referrals = current_referrals(
+        tables, "referral_at", "referral_source", "referrer_id", "referee_id"
+    ).where("referrer_id != referee_id")
+    earliest = [F.asc_nulls_last("referral_at"), "referral_id"]
+    unexpired = holds(F.col("membership_expired_date") > audit_date(as_of))
+    members = current_members(tables, "membership_expired_date", "is_deleted").select(
+        F.col("user_id").alias("referee_id"),
+        (unexpired & ~holds(F.col("is_deleted"))).alias("active"),
+    )
+    referrers = referrals.select(F.col("referrer_id").alias("referee_id"))
+    return (
+        first_per_key(referrals, ["referee_id"], earliest)
+        .transform(lookup, members, ["referee_id"])
+        .transform(flag_matches, referrers, ["referee_id"], "referring")
+        .groupBy(_referral_month(), "referral_source")
+        .agg(
+            F.count("*").alias("referees"),
+            F.count("active").alias("joined"),
+            F.count_if("active").alias("active"),
+            F.count_if("referring").alias("referring"),
+        )
+    )
+
+
 def pending_backlog_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Referrals opened, closed and still awaiting a decision at the end of each day, by source."""
     tables = open_tables(spark, source)
