@@ -11,8 +11,10 @@ from rewardlens.llm import bpe, spans
 from rewardlens.llm.corpus import read_table
 from rewardlens.llm.exact_dedup import Deduplicator
 from rewardlens.llm.mixing import Mix
+from rewardlens.llm.near_dedup import near_duplicates
 from rewardlens.llm.quality import judge_quality
 from rewardlens.llm.secret_scan import find_secrets
+from rewardlens.llm.substring_dedup import remove_repeated_passages
 from rewardlens.llm.token_store import read_tokens, write_tokens
 from rewardlens.sources import folders
 from rewardlens.sources.scratch import new_folder
@@ -26,13 +28,14 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return round_trip_digests(read_table(spark, folder, "documents"))
 
 
-def round_trip_digests(docs: DataFrame) -> DataFrame:
-    """Encode and decode the documents, and reduce both results to SHA-256 digests."""
+def round_trip_digests(docs: DataFrame, *also: str) -> DataFrame:
+    """Encode and decode the documents, and digest both results; ``also`` names those to keep."""
     return bpe.encode(docs, decode_again=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *also,
     )
 
 
@@ -68,6 +71,19 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(docs, labels).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to earlier ones, with a digest of those it keeps."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles, and the group of near copies that it belongs to."""
+    groups = near_duplicates(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "group_size")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of the corpus's own size, with at most three epochs, takes of each document."""
     return Mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS).allocation()
