@@ -92,10 +92,12 @@ def compress(ids: np.ndarray) -> Grammar:
 def _winning_places(kinds: np.ndarray) -> np.ndarray:
     """Where a pair is more frequent than both pairs that overlap it.
 
-    Ties go to the later kind, and within a run of one symbol to every other place.
+    Ties go by a hash of the pair, so that a repeated passage has winners all along, and within a
+    run of one symbol to every other place.
     """
     counts = np.bincount(kinds)
-    strength = (counts << 32 | np.arange(len(counts)) << 1)[kinds]
+    tiebreak = np.arange(len(counts)) * 0x4F1BBCDD & 0x7FFFFFFF
+    strength = (counts << 32 | tiebreak << 1)[kinds]
     strength[::2] |= 1
     wins = np.ones(len(kinds), bool)
     wins[1:] = strength[1:] > strength[:-1]
