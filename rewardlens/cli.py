@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rewardlens.catalog import REPORTS, STORED_TABLES, STREAMS, TOPICS, Report
 from rewardlens.jobs import merges, refresh
+from rewardlens.jobs.audit_date import AuditDateError, StoredAuditDate
 from rewardlens.jobs.backfill import MonthlyReport
 from rewardlens.jobs.reward_audit import (
     DEFAULT_INPUT,
     DEFAULT_OUTPUT,
-    ROWS_PER_FILE,
     UnknownZoneError,
     UnsafeOutputError,
     run_reward_audit,
@@ -23,7 +23,7 @@ from rewardlens.jobs.reward_audit import (
 from rewardlens.plans.audit import audited_rows
 from rewardlens.session import build_session, use_environment_credentials
 from rewardlens.sources import folders
-from rewardlens.sources.csv_files import write_csv
+from rewardlens.sources.csv_files import BrokenCsvError, write_csv
 from rewardlens.sources.schemas import (
     FEED,
     GRANT_LOGS,
@@ -44,6 +44,8 @@ _SETTING_READERS = {
     datetime: datetime.fromisoformat,
     timedelta: lambda seconds: timedelta(seconds=float(seconds)),
 }
+# Faults of the input or the options, which are reported without a stack trace.
+_REFUSALS = (AuditDateError, BrokenCsvError, MissingInputError, UnknownZoneError, UnsafeOutputError)
 
 log = logging.getLogger("rewardlens")
 
@@ -65,7 +67,7 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
         options.input,
         options.output,
         as_of=options.as_of,
-        rows_per_file=options.rows_per_file,
+        single_file=not options.many_files,
         multiline=options.multiline,
     )
 
@@ -97,7 +99,9 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     table = MonthlyReport(spark, options.output)
-    audited = audited_rows(spark, _tables(spark, options), options.as_of)
+    tables = _tables(spark, options).open_all()
+    as_of = StoredAuditDate(spark, options.output).settle(options.as_of)
+    audited = audited_rows(spark, tables, as_of)
     if options.replace:
         table.republish(audited, options.replace)
     else:
@@ -167,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     audit = command("audit", _audit, "audit seven CSV exports and replace the CSV report")
-    audit.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="longest file")
+    audit.add_argument("--many-files", action="store_true", help="let each task write a file")
 
     commands.add_parser("list", help="list the reports")
     report = command("report", _report, "write one report to a new folder")
@@ -222,7 +226,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         use_environment_credentials(session)
         options.run(session, options)
-    except (MissingInputError, UnknownZoneError, UnsafeOutputError) as error:
+    except _REFUSALS as error:
         log.error("%s", error)
         return 1
     finally:

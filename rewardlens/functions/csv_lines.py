@@ -12,6 +12,8 @@ from rewardlens.functions.parsing import matches
 # A field is wrapped in quotes, inside which a backslash escapes, or holds no comma or quote.
 # Possessive quantifiers keep the matcher from recursing on long fields.
 _FIELD = r'(?s:"(?:[^"\\]++|\\.)*+"|[^,"]*+)'
+# What Spark's reader takes for one field: it also lets stray quotes pass.
+_LENIENT_FIELD = r'(?s:"(?:[^"\\]++|\\.|"(?!,|\z))*+"|(?!")[^,]*+)'
 _ESCAPED = r'\\(["\\])'
 
 
@@ -23,6 +25,11 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def is_whole_record(line: Column, fields: int) -> Column:
+    """Whether a line has exactly so many fields and leaves no quoted value open."""
+    return matches(line, f"{_LENIENT_FIELD}(?:,{_LENIENT_FIELD}){{{fields - 1}}}")
+
+
 def _unquote(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.regexp_replace(inside, _ESCAPED, "$1")).otherwise(field)

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rewardlens import programme
-from rewardlens.functions.logic import all_of, any_of, holds
+from rewardlens.functions.logic import all_of, any_of, holds, sum_where
 
 
 class RewardRules:
@@ -81,10 +81,8 @@ def granted_time() -> Column:
     return F.when(F.col("is_reward_granted"), F.col("reward_granted_at_local"))
 
 
-def verdict_counts(verdict: Column) -> list[Column]:
-    """Aggregates that count valid, invalid and undecided rows."""
-    return [
-        F.count_if(verdict).alias("valid_rows"),
-        F.count_if(~verdict).alias("invalid_rows"),
-        F.count_if(verdict.isNull()).alias("undecided_rows"),
-    ]
+def verdict_counts(verdict: Column, weight: Column | None = None) -> list[Column]:
+    """Aggregates that count valid, invalid and undecided rows, each as one or by its weight."""
+    kinds = {"valid_rows": verdict, "invalid_rows": ~verdict, "undecided_rows": verdict.isNull()}
+    weight = F.lit(1) if weight is None else weight
+    return [sum_where(kind, weight).alias(name) for name, kind in kinds.items()]

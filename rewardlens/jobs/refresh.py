@@ -1,27 +1,35 @@
 """A stored audit report that is kept up to date by re-auditing only the referrals that change."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.functions.text import clean_text
+from rewardlens.jobs.audit_date import StoredAuditDate
+from rewardlens.operators.cleaning import coerce
 from rewardlens.operators.joins import flag_matches
 from rewardlens.plans.audit import audited_rows, narrowed_to
+from rewardlens.programme import audit_date
+from rewardlens.session import side_by_side
+from rewardlens.sources import folders
 from rewardlens.sources.schemas import (
     AUDITED_COLUMNS,
     GRANT_LOGS,
     PAYMENTS,
     REFERRALS,
     MissingInputError,
+    TableSpec,
 )
 from rewardlens.sources.scratch import ScratchTable
-from rewardlens.sources.stored import KeyedTable
-from rewardlens.sources.tables import Source, open_tables
+from rewardlens.sources.stored import BatchTable, KeyedTable
+from rewardlens.sources.tables import Source, Tables, open_tables
 
 # A new log row or payment reaches a report row only through these two columns. Replacing rows
 # by both is exact even where one of them is null.
 _REPLACED_BY = ("referral_id", "transaction_id")
+_DELIVERED = (GRANT_LOGS, PAYMENTS)
 
 
 def report_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -30,8 +38,20 @@ def report_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def build_report(spark: SparkSession, source: Source, path: str, as_of: date | None = None) -> None:
-    """Audit everything and store the result, replacing any earlier report."""
-    report_table(spark, path).overwrite(audited_rows(spark, source, as_of))
+    """Audit the source as of a date, today by default, replacing any earlier report.
+
+    The deliveries made to an earlier report are forgotten with it.
+    """
+    tables, as_of = open_tables(spark, source).open_all(), audit_date(as_of)
+    stored_date, report = StoredAuditDate(spark, path), report_table(spark, path)
+    # Without a date a report counts as unfinished, so a stopped rebuild cannot be refreshed.
+    if report.commits():
+        stored_date.write(None)
+    report.overwrite(audited_rows(spark, tables, as_of))
+    for spec in _DELIVERED:
+        if (deliveries := _deliveries(tables, spec, path)).commits():
+            deliveries.overwrite(tables[spec].limit(0))
+    stored_date.write(as_of)
 
 
 def refresh_report(
@@ -44,26 +64,35 @@ def refresh_report(
 ) -> int:
     """Re-audit the raw referral rows that new logs or payments touch, and return their number.
 
-    ``source`` must hold all earlier deliveries and may hold this one. Use the audit date that the
-    report was built with. Repeating a refresh, whole or after a stop, changes nothing further.
+    Deliveries are stored beside the report and count in all later refreshes, whether or not
+    ``source`` has them too. The audit date is the report's own, and another is refused. Repeating
+    a refresh, whole or after a stop, changes nothing further.
     """
-    report = report_table(spark, path)
-    if not report.commits():
+    stored_date = StoredAuditDate(spark, path)
+    if stored_date.read() is None:
         raise MissingInputError(f"there is no report to refresh under {path}; build it first")
-    tables = open_tables(spark, source).open_all()
-    delivered = tables.replacing(
-        {
-            GRANT_LOGS.name: tables[GRANT_LOGS].unionByName(new_logs),
-            PAYMENTS.name: tables[PAYMENTS].unionByName(new_payments),
-        }
-    )
+    as_of, tables = stored_date.settle(as_of), open_tables(spark, source).open_all()
+
+    def with_deliveries(spec: TableSpec, new: DataFrame) -> DataFrame:
+        deliveries = _deliveries(tables, spec, path)
+        deliveries.write(coerce(new, deliveries.columns))
+        return tables[spec].unionByName(deliveries.read())
+
+    steps = [partial(with_deliveries, *pair) for pair in zip(_DELIVERED, (new_logs, new_payments))]
+    grown = dict(zip((spec.name for spec in _DELIVERED), side_by_side(spark, steps)))
     touched = touched_referrals(tables[REFERRALS], new_logs, new_payments)
     with ScratchTable(touched, length=F.count("*")) as referrals:
         if referrals.seen["length"]:
-            report.write(audited_rows(spark, narrowed_to(delivered, referrals.rows), as_of))
+            concerned = narrowed_to(tables.replacing(grown), referrals.rows)
+            report_table(spark, path).write(audited_rows(spark, concerned, as_of))
         return referrals.seen["length"]
 
 
+def _deliveries(tables: Tables, spec: TableSpec, path: str) -> BatchTable:
+    folder = folders.child(path, "delivered", spec.name)
+    return BatchTable(tables.spark, folder, dict(tables[spec].dtypes))
+
+
 def touched_referrals(
     referrals: DataFrame, new_logs: DataFrame, new_payments: DataFrame
 ) -> DataFrame:

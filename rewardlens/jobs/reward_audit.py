@@ -1,7 +1,6 @@
 """The whole audit as one job: seven CSV exports in, one CSV report out."""
 
 import logging
-import math
 import re
 from datetime import date
 
@@ -19,12 +18,10 @@ from rewardlens.sources import folders
 from rewardlens.sources.csv_files import read_csv, write_csv
 from rewardlens.sources.schemas import PAYMENTS, REFERRALS, REPORT_COLUMNS, SOURCE_TABLES, ddl
 from rewardlens.sources.scratch import ScratchTable
-from rewardlens.sources.tables import Tables, load_csv_tables
+from rewardlens.sources.tables import Multiline, Tables, load_csv_tables
 
 DEFAULT_INPUT = "data"
 DEFAULT_OUTPUT = "result"
-# About 4 GB of report. A longer report is spread over several files, written side by side.
-ROWS_PER_FILE = 10_000_000
 
 # Spark's own CSV files, and what it leaves beside them after a finished or a stopped write.
 _REPORT_FILE = re.compile(
@@ -48,15 +45,16 @@ def run_reward_audit(
     output_path: str = DEFAULT_OUTPUT,
     *,
     as_of: date | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
-    multiline: bool = False,
+    single_file: bool = True,
+    multiline: Multiline = False,
 ) -> int:
     """Audit ``input_prefix/NAME.csv`` as of a date (today by default); return the report's length.
 
-    The output folder is replaced by one headed CSV file, or by several if the report is longer
-    than ``rows_per_file``. That happens only once the whole report has been computed, so bad
-    input leaves the previous report in place. The cleaned tables and the enriched referrals stay
-    available to SQL as temporary views.
+    The output folder is replaced by one headed CSV file, whatever its length. The audit runs in
+    parallel and only that last write is serial; without ``single_file`` each task writes a file.
+    Nothing is replaced until the whole report has been computed, so bad input leaves the previous
+    report in place. The cleaned tables and the enriched referrals stay available to SQL as
+    temporary views.
     """
     use_environment_credentials(spark)
     _require_replaceable(spark, output_path, input_prefix)
@@ -70,8 +68,9 @@ def run_reward_audit(
 
     with ScratchTable(with_row_ids(judge(enriched, as_of)), length=F.count("*")) as report:
         length = report.seen["length"]
-        files = max(1, math.ceil(length / rows_per_file))
-        write_csv(report.rows, output_path, files=files, replace=True)
+        # The rows are saved already, so one task can read them in turn without a shuffle.
+        rows = report.rows.coalesce(1) if single_file else report.rows
+        write_csv(rows, output_path, replace=True)
     log.info("Wrote %d report rows to %s", length, output_path)
     return length
 

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rewardlens.functions.text import column
+from rewardlens.operators.joins import join_evenly
 
 _PLACE = "_place"
+_MOMENT = "_moment"
 
 
 def distinct_ignoring(rows: DataFrame, surrogate: str) -> DataFrame:
@@ -41,8 +43,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Every row that has its key's greatest time. Null times win only where there is no other.
 
-    Ties all survive, so drop exact copies first if there may be many.
+    The greatest times are joined back rather than found by a window, which would send all of a
+    key's tied rows to one task.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(time))
-    ranked = rows.withColumn(_PLACE, F.rank().over(newest_first))
-    return ranked.where(F.col(_PLACE) == 1).drop(_PLACE)
+    moments = rows.groupBy(*keys).agg(F.max(time).alias(time))
+    # Inside a struct, nulls match each other.
+    moment = F.struct(*keys, time).alias(_MOMENT)
+    latest = join_evenly(rows.select("*", moment), moments.select(moment), [_MOMENT], "semi")
+    return latest.drop(_MOMENT)

@@ -7,8 +7,8 @@ finds small enough and shuffles the rest, and the shuffle is protected in three
   all hashing to one partition.
 * Joining on the salt as well as the key gives both sides a shuffle of their own, even when one
   was just grouped by that key. Only then can adaptive execution split a hot partition.
-* Adaptive execution cannot split the right side of a left join, so ``lookup_all`` does that by
-  salting the crowded keys.
+* Adaptive execution sees only the bytes that go in, and cannot split the right side of a left
+  join. ``lookup_all`` counts both sides instead, and salts the keys that make many pairs.
 
 Keys have the same names on both sides. The result has the left columns first, in their order.
 """
@@ -19,11 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rewardlens.functions.logic import all_of
+from rewardlens.functions.text import column
 
-ROWS_PER_SALT = 100_000
-# Bounds the broadcast list of crowded keys. Any further key holds under a thousandth of its
-# table, and is joined whole without a salt.
+PAIRS_PER_SALT = 10_000
+# Bounds the broadcast list of crowded keys. Any further key makes under a thousandth of all
+# pairs, and is joined whole without a salt.
 MOST_CROWDED_KEYS = 1_000
+# More salts than this would only copy rows, not find idle tasks for them.
+_SALTS_PER_PARTITION = 8
 
 
 def join_evenly(
@@ -55,35 +58,62 @@ def lookup_all(
     keys: Sequence[str],
     *,
     spread_by: Sequence[str] = (),
-    rows_per_salt: int = ROWS_PER_SALT,
+    counted: DataFrame | None = None,
+    pairs_per_salt: int = PAIRS_PER_SALT,
 ) -> DataFrame:
     """Left join to a table with any number of rows per key: one result row for each match.
 
-    A crowded key's rows are dealt out over several salts, and each left row visits them all.
-    Rows are dealt by their hash, so drop exact copies first if there may be many.
+    A key's pairs form a rectangle of left rows by right rows. A large one is cut into a grid of
+    salts, and each row visits its own stripe of the grid. Rows are dealt by their hash (on the
+    left, that of ``spread_by``), so copies stay together. ``counted`` may give the left keys from
+    a plan that is cheaper than ``rows``; it affects only the balance.
     """
     keys = list(keys)
     table = table.where(all_of(F.isnotnull(key) for key in keys))
-    crowded = F.broadcast(
-        table.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MOST_CROWDED_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
+    table = table.withColumn("_hash", F.hash(*map(column, table.columns)))
+    counted = rows if counted is None else counted
+    crowded = F.broadcast(_grids(counted, table, keys, pairs_per_salt))
+    high, wide = F.coalesce("_high", F.lit(1)), F.coalesce("_wide", F.lit(1))
+
     dealt = (
-        table.join(crowded, keys, "left")
-        .withColumn("_dealt", F.pmod(F.hash(*table.columns), salts))
-        .drop("_salts")
+        _join_plainly(table, crowded, keys)
+        .withColumn("_dealt", F.explode(F.sequence(F.lit(0), high - 1)))
+        .withColumn("_dealt", F.col("_dealt") * wide + F.pmod("_hash", wide))
+        .drop("_high", "_wide", "_hash")
     )
     visiting = _join_plainly(rows, crowded, keys).withColumn(
-        "_visit", F.explode(F.sequence(F.lit(0), salts - 1))
+        "_visit", F.explode(F.sequence(F.lit(0), wide - 1))
     )
-    visit = _salt_or_scatter(F.col("_visit"), keys, spread_by)
+    stripe = F.pmod(F.hash(*(spread_by or map(column, rows.columns))), high)
+    visit = _salt_or_scatter(stripe * wide + F.col("_visit"), keys, spread_by)
     joined = _join(visiting, dealt, keys, "left", visit, F.col("_dealt"))
     # A crowded key matches under some salt, so a visit to an empty one is not a missing match.
-    return joined.where("_dealt IS NOT NULL OR _salts IS NULL").drop("_salts", "_visit", "_dealt")
+    matched = joined.where("_dealt IS NOT NULL OR _wide IS NULL")
+    return matched.drop("_high", "_wide", "_visit", "_dealt")
+
+
+def _grids(left: DataFrame, right: DataFrame, keys: list[str], pairs_per_salt: int) -> DataFrame:
+    """The crowded keys, each with a grid ``_high`` stripes by ``_wide``, its cells near square."""
+    sides = left.select(*keys, F.lit(None).cast("int").alias("_hash")).union(
+        right.select(*keys, "_hash")
+    )
+    # Using the hash keeps this plan of the right side like the join's, so Spark runs it once.
+    sizes = sides.groupBy(*keys).agg(
+        F.count_if(F.isnull("_hash")).cast("double").alias("_lefts"),
+        F.count("_hash").cast("double").alias("_rights"),
+        F.max("_hash").alias("_hash"),
+    )
+    lefts, rights = F.col("_lefts"), F.col("_rights")
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(lefts * rights / pairs_per_salt, F.lit(_SALTS_PER_PARTITION * partitions))
+    wide = F.ceil(F.least(F.sqrt(salts * rights / lefts), salts))
+    return (
+        sizes.where((rights > 1) & (lefts * rights > pairs_per_salt))
+        .orderBy(F.desc(lefts * rights), "_hash", *keys)
+        .limit(MOST_CROWDED_KEYS)
+        .withColumns({"_high": F.ceil(salts / wide).cast("int"), "_wide": wide.cast("int")})
+        .select(*keys, "_high", "_wide")
+    )
 
 
 def flag_matches(

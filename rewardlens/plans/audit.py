@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rewardlens.functions.rules import RewardRules, granted_time, source_category
 from rewardlens.functions.text import clean_text
 from rewardlens.operators.joins import keep_keys
-from rewardlens.plans.enrichment import enriched_rows
+from rewardlens.plans.enrichment import WEIGHT, enriched_rows, weighted_rows
 from rewardlens.programme import PERIOD_CLOSE
 from rewardlens.sources.schemas import (
     AUDITED_COLUMNS,
@@ -31,7 +31,7 @@ GROWING_SIDES = (
 )
 
 
-def judge(enriched: DataFrame, as_of: date | None = None) -> DataFrame:
+def judge(enriched: DataFrame, as_of: date | None = None, *carried: str) -> DataFrame:
     """Turn enriched rows into report rows, without their ids, as of a date (today by default)."""
     derived = {
         "referral_source_category": source_category(
@@ -44,7 +44,7 @@ def judge(enriched: DataFrame, as_of: date | None = None) -> DataFrame:
         "reward_granted_at": granted_time(),
         VERDICT: RewardRules(as_of).verdict(),
     }
-    return enriched.withColumns(derived).select(*AUDITED_COLUMNS)
+    return enriched.withColumns(derived).select(*AUDITED_COLUMNS, *carried)
 
 
 def with_row_ids(audited: DataFrame, above: int = 0) -> DataFrame:
@@ -61,6 +61,11 @@ def audited_rows(spark: SparkSession, source: Source, as_of: date | None = None)
     return judge(enriched_rows(spark, source), as_of)
 
 
+def weighted_verdicts(tables: Tables, as_of: date | None) -> DataFrame:
+    """The report for summaries: without referrers' names and phones, alike rows with a weight."""
+    return judge(weighted_rows(tables), as_of, WEIGHT)
+
+
 def narrowed_to(tables: Tables, referrals: DataFrame) -> Tables:
     """Tables in which these raw referrals are the only ones, beside just the rows they can match.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rewardlens.functions.clock import wall_clock
 from rewardlens.functions.text import clean_text, column
-from rewardlens.operators.cleaning import clean_values, coerce
+from rewardlens.operators.cleaning import clean_values, coerce, typed_column
 from rewardlens.operators.dedup import distinct_ignoring, first_per_key, latest_per_key
 from rewardlens.operators.stacking import stack
 from rewardlens.sources.schemas import (
@@ -39,15 +39,25 @@ def first_logged(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return first_per_key(keyed, [spec.key], [F.asc_nulls_last(LOG_ID), *others])
 
 
+def latest_logged(raw: DataFrame) -> DataFrame:
+    """The raw grant-log rows at each cleaned referral's latest time."""
+    typed = {
+        "_referral": clean_text(F.col(GRANT_LOGS.key)),
+        "_at": typed_column(raw, "created_at", "timestamp"),
+    }
+    return latest_per_key(raw.withColumns(typed), ["_referral"], "_at").drop(*typed)
+
+
 def clean_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """One source table, cleaned by the rules that its spec calls for."""
     if spec is LEADS:
         # Choosing one row per lead drops the repeats as well.
         return clean_values(first_logged(raw, spec), spec.types)
 
-    rows = clean_values(drop_repeats(raw, spec), spec.types)
     if spec is GRANT_LOGS:
-        return latest_per_key(rows, [spec.key], "created_at")
+        # Repeats have equal times, so they need to be looked for only among the latest rows.
+        raw = latest_logged(raw)
+    rows = clean_values(drop_repeats(raw, spec), spec.types)
     if spec is MEMBERS:
         return with_club_in_capitals(rows)
     return rows

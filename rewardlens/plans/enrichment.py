@@ -18,13 +18,14 @@ from rewardlens.programme import LEAD_SOURCE
 from rewardlens.sources.schemas import (
     GRANT_LOGS,
     LEADS,
+    LOG_ID,
     MEMBERS,
     PAYMENTS,
     REFERRALS,
     REWARDS,
     STATUSES,
 )
-from rewardlens.sources.tables import Source, open_tables
+from rewardlens.sources.tables import Source, Tables, open_tables
 
 ENRICHED_VIEW = "cleaned_data"
 
@@ -52,18 +53,33 @@ ADDED_COLUMNS = (
 # Tells referral rows apart well enough to scatter those whose join key is null.
 _SPREAD = ("referral_id", "referee_id", "referral_at")
 
+# How many audited rows a row of ``weighted_rows`` stands for, and the two factors of that.
+WEIGHT = "_weight"
+_COPIES = ("_log_copies", "_member_copies")
 
-def with_latest_log(referrals: DataFrame, latest_logs: DataFrame) -> DataFrame:
-    """Add the flag and the local time of the referral's latest grant-log rows."""
+
+def with_latest_log(
+    referrals: DataFrame, latest_logs: DataFrame, counted: DataFrame | None = None
+) -> DataFrame:
+    """Add the flag and the local time of the referral's latest grant-log rows.
+
+    Here and below, ``counted`` may give the referrals as they were before any other join.
+    """
     logs = latest_logs.select(
         F.col("user_referral_id").alias("referral_id"),
         "is_reward_granted",
         home_clock("created_at").alias("reward_granted_at_local"),
+        # Tied rows may look alike, and are dealt out by their ids.
+        F.col(LOG_ID).alias("_log_id"),
+        *_copies_in(latest_logs),
     )
-    return lookup(referrals, logs, ["referral_id"], spread_by=_SPREAD)
+    joined = lookup_all(referrals, logs, ["referral_id"], spread_by=_SPREAD, counted=counted)
+    return joined.drop("_log_id")
 
 
-def with_referrer(referrals: DataFrame, members: DataFrame) -> DataFrame:
+def with_referrer(
+    referrals: DataFrame, members: DataFrame, counted: DataFrame | None = None
+) -> DataFrame:
     """Add every version of the referrer's profile."""
     profiles = members.select(
         F.col("user_id").alias("referrer_id"),
@@ -72,8 +88,13 @@ def with_referrer(referrals: DataFrame, members: DataFrame) -> DataFrame:
         F.col("homeclub").alias("referrer_homeclub"),
         "membership_expired_date",
         "is_deleted",
+        *_copies_in(members),
     )
-    return lookup_all(referrals, profiles, ["referrer_id"], spread_by=_SPREAD)
+    return lookup_all(referrals, profiles, ["referrer_id"], spread_by=_SPREAD, counted=counted)
+
+
+def _copies_in(side: DataFrame) -> list[str]:
+    return [name for name in _COPIES if name in side.columns]
 
 
 def with_status(referrals: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -93,7 +114,9 @@ def with_reward(referrals: DataFrame, rewards: DataFrame) -> DataFrame:
     return lookup(referrals, days, ["referral_reward_id"], spread_by=_SPREAD)
 
 
-def with_payment(referrals: DataFrame, payments: DataFrame) -> DataFrame:
+def with_payment(
+    referrals: DataFrame, payments: DataFrame, counted: DataFrame | None = None
+) -> DataFrame:
     """Add every row of the payment that the referral claims."""
     details = with_payment_labels(payments).select(
         "transaction_id",
@@ -103,7 +126,7 @@ def with_payment(referrals: DataFrame, payments: DataFrame) -> DataFrame:
         "transaction_type",
         "transaction_at_local",
     )
-    return lookup_all(referrals, details, ["transaction_id"], spread_by=_SPREAD)
+    return lookup_all(referrals, details, ["transaction_id"], spread_by=_SPREAD, counted=counted)
 
 
 def with_lead(referrals: DataFrame, leads: DataFrame) -> DataFrame:
@@ -121,13 +144,12 @@ def join_sides(cleaned: Mapping[str, DataFrame]) -> DataFrame:
     The order does not affect the result. Sides that add few bytes and few rows come first, so
     that the later shuffles carry less.
     """
+    referrals = cleaned[REFERRALS.name].drop(*ADDED_COLUMNS)
     return (
-        cleaned[REFERRALS.name]
-        .drop(*ADDED_COLUMNS)
-        .transform(with_lead, cleaned[LEADS.name])
-        .transform(with_latest_log, cleaned[GRANT_LOGS.name])
-        .transform(with_payment, cleaned[PAYMENTS.name])
-        .transform(with_referrer, cleaned[MEMBERS.name])
+        referrals.transform(with_lead, cleaned[LEADS.name])
+        .transform(with_latest_log, cleaned[GRANT_LOGS.name], referrals)
+        .transform(with_payment, cleaned[PAYMENTS.name], referrals)
+        .transform(with_referrer, cleaned[MEMBERS.name], referrals)
         .transform(with_status, cleaned[STATUSES.name])
         .transform(with_reward, cleaned[REWARDS.name])
     )
@@ -147,6 +169,31 @@ def enriched_rows(spark: SparkSession, source: Source) -> DataFrame:
     return enrich(clean_tables(open_tables(spark, source)))
 
 
+def enrich_weighted(cleaned: Mapping[str, DataFrame]) -> DataFrame:
+    """Like ``enrich``, for summaries: rows that the rules cannot tell apart come as one.
+
+    Tied log rows, and versions of a member that differ only in name or phone, are counted before
+    the join instead of being multiplied by it. The referrer's name and phone are null.
+    """
+    log_copies, member_copies = (F.count("*").alias(name) for name in _COPIES)
+    unknown = F.lit(None).cast("string")
+    sides = {
+        GRANT_LOGS.name: cleaned[GRANT_LOGS.name]
+        .groupBy(GRANT_LOGS.key, "created_at", "is_reward_granted")
+        .agg(F.min(LOG_ID).alias(LOG_ID), log_copies),
+        MEMBERS.name: cleaned[MEMBERS.name]
+        .groupBy(MEMBERS.key, "homeclub", "membership_expired_date", "is_deleted")
+        .agg(unknown.alias("name"), unknown.alias("phone_number"), member_copies),
+    }
+    logs, members = (F.coalesce(name, F.lit(1)) for name in _COPIES)
+    return enrich({**cleaned, **sides}).withColumn(WEIGHT, logs * members).drop(*_COPIES)
+
+
+def weighted_rows(tables: Tables) -> DataFrame:
+    """Clean raw tables and enrich them for a summary."""
+    return enrich_weighted(clean_tables(tables))
+
+
 def referral_enrichment(spark: SparkSession, source: Source) -> DataFrame:
     """Expose the enriched referrals to SQL as the view ``cleaned_data``, and query that view."""
     enriched_rows(spark, source).createOrReplaceTempView(ENRICHED_VIEW)

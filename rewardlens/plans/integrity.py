@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rewardlens.functions.clock import home_clock, order_label, wall_clock
 from rewardlens.functions.parsing import parse_reward_days
 from rewardlens.operators.cleaning import clean_values
-from rewardlens.operators.joins import join_evenly, lookup
+from rewardlens.operators.joins import join_evenly, lookup, lookup_all
 from rewardlens.operators.stacking import stack
 from rewardlens.plans.cleaned import clean_table
 from rewardlens.plans.entities import STATUS_ID, typed
@@ -160,7 +160,7 @@ def payment_clock_mismatch(spark: SparkSession, source: Source) -> DataFrame:
     payments = typed(
         tables[PAYMENTS], PAYMENTS, "transaction_id", "transaction_at", "timezone_transaction"
     )
-    pairs = join_evenly(
+    pairs = lookup_all(
         claims.dropna().distinct().withColumn("referred", home_clock("referral_at")),
         payments.dropna()
         .distinct()

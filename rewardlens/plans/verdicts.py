@@ -11,9 +11,9 @@ from rewardlens.functions.rules import RewardRules, verdict_counts
 from rewardlens.operators.cleaning import typed_column
 from rewardlens.operators.dedup import top_per_key
 from rewardlens.operators.stacking import stack
-from rewardlens.plans.audit import audited_rows, judge
+from rewardlens.plans.audit import judge, weighted_verdicts
 from rewardlens.plans.cleaned import clean_tables
-from rewardlens.plans.enrichment import enrich, enriched_rows
+from rewardlens.plans.enrichment import WEIGHT, enrich_weighted, weighted_rows
 from rewardlens.plans.entities import PROFILE_COLUMNS, current_members, current_referrals
 from rewardlens.programme import PERIOD_CLOSE, audit_date
 from rewardlens.sources.schemas import GRANT_LOGS, MEMBERS, PAYMENTS, REFERRALS, VERDICT
@@ -39,6 +39,10 @@ def _outcome(code: Column) -> Column:
     return F.when(F.min(code) != F.max(code), "conflict").otherwise(common)
 
 
+def _rows_and_referrals() -> list[Column]:
+    return [F.sum(WEIGHT).alias("report_rows"), F.count_distinct("referral_id").alias("referrals")]
+
+
 def _changed_outcomes(**reports: DataFrame) -> DataFrame:
     """The referrals whose outcomes differ between two reports, under the reports' names."""
     codes = stack(
@@ -55,11 +59,11 @@ def referral_verdicts(
 ) -> DataFrame:
     """One outcome per referral: the verdict that all its report rows share, or 'conflict'."""
     return (
-        audited_rows(spark, source, as_of)
+        weighted_verdicts(open_tables(spark, source), as_of)
         .where(F.isnotnull("referral_id"))
         .groupBy("referral_id")
         .agg(
-            *verdict_counts(F.col(VERDICT)),
+            *verdict_counts(F.col(VERDICT), F.col(WEIGHT)),
             _outcome(_verdict_code()).alias("outcome"),
             F.max("num_reward_days").alias("reward_days"),
         )
@@ -91,8 +95,8 @@ def verdict_drift(
     tables = open_tables(spark, source).open_all()
     earlier = as_it_stood(tables, datetime.combine(then, time(), timezone.utc))
     return _changed_outcomes(
-        outcome_then=audited_rows(spark, earlier, then),
-        outcome_now=audited_rows(spark, tables, as_of),
+        outcome_then=weighted_verdicts(earlier, then),
+        outcome_now=weighted_verdicts(tables, as_of),
     )
 
 
@@ -111,8 +115,8 @@ def superseded_row_effects(
         MEMBERS.name: current_members(tables, *PROFILE_COLUMNS),
     }
     return _changed_outcomes(
-        audited_outcome=judge(enrich(cleaned), as_of),
-        current_outcome=judge(enrich(cleaned | current), as_of),
+        audited_outcome=judge(enrich_weighted(cleaned), as_of),
+        current_outcome=judge(enrich_weighted(cleaned | current), as_of),
     )
 
 
@@ -122,7 +126,7 @@ def expiring_rewards(
     """Earned rewards that will turn undecided within so many days, as the membership runs out."""
     as_of = audit_date(as_of)
     return (
-        enriched_rows(spark, source)
+        weighted_rows(open_tables(spark, source))
         .where(RewardRules(as_of).accepting["earned"] & F.isnotnull("referral_id"))
         .groupBy("referral_id", "referrer_id")
         .agg(
@@ -140,11 +144,11 @@ def rule_overlap_summary(
     rules = RewardRules(as_of)
     flags = rules.flags()
     combinations = (
-        enriched_rows(spark, source)
+        weighted_rows(open_tables(spark, source))
         .groupBy(
             *[flag.alias(name) for name, flag in flags.items()], rules.verdict().alias("verdict")
         )
-        .agg(F.count("*").alias("report_rows"), F.count_distinct("referral_id").alias("referrals"))
+        .agg(*_rows_and_referrals())
     )
     names = F.concat_ws(",", *[F.when(F.col(name), name) for name in flags])
     # Eight flags make at most 256 combinations, so one task can total them.
@@ -180,12 +184,12 @@ def rule_change_effects(
         "rejections_first": rules.verdict() & ~holds(any_of(rules.rejecting.values())),
     }
     return (
-        enriched_rows(spark, source)
+        weighted_rows(open_tables(spark, source))
         .withColumns(verdicts | {"verdict": rules.verdict()})
-        .unpivot(["referral_id", "verdict"], list(verdicts), "rule_change", "new_verdict")
+        .unpivot(["referral_id", "verdict", WEIGHT], list(verdicts), "rule_change", "new_verdict")
         .where(~F.col("verdict").eqNullSafe(F.col("new_verdict")))
         .groupBy("rule_change", "verdict", "new_verdict")
-        .agg(F.count("*").alias("report_rows"), F.count_distinct("referral_id").alias("referrals"))
+        .agg(*_rows_and_referrals())
     )
 
 
@@ -195,10 +199,10 @@ def undecided_reasons(
     """Which requirements of an earned reward fail, or cannot be told, on undecided rows."""
     rules = RewardRules(as_of)
     patterns = (
-        enriched_rows(spark, source)
+        weighted_rows(open_tables(spark, source))
         .where(rules.verdict().isNull())
         .groupBy(*[condition.alias(name) for name, condition in rules.conditions.items()])
-        .count()
+        .agg(F.sum(WEIGHT).alias("count"))
     )
     met = F.create_map(*[part for name in rules.conditions for part in (F.lit(name), F.col(name))])
     unmet = F.map_filter(met, lambda _, value: ~holds(value))
@@ -225,18 +229,23 @@ def verdict_rollup(
     groups = ["referrer_homeclub", "referral_source_category", "referral_month"]
     verdict, days = F.col(VERDICT), F.col("num_reward_days")
     levels = F.lit(["month", "category", "club", "total"])
-    totals = (
-        audited_rows(spark, source, as_of)
+    # One row per referral and group, before the subtotals repeat each row four times.
+    referrals = (
+        weighted_verdicts(open_tables(spark, source), as_of)
         .withColumn("referral_month", month_label(F.col("referral_at")))
-        .rollup(*groups)
+        .groupBy(*groups, "referral_id")
         .agg(
-            F.get(levels, F.bit_count(F.grouping_id())).alias("level"),
-            F.count("*").alias("report_rows"),
-            F.count_distinct("referral_id").alias("referrals"),
-            *verdict_counts(verdict),
-            sum_where(~verdict & (days > 0), days).alias("invalid_days"),
+            F.sum(WEIGHT).alias(WEIGHT),
+            *verdict_counts(verdict, F.col(WEIGHT)),
+            sum_where(~verdict & (days > 0), days * F.col(WEIGHT)).alias("invalid_days"),
         )
     )
+    sums = referrals.drop(*groups, "referral_id", WEIGHT).columns
+    totals = referrals.rollup(*groups).agg(
+        F.get(levels, F.bit_count(F.grouping_id())).alias("level"),
+        *_rows_and_referrals(),
+        *[F.sum(name).alias(name) for name in sums],
+    )
     return totals.select("level", *[name for name in totals.columns if name != "level"])
 
 
@@ -249,7 +258,7 @@ def reward_days_by_referrer(
     """
     verdict = F.col(VERDICT)
     claims = (
-        audited_rows(spark, source, as_of)
+        weighted_verdicts(open_tables(spark, source), as_of)
         .where("referrer_id IS NOT NULL AND referral_id IS NOT NULL AND num_reward_days > 0")
         .groupBy("referrer_id", "referral_id")
         .agg(
@@ -276,7 +285,7 @@ def audit_review_sample(
     """
     stratum = F.struct("referrer_homeclub", VERDICT).alias("stratum")
     members = checkpoint(
-        audited_rows(spark, source, as_of)
+        weighted_verdicts(open_tables(spark, source), as_of)
         .where(F.isnotnull("referral_id"))
         .select(stratum, "referral_id")
         .distinct()

@@ -1,6 +1,9 @@
 """Headed CSV files in the exports' dialect: commas, double quotes and backslash escapes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rewardlens.functions.csv_lines import is_whole_record
 
 # Spark's defaults would cut times to milliseconds and strip spaces and tabs around values.
 _TIME_FORMATS = {
@@ -10,6 +13,10 @@ _TIME_FORMATS = {
 _KEEP_PADDING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+class BrokenCsvError(ValueError):
+    """A line of a CSV file is not one whole record, so it would be read as a wrong row."""
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -35,6 +42,19 @@ def read_csv(
     return reader.csv(str(path), schema=schema)
 
 
+def require_whole_records(spark: SparkSession, path: str, fields: int) -> None:
+    """Raise unless every line that is not blank can be read by itself as a record of the table."""
+    line = F.col("value")
+    broken = (F.trim(line) != "") & ~is_whole_record(line, fields)
+    files = spark.read.text(str(path)).where(broken).agg(F.min("_metadata.file_path"), F.count("*"))
+    file, lines = files.first()
+    if lines:
+        raise BrokenCsvError(
+            f"{lines} lines have an open quote or not {fields} fields, some of them in {file}; "
+            "if quoted values hold line breaks, use --multiline"
+        )
+
+
 def write_csv(
     rows: DataFrame, path: str, *, files: int | None = None, replace: bool = False
 ) -> None:

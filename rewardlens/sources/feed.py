@@ -24,11 +24,11 @@ REJECTED_COLUMNS = {
 }
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame, *carried: str) -> DataFrame:
     """Every line below a header with its raw fields as the referral columns.
 
     Short lines are filled up with nulls and extra fields dropped. ``field_count`` says how many
-    there really were, and is null where the quoting is broken.
+    there really were, and is null where the quoting is broken. ``carried`` columns are kept.
     """
     fields = [
         null_if_in(F.get("_fields", place), BLANK).alias(name)
@@ -37,7 +37,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("line_no") > 1)
         .withColumn("_fields", split_fields(F.col("line_text")))
-        .select(*FEED.columns, F.array_size("_fields").alias("field_count"), *fields)
+        .select(*FEED.columns, *carried, F.array_size("_fields").alias("field_count"), *fields)
     )
 
 
@@ -45,7 +45,7 @@ def _is_blank() -> Column:
     return F.zeroifnull(F.length(F.trim("line_text"))) == 0
 
 
-def judge_lines(lines: DataFrame, *, require_times: bool) -> DataFrame:
+def judge_lines(lines: DataFrame, *carried: str, require_times: bool) -> DataFrame:
     """Every line below a header with cleaned referral columns and its first fault as ``reason``.
 
     The reason is null for a line that can be loaded.
@@ -59,7 +59,7 @@ def judge_lines(lines: DataFrame, *, require_times: bool) -> DataFrame:
     )
     if require_times:
         reason = reason.when(F.isnull("referral_at") | F.isnull("updated_at"), "bad_time")
-    cleaned = clean_values(split_lines(lines), REFERRALS.types, keep=FEED.columns)
+    cleaned = clean_values(split_lines(lines, *carried), REFERRALS.types, keep=FEED.columns)
     return cleaned.withColumn("reason", reason)
 
 

@@ -25,12 +25,12 @@ class MissingInputError(ValueError):
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema string for a mapping of column names to Spark SQL types."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty DataFrame with these columns, which the optimizer can see is empty."""
-    nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in columns.items()]
+    nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items()]
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 

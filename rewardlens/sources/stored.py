@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rewardlens.functions.text import column
 from rewardlens.operators.joins import lookup
 from rewardlens.sources import folders
 from rewardlens.sources.schemas import ddl, no_rows
@@ -69,7 +70,7 @@ class BatchTable:
         if batch is None:
             batch = max((commit.batch + 1 for commit in self.commits()), default=0)
         folder = folders.child(self.path, f"{batch:08d}-{kind}-{uuid4().hex}")
-        stamped = rows.select(*self.columns, F.lit(batch).cast("bigint").alias(_BATCH))
+        stamped = rows.select(*map(column, self.columns), F.lit(batch).cast("bigint").alias(_BATCH))
         marked = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.parquet(folder)
 

@@ -26,7 +26,7 @@ def read_table_stream(
 def read_feed_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The numbered lines of the feed's files.
+    """The numbered lines of the feed's files, each with a ``file_digest`` of all its file's lines.
 
     Line numbers need each file in one piece. That suits the feed, which grows by more files
     rather than longer ones; bulk exports belong to ``read_table_stream``, which splits files.
@@ -35,11 +35,12 @@ def read_feed_stream(
     lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
     # Spark gives the name as part of a URI, in which a plus sign is not a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    numbered = files.select(
-        name.alias("file_name"), F.posexplode(lines).alias("place", "line_text")
+    digested = files.select(name.alias("file_name"), lines.alias("lines")).withColumn(
+        "file_digest", F.sha2(F.array_join("lines", "\n"), 256)
     )
+    numbered = digested.select("*", F.posexplode("lines").alias("place", "line_text"))
     line_no = (F.col("place") + 1).cast("bigint")
-    return numbered.select("file_name", line_no.alias("line_no"), "line_text")
+    return numbered.select("file_name", "file_digest", line_no.alias("line_no"), "line_text")
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -1,6 +1,6 @@
 """The raw source tables, from a folder or from DataFrames that the caller already has."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from os import PathLike
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rewardlens.session import side_by_side
 from rewardlens.sources import folders
-from rewardlens.sources.csv_files import read_csv
+from rewardlens.sources.csv_files import read_csv, require_whole_records
 from rewardlens.sources.schemas import SOURCE_TABLES, MissingInputError, TableSpec
 
 
@@ -43,13 +43,15 @@ class Tables:
 
 
 Source = str | PathLike | Mapping[str, DataFrame] | Tables
+# Which CSV tables may have line breaks in quoted values: all, none, or those named.
+Multiline = bool | Collection[str]
 
 
-def open_tables(spark: SparkSession, source: Source, *, multiline: bool = False) -> Tables:
+def open_tables(spark: SparkSession, source: Source, *, multiline: Multiline = False) -> Tables:
     """Tables from a mapping of names to raw DataFrames, or from a folder.
 
     In a folder each table is ``NAME.parquet`` or, failing that, ``NAME.csv``. ``multiline`` allows
-    line breaks in the quoted values of the latter.
+    line breaks in the quoted values of the latter; without it, such a file is refused.
     """
     if isinstance(source, Tables):
         return source
@@ -68,13 +70,19 @@ def open_tables(spark: SparkSession, source: Source, *, multiline: bool = False)
     return Tables(spark, from_mapping if isinstance(source, Mapping) else from_folder)
 
 
-def load_csv_tables(spark: SparkSession, prefix: str, *, multiline: bool = False) -> Tables:
+def load_csv_tables(spark: SparkSession, prefix: str, *, multiline: Multiline = False) -> Tables:
     """Open the seven ``PREFIX/NAME.csv`` exports as text; raise if a file or column is missing."""
     return Tables(spark, lambda spec: _read_export(spark, prefix, spec, multiline)).open_all()
 
 
-def _read_export(spark: SparkSession, prefix: str, spec: TableSpec, multiline: bool) -> DataFrame:
+def _read_export(
+    spark: SparkSession, prefix: str, spec: TableSpec, multiline: Multiline
+) -> DataFrame:
     path = folders.child(prefix, f"{spec.name}.csv")
     if not folders.exists(spark, path):
         raise MissingInputError(f"there is no table {spec.name} under {prefix}")
-    return read_csv(spark, path, multiline=multiline)
+    if multiline if isinstance(multiline, bool) else spec.name in multiline:
+        return read_csv(spark, path, multiline=True)
+    rows = spec.check(read_csv(spark, path))
+    require_whole_records(spark, path, len(rows.columns))
+    return rows

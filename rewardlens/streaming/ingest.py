@@ -10,6 +10,8 @@ from rewardlens.sources.schemas import REFERRALS
 from rewardlens.sources.stored import BatchTable
 from rewardlens.streaming.runner import first_sightings, saved_first, start
 
+_QUARANTINE_COLUMNS = REJECTED_COLUMNS | {"file_digest": "string"}
+
 
 def ingested_table(spark: SparkSession, path: str) -> BatchTable:
     """Every distinct state of every referral that the feed has delivered."""
@@ -18,17 +20,18 @@ def ingested_table(spark: SparkSession, path: str) -> BatchTable:
 
 def quarantine_table(spark: SparkSession, path: str) -> BatchTable:
     """The lines that could not be loaded, with their reasons."""
-    return BatchTable(spark, folders.child(path, "quarantine"), REJECTED_COLUMNS)
+    return BatchTable(spark, folders.child(path, "quarantine"), _QUARANTINE_COLUMNS)
 
 
 def ingest_feed(lines: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Append the new referrals in a stream of feed lines to a table, and quarantine bad lines."""
+    """Append the new referrals in ``read_feed_stream``'s lines to a table; quarantine bad lines."""
     spark = lines.sparkSession
     loadable = F.isnull("reason")
-    # A loaded row is known by its values alone, and a rejected line by where it stood.
-    outcomes = judge_lines(lines, require_times=False).select(
+    # A loaded row is known by its values alone, and a rejected line by where it stood. A file is
+    # known by its name and content, so only a true re-delivery adds nothing to the quarantine.
+    outcomes = judge_lines(lines, "file_digest", require_times=False).select(
         F.when(loadable, F.struct(*REFERRALS.columns)).alias("referral"),
-        F.when(~loadable, F.struct(*REJECTED_COLUMNS)).alias("rejected"),
+        F.when(~loadable, F.struct(*_QUARANTINE_COLUMNS)).alias("rejected"),
     )
 
     def store(rows: DataFrame, batch: int) -> None:

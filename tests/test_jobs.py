@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rewardlens.cli import main
 from rewardlens.jobs import backfill, merges, refresh
+from rewardlens.jobs.audit_date import StoredAuditDate
 from rewardlens.jobs.backfill import MonthlyReport
 from rewardlens.jobs.export import report_pseudonymized_export
 from rewardlens.jobs.quarantine import VALIDATED_TABLES, referral_feed_quarantine, source_quarantine
@@ -118,7 +119,7 @@ def test_refreshes_add_up_to_the_whole_audit(spark, tmp_path, mess_rows, mess):
             raw(spark, GRANT_LOGS.name, logs[start:stop]),
             raw(spark, PAYMENTS.name, payments[start:stop]),
         )
-        return refresh.refresh_report(spark, source(stop), tmp_path, *new, PERIOD_CLOSE)
+        return refresh.refresh_report(spark, source(60), tmp_path, *new)
 
     refresh.build_report(spark, source(60), tmp_path, PERIOD_CLOSE)
     deliver(10, 60)
@@ -143,6 +144,16 @@ def test_a_refresh_reaches_referrals_without_an_id(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("job, again", [("refresh", "--delivery"), ("backfill", "-i")])
+def test_a_stored_report_keeps_its_audit_date(spark, tmp_path, job, again):
+    folder, output = write_tables(tmp_path / "tables"), str(tmp_path / "report")
+    command = [job, "-i", folder, "-o", output]
+    assert main([*command, "--as-of", "2024-06-01"], spark) == 0
+    assert main([*command, again, folder, "--as-of", "2024-06-02"], spark) == 1
+    assert main([*command, again, folder], spark) == 0
+    assert StoredAuditDate(spark, output).read() == PERIOD_CLOSE
+
+
 def test_a_delivery_needs_a_stored_report_to_refresh(spark, tmp_path, mess):
     assert main(["refresh", "-i", mess, "-o", str(tmp_path), "--delivery", mess], spark) == 1
     assert not list(tmp_path.iterdir())

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from rewardlens.operators import joins
 from rewardlens.operators.joins import flag_matches, join_evenly, lookup, lookup_all
+from rewardlens.plans.cleaned import clean_grant_logs
+from rewardlens.plans.enrichment import WEIGHT, weighted_rows
+from rewardlens.plans.steps import joining
+from rewardlens.sources.schemas import GRANT_LOGS, MEMBERS, PAYMENTS, REFERRALS
+from rewardlens.sources.tables import open_tables
 from tests.support.compare import assert_same_rows
 from tests.support.session import final_plan, frame, settings
 
@@ -48,7 +53,7 @@ def test_join_evenly(sides, how):
 def test_lookup_all_is_a_left_join(sides, monkeypatch, most_crowded_keys):
     monkeypatch.setattr(joins, "MOST_CROWDED_KEYS", most_crowded_keys)
     left, right = sides
-    found = lookup_all(left, right, ["key"], spread_by=["row"], rows_per_salt=4)
+    found = lookup_all(left, right, ["key"], spread_by=["row"], pairs_per_salt=4)
     assert found.columns == ["row", "key", "value"]
     assert_same_rows(found, left.join(right, "key", "left").select(*found.columns))
 
@@ -78,7 +83,54 @@ def test_null_keys_are_scattered(cluster_like):
 def test_a_crowded_right_key_is_dealt_out(cluster_like):
     left = cluster_like.range(3).selectExpr("id AS key")
     right = cluster_like.range(7_000).selectExpr("0L AS key", "id AS value")
-    assert largest_task_share(lookup_all(left, right, ["key"], rows_per_salt=100)) < 0.3
+    assert largest_task_share(lookup_all(left, right, ["key"], pairs_per_salt=100)) < 0.3
+
+
+def text_table(spark, spec, length: int, **values: str):
+    """Raw rows that are null but for some SQL expressions of their number ``id``."""
+    columns = dict.fromkeys(spec.columns, "NULL") | values
+    raw_rows = [f"CAST({value} AS STRING) AS {name}" for name, value in columns.items()]
+    return spark.range(length).selectExpr(*raw_rows)
+
+
+@pytest.mark.parametrize(
+    "query, side, values",
+    [
+        (joining.referrals_with_referrer, MEMBERS, {"id": "id", "user_id": "0", "name": "id"}),
+        (joining.referrals_with_payment, PAYMENTS, {"transaction_id": "0", "transaction_type": "id"}),
+    ],
+)
+def test_a_key_that_is_hot_on_both_sides_is_spread(cluster_like, query, side, values):
+    referrals = {"referral_id": "id", "referrer_id": "0", "transaction_id": "0"}
+    tables = {
+        REFERRALS.name: text_table(cluster_like, REFERRALS, 5_000, **referrals),
+        side.name: text_table(cluster_like, side, 2_000, **values),
+    }
+    with settings(cluster_like, {"spark.sql.shuffle.partitions": "32"}):
+        assert largest_task_share(query(cluster_like, tables)) < 0.2
+
+
+@pytest.mark.parametrize("query", [clean_grant_logs, joining.referrals_with_latest_log])
+def test_tied_log_rows_are_spread_and_all_kept(cluster_like, query):
+    logs = {"id": "id", "user_referral_id": "if(id % 3 = 0, 0, id)", "created_at": "'31/05/' || id"}
+    tables = {
+        REFERRALS.name: text_table(cluster_like, REFERRALS, 90_000, referral_id="id"),
+        GRANT_LOGS.name: text_table(cluster_like, GRANT_LOGS, 90_000, **logs),
+    }
+    with settings(cluster_like, {"spark.sql.shuffle.partitions": "32"}):
+        rows = query(cluster_like, tables)
+        assert largest_task_share(rows) < 0.2
+        assert rows.count() == (90_000 if query is clean_grant_logs else 90_000 + 29_999)
+
+
+def test_summaries_do_not_multiply_versions_that_differ_only_in_name(spark, empty):
+    tables = open_tables(spark, empty).replacing(
+        {
+            REFERRALS.name: text_table(spark, REFERRALS, 30, referral_id="id", referrer_id="0"),
+            MEMBERS.name: text_table(spark, MEMBERS, 500, id="id", user_id="0", name="id"),
+        }
+    )
+    assert weighted_rows(tables).agg(F.count("*"), F.sum(WEIGHT)).first() == (30, 30 * 500)
 
 
 @pytest.mark.parametrize("join", [lookup, lookup_all, join_evenly])

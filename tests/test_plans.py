@@ -2,8 +2,10 @@
 
 import re
 from functools import partial
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from rewardlens.catalog import REPORTS
 from rewardlens.operators.joins import lookup_all
@@ -35,21 +37,32 @@ def test_no_python_and_no_pairing_of_all_rows(cluster_like, mess, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+def unbounded_broadcasts(plan: str) -> list[str]:
+    """The broadcasts whose rows do not come from a limit, through nothing but row-wise steps."""
+    steps = [line.lstrip(" :+-") for line in plan.splitlines()]
+    steps = [step for step in steps if not step.startswith(("Filter", "Project"))]
+    return [
+        below
+        for step, below in pairwise(steps)
+        if step.startswith("BroadcastExchange") and not below.startswith("TakeOrderedAndProject")
+    ]
+
+
 def test_the_audit_forces_only_bounded_broadcasts(cluster_like, mess):
     plan = first_plan(REPORTS["audit_report"](cluster_like, mess))
-    lines = plan.splitlines()
-    below_broadcasts = [
-        lines[place + 1] for place, line in enumerate(lines) if "BroadcastExchange" in line
-    ]
-    assert all(
-        "TakeOrderedAndProject(limit=1000" in line or "Filter" in line for line in below_broadcasts
-    )
+    assert "BroadcastExchange" in plan
+    assert unbounded_broadcasts(plan) == []
     assert "SinglePartition" not in plan
 
 
+def test_an_unbounded_broadcast_would_be_noticed(cluster_like):
+    rows = cluster_like.range(9)
+    assert unbounded_broadcasts(first_plan(rows.join(F.broadcast(rows.where("id > 1")), "id")))
+
+
 @pytest.mark.parametrize("join", [with_referrer, with_payment])
 def test_finding_crowded_keys_does_not_read_a_table_again(cluster_like, mess, monkeypatch, join):
-    monkeypatch.setattr(enrichment, "lookup_all", partial(lookup_all, rows_per_salt=2))
+    monkeypatch.setattr(enrichment, "lookup_all", partial(lookup_all, pairs_per_salt=2))
     tables, side = open_tables(cluster_like, mess), MEMBERS if join is with_referrer else PAYMENTS
     plan = final_plan(
         join(clean_table(tables[REFERRALS], REFERRALS), clean_table(tables[side], side))
@@ -58,9 +71,11 @@ def test_finding_crowded_keys_does_not_read_a_table_again(cluster_like, mess, mo
     assert plan.count("FileScan") == 2
 
 
-@pytest.mark.parametrize("name", ["clean_grant_logs", "clean_leads"])
-def test_best_rows_are_picked_before_the_shuffle(spark, mess, name):
-    assert re.search(r"WindowGroupLimit .* Partial", first_plan(REPORTS[name](spark, mess)))
+@pytest.mark.parametrize(
+    "name, step", [("clean_grant_logs", "partial_max"), ("clean_leads", "WindowGroupLimit .* Partial")]
+)
+def test_best_rows_are_picked_before_the_shuffle(spark, mess, name, step):
+    assert re.search(step, first_plan(REPORTS[name](spark, mess)))
 
 
 def test_current_rows_read_only_the_columns_that_can_matter(spark, mess):

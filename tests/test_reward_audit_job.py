@@ -7,14 +7,15 @@ from pathlib import Path
 import pytest
 
 from rewardlens.cli import main
+from rewardlens.functions.csv_lines import is_whole_record
 from rewardlens.jobs.reward_audit import UnknownZoneError, read_report, run_reward_audit
 from rewardlens.plans.profiling import infer_column_types
 from rewardlens.programme import PERIOD_CLOSE
 from rewardlens.session import CREDENTIAL_VARIABLES, use_environment_credentials
-from rewardlens.sources.csv_files import read_csv, write_csv
+from rewardlens.sources.csv_files import BrokenCsvError, read_csv, write_csv
 from rewardlens.sources.schemas import REPORT_COLUMNS, MissingInputError
 from tests.support.compare import ask, assert_same_rows, rows_of
-from tests.support.session import frame
+from tests.support.session import evaluate, frame
 from tests.support.tables import STATUS_ROWS, write_csv_tables, write_tables
 
 AWKWARD_TEXTS = [
@@ -74,9 +75,7 @@ def test_the_written_report_is_the_audit_of_the_files(spark, tmp_path, mess_rows
 
 def test_a_second_run_replaces_the_first(spark, tmp_path):
     output = tmp_path / "result"
-    run_reward_audit(
-        spark, write_csv_tables(tmp_path / "first", **small_tables()), output, rows_per_file=1
-    )
+    run_reward_audit(spark, write_csv_tables(tmp_path / "first", **small_tables()), output)
     assert_same_rows(
         read_report(spark, output).select(
             "referral_at", "referee_name", "referee_phone", "is_business_logic_valid"
@@ -89,12 +88,35 @@ def test_a_second_run_replaces_the_first(spark, tmp_path):
     assert spark.sql("SELECT count(*) FROM user_referrals").first()[0] == 2
 
     second = small_tables(user_referrals=[{"referral_id": "r3", "referee_name": "two\nlines"}])
-    run_reward_audit(spark, write_csv_tables(tmp_path / "second", **second), output, multiline=True)
+    exports = write_csv_tables(tmp_path / "second", **second)
+    with pytest.raises(BrokenCsvError, match="--multiline"):
+        run_reward_audit(spark, exports, output)
+    assert read_report(spark, output).count() == 2
+
+    run_reward_audit(spark, exports, output, multiline={"user_referrals"})
     assert len(report_files(output)) == 1
     names = read_report(spark, output, multiline=True).select("referee_name")
     assert rows_of(names) == [("two\nlines",)]
 
 
+def test_many_files_are_written_only_on_request(cluster_like, tmp_path):
+    referrals = [{"referral_id": f"r{number}"} for number in range(50)]
+    exports = write_csv_tables(tmp_path / "data", user_referrals=referrals)
+    command = ["-i", exports, "-o", str(tmp_path / "result")]
+    assert main([*command, "--many-files"], cluster_like) == 0
+    assert len(report_files(tmp_path / "result")) > 1
+    assert main(command, cluster_like) == 0
+    assert len(report_files(tmp_path / "result")) == 1
+    assert read_report(cluster_like, tmp_path / "result").count() == 50
+
+
+def test_only_whole_records_pass_as_lines(spark):
+    whole = ["a,b", ",", '"a,\\"",b', 'a"b,"c""d"', '"\\\\",']
+    broken = ["a", "a,b,c", 'a,"b', '"a,b"', '"a\\",b']
+    found = evaluate(spark, lambda line: is_whole_record(line, 2), whole + broken)
+    assert found == [True] * len(whole) + [False] * len(broken)
+
+
 def test_a_run_after_a_stopped_write_leaves_one_complete_report(spark, tmp_path):
     output = tmp_path / "result"
     (output / "_temporary" / "0").mkdir(parents=True)

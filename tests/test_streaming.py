@@ -205,7 +205,19 @@ def test_feed_files_are_loaded_once_even_if_delivered_twice(spark, tmp_path, mes
         WHERE field_count IS DISTINCT FROM 11 OR as_text(referral_id) IS NULL
     """
     assert_same_rows(ingest.ingested_table(spark, path).read(), ask(mess, loadable))
-    assert_same_rows(ingest.quarantine_table(spark, path).read().drop("reason"), ask(mess, others))
+    quarantined = ingest.quarantine_table(spark, path).read().select(*FEED.columns)
+    assert_same_rows(quarantined, ask(mess, others))
+
+
+def test_equal_bad_lines_of_different_files_are_all_quarantined(spark, tmp_path):
+    files = {f"d1/{number}.csv": "header\n\nx" for number in range(12)}
+    files |= {"d2/0.csv": "header\n\ny", "d3/1.csv": files["d1/1.csv"]}
+    for name, content in files.items():
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_text(content)
+    ingest.ingest_feed(read_feed_stream(spark, tmp_path / "inbox"), tmp_path / "job").awaitTermination()
+    blanks = ingest.quarantine_table(spark, tmp_path / "job").read().where("line_no = 2")
+    assert_same_rows(blanks.select("file_name"), [(f"{number}.csv",) for number in [0, *range(12)]])
 
 
 def test_csv_files_stream_with_their_declared_schema(spark, tmp_path):
