@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rewardlens.functions.logic import holds
 from rewardlens.operators.dedup import first_per_key
-from rewardlens.operators.joins import join_evenly
 from rewardlens.plans.entities import member_rows, newest_state_first, typed
 from rewardlens.sources.feed import sound_referrals
 from rewardlens.sources.schemas import LOG_ID, MEMBERS, REFERRALS
@@ -27,7 +26,7 @@ def merge_newest(table: KeyedTable, rows: DataFrame, newest_first: Sequence[Colu
         return
     # Saved first, so that the planner knows whether the batch is small enough to broadcast.
     with ScratchTable(incoming) as batch:
-        stored = join_evenly(table.read(), batch.rows.select(*table.keys), table.keys, "semi")
+        stored = table.read_matching(batch.rows)
         rivals = stored.withColumn("_incoming", F.lit(False)).unionByName(
             batch.rows.withColumn("_incoming", F.lit(True))
         )
@@ -37,7 +36,7 @@ def merge_newest(table: KeyedTable, rows: DataFrame, newest_first: Sequence[Colu
 
 def referral_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored table of referrals: one cleaned row per id."""
-    return KeyedTable(spark, path, REFERRALS.columns, [REFERRALS.key])
+    return KeyedTable(spark, path, REFERRALS.columns, [REFERRALS.key], clustered_by=REFERRALS.key)
 
 
 def merge_referrals(spark: SparkSession, path: str, raw: DataFrame) -> None:
@@ -53,7 +52,7 @@ def merge_feed(spark: SparkSession, path: str, lines: DataFrame) -> None:
 
 def member_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored table of members. Deleted ones stay, so that a late row cannot revive them."""
-    return KeyedTable(spark, path, MEMBERS.columns, [MEMBERS.key])
+    return KeyedTable(spark, path, MEMBERS.columns, [MEMBERS.key], clustered_by=MEMBERS.key)
 
 
 def merge_member_log(spark: SparkSession, path: str, raw: DataFrame) -> None:

@@ -96,15 +96,16 @@ def _save_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 
 def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     """Drop edges that no edge leads into or out of. In a referral graph that is nearly all."""
-    before = None
+    saved = None
     while True:
         entered = edges.select(F.col("dst").alias("src")).distinct()
         left_again = edges.select(F.col("src").alias("dst")).distinct()
         continued = join_evenly(edges, left_again, ["dst"], "semi")
-        edges, remaining = _save_edges(join_evenly(continued, entered, ["src"], "semi"))
+        before, keep = (saved.seen["edges"], saved.followed_by) if saved else (None, ScratchTable)
+        saved = keep(join_evenly(continued, entered, ["src"], "semi"), edges=F.count("*"))
+        edges, remaining = saved.rows, saved.seen["edges"]
         if not remaining or (before and remaining > _WORTHWHILE_TRIM * before):
             return edges, remaining
-        before = remaining
 
 
 def _cut_tails(edges: DataFrame) -> tuple[DataFrame, int]:

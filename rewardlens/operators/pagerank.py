@@ -21,8 +21,8 @@ def pagerank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
     usual method moves every node's score every time.
     """
     out_links = links.groupBy("src").agg((1 / F.count("*")).alias("share"))
-    shares = ScratchTable(join_evenly(links.select("src", "dst"), out_links, ["src"])).rows
-    ends = shares.selectExpr("stack(2, src, 0L, dst, 1L) AS (node, in_links)")
+    shares = ScratchTable(join_evenly(links.select("src", "dst"), out_links, ["src"]))
+    ends = shares.rows.selectExpr("stack(2, src, 0L, dst, 1L) AS (node, in_links)")
     nodes = ends.groupBy("node").agg(F.sum("in_links").alias("in_links"), F.lit(1.0).alias("mass"))
 
     total = F.zeroifnull(F.sum("mass"))
@@ -30,11 +30,12 @@ def pagerank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
     while len(waves) <= iterations and waves[-1].seen["mass"]:
         leaving = waves[-1].rows.select(F.col("node").alias("src"), "mass")
         arrived = (
-            join_evenly(shares, leaving, ["src"])
+            join_evenly(shares.rows, leaving, ["src"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
         )
         waves.append(ScratchTable(arrived, mass=total))
+    shares.discard()
 
     weights = _wave_weights([wave.seen["mass"] for wave in waves], iterations, damping)
     weighted = [

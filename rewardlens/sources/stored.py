@@ -2,8 +2,11 @@
 
 Every write goes to a new folder named after its batch number, and counts only once Spark has put
 its ``_SUCCESS`` marker there. Nothing is overwritten, renamed or deleted, so this works on object
-stores too. Writing a batch number again, as a restarted stream does, adds a second copy of which
-readers take one. A table has one writer at a time.
+stores too. Writing a batch number again, as a restarted stream does, adds a second copy, and
+readers take the later one. A table has one writer at a time.
+
+A table can be *clustered* by a column. Its files are then sorted by it, so that a reader who asks
+for a few values skips all other pages by Parquet's own statistics.
 """
 
 import re
@@ -15,11 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.functions.text import column
-from rewardlens.operators.joins import lookup
+from rewardlens.operators.joins import join_evenly, lookup
 from rewardlens.sources import folders
 from rewardlens.sources.schemas import ddl, no_rows
 
+# Beyond so many wanted values a clustered table is scanned, since they would touch most pages.
+MOST_SOUGHT_VALUES = 256
+
 _BATCH = "_batch"
+_ROWS_PER_PAGE = 2_000
 _FINISHED_FOLDER = re.compile(r"(.*/(\d+)-(changes|snapshot)-\w+)/_SUCCESS")
 
 
@@ -34,8 +41,15 @@ class Commit(NamedTuple):
 class BatchTable:
     """A table that grows by whole batches."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Mapping[str, str],
+        clustered_by: str | None = None,
+    ):
         self.spark, self.path, self.columns = spark, str(path), dict(columns)
+        self.clustered_by = clustered_by
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """The commits that make up the table, oldest first, as it stood before a batch or now."""
@@ -53,6 +67,16 @@ class BatchTable:
         """The table's rows, as it stood before a batch or now; none if nothing was written."""
         return self._scan(self.commits(before)).drop(_BATCH)
 
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows whose clustering column, which must be text, has a value that ``wanted`` has."""
+        name = self.clustered_by
+        values = wanted.select(name).dropna().distinct()
+        rows = self.read(before)
+        sought = [value for (value,) in values.limit(MOST_SOUGHT_VALUES + 1).collect()]
+        if len(sought) <= MOST_SOUGHT_VALUES:
+            return rows.where(_is_any_of(name, sought))
+        return join_evenly(rows, values, [name], "semi")
+
     def write(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows as the given batch, or as the next one."""
         self._commit(rows, batch, "changes")
@@ -64,15 +88,21 @@ class BatchTable:
     def compact(self) -> None:
         """Gather the table in one snapshot. Older folders can then be expired by the storage."""
         if commits := self.commits():
-            self.overwrite(self.read().hint("rebalance"), commits[-1].batch)
+            rows, order = self.read(), self.clustered_by
+            rows = rows.repartitionByRange(order) if order else rows.hint("rebalance")
+            self.overwrite(rows, commits[-1].batch)
 
     def _commit(self, rows: DataFrame, batch: int | None, kind: str) -> None:
         if batch is None:
             batch = max((commit.batch + 1 for commit in self.commits()), default=0)
-        folder = folders.child(self.path, f"{batch:08d}-{kind}-{uuid4().hex}")
+        attempt = len(folders.matching(self.spark, folders.child(self.path, f"{batch:08d}-*")))
+        folder = folders.child(self.path, f"{batch:08d}-{kind}-{attempt:04d}_{uuid4().hex}")
         stamped = rows.select(*map(column, self.columns), F.lit(batch).cast("bigint").alias(_BATCH))
-        marked = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(folder)
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if self.clustered_by:
+            stamped = stamped.sortWithinPartitions(self.clustered_by)
+            options["parquet.page.row.count.limit"] = _ROWS_PER_PAGE
+        stamped.write.options(**options).parquet(folder)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         stored = self.columns | {_BATCH: "bigint"}
@@ -96,8 +126,9 @@ class KeyedTable(BatchTable):
         columns: Mapping[str, str],
         keys: Sequence[str],
         most_commits: int = 32,
+        clustered_by: str | None = None,
     ):
-        super().__init__(spark, path, columns)
+        super().__init__(spark, path, columns, clustered_by)
         self.keys, self.most_commits = list(keys), most_commits
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -115,3 +146,11 @@ class KeyedTable(BatchTable):
         super().write(rows, batch)
         if len(self.commits()) > self.most_commits:
             self.compact()
+
+
+def _is_any_of(name: str, texts: Sequence[str]) -> str:
+    """A balanced tree of comparisons. Parquet would reduce a long IN list to its two ends."""
+    if len(texts) > 1:
+        halves = texts[: len(texts) // 2], texts[len(texts) // 2 :]
+        return f"({' OR '.join(_is_any_of(name, half) for half in halves)})"
+    return f"`{name}` = CAST(X'{texts[0].encode().hex()}' AS STRING)" if texts else "false"

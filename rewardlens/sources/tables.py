@@ -13,10 +13,18 @@ from rewardlens.sources.schemas import SOURCE_TABLES, MissingInputError, TableSp
 
 
 class Tables:
-    """Raw tables by their spec. Each is opened and checked on first use."""
+    """Raw tables by their spec. Each is opened and checked on first use.
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[TableSpec], DataFrame]):
-        self.spark = spark
+    ``are_files`` says that each table is just what its files hold.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[TableSpec], DataFrame],
+        are_files: bool = False,
+    ):
+        self.spark, self.are_files = spark, are_files
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
@@ -32,7 +40,7 @@ class Tables:
 
     def reopened(self) -> "Tables":
         """The same tables, with their folders listed afresh on next use."""
-        return Tables(self.spark, self._open_table)
+        return Tables(self.spark, self._open_table, self.are_files)
 
     def replacing(self, replacements: Mapping[str, DataFrame]) -> "Tables":
         """The same tables, with those named swapped for other rows."""
@@ -67,7 +75,9 @@ def open_tables(spark: SparkSession, source: Source, *, multiline: Multiline = F
             return spark.read.parquet(path)
         return _read_export(spark, source, spec, multiline)
 
-    return Tables(spark, from_mapping if isinstance(source, Mapping) else from_folder)
+    if isinstance(source, Mapping):
+        return Tables(spark, from_mapping)
+    return Tables(spark, from_folder, are_files=True)
 
 
 def load_csv_tables(spark: SparkSession, prefix: str, *, multiline: Multiline = False) -> Tables:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rewardlens.functions.clock import hour_start, micros, micros_between, period_number
+from rewardlens.functions.clock import hour_start, micros, micros_between, period_number, shifted
 from rewardlens.functions.logic import holds
 from rewardlens.operators.joins import join_evenly
 from rewardlens.plans.entities import typed
@@ -61,9 +61,17 @@ def count_hourly_referrals(
     return start(first_sightings(entries), path, add, every)
 
 
+class _SessionTable(KeyedTable):
+    """A sitting that has become part of an earlier one is replaced by a row of no referrals."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return super().read(before).where("referrals > 0")
+
+
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each member's sittings, single referrals and still open ones included."""
-    return KeyedTable(spark, folders.child(path, "sessions"), _SESSION_COLUMNS, ["referrer_id"])
+    folder, keys = folders.child(path, "sessions"), ["referrer_id", "started_at"]
+    return _SessionTable(spark, folder, _SESSION_COLUMNS, keys, clustered_by="referrer_id")
 
 
 def track_sessions(
@@ -71,16 +79,27 @@ def track_sessions(
 ) -> StreamingQuery:
     """Group a stream of raw referral rows into sittings that end with a pause longer than ``gap``.
 
-    A late referral can bridge two stored sittings, which then become one.
+    A late referral can bridge two stored sittings, which then become one. A batch rewrites only
+    the sittings within reach of its own referrals.
     """
     spark = referrals.sparkSession
     table = session_table(spark, path)
     events = typed(referrals, REFERRALS, "referrer_id", "referral_id", "referral_at").dropna()
 
     def merge(new: DataFrame, batch: int) -> None:
-        touched = new.select("referrer_id").distinct()
-        stored = join_evenly(table.read(before=batch), touched, ["referrer_id"], "semi")
-        table.write(merge_spans(event_spans(new, gap).unionByName(stored), gap), batch)
+        reach = new.groupBy("referrer_id").agg(
+            shifted(F.min("referral_at"), -micros(gap)).alias("earliest"),
+            shifted(F.max("referral_at"), micros(gap)).alias("latest"),
+        )
+        nearby = (
+            join_evenly(table.read_matching(new, before=batch), reach, ["referrer_id"])
+            .where("ended_at >= earliest AND started_at <= latest")
+            .select(*_SESSION_COLUMNS)
+        )
+        merged = merge_spans(event_spans(new, gap).unionByName(nearby), gap)
+        changes = merged.unionByName(nearby.withColumn("referrals", F.lit(0)))
+        newest = [F.max(name).alias(name) for name in ("ended_at", "referrals")]
+        table.write(changes.groupBy(*table.keys).agg(*newest), batch)
 
     return start(first_sightings(events), path, saved_first(spark, merge), every)
 

@@ -1,17 +1,23 @@
 """The reward audit for referrals as they arrive."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rewardlens.plans.audit import audited_rows, narrowed_to
+from rewardlens.functions.text import clean_text
+from rewardlens.plans.audit import GROWING_SIDES, audited_rows, narrowed_to
+from rewardlens.session import side_by_side
 from rewardlens.sources import folders
-from rewardlens.sources.schemas import AUDITED_COLUMNS
+from rewardlens.sources.schemas import AUDITED_COLUMNS, REFERRALS, TableSpec
 from rewardlens.sources.stored import BatchTable
-from rewardlens.sources.tables import Source, open_tables
+from rewardlens.sources.tables import Source, Tables, open_tables
 from rewardlens.streaming.runner import first_sightings, saved_first, start
 
+_KEY = "_cleaned_key"
+
 
 def audited_table(spark: SparkSession, path: str) -> BatchTable:
     """The report rows of all referrals so far, without row ids."""
@@ -30,12 +36,37 @@ def audit_arrivals(
     It is the batch audit, run on each micro-batch and on just the rows that the batch can match.
     Each batch sees a standing folder as it is at that time, and earlier batches are not audited
     again. A raw row that is identical to an earlier one adds nothing.
+
+    Each version of a growing table's files is copied once, clustered by its cleaned key, so that a
+    small batch reads only a few pages of it.
     """
     spark = referrals.sparkSession
     tables = open_tables(spark, standing)
 
     def audit(arrivals: DataFrame, batch: int) -> None:
-        audited = audited_rows(spark, narrowed_to(tables.reopened(), arrivals), as_of)
+        audited = audited_rows(spark, _concerned(tables.reopened(), arrivals, path), as_of)
         audited_table(spark, path).write(audited, batch)
 
     return start(first_sightings(referrals), path, saved_first(spark, audit), every)
+
+
+def _concerned(tables: Tables, arrivals: DataFrame, path: str) -> Tables:
+    """Tables with just these referrals and the rows that they can match."""
+    if not tables.are_files:
+        return narrowed_to(tables, arrivals)
+
+    def matching(spec: TableSpec, key: str) -> tuple[str, DataFrame]:
+        wanted = arrivals.select(clean_text(F.col(key)).alias(_KEY))
+        return spec.name, _clustered(tables[spec], spec, path).read_matching(wanted).drop(_KEY)
+
+    sides = side_by_side(tables.spark, [partial(matching, *side) for side in GROWING_SIDES])
+    return tables.replacing(dict(sides) | {REFERRALS.name: arrivals})
+
+
+def _clustered(raw: DataFrame, spec: TableSpec, path: str) -> BatchTable:
+    spark, keyed = raw.sparkSession, raw.withColumn(_KEY, clean_text(F.col(spec.key)))
+    folder = folders.child(path, "standing", spec.name, folders.version(spark, raw.inputFiles()))
+    table = BatchTable(spark, folder, dict(keyed.dtypes), _KEY)
+    if not table.commits():
+        table.overwrite(keyed.where(F.isnotnull(_KEY)))
+    return table

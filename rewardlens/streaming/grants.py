@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rewardlens.functions.clock import micros, shifted
+from rewardlens.functions.clock import DAY, micros, period_number, shifted
 from rewardlens.functions.logic import holds
 from rewardlens.operators.stacking import stack
 from rewardlens.plans.entities import STATUS_ID, grant_events, grant_summaries, status_ids, typed
@@ -30,6 +30,7 @@ _DEADLINE_COLUMNS = {
     "due_at": "timestamp",
     "first_granted_at": "timestamp",
     "is_open": "boolean",
+    "due_day": "bigint",
 }
 
 
@@ -48,12 +49,17 @@ def track_grant_states(logs: DataFrame, path: str, every: str | None = None) ->
 
 
 def _deadline_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, folders.child(path, "alerts"), _DEADLINE_COLUMNS, ["referral_id"])
+    folder = folders.child(path, "alerts")
+    return KeyedTable(spark, folder, _DEADLINE_COLUMNS, ["referral_id"], clustered_by="due_day")
+
+
+def _day(moment: Column | str) -> Column:
+    return period_number(F.unix_micros(moment), DAY)
 
 
 def open_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The successful referrals whose reward was not granted by its deadline."""
-    return _deadline_table(spark, path).read().where("is_open").drop("is_open")
+    return _deadline_table(spark, path).read().where("is_open").drop("is_open", "due_day")
 
 
 def watch_overdue_grants(
@@ -89,17 +95,22 @@ def watch_overdue_grants(
     )
 
     def update(changed: DataFrame, batch: int) -> None:
-        times = clocks.read(before=batch).union(changed.select("now"))
-        clocks.overwrite(times.agg(F.max("now").alias("now")), batch)
+        times = stack([clocks.read(before=batch).selectExpr("now", "now AS before"), changed])
+        clock = times.agg(*[F.unix_micros(F.max(name)) for name in ("before", "now")]).first()
+        before, now = (F.timestamp_micros(F.lit(time).cast("bigint")) for time in clock)
+        clocks.overwrite(spark.range(0, 1, numPartitions=1).select(now.alias("now")), batch)
         unmet = ~holds(F.col("first_granted_at") <= F.col("due_at"))
-        overdue = unmet & holds(F.col("due_at") < clocks.read().scalar())
-        # The clock may also have overtaken referrals that are not in this batch.
+        overdue = unmet & holds(F.col("due_at") < now)
+        # The clock may also have overtaken referrals that are not in this batch. They were due on
+        # the days that it has just passed, so only those days are read.
+        day = F.col("due_day")
         overtaken = (
             alerts.read(before=batch)
+            .where((before.isNull() | (day >= _day(before))) & (day <= _day(now)))
             .where(overdue & ~F.col("is_open"))
             .join(changed, "referral_id", "anti")
         )
-        due = changed.where(F.isnotnull("due_at"))
-        alerts.write(stack([due, overtaken]).withColumn("is_open", overdue), batch)
+        due = stack([changed.where(F.isnotnull("due_at")), overtaken])
+        alerts.write(due.withColumns({"is_open": overdue, "due_day": _day("due_at")}), batch)
 
     return start(progress, path, saved_first(spark, update), every)

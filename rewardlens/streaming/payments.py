@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rewardlens.functions.clock import micros, micros_between
 from rewardlens.functions.logic import holds
-from rewardlens.operators.joins import join_evenly
 from rewardlens.operators.stacking import stack
 from rewardlens.plans.entities import payment_rows, typed, with_next_payment
 from rewardlens.sources import folders
@@ -30,7 +29,8 @@ _PAYMENT_COLUMNS = {"transaction_id": "string", "paid_at": "timestamp"}
 def match_table(spark: SparkSession, path: str) -> KeyedTable:
     """Every claim with its first timely payment, if it has one yet."""
     columns = _CLAIM_COLUMNS | {"paid_at": "timestamp", "matched": "boolean"}
-    return KeyedTable(spark, folders.child(path, "matches"), columns, list(_CLAIM_COLUMNS))
+    folder, keys = folders.child(path, "matches"), list(_CLAIM_COLUMNS)
+    return KeyedTable(spark, folder, columns, keys, clustered_by="transaction_id")
 
 
 def match_payments(
@@ -46,21 +46,16 @@ def match_payments(
     """
     spark = referrals.sparkSession
     matches = match_table(spark, path)
-    paid = BatchTable(spark, folders.child(path, "payments"), _PAYMENT_COLUMNS)
+    paid = BatchTable(spark, folders.child(path, "payments"), _PAYMENT_COLUMNS, "transaction_id")
     arrivals = stack(
         [typed(referrals, REFERRALS, *_CLAIM_COLUMNS).dropna(), payment_rows(payments).dropna()]
     )
 
     def match(new: DataFrame, batch: int) -> None:
         paid.write(new.where(F.isnotnull("paid_at")), batch)
-        touched = new.select("transaction_id").distinct()
-
-        def concerned(stored: DataFrame) -> DataFrame:
-            return join_evenly(stored, touched, ["transaction_id"], "semi")
-
-        claims = stack([concerned(matches.read(before=batch)), new.where(F.isnull("paid_at"))])
+        claims = stack([matches.read_matching(new, before=batch), new.where(F.isnull("paid_at"))])
         found = with_next_payment(
-            claims.select(*_CLAIM_COLUMNS).distinct(), concerned(paid.read()), strictly=True
+            claims.select(*_CLAIM_COLUMNS).distinct(), paid.read_matching(new), strictly=True
         )
         timely = holds(micros_between("referral_at", "paid_at") <= micros(window))
         outcome = {"paid_at": F.when(timely, F.col("paid_at")), "matched": timely}

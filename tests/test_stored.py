@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rewardlens.sources import folders, scratch
 from rewardlens.sources.scratch import ScratchTable
-from rewardlens.sources.stored import BatchTable, KeyedTable
+from rewardlens.sources.stored import MOST_SOUGHT_VALUES, BatchTable, KeyedTable
 from tests.support.compare import assert_same_rows
 from tests.support.session import frame
 
@@ -94,3 +94,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
 def test_folders_are_compared_by_their_full_paths(spark, tmp_path):
     assert folders.contains(spark, tmp_path.as_uri(), f"{tmp_path}/a/../b")
     assert not folders.contains(spark, f"{tmp_path}/data", f"{tmp_path}/database")
+
+
+@pytest.mark.parametrize("wanted", [0, 3, MOST_SOUGHT_VALUES, MOST_SOUGHT_VALUES + 1])
+def test_a_small_batch_reads_a_small_part_of_a_clustered_table(spark, tmp_path, wanted):
+    table = BatchTable(spark, tmp_path, {"key": "string"}, clustered_by="key")
+    keys = spark.range(0, 100_000, numPartitions=1).selectExpr("sha1(string(id)) AS key")
+    table.write(keys)
+    found = table.read_matching(keys.limit(wanted))
+    assert len(found.collect()) == wanted
+    if wanted == 3:
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < 10_000

@@ -215,7 +215,9 @@ def test_equal_bad_lines_of_different_files_are_all_quarantined(spark, tmp_path)
     for name, content in files.items():
         (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "inbox" / name).write_text(content)
-    ingest.ingest_feed(read_feed_stream(spark, tmp_path / "inbox"), tmp_path / "job").awaitTermination()
+    ingest.ingest_feed(
+        read_feed_stream(spark, tmp_path / "inbox"), tmp_path / "job"
+    ).awaitTermination()
     blanks = ingest.quarantine_table(spark, tmp_path / "job").read().where("line_no = 2")
     assert_same_rows(blanks.select("file_name"), [(f"{number}.csv",) for number in [0, *range(12)]])
 
