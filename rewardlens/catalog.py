@@ -6,7 +6,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rewardlens.jobs import export, merges, quarantine, reach, refresh
+from rewardlens.jobs import archive, export, merges, quarantine, reach, refresh, review_queue
 from rewardlens.jobs.backfill import MonthlyReport
 from rewardlens.models import anomalies, forecast, outcomes, segments
 from rewardlens.plans import (
@@ -16,6 +16,7 @@ from rewardlens.plans import (
     fraud,
     histories,
     integrity,
+    monitoring,
     network,
     performance,
     profiling,
@@ -53,7 +54,8 @@ TOPICS = {
     "Data quality": _reports_in(feed, quarantine, profiling, integrity),
     "Histories": _reports_in(histories),
     "Programme performance": _reports_in(performance, reach),
-    "Abuse and the network of people": _reports_in(fraud, network),
+    "Monitoring and upkeep": _reports_in(monitoring, archive),
+    "Abuse and the network of people": _reports_in(fraud, network, review_queue),
     "Models": _reports_in(outcomes, segments, forecast, anomalies),
     "Single steps of the audit": _reports_in(cleaning, joining, values, findings),
 }
@@ -81,6 +83,7 @@ STORED_TABLES = {
     "refresh": _rows_of(refresh.report_table),
     "referrals": _rows_of(merges.referral_table),
     "members": merges.live_members,
+    "review-queue": _rows_of(review_queue.queue_table),
     "feed": _rows_of(ingest.ingested_table),
     "feed-quarantine": _rows_of(ingest.quarantine_table),
     "audit": _rows_of(audited_table),

@@ -97,7 +97,11 @@ def text_table(spark, spec, length: int, **values: str):
     "query, side, values",
     [
         (joining.referrals_with_referrer, MEMBERS, {"id": "id", "user_id": "0", "name": "id"}),
-        (joining.referrals_with_payment, PAYMENTS, {"transaction_id": "0", "transaction_type": "id"}),
+        (
+            joining.referrals_with_payment,
+            PAYMENTS,
+            {"transaction_id": "0", "transaction_type": "id"},
+        ),
     ],
 )
 def test_a_key_that_is_hot_on_both_sides_is_spread(cluster_like, query, side, values):

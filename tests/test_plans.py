@@ -72,7 +72,9 @@ def test_finding_crowded_keys_does_not_read_a_table_again(cluster_like, mess, mo
 
 
 @pytest.mark.parametrize(
-    "name, step", [("clean_grant_logs", "partial_max"), ("clean_leads", "WindowGroupLimit .* Partial")]
+    "name, step", [
+        ("clean_grant_logs", "partial_max"), ("clean_leads", "WindowGroupLimit .* Partial")
+    ]
 )
 def test_best_rows_are_picked_before_the_shuffle(spark, mess, name, step):
     assert re.search(step, first_plan(REPORTS[name](spark, mess)))
