@@ -68,7 +68,7 @@ class Chains:
 
 @dataclass
 class Model:
-    """Label 0 is outside any span; label 2k + 1 begins a span of kind k, and 2k + 2 continues it."""
+    """Label 0 is outside any span, 2k + 1 begins a span of kind k, and 2k + 2 continues it."""
 
     kinds: Sequence[str]
     features: dict[str, int]
@@ -85,7 +85,9 @@ class Model:
     def scores(self, chains: Chains) -> np.ndarray:
         """Each word's score for each label."""
         shapes = chains.shapes
-        blocks = [self.design(shapes[at : at + 4096]) @ self.weights for at in range(0, len(shapes), 4096)]
+        blocks = [
+            self.design(shapes[at : at + 4096]) @ self.weights for at in range(0, len(shapes), 4096)
+        ]
         return _scores(np.concatenate(blocks, axis=1), chains)
 
     def best_labels(self, chains: Chains) -> np.ndarray:
@@ -105,25 +107,27 @@ class Model:
 
     def spans(self, chains: Chains) -> Iterator[tuple[int, str, int, int]]:
         """Each labelled span's row, kind and range of bytes within the row."""
-        words, labels = chains.words, np.append(self.best_labels(chains), OUTSIDE)
-        line_start = len(chains.shapes) - 1
+        words, labels = chains.words, self.best_labels(chains)
+        goes_on = chains.context[2] != len(chains.shapes) - 1
         for first in np.flatnonzero(labels % 2):
             last = first
-            while labels[last + 1] == labels[first] + 1 and chains.context[0][last + 1] != line_start:
+            while goes_on[last] and labels[last + 1] == labels[first] + 1:
                 last += 1
             row = np.searchsorted(words.bounds, first, "right") - 1
-            start, end = words.starts[first], words.ends[last]
-            yield row, self.kinds[labels[first] // 2], start - words.offsets[row], end - words.offsets[row]
+            start, end = np.array([words.starts[first], words.ends[last]]) - words.offsets[row]
+            yield row, self.kinds[labels[first] // 2], start, end
 
 
 def fit(
     chains: Chains, labels: np.ndarray, kinds: Sequence[str], passes: int = 80, decay: float = 0.05
 ) -> Model:
-    """Maximise the likelihood of the words' labels, less ``decay`` on squared weights, by Adagrad."""
+    """Maximise the labels' likelihood, less ``decay`` on squared weights, by Adagrad."""
     names = sorted({name for shape in chains.shapes for name in shape_features(shape)})
     size = 1 + 2 * len(kinds)
     weights = np.zeros((len(_NEIGHBOURS), len(names), size), np.float32)
-    model = Model(kinds, dict(zip(names, range(len(names)))), weights, np.zeros((size, size), np.float32))
+    model = Model(
+        kinds, dict(zip(names, range(len(names)))), weights, np.zeros((size, size), np.float32)
+    )
     design, steps = model.design(chains.shapes), chains.steps()
 
     seen_pairs = np.zeros((size, size))
@@ -136,7 +140,8 @@ def fit(
         errors, expected_pairs = marginals(scores, model.transitions, steps)
         errors[np.arange(len(labels)), labels] -= 1
         by_shape = [
-            [np.bincount(codes, error, len(design)) for error in errors.T] for codes in chains.context
+            [np.bincount(codes, error, len(design)) for error in errors.T]
+            for codes in chains.context
         ]
         gradients = (design.T @ np.transpose(by_shape, (0, 2, 1)), expected_pairs - seen_pairs)
         for parameter, gradient, squares in zip(parameters, gradients, history):
@@ -150,7 +155,8 @@ def marginals(
     scores: np.ndarray, transitions: np.ndarray, steps: Sequence[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each word's label probabilities and the expected transition counts, by forward-backward."""
-    odds, moves = np.exp(scores - scores.max(axis=1, keepdims=True), dtype=float), np.exp(transitions)
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True), dtype=float)
+    moves = np.exp(transitions)
     forward, backward, totals = odds.copy(), np.ones_like(odds), np.empty((len(odds), 1))
     for number, words in enumerate(steps):
         reached = odds[words] * (forward[words - 1] @ moves if number else 1)

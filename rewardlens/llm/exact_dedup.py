@@ -86,7 +86,7 @@ class Deduplicator:
         return self
 
     def verdicts(self) -> DataFrame:
-        """Each row so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``, ``locator``."""
+        """Every row so far, with its group's ``keep_id`` and size and whether it is ``kept``."""
         sightings, groups = self._sightings.read(), self._groups.read()
         # The state cannot tell apart texts whose digests collide, so their rows are grouped anew.
         collided = sightings.where("variant IS NOT NULL").select("digest").distinct()
@@ -100,7 +100,9 @@ class Deduplicator:
             groups = stack([join_evenly(groups, collided, ["digest"], "anti"), regrouped])
         else:
             groups = groups.withColumn("variant", F.lit(None).cast("string"))
-        placed = lookup(sightings.select("*", key), groups.select(key, "group_size", "keeper"), ["key"])
+        placed = lookup(
+            sightings.select("*", key), groups.select(key, "group_size", "keeper"), ["key"]
+        )
         return placed.select(
             "row.doc_id",
             F.col("keeper.doc_id").alias("keep_id"),
@@ -120,14 +122,15 @@ class Deduplicator:
         states = batch_rows.where("row IS NULL")
         repeated = states.where("group_size > 1").select("digest", "first")
         hits = join_evenly(arrivals, repeated, ["digest"]).where("locator != first")
-        with saved(hits.select("locator", "first")) as pairs, saved(self._differing(pairs.rows)) as odd:
-            self._groups.write(states, batch)
-            self._sightings.write(lookup(arrivals, odd.rows, ["locator"]), batch)
+        with saved(hits.select("locator", "first")) as pairs:
+            with saved(self._differing(pairs.rows)) as variants:
+                self._groups.write(states, batch)
+                self._sightings.write(lookup(arrivals, variants.rows, ["locator"]), batch)
 
     def _differing(self, pairs: DataFrame) -> DataFrame:
-        """The ``locator`` and text (``variant``) of the rows whose bytes differ from the ``first``."""
+        """The ``locator`` and text (``variant``) of each row that differs from its ``first``."""
         wanted = pairs.select(F.explode(F.array("locator", "first")).alias("locator")).distinct()
-        # Only the files that hold a wanted row are read. Like any file listing, this is one name each.
+        # Only the files that hold a wanted row are read. As in any listing, this is one name each.
         files = [unquote(name) for (name,) in wanted.select("locator.file").distinct().collect()]
         if not files:
             return pairs.select("locator", F.lit("").alias("variant"))
@@ -143,17 +146,17 @@ def drop_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     """One row for each distinct text of any DataFrame, chosen as ``Deduplicator`` does."""
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "dedup")
     source = folders.child(folder, "documents")
-    docs.select(
-        column(id_col).alias("doc_id"), column(text_col).alias("text"), F.struct("*").alias("row")
-    ).select("doc_id", "text", F.col("row").dropFields(f"`{text_col}`").alias("rest")).write.parquet(source)
+    rest = F.struct(*[column(name) for name in docs.columns if name != text_col])
+    packed = docs.select(column(id_col), column(text_col), rest).toDF("doc_id", "text", "rest")
+    packed.write.parquet(source)
     kept = Deduplicator(spark, source, folders.child(folder, "state")).catch_up().documents()
     own = [F.col("text") if name == text_col else F.col("rest")[name] for name in docs.columns]
     return kept.select(*own).toDF(*docs.columns)
 
 
 def _locator() -> Column:
-    place = F.col("_metadata")
-    return F.struct(place["file_path"].alias("file"), place["row_index"].alias("row")).alias("locator")
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    return F.struct(file.alias("file"), row.alias("row")).alias("locator")
 
 
 def _escaped(path: str) -> str:

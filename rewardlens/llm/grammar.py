@@ -1,6 +1,6 @@
 """Re-Pair compression of one shard of token ids (Larsson and Moffat, 2000).
 
-Frequent adjacent pairs are replaced by new symbols, again and again. A round replaces many pairs
+Frequent adjacent pairs are replaced by new symbols, again and again. A pass replaces many pairs
 at once; where two overlap, the more frequent one wins.
 """
 
@@ -13,7 +13,7 @@ from rewardlens.llm.arrays import offsets_of
 
 # A rule takes the room of about four symbols, so rarer pairs would not pay for it.
 LEAST_USES = 5
-# Compression ends with the first round that shortens the sequence by less than this share.
+# Compression ends with the first pass that shortens the sequence by less than this share.
 LEAST_GAIN = 0.03
 
 _MAGIC = b"RPG1"
@@ -43,7 +43,8 @@ class Grammar(NamedTuple):
             if len(ids) < whole:
                 needed = (places < len(ids)) & (places + sizes[symbols] > 0)
                 symbols, places = symbols[needed], places[needed]
-            done, unopened = (np.flatnonzero(m) for m in (symbols < first_rule, symbols >= first_rule))
+            is_terminal = symbols < first_rule
+            done, unopened = np.flatnonzero(is_terminal), np.flatnonzero(~is_terminal)
             ids[places[done]] = self.terminals[symbols[done]]
             rules, places = symbols[unopened] - first_rule, places[unopened]
             symbols = np.concatenate([self.left[rules], self.right[rules]], dtype=np.int64)
@@ -74,7 +75,9 @@ def compress(ids: np.ndarray) -> Grammar:
     sequence, terminals = pd.factorize(ids)
     sizes, rules = np.ones(len(terminals), np.int64), [np.empty(0, np.int64)]
     while len(sequence) > LEAST_USES:
-        kinds, pairs = pd.factorize(sequence[:-1] << 32 | sequence[1:], size_hint=len(sequence) // 4)
+        kinds, pairs = pd.factorize(
+            sequence[:-1] << 32 | sequence[1:], size_hint=len(sequence) // 4
+        )
         places = _winning_places(kinds)
         worthwhile = np.bincount(kinds[places], minlength=len(pairs)) >= LEAST_USES
         places = places[worthwhile[kinds[places]]]

@@ -92,7 +92,9 @@ def water_fill(sources: DataFrame, budget: float, most_epochs: float) -> DataFra
     while True:
         is_clamped = cap <= level * weight
         clamped, held, free_weight = sources.agg(
-            F.count_if(is_clamped), F.sum(F.when(is_clamped, cap)), F.sum(F.when(~is_clamped, weight))
+            F.count_if(is_clamped),
+            F.sum(F.when(is_clamped, cap)),
+            F.sum(F.when(~is_clamped, weight)),
         ).first()
         if clamped == clamped_before or not free_weight:
             return sources.withColumn("target", F.least(cap, level * weight))

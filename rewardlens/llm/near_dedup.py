@@ -61,7 +61,8 @@ def near_duplicates(
     """
     if not 0 < percent <= 100:
         raise ValueError("the similarity must be above 0 and at most 100 percent")
-    blocks = Blocks(ids_and_texts(docs, id_col, text_col).withColumn("text_hash", text_hash("text")))
+    texts = ids_and_texts(docs, id_col, text_col)
+    blocks = Blocks(texts.withColumn("text_hash", text_hash("text")))
     shards = blocks.shards
     repeats = find_repeats(blocks, lambda block: _shingle_sets(block, width)[0])
     described = blocks.apply_with(
@@ -109,8 +110,8 @@ class _Join:
         tiled = saved(self._tiled(members, ["area"]), split=F.count_if(F.col("tiles") > 1))
 
         # A quarter of each tile also visits a parent tile, which joins up a group of near copies.
-        tile, visits_parent = F.col("tile"), F.pmod(F.xxhash64("node", F.lit(1)), 4) == 0
-        cells = F.array_distinct(F.array(tile, F.when(visits_parent, F.floor(tile / 2)).otherwise(tile)))
+        parent = F.when(F.pmod(F.xxhash64("node", F.lit(1)), 4) == 0, F.shiftright("tile", 1))
+        cells = F.array_distinct(F.array_compact(F.array("tile", parent)))
         visits = tiled.rows.select("node", "area", F.explode(cells).alias("cell"))
         links = saved(self._links(visits.withColumn("known", F.col("node")))).rows
         if not tiled.seen["split"]:
@@ -130,13 +131,15 @@ class _Join:
         postings = self._postings()
         hubs = postings.groupBy("token").agg(F.min("node").alias("dst"), F.count("*").alias("n"))
         spokes = join_evenly(postings, hubs.where("n > 1"), ["token"])
-        edges = saved(spokes.select(F.col("node").alias("src"), "dst").where("src != dst").distinct())
-        return connected_components(edges.rows).toDF("node", "area")
+        edges = spokes.select(F.col("node").alias("src"), "dst").distinct()
+        return connected_components(edges).toDF("node", "area")
 
     def _tiled(self, members: DataFrame, keys: list[str]) -> DataFrame:
         """Deal each group's members into as many ``tiles`` as their weight needs."""
         members = saved(members).rows
-        tiles = members.groupBy(*keys).agg(F.ceil(F.sum("weight") / self._tile_shingles).alias("tiles"))
+        tiles = members.groupBy(*keys).agg(
+            F.ceil(F.sum("weight") / self._tile_shingles).alias("tiles")
+        )
         tile = F.pmod(F.xxhash64("node"), F.col("tiles"))
         return join_evenly(members, tiles, keys).withColumn("tile", tile)
 
@@ -148,8 +151,12 @@ class _Join:
         """
         members = saved(members).rows
         sizes = members.groupBy("area", "known").count()
-        largest = sizes.groupBy("area").agg(F.max(F.struct("count", "known"))["known"].alias("main"))
-        marked = join_evenly(members, largest, ["area"]).withColumn("stray", F.expr("known != main"))
+        largest = sizes.groupBy("area").agg(
+            F.max(F.struct("count", "known"))["known"].alias("main")
+        )
+        marked = join_evenly(members, largest, ["area"]).withColumn(
+            "stray", F.expr("known != main")
+        )
         tiled = self._tiled(marked, ["area", "stray"]).select(
             "node", "area", "known", "stray", F.struct("stray", "tile").alias("tile")
         )
@@ -186,8 +193,8 @@ def _link_cell(cell: pa.Table, percent: int) -> pa.Table:
     for member, component in enumerate(known):
         tree.unite(member, first_seen.setdefault(component, member))
     links = {known[member]: known[first] for member, first in enumerate(tree.components())}
-    pairs = np.array([pair for pair in links.items() if pair[0] != pair[1]], np.int64).reshape(-1, 2)
-    return pa.table({"src": pairs[:, 0], "dst": pairs[:, 1]})
+    src, dst = np.array(list(links.items())).T
+    return pa.table({"src": src, "dst": dst}).filter(src != dst)
 
 
 def _shingle_sets(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -212,14 +219,15 @@ def _describe(block: pa.Table, estimates: Estimates, width: int, percent: int) -
     shingles, offsets = _shingle_sets(block, width)
     counts, sizes = estimates.of(shingles), np.diff(offsets)
     shared_offsets = offsets_of(counts > 1)[offsets]
-    spare = np.diff(shared_offsets) - -(-percent * sizes // 100)
+    shared = np.diff(shared_offsets)
+    spare = shared - (percent * sizes + 99) // 100
     may_link = (sizes > 0) & (spare >= 0)
 
     digests, prefixes = [None] * len(block), [np.empty(0, np.uint64)]
     for row in np.flatnonzero(may_link):
         own = slice(offsets[row], offsets[row + 1])
         digests[row] = xxh3_128_digest(shingles[own])
-        singles = sizes[row] - (shared_offsets[row + 1] - shared_offsets[row])
+        singles = sizes[row] - shared[row]
         rarest = np.argsort(counts[own], kind="stable")[singles : singles + spare[row] + 1]
         prefixes.append(shingles[own][rarest])
 

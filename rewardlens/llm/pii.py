@@ -49,9 +49,10 @@ def train_tagger(
     words, labels = chains.words, np.zeros(len(chains.words.starts), np.int64)
     for row, spans, offset in zip(rows, marked, words.offsets):
         for span in spans:
-            start, end = (offset + len(row.text[: span[edge]].encode()) for edge in ("start", "end"))
-            first, stop = np.searchsorted(words.ends, start, "right"), np.searchsorted(words.starts, end)
-            labels[first:stop] = 2 * kinds.index(span["kind"]) + 1 + (np.arange(first, stop) > first)
+            start, end = (offset + len(row.text[: span[at]].encode()) for at in ("start", "end"))
+            first, stop = words.ends.searchsorted(start, "right"), words.starts.searchsorted(end)
+            continues = np.arange(first, stop) > first
+            labels[first:stop] = 2 * kinds.index(span["kind"]) + 1 + continues
     return crf.fit(chains, labels, kinds)
 
 
@@ -79,8 +80,10 @@ def find_personal_data(
                 text = texts[row].as_py()
                 base[row] = base_spans(text)
                 added = _new_spans(text, tagged.get(row, []), base[row])
-                spans[row] = sorted([*base[row], *added], key=lambda span: (places[span[0]], span[1]))
-            found = [pa.array(column, ARROW_SPANS) for column in (base, spans)]
+                spans[row] = sorted(
+                    [*base[row], *added], key=lambda span: (places[span[0]], span[1])
+                )
+            found = [pa.array(values, ARROW_SPANS) for values in (base, spans)]
             yield pa.record_batch([piece["doc_id"], *found], ["doc_id", "base", "spans"])
 
     texts = for_python(ids_and_texts(docs, id_col, text_col))

@@ -190,7 +190,7 @@ def _log_factorial(n: Column) -> Column:
 
 def _slack_needed(rule: Rule) -> Column:
     """By how many steps the rule must be loosened to let the document pass."""
-    exceeded = F.size(F.filter(F.lit(list(map(float, rule.cutoffs))), lambda c: F.expr(rule.signal) > c))
+    exceeded = sum((F.expr(rule.signal) > cutoff).cast("int") for cutoff in rule.cutoffs)
     return F.when(F.col("n_words") > 0, exceeded).otherwise(0)
 
 

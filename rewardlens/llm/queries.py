@@ -1,4 +1,4 @@
-"""The corpus operators on a folder of Parquet tables, with compact results that are easy to compare.
+"""The corpus operators on a folder of Parquet tables, with results that are easy to compare.
 
 Each takes a session and the folder that holds ``documents`` and, where needed, ``labels``. Long
 outputs such as texts and token ids are given as digests.
@@ -68,7 +68,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality counts and verdict, with cutoffs certified for its language."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_quality(docs, labels).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    return judge_quality(docs, labels).select(
+        "doc_id", *counts, "base_failed", "kept", "rejected_by"
+    )
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,5 +87,5 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that a mix of the corpus's own size, with at most three epochs, takes of each document."""
+    """The words taken of each document by a mix of the corpus's size, in at most three epochs."""
     return Mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS).allocation()

@@ -60,7 +60,7 @@ def uniformity(counts: Counter, sizes: list[int]) -> float:
 
 
 def runs(kinds: list[int]) -> float:
-    """The Wald-Wolfowitz test, for any number of classes, that there are not too few or many runs."""
+    """The Wald-Wolfowitz test, for any number of classes, of too few or too many runs."""
     n = len(kinds)
     squares, cubes = (sum(count**power for count in Counter(kinds).values()) for power in (2, 3))
     variance = (squares * (squares + n * (n + 1)) - 2 * n * cubes - n**3) / (n * n * max(n - 1, 1))

@@ -25,7 +25,9 @@ KINDS = ("assign", "access", "hex", "random")
 SHORTEST_TOKEN = 20
 
 _NAMES = "password|passwd|secret|token|api_?key"
-_ASSIGNMENT = re.compile(rf"""({_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+_ASSIGNMENT = re.compile(
+    rf"""({_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
+)
 _SHORTEST_VALUE = 12
 _KEYS = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
 _TOKEN = re.compile(f"[A-Za-z0-9+/_-]{{{SHORTEST_TOKEN},}}")
@@ -98,7 +100,8 @@ def _clearing_steps(tokens: DataFrame, rate: float) -> Column:
     stratum = Window.partitionBy("stratum")
     share = F.sum("n").over(stratum.orderBy(F.desc("steps"))) / F.sum("n").over(stratum)
     rejected = F.pow(2.0, -F.col("steps") / _STEPS_PER_HALVING) <= rate * share
-    limits = counts.withColumn("rejected", rejected).where("rejected").groupBy("stratum").min("steps")
+    tested = counts.withColumn("rejected", rejected)
+    limits = tested.where("rejected").groupBy("stratum").min("steps")
     entries = [F.lit(value) for row in limits.collect() for value in row]
     return F.create_map(*entries).cast("map<string, long>")
 

@@ -34,7 +34,9 @@ class SignatureTree:
         self._parents = list(range(len(sizes)))
         self.comparisons = 0
 
-        _, codes, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+        _, codes, counts = np.unique(
+            np.concatenate(tokens), return_inverse=True, return_counts=True
+        )
         is_shared = counts > 1
         bit_of = np.cumsum(is_shared) - 1
         leaves = []

@@ -53,11 +53,12 @@ class Blocks:
         self, notes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """The same, given also the rows of ``notes`` that name the block."""
-        return self._rows.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(work, schema)
+        both = self._rows.groupBy("block").cogroup(notes.groupBy("block"))
+        return both.applyInArrow(work, schema)
 
 
 def find_repeats(blocks: Blocks, items: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """Count the 64-bit hashes that ``items`` makes of each block; ``Estimates`` reads the result."""
+    """Count the 64-bit hashes that ``items`` makes of each block, for ``Estimates`` to read."""
     shards = blocks.shards
 
     def sketch_block(block: pa.Table) -> pa.Table:
@@ -124,6 +125,10 @@ def _merge_shard(parts: pa.Table) -> pa.Table:
         np.minimum(estimates, counters[cells], out=estimates)
     repeated = estimates > 1
     offsets = offsets_of(repeated)[offsets]
-    replies = parts.select(["block", "shard"]).append_column("keys", binary(keys[repeated], offsets))
-    replies = replies.append_column("counts", binary(estimates[repeated].astype(np.uint16), offsets))
-    return replies.filter(np.diff(offsets) > 0)
+    replies = {
+        "block": parts["block"],
+        "shard": parts["shard"],
+        "keys": binary(keys[repeated], offsets),
+        "counts": binary(estimates[repeated].astype(np.uint16), offsets),
+    }
+    return pa.table(replies).filter(np.diff(offsets) > 0)

@@ -72,7 +72,8 @@ def _claim_windows(block: pa.Table, repeats: pa.Table, width: int, buckets: int)
     block = _in_order(block)
     words = Words(block["text"])
     places = words.window_starts(width)
-    places = places[Estimates(repeats, buckets).of(window_hashes(words.hashes(), places, width)) > 1]
+    estimates = Estimates(repeats, buckets).of(window_hashes(words.hashes(), places, width))
+    places = places[estimates > 1]
 
     spaced, offsets = words.single_spaced()
     view, joined = memoryview(spaced), bytearray()
@@ -130,7 +131,9 @@ def _cut_windows(block: pa.Table, losses: pa.Table, width: int) -> pa.Table:
 
     spaced, offsets = words.single_spaced()
     lengths = np.diff(offsets)
-    kept = binary(spaced[np.repeat(~removed, lengths)], offsets_of(lengths * ~removed)[words.bounds])
+    kept = binary(
+        spaced[np.repeat(~removed, lengths)], offsets_of(lengths * ~removed)[words.bounds]
+    )
 
     # A range begins or ends wherever removal does, and at the edges of a document.
     joined = np.zeros(len(steps), bool)

@@ -55,8 +55,8 @@ class UrlModel:
     ):
         label = column(label_col).cast("boolean").cast("double")
         urls = labelled.where(label.isNotNull()).groupBy(text_of(url_col).alias("url"))
-        picked = urls.agg(F.max(label).alias("label")).orderBy(F.xxhash64("url")).limit(most_examples)
-        sample = saved(picked, share=F.zeroifnull(F.avg("label")))
+        shuffled = urls.agg(F.max(label).alias("label")).orderBy(F.xxhash64("url"))
+        sample = saved(shuffled.limit(most_examples), share=F.zeroifnull(F.avg("label")))
         examples, self._share = _with_parts(sample.rows), sample.seen["share"]
         self._records = [
             saved(self._record(examples, part)).rows for part in _SUFFIXES if 0 < self._share < 1
@@ -72,7 +72,8 @@ class UrlModel:
         return self._trees.transform(self._featured(urls)).select(*urls.columns, chance)
 
     def _record(self, examples: DataFrame, part: str) -> DataFrame:
-        tempered = (F.sum("label") + _PRIOR_EXAMPLES * self._share) / (F.count("*") + _PRIOR_EXAMPLES)
+        blocked = F.sum("label") + _PRIOR_EXAMPLES * self._share
+        tempered = blocked / (F.count("*") + _PRIOR_EXAMPLES)
         return examples.groupBy(_suffix(part).alias(f"{part}_suffix")).agg(
             tempered.alias(f"{part}_record"), F.count("*").alias(f"{part}_examples")
         )

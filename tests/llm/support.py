@@ -26,7 +26,9 @@ def corpus(spark: SparkSession, rows: list[tuple], more: str = "") -> DataFrame:
 def prose(seed: int, length: int) -> str:
     """Words that hardly ever repeat."""
     draw = random.Random(seed)
-    words = ("".join(draw.choices("abcdefghilmnoprstu", k=draw.randint(3, 7))) for _ in range(length))
+    words = (
+        "".join(draw.choices("abcdefghilmnoprstu", k=draw.randint(3, 7))) for _ in range(length)
+    )
     return " ".join(words)
 
 

@@ -2,7 +2,7 @@
 
 import json
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import combinations, groupby
 
 import numpy as np
@@ -32,14 +32,18 @@ def deliver(folder, name: str, rows: list[tuple]) -> None:
     pq.write_table(table, folder / name)
 
 
-@pytest.mark.parametrize("digest", [lambda text: F.sha2(text, 256), F.length], ids=["sound", "colliding"])
+@pytest.mark.parametrize(
+    "digest", [lambda text: F.sha2(text, 256), F.length], ids=["sound", "colliding"]
+)
 def test_copies_are_found_across_restarts_whatever_the_digest(spark, tmp_path, digest):
     inbox, state = tmp_path / "in box", tmp_path / "state"
     columns = ["doc_id", "keep_id", "group_size", "kept"]
     deliver(inbox, "a.parquet", [(5, "one"), (1, "two"), (2, "one"), (3, None), (4, "One")])
     first = Deduplicator(spark, inbox, state, digest=digest).catch_up().verdicts().select(columns)
     assert_same_rows(
-        first, [(5, 5, 2, True), (2, 5, 2, False), (1, 1, 1, True), (3, 3, 1, True), (4, 4, 1, True)]
+        first, [
+            (5, 5, 2, True), (2, 5, 2, False), (1, 1, 1, True), (3, 3, 1, True), (4, 4, 1, True)
+        ]
     )
 
     deliver(inbox, "b 100%.parquet", [(0, "one"), (9, "two"), (8, ""), (7, "one ")])
@@ -80,24 +84,35 @@ def test_the_sketch_never_underestimates_and_clears_most_single_items(spark):
         estimates = Estimates(repeats, shards).of(items(block)).astype(np.int64)
         return pa.table({"doc_id": np.repeat(block["doc_id"], 500), "estimate": estimates})
 
-    found = rows_of(blocks.apply_with(find_repeats(blocks, items), estimate, "doc_id long, estimate long"))
+    found = rows_of(
+        blocks.apply_with(find_repeats(blocks, items), estimate, "doc_id long, estimate long")
+    )
     assert all(estimate >= 2 for key, estimate in found if key % 30 < 10)
     assert np.mean([estimate > 1 for key, estimate in found if key % 30 >= 10]) < 0.01
 
 
 def without_passages(rows: list[tuple], width: int) -> list[tuple]:
     earliest, result = defaultdict(lambda: NEVER), []
-    windows = lambda words: [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+
+    def windows(words: list[str]) -> list[tuple]:
+        return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+
     for key, text in rows:
         for window in windows(words_of(text)):
             earliest[window] = min(earliest[window], NEVER if key is None else key)
     for key, text in rows:
         words = words_of(text)
-        late = [at for at, w in enumerate(windows(words)) if earliest[w] < (NEVER if key is None else key)]
+        late = [
+            at
+            for at, w in enumerate(windows(words))
+            if earliest[w] < (NEVER if key is None else key)
+        ]
         gone = sorted({at + step for at in late for step in range(width)})
         runs = [[at for _, at in run] for _, run in groupby(enumerate(gone), lambda p: p[1] - p[0])]
         kept = " ".join(np.delete(np.array(words, object), gone))
-        result.append((key, len(words), len(gone), kept, str([[run[0], run[-1] + 1] for run in runs])))
+        result.append(
+            (key, len(words), len(gone), kept, str([[run[0], run[-1] + 1] for run in runs]))
+        )
     return result
 
 
@@ -105,7 +120,10 @@ def without_passages(rows: list[tuple], width: int) -> list[tuple]:
 def test_repeated_passages_are_removed_as_by_brute_force(cluster_like, width):
     draw, passages = random.Random(1), [prose(seed, 11 + seed) for seed in range(6)]
     rows = [
-        (key, draw.choice(" \n\t").join(draw.choices([*passages, prose(key, 4), "a a a"], k=key % 5)))
+        (
+            key,
+            draw.choice(" \n\t").join(draw.choices([*passages, prose(key, 4), "a a a"], k=key % 5)),
+        )
         for key in range(100, 220)
     ]
     rows += [*odd_rows(), (None, passages[5]), (1, f"{prose(50, 20)} {prose(50, 20)}")]
@@ -117,11 +135,11 @@ def test_repeated_passages_are_removed_as_by_brute_force(cluster_like, width):
 def components_of(sets: list[set], percent: int = 80) -> list[set[int]]:
     groups = [{member} for member in range(len(sets))]
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        if one and groups[a] is not groups[b] and 100 * min(len(one), len(other)) >= percent * max(len(one), len(other)):
-            if 100 * len(one & other) >= percent * len(one | other):
-                groups[a] |= groups[b]
-                for member in groups[a]:
-                    groups[member] = groups[a]
+        common = len(one & other)
+        if common and 100 * common >= percent * (len(one) + len(other) - common):
+            groups[a] |= groups[b]
+            for member in groups[a]:
+                groups[member] = groups[a]
     return groups
 
 
@@ -129,7 +147,9 @@ def near_groups(rows: list[tuple]) -> list[tuple]:
     sets = []
     for _, text in rows:
         words = words_of((text or "").encode().lower().decode())
-        sets.append({hash(tuple(words[at : at + 5])) for at in range(max(len(words) - 4, 1)) if words})
+        sets.append(
+            {hash(tuple(words[at : at + 5])) for at in range(max(len(words) - 4, 1)) if words}
+        )
     return [
         (key, len(own), min({rows[m][0] for m in group} - {None}, default=None), len(group))
         for (key, _), own, group in zip(rows, sets, components_of(sets))
@@ -137,7 +157,10 @@ def near_groups(rows: list[tuple]) -> list[tuple]:
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=25), st.sampled_from([50, 80]))
+@given(
+    st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=25),
+    st.sampled_from([50, 80]),
+)
 def test_the_tree_finds_the_components_of_brute_force(sets, percent):
     tree = SignatureTree([len(own) for own in sets], [np.array(list(own)) for own in sets], percent)
     assert tree.components() == [min(group) for group in components_of(sets, percent)]
@@ -172,8 +195,7 @@ def test_near_copies_are_grouped_as_by_brute_force(spark, tile_shingles):
     rows = edited_copies() + odd_rows() + [(None, prose(905, 60))]
     found = near_duplicates(corpus(spark, rows), tile_shingles=tile_shingles)
     assert_same_rows(found.drop("kept", "text_hash"), near_groups(rows))
-    kept = Counter(key for key, in rows_of(found.where("kept AND doc_id < 900").select("doc_id")))
-    assert kept == Counter({group for key, _, group, _ in near_groups(rows) if group is not None and group < 900})
+    assert found.where("doc_id < 900 AND kept != (doc_id = component_id)").count() == 0
 
 
 def test_the_sample_is_grouped_as_by_brute_force(spark, sample):

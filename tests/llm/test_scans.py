@@ -49,7 +49,9 @@ def test_the_tagger_finds_held_out_spellings_that_patterns_miss(spark, tagger):
     held_out = [planted(seed) for seed in range(1000, 1300)]
     found = pii.find_personal_data(corpus(spark, list(enumerate(t for t, _ in held_out))), tagger)
     answers = dict(rows_of(found.select("doc_id", spans.spelled_out("spans"))))
-    assert np.mean([answers[key] == spelled(truth) for key, (_, truth) in enumerate(held_out)]) > 0.98
+    assert np.mean(
+        [answers[key] == spelled(truth) for key, (_, truth) in enumerate(held_out)]
+    ) > 0.98
     assert found.where(F.size("base") > 0).count() == 0
 
 
@@ -64,7 +66,9 @@ def test_odd_rows_have_no_personal_data_and_base_spans_stay(spark, tagger):
 
 def test_a_tagger_without_examples_adds_nothing(spark):
     untrained = pii.train_tagger(frame(spark, [], f"text string, spans {spans.SPANS}"))
-    assert pii.find_personal_data(corpus(spark, [(1, "555-010-2030")]), untrained).first().spans == []
+    assert pii.find_personal_data(
+        corpus(spark, [(1, "555-010-2030")]), untrained
+    ).first().spans == []
 
 
 def test_viterbi_and_marginals_agree_with_listing_every_path():
@@ -82,7 +86,11 @@ def test_viterbi_and_marginals_agree_with_listing_every_path():
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from([*"a@._-+ 1(", "25", "256", "007", "1.1.", "b.c"]), max_size=40).map("".join))
+@given(
+    st.lists(
+        st.sampled_from([*"a@._-+ 1(", "25", "256", "007", "1.1.", "b.c"]), max_size=40
+    ).map("".join)
+)
 def test_the_linear_scans_find_what_the_plain_patterns_do(text):
     emails = re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)
     addresses = re.finditer(r"[0-9]+(\.[0-9]+){3}", text)
@@ -121,12 +129,18 @@ def test_patterns_find_secrets_in_order(spark):
 
 
 def test_random_keys_are_reported_and_orderly_tokens_cleared(spark):
-    alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789ABCDEF"]
+    alphabets = [
+        string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789ABCDEF"
+    ]
     keys = [key_of(seed, alphabets[seed % 3], 24 + seed % 40) for seed in range(300)]
     orderly = [prose(seed, 7).replace(" ", "-_/"[seed % 3]) for seed in range(200)]
-    orderly += ["a1" * 15, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "AbstractSingletonProxyFactoryBean", "x" * 30]
+    orderly += [
+        "a1" * 15, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "AbstractSingletonProxyFactoryBean", "x" * 30
+    ]
     docs = corpus(spark, [(key, f"see {token}.") for key, token in enumerate(keys + orderly)])
-    found = dict(rows_of(secret_scan.find_secrets(docs).select("doc_id", spans.spelled_out("spans"))))
+    found = dict(
+        rows_of(secret_scan.find_secrets(docs).select("doc_id", spans.spelled_out("spans")))
+    )
     assert np.mean([found[at] == f"random:4:{4 + len(key)}" for at, key in enumerate(keys)]) > 0.98
     assert np.mean([found[at] != "" for at in range(len(keys), len(found))]) < 0.02
 
@@ -134,7 +148,9 @@ def test_random_keys_are_reported_and_orderly_tokens_cleared(spark):
 @pytest.mark.parametrize("encoding", randomness.ENCODINGS)
 def test_p_values_of_random_tokens_are_seldom_small(encoding):
     alphabet = "".join(randomness.ENCODINGS[encoding])
-    values = np.array([randomness.p_value(key_of(seed, alphabet), encoding) for seed in range(2000)])
+    values = np.array(
+        [randomness.p_value(key_of(seed, alphabet), encoding) for seed in range(2000)]
+    )
     assert np.mean(values < 0.01) < 0.025
     assert 0.4 < np.mean(values < 0.5) < 0.6
 
@@ -147,7 +163,8 @@ def test_chi_squared_tails_match_the_printed_table(statistic, degrees):
 def made_up_url(seed: int) -> tuple[str, bool]:
     name, blocked = prose(seed, 2), seed % 4 == 0
     if not blocked:
-        return f"https://www.{name.replace(' ', '')}.{'org' if seed % 3 else 'com'}/en/{seed % 50}", False
+        host = f"www.{name.replace(' ', '')}.{'org' if seed % 3 else 'com'}"
+        return f"https://{host}/en/{seed % 50}", False
     if seed % 8:
         return f"http://{name.replace(' ', '-')}{seed}.com/a/b/c?id={seed}&x=1&y=2", True
     return f"https://www.{name.replace(' ', '')}.top/en/{seed % 50}", True
@@ -158,14 +175,25 @@ def test_the_trees_judge_held_out_urls(spark):
     model = UrlModel(frame(spark, labelled, "url string, blocked boolean"), trees=4)
     held_out = [(seed, *made_up_url(seed)) for seed in range(1000, 1400)]
     pages = corpus(spark, [row[:2] for row in held_out] + odd_rows())
-    verdicts = dict(rows_of(judge_urls(pages, [], model, id_col="doc_id", url_col="text").select("page_id", "verdict")))
+    verdicts = dict(
+        rows_of(
+            judge_urls(
+                pages, [], model, id_col="doc_id", url_col="text"
+            ).select("page_id", "verdict")
+        )
+    )
     assert np.mean([(verdicts[key] == BLOCK) == blocked for key, _, blocked in held_out]) > 0.97
     assert {verdicts[key] for key, _ in odd_rows()} <= {ALLOW, BLOCK}
     assert judge_urls(pages.limit(0), [], model, id_col="doc_id", url_col="text").count() == 0
 
 
 def test_the_longest_fitting_rule_decides(spark):
-    rules = [Rule(BLOCK, "net"), Rule(ALLOW, "a.net", "/en/"), Rule(ALLOW, "org", "/x"), Rule(BLOCK, "org", "/x")]
+    rules = [
+        Rule(BLOCK, "net"),
+        Rule(ALLOW, "a.net", "/en/"),
+        Rule(ALLOW, "org", "/x"),
+        Rule(BLOCK, "org", "/x"),
+    ]
     cases = [
         ("http://B.A.Net/en/1?q#f", "b.a.net", "/en/1", "a.net/en/", ALLOW),
         ("http://ba.net/en/", "ba.net", "/en/", "net/", BLOCK),
@@ -177,7 +205,11 @@ def test_the_longest_fitting_rule_decides(spark):
         (None, "", "", None, ALLOW),
         (None, "", "", None, ALLOW),
     ]
-    pages = frame(spark, [(None, case[0], "x", "y") for case in cases], "page_id long, url string, host string, features string")
+    pages = frame(
+        spark,
+        [(None, case[0], "x", "y") for case in cases],
+        "page_id long, url string, host string, features string",
+    )
     untrained = UrlModel(frame(spark, [], "url string, blocked boolean"))
     judged = judge_urls(pages, rules, untrained).drop("page_id", "block_chance")
     assert_same_rows(judged, [case[1:] for case in cases])

@@ -23,17 +23,24 @@ def counts_of(text: str | None) -> tuple:
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
-    repeated = len({at + k for at, window in enumerate(windows) if times[window] > 1 for k in range(3)})
+    repeated = len(
+        {at + k for at, window in enumerate(windows) if times[window] > 1 for k in range(3)}
+    )
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 2 * repeated > len(words)
-    return len(words), sum(map(len, words)), repeated, symbols, len(lines), len(lines) - len(set(lines)), failed
+    of_lines = len(lines), len(lines) - len(set(lines))
+    return len(words), sum(map(len, words)), repeated, symbols, *of_lines, failed
 
 
 def test_quality_counts_match_brute_force(spark):
     draw = random.Random(3)
     parts = ["a ", "b ", "é😀 ", "c\n", "\n", "#|", "\r\n", "\t", "\u00a0"]
     rows = [(key, "".join(draw.choices(parts, k=key % 130))) for key in range(260)] + odd_rows()
-    rows += [(500, f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"), (501, prose(1, 49)), (502, prose(1, 50))]
+    rows += [
+        (500, f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"),
+        (501, prose(1, 49)),
+        (502, prose(1, 50)),
+    ]
     measured = quality.measure(corpus(spark, rows), stratum_col="key").drop("text_hash", "stratum")
     assert_same_rows(measured, [(key, *counts_of(text)) for key, text in rows])
     assert not re.search("Python|Arrow|Pandas|Exchange", first_plan(measured))
@@ -64,14 +71,20 @@ def test_cutoffs_follow_each_stratum_and_need_enough_labels(spark):
 
 def test_the_strictest_filter_that_the_binomial_bound_allows_is_certified(spark):
     needs = {"clean": [0] * 100, "few": [0] * 70, "noisy": [0] * 380 + [1] * 14 + [2] * 6}
-    holdout = frame(spark, [(name, n) for name, own in needs.items() for n in own], "stratum string, needs int")
+    holdout = frame(
+        spark, [(name, n) for name, own in needs.items() for n in own], "stratum string, needs int"
+    )
     assert_same_rows(quality.certify(holdout, 3, 0.05, 0.95), [("clean", 0), ("noisy", 1)])
 
 
 def test_the_binomial_tail_is_exact(spark):
     cases = [(0, 10), (1, 30), (7, 400), (40, 1000)]
-    tails = frame(spark, cases, "k long, n long").select(quality.binomial_tail(F.col("k"), F.col("n"), 0.05))
-    exact = [sum(math.comb(n, j) * 0.05**j * 0.95 ** (n - j) for j in range(k + 1)) for k, n in cases]
+    tails = frame(spark, cases, "k long, n long").select(
+        quality.binomial_tail(F.col("k"), F.col("n"), 0.05)
+    )
+    exact = [
+        sum(math.comb(n, j) * 0.05**j * 0.95 ** (n - j) for j in range(k + 1)) for k, n in cases
+    ]
     assert [tail for tail, in rows_of(tails)] == pytest.approx(exact, rel=1e-9)
 
 
@@ -89,7 +102,10 @@ def test_excess_weight_is_shared_out_until_no_source_is_above_its_cap(cluster_li
     targets = [("B", 700, 1.0, 610 / 3), ("a", 40, 2.0, 120.0), ("b", 90, 3.0, 270.0)]
     assert_same_rows(mix.sources(), [*targets, ("é", 0, 1.0, 0.0), (None, 170, 2.0, 1220 / 3)])
     taken = mix.allocation().groupBy("source").agg(F.sum("taken"), F.min("copies"), F.max("copies"))
-    assert_same_rows(taken, [("B", 200, 0, 1), ("a", 120, 3, 3), ("b", 270, 3, 3), ("é", 0, 0, 0), (None, 410, 2, 3)])
+    assert_same_rows(
+        taken,
+        [("B", 200, 0, 1), ("a", 120, 3, 3), ("b", 270, 3, 3), ("é", 0, 0, 0), (None, 410, 2, 3)],
+    )
     assert not re.search("Python|Arrow|Pandas", first_plan(mix.documents()))
 
 
@@ -98,7 +114,9 @@ def test_the_mixed_corpus_follows_the_allocation_however_rows_are_laid_out(spark
     docs = corpus(spark, rows + [(key, text, None) for key, text in odd_rows()], "source string")
     weights = {"s0": 1, "s1": 5, None: 2}
     copies = defaultdict(int)
-    for key, count in rows_of(Mix(docs, weights, share=0.3).allocation().select("doc_id", "copies")):
+    for key, count in rows_of(
+        Mix(docs, weights, share=0.3).allocation().select("doc_id", "copies")
+    ):
         copies[key] += count
     mixed = Mix(docs.repartition(5), weights, share=0.3).documents()
     assert mixed.columns == docs.columns
@@ -122,8 +140,14 @@ def run_stages(spark, docs, folder) -> dict[str, list]:
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
-    rows = [(1, prose(1, 200)), (2, prose(1, 200)), (3, prose(1, 199)), (4, "too short"), *odd_rows()]
-    docs = corpus(spark, [(*row, None, None, None) for row in rows], "lang string, source string, n_chars long")
+    rows = [
+        (1, prose(1, 200)), (2, prose(1, 200)), (3, prose(1, 199)), (4, "too short"), *odd_rows()
+    ]
+    docs = corpus(
+        spark,
+        [(*row, None, None, None) for row in rows],
+        "lang string, source string, n_chars long",
+    )
     kept = run_stages(spark, docs, sample)
     assert kept["quality"] == ["1", "2", "3", "903", "905", "905", "905", "None"]
     assert kept["exact_dedup"] == ["2", "3", "903", "905", "905", "None"]
@@ -131,7 +155,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
 
 
 def test_an_empty_corpus_stays_empty(spark, sample):
-    assert not any(run_stages(spark, read_table(spark, sample, "documents").limit(0), sample).values())
+    assert not any(
+        run_stages(spark, read_table(spark, sample, "documents").limit(0), sample).values()
+    )
 
 
 def test_the_pipeline_encodes_good_documents_only(spark, sample):
