@@ -55,6 +55,14 @@ def binary(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def as_text(values: pa.Array) -> pa.StringArray:
+    """A binary column as text, with U+FFFD for bytes that are not UTF-8."""
+    try:
+        return values.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([value.decode(errors="replace") for value in values.to_pylist()])
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """A list column with a row for each run of the values."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from rewardlens.functions.text import column
-from rewardlens.llm.arrays import binary, flat, lists, offsets_of, pieces, ranges
+from rewardlens.llm.arrays import as_text, binary, flat, lists, offsets_of, pieces, ranges
 from rewardlens.llm.corpus import for_python, ids_and_texts
 from rewardlens.llm.vocabulary import ChunkCache, share_tokenizer
 
 # How byte-level tokenizers split a text into the words that are merged separately.
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_SPLIT = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 # Beyond the Latin, Greek and Cyrillic blocks, what is a letter depends on the Unicode version.
 _UNSETTLED = regex.compile("[^\u0000-ԯ]")
 _GAP = -1
@@ -157,7 +159,9 @@ class Codec:
         self._added = pa.array(list(added), pa.string())
         self._added_ids = np.array(list(added.values()), np.int64)
         longest_first = sorted(added, key=len, reverse=True)
-        self._find_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._find_added = regex.compile(
+            f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})"
+        )
         self._library_splitter = ByteLevel(add_prefix_space=False)
         self._cache = ChunkCache(self._encode_chunks)
 
@@ -177,11 +181,10 @@ class Codec:
         unknown = len(self._spellings) - 1
         numbers = ids.flatten().fill_null(unknown).to_numpy()
         data, offsets = flat(self._spellings.take(np.minimum(numbers.view(np.uint32), unknown)))
-        texts = binary(data, offsets[offsets_of(ids.value_lengths().to_numpy())])
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+        return as_text(binary(data, offsets[offsets_of(ids.value_lengths().to_numpy())]))
 
-    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
-        split = pa.array(map(self._split, chunks), pa.list_(pa.string()), size=len(chunks))
+    def _encode_chunks(self, chunks: pa.StringArray) -> pa.ListArray:
+        split = pa.array(list(map(self._split, chunks.to_pylist())), pa.list_(pa.string()))
         data, offsets = flat(split.values)
         symbols, lengths = self._byte_ids[data], np.diff(offsets)
 

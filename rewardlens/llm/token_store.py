@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rewardlens.llm.arrays import binary, lists, offsets_of, pieces
+from rewardlens.llm.arrays import as_text, binary, flat, lists, offsets_of, pieces
 from rewardlens.llm.corpus import for_python, ids_and_texts
 from rewardlens.llm.grammar import Grammar, compress
-from rewardlens.llm.vocabulary import ChunkCache, share_tokenizer
+from rewardlens.llm.vocabulary import ChunkCache, share_tokenizer, word_ends
 from rewardlens.sources import folders
 
 SHARD_TOKENS = 1 << 18
 
+_CHUNKS_PER_CALL = 256
 _SHARDS = (
     "part int, start_in_part long, n_tokens long, first_id long, last_id long, "
     "doc_ids array<long>, lengths array<long>, grammar binary"
@@ -80,8 +81,9 @@ def read_tokens(
     shards = _table(spark, path, "shards", _SHARDS)
     if between:
         shards = shards.where((F.col("last_id") >= between[0]) & (F.col("first_id") <= between[1]))
-    placed = shards.join(F.broadcast(_table(spark, path, "index", _INDEX)), "part").select(
-        (F.col("part_start") + F.col("start_in_part")).alias("start"), "doc_ids", "lengths", "grammar"
+    index = F.broadcast(_table(spark, path, "index", _INDEX))
+    placed = shards.join(index, "part").selectExpr(
+        "part_start + start_in_part AS start", "doc_ids", "lengths", "grammar"
     )
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,13 +153,21 @@ def _encoder(definition: str) -> ChunkCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_chunks(chunks: list[str]) -> pa.ListArray:
-        ids = [
-            encoding.ids
-            for at in range(0, len(chunks), 1024)
-            for encoding in tokenizer.encode_batch_fast(chunks[at : at + 1024], False, False)
-        ]
-        return pa.array(ids, pa.list_(pa.int32()))
+    # The bytes that each id stands for: one per character, except in an added token.
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {n: len(t.content.encode()) for n, t in tokenizer.get_added_tokens_decoder().items()}
+    token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+    def encode_chunks(chunks: pa.StringArray) -> pa.ListArray:
+        # A call per chunk is slow, so chunks go in together where the library parts them anyway.
+        data, offsets = flat(chunks)
+        apart = ~word_ends(data)[offsets]
+        apart[::_CHUNKS_PER_CALL] = True
+        texts = as_text(binary(data, offsets[apart])).to_pylist()
+        encodings = (
+            tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts
+        )
+        ids = np.concatenate([np.array(encoding.ids, np.int32) for (encoding,) in encodings])
+        return lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets))
 
     return ChunkCache(encode_chunks)

@@ -11,11 +11,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from rewardlens.llm.arrays import SPACE, binary, flat, is_space, lists, offsets_of
+from rewardlens.llm.arrays import SPACE, as_text, binary, flat, is_space, lists, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CACHED_CHUNKS = 500_000
 
+_ADDED_TOKEN_OPTIONS = ("lstrip", "rstrip", "single_word")
 # The last but one byte of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0xC2, 0x9A, 0x80, 0x81]
 
@@ -34,6 +35,7 @@ def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
 
 def _is_plain_byte_level(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    added = definition["added_tokens"]
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         model["type"] == "BPE"
@@ -42,10 +44,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or token["content"].split()[1:]
-            for token in definition["added_tokens"]
-        )
+        and not any(token[option] for token in added for option in _ADDED_TOKEN_OPTIONS)
+        and all(token["content"].split() == [token["content"]] for token in added)
     )
 
 
@@ -56,7 +56,7 @@ class ChunkCache:
     the white space after it, so the chunks' ids add up to exactly the ids of the whole text.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], pa.ListArray]):
+    def __init__(self, encode_chunks: Callable[[pa.StringArray], pa.ListArray]):
         self._encode_chunks = encode_chunks
         self._chunks = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
@@ -65,7 +65,9 @@ class ChunkCache:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         data, offsets = flat(texts)
-        cuts = _chunk_offsets(data, offsets)
+        is_cut = word_ends(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         chunks = binary(data, cuts).dictionary_encode()
         places = self._look_up(chunks.dictionary)
         ids = self._ids.take(places[chunks.indices.to_numpy()])
@@ -81,7 +83,7 @@ class ChunkCache:
         new = chunks.filter(places < 0)
         if len(new):
             places[places < 0] = len(self._chunks) + np.arange(len(new))
-            ids = self._encode_chunks([chunk.decode(errors="replace") for chunk in new.to_pylist()])
+            ids = self._encode_chunks(as_text(new))
             self._chunks = pa.concat_arrays([self._chunks, new])
             self._ids = pa.concat_arrays([self._ids, ids])
             self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int64)])
@@ -97,12 +99,11 @@ class ChunkCache:
             self._uses = self._uses[kept]
 
 
-def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut between rows, and before white space that follows something other than white space."""
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """Marks the offsets at which white space follows something that is surely not white space."""
     spaces = np.flatnonzero(is_space(data)[2:]) + 2
     last = data[spaces - 1]
     may_be_wide_space = (last >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(last > SPACE) & ~may_be_wide_space]] = True
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[spaces[(last > SPACE) & ~may_be_wide_space]] = True
+    return is_end

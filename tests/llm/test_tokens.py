@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rewardlens.llm import bpe, queries, vocabulary
+from rewardlens.llm import bpe, queries, token_store, vocabulary
 from rewardlens.llm.grammar import Grammar, compress
 from rewardlens.llm.token_store import read_tokens, write_tokens
 from tests.llm.support import TOKENIZER, corpus, odd_rows, prose
@@ -23,7 +23,10 @@ from tests.support.session import frame
 
 LIBRARY = Tokenizer.from_file(TOKENIZER)
 CODEC = bpe.Codec(Path(TOKENIZER).read_text())
-AWKWARD = [*" \n\t\r\x1c\x85\u00a0\u1680\u2003\u2028\u205f\u3000'saé1²東😀.", "<|endoftext|>", "'ll", "<|"]
+STORE_ENCODER = token_store._encoder(Path(TOKENIZER).read_text())
+AWKWARD = [
+    *" \n\t\r\x1c\x85\u00a0\u1680\u2003\u2028\u205f\u3000'saé1²東😀.", "<|endoftext|>", "'ll", "<|"
+]
 
 
 def ids_of(text: str | None) -> list[int]:
@@ -36,6 +39,7 @@ def test_any_text_is_encoded_as_the_library_does_and_decodes_to_itself(texts):
     ids = CODEC.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [ids_of(text) for text in texts]
     assert CODEC.decode(ids).to_pylist() == texts
+    assert STORE_ENCODER.encode(pa.array(texts, pa.string())).equals(ids)
 
 
 def test_characters_of_all_scripts_are_split_as_the_library_does():
@@ -66,19 +70,27 @@ def test_odd_rows_are_encoded_and_decoded(spark):
 
 def test_broken_ids_decode_as_far_as_they_can(spark):
     half = ids_of("😀")[:1]
-    rows = frame(spark, [(1, None), (2, [64, None, -1, 10**6, 65]), (3, half)], "doc_id long, ids array<int>")
+    rows = frame(
+        spark, [(1, None), (2, [64, None, -1, 10**6, 65]), (3, half)], "doc_id long, ids array<int>"
+    )
     assert rows_of(bpe.decode(rows)) == [(1, ""), (2, "ab"), (3, LIBRARY.decode(half))]
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark, tmp_path):
     path = tmp_path / "lower.json"
-    path.write_text(json.dumps(json.loads(LIBRARY.to_str()) | {"normalizer": {"type": "Lowercase"}}))
+    path.write_text(
+        json.dumps(json.loads(LIBRARY.to_str()) | {"normalizer": {"type": "Lowercase"}})
+    )
     with pytest.raises(ValueError, match="byte-level"):
         bpe.encode(corpus(spark, []), str(path))
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 70_000]), max_size=400), st.integers(0, 400), st.integers(0, 400))
+@given(
+    st.lists(st.sampled_from([0, 1, 70_000]), max_size=400),
+    st.integers(0, 400),
+    st.integers(0, 400),
+)
 def test_any_stretch_of_a_stored_grammar_expands_to_its_ids(ids, start, stop):
     grammar = Grammar.from_bytes(compress(np.array(ids, np.int32)).to_bytes())
     assert grammar.expand().tolist() == ids
@@ -115,7 +127,9 @@ def test_the_digests_are_those_of_the_librarys_ids(spark, sample):
     for doc in docs:
         ids = ids_of(doc["text"])
         spelled = (",".join(map(str, ids)), LIBRARY.decode(ids, skip_special_tokens=False))
-        trips.append((doc["doc_id"], len(ids), *(hashlib.sha256(s.encode()).hexdigest() for s in spelled)))
+        trips.append(
+            (doc["doc_id"], len(ids), *(hashlib.sha256(s.encode()).hexdigest() for s in spelled))
+        )
         stored.append((doc["doc_id"], start, len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4"))))
         start += len(ids) + 1
     assert_same_rows(queries.bpe_round_trip(spark, sample), trips)
