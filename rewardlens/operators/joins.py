@@ -68,6 +68,9 @@ def lookup_all(
     left, that of ``spread_by``), so copies stay together. ``counted`` may give the left keys from
     a plan that is cheaper than ``rows``; it affects only the balance.
     """
+    if _is_broadcast(table):
+        # The left rows are not shuffled then, so no key's rows are gathered in one task.
+        return lookup(rows, table, keys, spread_by=spread_by)
     keys = list(keys)
     table = table.where(all_of(F.isnotnull(key) for key in keys))
     table = table.withColumn("_hash", F.hash(*map(column, table.columns)))
@@ -92,6 +95,12 @@ def lookup_all(
     return matched.drop("_high", "_wide", "_visit", "_dealt")
 
 
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether the table passes Spark's own size check for a broadcast."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _grids(left: DataFrame, right: DataFrame, keys: list[str], pairs_per_salt: int) -> DataFrame:
     """The crowded keys, each with a grid ``_high`` stripes by ``_wide``, its cells near square."""
     sides = left.select(*keys, F.lit(None).cast("int").alias("_hash")).union(
