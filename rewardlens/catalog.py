@@ -20,6 +20,7 @@ from rewardlens.plans import (
     network,
     performance,
     profiling,
+    reconciliation,
     verdicts,
 )
 from rewardlens.plans.steps import cleaning, findings, joining, values
@@ -54,7 +55,7 @@ TOPICS = {
     "Data quality": _reports_in(feed, quarantine, profiling, integrity),
     "Histories": _reports_in(histories),
     "Programme performance": _reports_in(performance, reach),
-    "Monitoring and upkeep": _reports_in(monitoring, archive),
+    "Monitoring and upkeep": _reports_in(monitoring, reconciliation, archive),
     "Abuse and the network of people": _reports_in(fraud, network, review_queue),
     "Models": _reports_in(outcomes, segments, forecast, anomalies),
     "Single steps of the audit": _reports_in(cleaning, joining, values, findings),

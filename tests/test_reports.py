@@ -14,7 +14,7 @@ STATED = [name for name, report in REPORTS.items() if plain_sql(report)]
 STEPS = TOPICS["Single steps of the audit"]
 WHOLE_REPORTS = [name for name in STATED if name not in STEPS]
 
-# These are approximate, leave their ids open or combine others, and have tests of their own.
+# These are approximate, leave their ids open or take many steps, and have tests of their own.
 UNSTATED = {
     "audit_report",
     "audited_rows",
@@ -23,6 +23,7 @@ UNSTATED = {
     "approx_grant_delay_quantiles",
     "approx_programme_reach",
     "reward_review_queue",
+    "unclaimed_payment_matches",
     *TOPICS["Models"],
 }
 

@@ -1,5 +1,7 @@
-"""Reports on a few made-up rows each, with the expected results worked out by hand."""
+"""Reports on a few made-up rows each, with results worked out by hand or by brute force."""
 
+import random
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -9,6 +11,7 @@ from rewardlens.jobs.archive import ACTIVE, ARCHIVE, ReferralStores
 from rewardlens.jobs.review_queue import reward_review_queue
 from rewardlens.plans import fraud, histories, monitoring, performance, profiling, verdicts
 from rewardlens.plans.audit import audited_rows
+from rewardlens.plans.reconciliation import unclaimed_payment_matches
 from rewardlens.programme import PERIOD_CLOSE
 from rewardlens.sources.schemas import SPECS
 from rewardlens.sources.stored import BatchTable
@@ -230,3 +233,42 @@ def test_both_stores_together_give_the_whole_audit_after_a_stop(spark, tmp_path,
     )
     assert stores.contents().where(F.col("store") == ARCHIVE).count() > 0
     assert_same_rows(active.union(archived), ask(mess, "FROM report"))
+
+
+def test_unclaimed_payments_go_to_the_closest_referrals_first(spark):
+    draw = random.Random(5)
+
+    def day() -> datetime:
+        return datetime(2024, 5, draw.randint(1, 25))
+
+    seekers = {f"r{n:02}": (draw.choice("ab"), day(), day()) for n in range(30)}
+    free = {f"t{n:02}": (draw.choice("ab"), day()) for n in range(24)}
+    pairs = sorted(
+        (end - at, key, paid, at)
+        for key, (club, start, end) in seekers.items()
+        for paid, (place, at) in free.items()
+        if club == place and start < at <= end
+    )
+    chosen = {}
+    for _, key, paid, at in pairs:
+        if key not in chosen and (paid, at) not in chosen.values():
+            chosen[key] = (paid, at)
+
+    rows = [
+        referral(key, str(start), updated_at=str(end), referrer_id=club, transaction_id=None)
+        for key, (club, start, end) in seekers.items()
+    ]
+    payments = [
+        payment(key, str(at), transaction_location=club) for key, (club, at) in free.items()
+    ]
+    source = tables(
+        spark,
+        user_referrals=[*rows, referral("claimed")],
+        user_logs=[member(club, club=club) for club in "ab"],
+        paid_transactions=[
+            *payments * 2, payment("claimed", "2024-05-12", transaction_location="a")
+        ],
+    )
+    counts = Counter(key for _, key, _, _ in pairs)
+    expected = [(key, counts[key], *chosen.get(key, (None, None))) for key in seekers]
+    assert_same_rows(unclaimed_payment_matches(spark, source), expected)
