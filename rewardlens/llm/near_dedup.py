@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -46,13 +46,16 @@ def near_duplicates(
     width: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
     tile_shingles: int = TILE_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Each row's ``n_shingles``, and the ``component_id`` and ``group_size`` of its linked group.
 
     A document's set has its distinct runs of ``width`` words with A-Z in lower case, as 64-bit
     hashes; a shorter text is one shingle. Two sets link if their intersection is at least
     ``percent`` of their union. The component id is the smallest id that links can reach, and the
-    row that has it is ``kept``.
+    row that has it is ``kept``. ``count_links`` adds ``n_links``, the number of other rows that a
+    row links with directly. That takes a comparison per link between different sets, so its cost
+    grows with the square of a group of near copies.
 
     Null and empty texts have no shingles and link with nothing. Texts of any length are compared
     whole. Rows that share an id are separate documents, told apart by ``text_hash``; repeated rows
@@ -70,10 +73,14 @@ def near_duplicates(
     )
     rows = saved(described.withColumn("node", F.monotonically_increasing_id())).rows
 
-    distinct = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("node").alias("node"))
-    distinct = saved(distinct).rows
-    labels = _Join(rows, distinct.select("node"), percent, tile_shingles).components()
-    groups = lookup(distinct, labels, ["node"]).select("digest", _label().alias("group"))
+    equal = rows.where("digest IS NOT NULL").groupBy("digest")
+    distinct = saved(equal.agg(F.min("node").alias("node"), F.count("*").alias("copies"))).rows
+    join = _Join(rows, distinct.select("node"), percent, tile_shingles)
+    groups = lookup(distinct, join.components(), ["node"]).withColumn("group", _label())
+    if count_links:
+        groups = lookup(groups, join.partners(distinct.select("node", "copies")), ["node"])
+        groups = groups.withColumn("n_links", F.zeroifnull("partners") + F.col("copies") - 1)
+    groups = groups.drop("node", "copies", "component", "partners")
 
     members = rows.select("doc_id", "text_hash", "size", "digest", "node")
     members = lookup(members, groups, ["digest"], spread_by=["node"])
@@ -90,6 +97,7 @@ def near_duplicates(
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (first == place).alias("kept"),
         "text_hash",
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
     )
 
 
@@ -102,12 +110,12 @@ class _Join:
         weight = F.greatest("size", F.lit(tile_shingles // 1000)).alias("weight")
         prefixes = rows.where("prefix IS NOT NULL").select("node", weight, "prefix")
         self._prefixes = join_evenly(prefixes, nodes, ["node"], "semi")
+        members = join_evenly(self._neighbourhoods(), self._prefixes.drop("prefix"), ["node"])
+        self._members = saved(members).rows
 
     def components(self) -> DataFrame:
         """The ``component`` of every ``node`` that is linked to another."""
-        weights = self._prefixes.drop("prefix")
-        members = join_evenly(self._neighbourhoods(), weights, ["node"])
-        tiled = saved(self._tiled(members, ["area"]), split=F.count_if(F.col("tiles") > 1))
+        tiled = saved(self._tiled(self._members, ["area"]), split=F.count_if(F.col("tiles") > 1))
 
         # A quarter of each tile also visits a parent tile, which joins up a group of near copies.
         parent = F.when(F.pmod(F.xxhash64("node", F.lit(1)), 4) == 0, F.shiftright("tile", 1))
@@ -123,6 +131,15 @@ class _Join:
         late = saved(self._links(self._meetings(apart)), links=F.count("*"))
         return connected_components(stack([links, late.rows])) if late.seen["links"] else labels
 
+    def partners(self, copies: DataFrame) -> DataFrame:
+        """For each linked ``node``, the total ``copies`` of the nodes that it links with."""
+        percent = self._percent
+        visits = self._meetings(self._members.withColumn("known", F.col("node")))
+        counts = self._cells(join_evenly(visits, copies, ["node"])).applyInArrow(
+            lambda cell: _count_in_cell(cell, percent), "node long, partners long"
+        )
+        return counts.groupBy("node").agg(F.sum("partners").alias("partners"))
+
     def _postings(self) -> DataFrame:
         return self._prefixes.select("node", F.explode("prefix").alias("token"))
 
@@ -136,7 +153,6 @@ class _Join:
 
     def _tiled(self, members: DataFrame, keys: list[str]) -> DataFrame:
         """Deal each group's members into as many ``tiles`` as their weight needs."""
-        members = saved(members).rows
         tiles = members.groupBy(*keys).agg(
             F.ceil(F.sum("weight") / self._tile_shingles).alias("tiles")
         )
@@ -157,7 +173,7 @@ class _Join:
         marked = join_evenly(members, largest, ["area"]).withColumn(
             "stray", F.expr("known != main")
         )
-        tiled = self._tiled(marked, ["area", "stray"]).select(
+        tiled = self._tiled(saved(marked).rows, ["area", "stray"]).select(
             "node", "area", "known", "stray", F.struct("stray", "tile").alias("tile")
         )
         postings = saved(join_evenly(self._postings(), tiled, ["node"])).rows
@@ -171,25 +187,45 @@ class _Join:
                 join_evenly(postings.where("NOT stray"), tiles.where("other.stray"), ["token"]),
             ]
         )
-        cell = F.struct(F.least("tile", "other"), F.greatest("tile", "other")).alias("cell")
-        return visits.select("node", "area", "known", cell).distinct()
+        ends = F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
+        cell = F.struct(*ends).alias("cell")
+        return visits.select("node", "area", "known", "tile", cell).distinct()
+
+    def _cells(self, visits: DataFrame) -> GroupedData:
+        return join_evenly(visits, self._sets, ["node"]).groupBy("area", "cell")
 
     def _links(self, visits: DataFrame) -> DataFrame:
         """Run a tree on each ``cell`` of each ``area``; the links come as ``src`` and ``dst``."""
         percent = self._percent
-        cells = join_evenly(visits, self._sets, ["node"]).groupBy("area", "cell")
-        return cells.applyInArrow(lambda cell: _link_cell(cell, percent), "src long, dst long")
+        return self._cells(visits).applyInArrow(
+            lambda cell: _link_cell(cell, percent), "src long, dst long"
+        )
 
 
 def _label() -> Column:
     return F.coalesce("component", "node")
 
 
+def _tree_of(cell: pa.Table, percent: int) -> SignatureTree:
+    tokens, offsets = flat(cell["tokens"], np.uint64)
+    return SignatureTree(cell["size"].to_pylist(), np.split(tokens, offsets[1:-1]), percent)
+
+
+def _count_in_cell(cell: pa.Table, percent: int) -> pa.Table:
+    """Count the links that belong to this pair of tiles. Those within one have their own cell."""
+    tiles, copies = cell["tile"].to_pylist(), cell["copies"].to_pylist()
+    low, high = cell["cell"][0].as_py().values()
+    partners = [0] * len(cell)
+    for one, other in _tree_of(cell, percent).links():
+        if low == high or tiles[one] != tiles[other]:
+            partners[one] += copies[other]
+            partners[other] += copies[one]
+    return pa.table({"node": cell["node"], "partners": partners})
+
+
 def _link_cell(cell: pa.Table, percent: int) -> pa.Table:
     """Link each known component to the first one that the tree connects it with."""
-    tokens, offsets = flat(cell["tokens"], np.uint64)
-    tree = SignatureTree(cell["size"].to_pylist(), np.split(tokens, offsets[1:-1]), percent)
-    known, first_seen = cell["known"].to_pylist(), {}
+    tree, known, first_seen = _tree_of(cell, percent), cell["known"].to_pylist(), {}
     for member, component in enumerate(known):
         tree.unite(member, first_seen.setdefault(component, member))
     links = {known[member]: known[first] for member, first in enumerate(tree.components())}

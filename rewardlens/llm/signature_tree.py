@@ -7,7 +7,7 @@ makes the bound exact at the leaves. Nodes whose sets are known to be connected
 so that a large group of near copies takes about as many comparisons as it has members.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,9 +56,14 @@ class SignatureTree:
 
     def components(self) -> list[int]:
         """For each set, the first set that it can reach by links."""
-        self._join_within(self._root)
+        for one, other in self.links():
+            self.unite(one, other)
         return [self._find(member) for member in range(len(self._parents))]
 
+    def links(self) -> Iterator[tuple[int, int]]:
+        """Each linked pair once, but for those that ``unite`` has connected in the meantime."""
+        return self._links_within(self._root)
+
     def _find(self, member: int) -> int:
         parents = self._parents
         while parents[member] != member:
@@ -66,24 +71,25 @@ class SignatureTree:
             member = parents[member]
         return member
 
-    def _join_within(self, node: Node) -> None:
+    def _links_within(self, node: Node) -> Iterator[tuple[int, int]]:
         if node.children:
-            left, right = node.children
-            self._join_within(left)
-            self._join_within(right)
-            self._join_across(left, right)
-            node.united = self._are_connected(left, right)
-
-    def _join_across(self, one: Node, other: Node) -> None:
-        if self._are_connected(one, other) or not self._may_link(one, other):
-            return
-        if not one.children and not other.children:
-            self.unite(one.member, other.member)
-            return
-        if not one.children or (other.children and other.bitmap > one.bitmap):
-            one, other = other, one
-        for child in one.children:
-            self._join_across(child, other)
+            for child in node.children:
+                yield from self._links_within(child)
+            yield from self._links_across(*node.children)
+            node.united = self._are_connected(*node.children)
+
+    def _links_across(self, left: Node, right: Node) -> Iterator[tuple[int, int]]:
+        unopened = [(left, right)]
+        while unopened:
+            one, other = unopened.pop()
+            if self._are_connected(one, other) or not self._may_link(one, other):
+                continue
+            if not one.children and not other.children:
+                yield one.member, other.member
+                continue
+            if not one.children or (other.children and other.bitmap > one.bitmap):
+                one, other = other, one
+            unopened += [(child, other) for child in one.children]
 
     def _are_connected(self, one: Node, other: Node) -> bool:
         return one.united and other.united and self._find(one.member) == self._find(other.member)

@@ -143,13 +143,17 @@ def components_of(sets: list[set], percent: int = 80) -> list[set[int]]:
     return groups
 
 
-def near_groups(rows: list[tuple]) -> list[tuple]:
+def shingle_sets(rows: list[tuple]) -> list[set]:
     sets = []
     for _, text in rows:
         words = words_of((text or "").encode().lower().decode())
-        sets.append(
-            {hash(tuple(words[at : at + 5])) for at in range(max(len(words) - 4, 1)) if words}
-        )
+        starts = range(max(len(words) - 4, 1) if words else 0)
+        sets.append({hash(tuple(words[at : at + 5])) for at in starts})
+    return sets
+
+
+def near_groups(rows: list[tuple]) -> list[tuple]:
+    sets = shingle_sets(rows)
     return [
         (key, len(own), min({rows[m][0] for m in group} - {None}, default=None), len(group))
         for (key, _), own, group in zip(rows, sets, components_of(sets))
@@ -198,6 +202,17 @@ def test_near_copies_are_grouped_as_by_brute_force(spark, tile_shingles):
     assert found.where("doc_id < 900 AND kept != (doc_id = component_id)").count() == 0
 
 
+def test_links_are_counted_as_by_brute_force(spark):
+    rows = edited_copies() + odd_rows()
+    sets = shingle_sets(rows)
+    expected = [
+        (key, sum(5 * len(own & other) >= 4 * len(own | other) for other in sets) - 1 if own else 0)
+        for (key, _), own in zip(rows, sets)
+    ]
+    found = near_duplicates(corpus(spark, rows), tile_shingles=1_000, count_links=True)
+    assert_same_rows(found.select("doc_id", "n_links"), expected)
+
+
 def test_the_sample_is_grouped_as_by_brute_force(spark, sample):
     rows = rows_of(pq.read_table(f"{sample}/documents.parquet", columns=["doc_id", "text"]))
     assert_same_rows(queries.similar_documents(spark, sample), near_groups(rows))
