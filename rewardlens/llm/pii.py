@@ -62,8 +62,9 @@ def find_personal_data(
     """Each row's ``doc_id``, the ``base`` spans found by patterns, and all ``spans``.
 
     Patterns find e-mail addresses, IPv4 addresses, card numbers that pass the Luhn test, and
-    international phone numbers. The tagger's spans are added where they overlap none of those.
-    Spans are ordered as in ``KINDS``, any further kinds of the tagger last, and then by start.
+    international phone numbers. The tagger's spans are added where they overlap none of those,
+    unless a card's check digit or an address's numbers are wrong. Spans are ordered as in
+    ``KINDS``, any further kinds of the tagger last, and then by start.
 
     Null and empty texts have no spans, and texts of any length are scanned whole. Each input row
     gives one row, even if it is repeated or its id is null. An empty table gives an empty one.
@@ -101,16 +102,27 @@ def base_spans(text: str) -> list[Span]:
 
 
 def _digits(text: str) -> list[int]:
-    return [int(character) for character in text if character.isdigit()]
+    return [int(character) for character in text if "0" <= character <= "9"]
 
 
 def _is_address(text: str) -> bool:
     return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in text.split("."))
 
 
-def _is_card(digits: Sequence[int]) -> bool:
+def _passes_luhn(digits: Sequence[int]) -> bool:
     doubled = sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return 16 <= len(digits) <= 19 and (doubled + sum(digits[::-2])) % 10 == 0
+    return (doubled + sum(digits[::-2])) % 10 == 0
+
+
+def _is_card(digits: Sequence[int]) -> bool:
+    return 16 <= len(digits) <= 19 and _passes_luhn(digits)
+
+
+def _is_refuted(kind: str, value: str) -> bool:
+    """Whether the digits, which a shape does not show, rule the value out."""
+    if kind == "card":
+        return not _passes_luhn(_digits(value))
+    return kind == "ip" and bool(_IP.fullmatch(value)) and not _is_address(value)
 
 
 def _new_spans(text: str, tagged: Sequence[Span], base: Sequence[Span]) -> Iterator[Span]:
@@ -126,5 +138,5 @@ def _new_spans(text: str, tagged: Sequence[Span], base: Sequence[Span]) -> Itera
         start, end = characters_before[edges].tolist()
         end = start + len(text[start:end].rstrip(_SENTENCE_MARKS))
         start = end - len(text[start:end].lstrip(_SENTENCE_MARKS))
-        if start < end and not taken[start:end].any():
+        if start < end and not taken[start:end].any() and not _is_refuted(kind, text[start:end]):
             yield kind, start, end

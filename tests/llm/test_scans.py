@@ -64,6 +64,14 @@ def test_odd_rows_have_no_personal_data_and_base_spans_stay(spark, tagger):
     assert pii.find_personal_data(corpus(spark, []), tagger).count() == 0
 
 
+def test_the_tagger_adds_cards_of_other_lengths_only_with_a_right_check_digit(spark):
+    rows = [(f"pay {key_of(n, string.digits, 15)} now", [("card", 4, 19)]) for n in range(20)]
+    cards = pii.train_tagger(frame(spark, rows, f"text string, spans {spans.SPANS}"))
+    docs = corpus(spark, [(1, "pay 378282246310005 now"), (2, "pay 378282246310006 now")])
+    found = pii.find_personal_data(docs, cards).select("doc_id", spans.spelled_out("spans"))
+    assert_same_rows(found, [(1, "card:4:19"), (2, "")])
+
+
 def test_a_tagger_without_examples_adds_nothing(spark):
     untrained = pii.train_tagger(frame(spark, [], f"text string, spans {spans.SPANS}"))
     assert pii.find_personal_data(
