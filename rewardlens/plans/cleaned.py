@@ -122,13 +122,13 @@ def clean_table_set(spark: SparkSession, source: Source) -> DataFrame:
     register_views(clean_tables(tables))
     counts = []
     for spec in SOURCE_TABLES:
-        stages = {
-            "raw_rows": tables[spec],
-            "distinct_rows": drop_repeats(tables[spec], spec),
-            "cleaned_rows": spark.table(spec.name),
-        }
+        name = F.lit(spec.name).alias("table_name")
+        payload = tables[spec].drop(LOG_ID) if spec.is_log else tables[spec]
+        copies = payload.groupBy(*map(column, payload.columns)).agg(F.count("*").alias("_copies"))
+        raw_rows = F.zeroifnull(F.sum("_copies")).alias("raw_rows")
         counts += [
-            rows.agg(F.lit(spec.name).alias("table_name"), F.count("*").alias(stage))
-            for stage, rows in stages.items()
+            copies.agg(name, raw_rows, F.count("*").alias("distinct_rows")),
+            spark.table(spec.name).agg(name, F.count("*").alias("cleaned_rows")),
         ]
+    stages = ("raw_rows", "distinct_rows", "cleaned_rows")
     return stack(counts).groupBy("table_name").agg(*[F.sum(stage).alias(stage) for stage in stages])

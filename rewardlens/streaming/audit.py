@@ -14,7 +14,7 @@ from rewardlens.sources import folders
 from rewardlens.sources.schemas import AUDITED_COLUMNS, REFERRALS, TableSpec
 from rewardlens.sources.stored import BatchTable
 from rewardlens.sources.tables import Source, Tables, open_tables
-from rewardlens.streaming.runner import first_sightings, saved_first, start
+from rewardlens.streaming.runner import start_on_new_rows
 
 _KEY = "_cleaned_key"
 
@@ -47,7 +47,7 @@ def audit_arrivals(
         audited = audited_rows(spark, _concerned(tables.reopened(), arrivals, path), as_of)
         audited_table(spark, path).write(audited, batch)
 
-    return start(first_sightings(referrals), path, saved_first(spark, audit), every)
+    return start_on_new_rows(referrals, path, audit, every)
 
 
 def _concerned(tables: Tables, arrivals: DataFrame, path: str) -> Tables:

@@ -8,7 +8,7 @@ from rewardlens.sources import folders
 from rewardlens.sources.feed import REJECTED_COLUMNS, judge_lines
 from rewardlens.sources.schemas import REFERRALS
 from rewardlens.sources.stored import BatchTable
-from rewardlens.streaming.runner import first_sightings, saved_first, start
+from rewardlens.streaming.runner import start_on_new_rows
 
 _QUARANTINE_COLUMNS = REJECTED_COLUMNS | {"file_digest": "string"}
 
@@ -38,4 +38,4 @@ def ingest_feed(lines: DataFrame, path: str, every: str | None = None) -> Stream
         for name, table in (("referral", ingested_table), ("rejected", quarantine_table)):
             table(spark, path).write(rows.where(F.isnotnull(name)).select(f"{name}.*"), batch)
 
-    return start(first_sightings(outcomes), path, saved_first(spark, store), every)
+    return start_on_new_rows(outcomes, path, store, every)

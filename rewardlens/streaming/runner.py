@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rewardlens.operators.joins import join_evenly
+from rewardlens.operators.stacking import stack
 from rewardlens.sources import folders
 from rewardlens.sources.scratch import ScratchTable
 
@@ -18,6 +20,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spells different rows differently, whatever the session's zone.
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS G", "timeZone": "UTC"}
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -60,6 +65,26 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return sightings.agg(is_new.alias("_new")).where("_new").drop("_new")
 
 
+def start_on_new_rows(
+    rows: DataFrame, path: str, handle: BatchHandler, every: str | None
+) -> StreamingQuery:
+    """Like ``start`` on ``first_sightings``, for long rows: the state keeps only their digests.
+
+    The rows travel beside the state, and each batch keeps one row of every new digest.
+    """
+    spark, row = rows.sparkSession, F.struct("*")
+    digest = F.unhex(F.sha2(F.to_json(row, _EXACT_JSON), 256)).alias("digest")
+    arrivals = rows.select(digest, row.alias("row"))
+
+    def handle_new(both: DataFrame, batch: int) -> None:
+        unseen = both.where("row IS NULL").select("digest")
+        new = join_evenly(both.where("row IS NOT NULL"), unseen, ["digest"], "semi")
+        saved_first(spark, handle)(new.select("row.*").distinct(), batch)
+
+    both = stack([arrivals, first_sightings(arrivals.select("digest"))])
+    return start(both, path, saved_first(spark, handle_new), every)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply unset settings for a moment. A query copies the session's settings as it starts."""
