@@ -125,11 +125,14 @@ class _Join:
         if not tiled.seen["split"]:
             return links.toDF("node", "component")
 
-        labels = saved(connected_components(links)).rows
+        labels = saved(_components_of_stars(links)).rows
         apart = lookup(tiled.rows.where("tiles > 1"), labels, ["node"])
         apart = apart.select("node", "area", "weight", _label().alias("known"))
         late = saved(self._links(self._meetings(apart)), links=F.count("*"))
-        return connected_components(stack([links, late.rows])) if late.seen["links"] else labels
+        if not late.seen["links"]:
+            return labels
+        merged = saved(_components_of_stars(late.rows)).rows
+        return stack([_renamed(labels, merged), join_evenly(merged, labels, ["node"], "anti")])
 
     def partners(self, copies: DataFrame) -> DataFrame:
         """For each linked ``node``, the total ``copies`` of the nodes that it links with."""
@@ -148,8 +151,8 @@ class _Join:
         postings = self._postings()
         hubs = postings.groupBy("token").agg(F.min("node").alias("dst"), F.count("*").alias("n"))
         spokes = join_evenly(postings, hubs.where("n > 1"), ["token"])
-        edges = spokes.select(F.col("node").alias("src"), "dst").distinct()
-        return connected_components(edges).toDF("node", "area")
+        edges = spokes.select(F.col("node").alias("src"), "dst").where("src != dst")
+        return _components_of_stars(edges).toDF("node", "area")
 
     def _tiled(self, members: DataFrame, keys: list[str]) -> DataFrame:
         """Deal each group's members into as many ``tiles`` as their weight needs."""
@@ -206,6 +209,26 @@ def _label() -> Column:
     return F.coalesce("component", "node")
 
 
+def _components_of_stars(edges: DataFrame) -> DataFrame:
+    """``connected_components`` for a graph whose edges all end in a few hubs.
+
+    Each node takes the name of its first hub, which leaves a far smaller graph between hubs. A
+    node has at most one hub for each of its prefix tokens or cells, so the lists are short.
+    """
+    spokes = edges.selectExpr("explode(array(src, dst)) AS src", "dst")
+    hubs = saved(spokes.groupBy("src").agg(F.collect_set("dst").alias("hubs"))).rows
+    first = F.array_min("hubs")
+    between_hubs = hubs.select(first.alias("src"), F.explode("hubs").alias("dst")).distinct()
+    named = hubs.select(F.col("src").alias("node"), first.alias("component"))
+    return _renamed(named, connected_components(between_hubs))
+
+
+def _renamed(labels: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace each ``component`` that is a ``node`` of ``names`` by that node's component."""
+    renamed = lookup(labels, names.toDF("component", "name"), ["component"])
+    return renamed.select("node", F.coalesce("name", "component").alias("component"))
+
+
 def _tree_of(cell: pa.Table, percent: int) -> SignatureTree:
     tokens, offsets = flat(cell["tokens"], np.uint64)
     return SignatureTree(cell["size"].to_pylist(), np.split(tokens, offsets[1:-1]), percent)
