@@ -16,11 +16,11 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LONG_WORD = 32
 
 
-def pieces(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a column holds about ``PIECE_BYTES`` in each."""
+def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each has about ``size`` bytes of ``text``."""
     for batch in batches:
-        lengths = pc.binary_length(batch[name]).to_numpy()
-        cuts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // PIECE_BYTES, prepend=-1))
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        cuts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
 

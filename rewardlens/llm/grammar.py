@@ -75,9 +75,7 @@ def compress(ids: np.ndarray) -> Grammar:
     sequence, terminals = pd.factorize(ids)
     sizes, rules = np.ones(len(terminals), np.int64), [np.empty(0, np.int64)]
     while len(sequence) > LEAST_USES:
-        kinds, pairs = pd.factorize(
-            sequence[:-1] << 32 | sequence[1:], size_hint=len(sequence) // 4
-        )
+        kinds, pairs = _number_pairs(sequence, len(sizes))
         places = _winning_places(kinds)
         worthwhile = np.bincount(kinds[places], minlength=len(pairs)) >= LEAST_USES
         places = places[worthwhile[kinds[places]]]
@@ -92,6 +90,24 @@ def compress(ids: np.ndarray) -> Grammar:
     return Grammar(terminals, pairs >> 32, pairs & 0xFFFFFFFF, sizes[len(terminals) :], sequence)
 
 
+def _number_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The kind of each adjacent pair, and each kind as ``left << 32 | right``."""
+    bits, place_bits = symbols.bit_length(), len(sequence).bit_length()
+    if 2 * bits + place_bits > 63:
+        return pd.factorize(sequence[:-1] << 32 | sequence[1:])
+    # Where a pair and its place fit in one number, sorting is faster than hashing.
+    ordered = (sequence[:-1] << bits | sequence[1:]) << place_bits
+    ordered |= np.arange(len(ordered))
+    ordered.sort()
+    places = ordered & (1 << place_bits) - 1
+    ordered >>= place_bits
+    is_first = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+    kinds, pairs = np.empty(len(ordered), np.int64), ordered[np.flatnonzero(is_first)]
+    kinds[places] = np.cumsum(is_first) - 1
+    return kinds, pairs >> bits << 32 | pairs & (1 << bits) - 1
+
+
 def _winning_places(kinds: np.ndarray) -> np.ndarray:
     """Where a pair is more frequent than both pairs that overlap it.
 

@@ -25,6 +25,8 @@ from rewardlens.sources import folders
 
 SHARD_TOKENS = 1 << 18
 
+# Each piece of text is compared with the whole cache, so fewer and larger pieces cost less.
+_PIECE_BYTES = 6 << 20
 _CHUNKS_PER_CALL = 256
 _SHARDS = (
     "part int, start_in_part long, n_tokens long, first_id long, last_id long, "
@@ -54,7 +56,8 @@ def write_tokens(
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
-        encoded = ((piece["doc_id"], encoder.encode(piece["text"])) for piece in pieces(batches))
+        texts = pieces(batches, _PIECE_BYTES)
+        encoded = ((piece["doc_id"], encoder.encode(piece["text"])) for piece in texts)
         return _shards(encoded, end_id, shard_tokens)
 
     order = ["doc_id", F.xxhash64("text")]
