@@ -8,17 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.functions.clock import is_known_zone
-from rewardlens.operators.joins import join_evenly
 from rewardlens.plans.audit import judge, with_row_ids
 from rewardlens.plans.cleaned import clean_tables, register_views
-from rewardlens.plans.enrichment import ENRICHED_VIEW, enrich
-from rewardlens.plans.entities import typed
+from rewardlens.plans.enrichment import ENRICHED_VIEW, UNKNOWN_ZONE, enrich
 from rewardlens.session import use_environment_credentials
 from rewardlens.sources import folders
 from rewardlens.sources.csv_files import read_csv, write_csv
-from rewardlens.sources.schemas import PAYMENTS, REFERRALS, REPORT_COLUMNS, SOURCE_TABLES, ddl
+from rewardlens.sources.schemas import PAYMENTS, REPORT_COLUMNS, SOURCE_TABLES, ddl
 from rewardlens.sources.scratch import ScratchTable
-from rewardlens.sources.tables import Multiline, Tables, load_csv_tables
+from rewardlens.sources.tables import Multiline, load_csv_tables
 
 DEFAULT_INPUT = "data"
 DEFAULT_OUTPUT = "result"
@@ -60,17 +58,18 @@ def run_reward_audit(
     _require_replaceable(spark, output_path, input_prefix)
 
     log.info("Reading the exports under %s", input_prefix)
-    tables = load_csv_tables(spark, input_prefix, multiline=multiline)
-    require_known_zones(tables)
-    cleaned = clean_tables(tables)
-    enriched = enrich(cleaned)
-    register_views(cleaned | {ENRICHED_VIEW: enriched})
-
-    with ScratchTable(with_row_ids(judge(enriched, as_of)), length=F.count("*")) as report:
-        length = report.seen["length"]
+    cleaned = clean_tables(load_csv_tables(spark, input_prefix, multiline=multiline))
+    enriched = enrich(cleaned | {PAYMENTS.name: _with_unknown_zone(cleaned[PAYMENTS.name])})
+    audited = with_row_ids(judge(enriched, as_of, UNKNOWN_ZONE))
+
+    with ScratchTable(audited, length=F.count("*"), unplaced=F.count(UNKNOWN_ZONE)) as report:
+        if report.seen["unplaced"]:
+            payment, zone = report.rows.select("transaction_id", UNKNOWN_ZONE).dropna().first()
+            raise UnknownZoneError(f"payment {payment} has the unknown zone {zone!r}")
+        register_views(cleaned | {ENRICHED_VIEW: enriched.drop(UNKNOWN_ZONE)})
+        length, rows = report.seen["length"], report.rows.drop(UNKNOWN_ZONE)
         # The rows are saved already, so one task can read them in turn without a shuffle.
-        rows = report.rows.coalesce(1) if single_file else report.rows
-        write_csv(rows, output_path, replace=True)
+        write_csv(rows.coalesce(1) if single_file else rows, output_path, replace=True)
     log.info("Wrote %d report rows to %s", length, output_path)
     return length
 
@@ -85,15 +84,10 @@ def _require_replaceable(spark: SparkSession, output_path: str, input_prefix: st
             raise UnsafeOutputError(f"{output_path} holds {name}, which is no part of a report")
 
 
-def require_known_zones(tables: Tables) -> None:
-    """Raise if a payment that some referral claims has an unknown zone. A null zone is allowed."""
+def _with_unknown_zone(payments: DataFrame) -> DataFrame:
+    """Add each payment's zone where no such zone exists. A null zone is allowed."""
     zone = F.col("timezone_transaction")
-    payments = typed(tables[PAYMENTS], PAYMENTS, "transaction_id", "timezone_transaction")
-    unplaced = payments.where(zone.isNotNull() & ~is_known_zone(zone))
-    claims = typed(tables[REFERRALS], REFERRALS, "transaction_id")
-    if found := join_evenly(unplaced, claims.distinct(), ["transaction_id"], "semi").first():
-        payment, name = found
-        raise UnknownZoneError(f"payment {payment} has the unknown zone {name!r}")
+    return payments.withColumn(UNKNOWN_ZONE, F.when(~is_known_zone(zone), zone))
 
 
 def read_report(spark: SparkSession, output_path: str, *, multiline: bool = False) -> DataFrame:

@@ -56,6 +56,8 @@ _SPREAD = ("referral_id", "referee_id", "referral_at")
 # How many audited rows a row of ``weighted_rows`` stands for, and the two factors of that.
 WEIGHT = "_weight"
 _COPIES = ("_log_copies", "_member_copies")
+# A payment's time zone where there is no such zone. Enrichment passes it on if payments have it.
+UNKNOWN_ZONE = "_unknown_zone"
 
 
 def with_latest_log(
@@ -71,7 +73,7 @@ def with_latest_log(
         home_clock("created_at").alias("reward_granted_at_local"),
         # Tied rows may look alike, and are dealt out by their ids.
         F.col(LOG_ID).alias("_log_id"),
-        *_copies_in(latest_logs),
+        *_carried_by(latest_logs),
     )
     joined = lookup_all(referrals, logs, ["referral_id"], spread_by=_SPREAD, counted=counted)
     return joined.drop("_log_id")
@@ -88,13 +90,13 @@ def with_referrer(
         F.col("homeclub").alias("referrer_homeclub"),
         "membership_expired_date",
         "is_deleted",
-        *_copies_in(members),
+        *_carried_by(members),
     )
     return lookup_all(referrals, profiles, ["referrer_id"], spread_by=_SPREAD, counted=counted)
 
 
-def _copies_in(side: DataFrame) -> list[str]:
-    return [name for name in _COPIES if name in side.columns]
+def _carried_by(side: DataFrame) -> list[str]:
+    return [name for name in (*_COPIES, UNKNOWN_ZONE) if name in side.columns]
 
 
 def with_status(referrals: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -125,6 +127,7 @@ def with_payment(
         "transaction_location",
         "transaction_type",
         "transaction_at_local",
+        *_carried_by(payments),
     )
     return lookup_all(referrals, details, ["transaction_id"], spread_by=_SPREAD, counted=counted)
 
