@@ -54,3 +54,22 @@ def final_plan(rows: DataFrame) -> str:
 def first_plan(rows: DataFrame) -> str:
     """The physical plan before anything has run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def lose_first_map_outputs(spark: SparkSession) -> int:
+    """Make Spark forget what the first task of each shuffle wrote, and count those losses."""
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker, address = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    shuffles, lost = tracker.shuffleStatuses().values().iterator(), 0
+    while shuffles.hasNext():
+        shuffle = shuffles.next()
+        if available := shuffle.numAvailableMapOutputs():
+            shuffle.removeMapOutput(0, address)
+            lost += available - shuffle.numAvailableMapOutputs()
+    tracker.incrementEpoch()
+    return lost
+
+
+def kept_on_executors(spark: SparkSession) -> set[int]:
+    """The datasets that are stored on executors, and would be lost with them."""
+    return set(spark.sparkContext._jsc.getPersistentRDDs().keys())

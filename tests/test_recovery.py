@@ -1,29 +1,11 @@
 """Results stay the same when an executor dies and takes its part of every shuffle with it."""
 
 import pytest
-from pyspark.sql import SparkSession
 
 from rewardlens.catalog import REPORTS
 from rewardlens.sources.schemas import REPORT_ID
 from tests.support.compare import assert_same_rows, rows_of
-
-
-def lose_first_map_outputs(spark: SparkSession) -> int:
-    """Make Spark forget what the first task of each shuffle wrote, and count those losses."""
-    environment = spark.sparkContext._jsc.sc().env()
-    tracker, address = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
-    shuffles, lost = tracker.shuffleStatuses().values().iterator(), 0
-    while shuffles.hasNext():
-        shuffle = shuffles.next()
-        if available := shuffle.numAvailableMapOutputs():
-            shuffle.removeMapOutput(0, address)
-            lost += available - shuffle.numAvailableMapOutputs()
-    tracker.incrementEpoch()
-    return lost
-
-
-def kept_on_executors(spark: SparkSession) -> set[int]:
-    return set(spark.sparkContext._jsc.getPersistentRDDs().keys())
+from tests.support.session import kept_on_executors, lose_first_map_outputs
 
 
 @pytest.mark.parametrize(
