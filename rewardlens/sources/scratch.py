@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterable
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +12,9 @@ from rewardlens.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders made in the innermost open workspace, if there is one.
+_MADE: ContextVar[set[str] | None] = ContextVar("made", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -27,8 +32,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return folders.child(shared_folder(spark), f"{purpose}-{uuid4().hex}")
+    """A path in the shared folder that nothing has used yet. An open ``Workspace`` owns it."""
+    folder = folders.child(shared_folder(spark), f"{purpose}-{uuid4().hex}")
+    _note([folder])
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -66,11 +73,48 @@ class ScratchTable:
 
     def discard(self) -> None:
         """Remove the folder that this object wrote. Its rows cannot be read afterwards."""
-        file_system, folder = folders.locate(self._spark, self._folder)
-        file_system.delete(folder, True)
+        _remove(self._spark, self._folder)
 
     def __enter__(self) -> "ScratchTable":
         return self
 
     def __exit__(self, *_) -> None:
         self.discard()
+
+
+class Workspace:
+    """Removes, when its ``with`` block ends, the scratch folders that this thread made in it.
+
+    An operator returns rows that still read its intermediate tables, so it cannot free them
+    itself. Write the results inside the block; such rows cannot be read after it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+        self._kept: set[str] = set()
+
+    def keep(self, table: ScratchTable) -> ScratchTable:
+        """Let a table outlive the block. An enclosing workspace takes it over."""
+        self._kept.add(table._folder)
+        return table
+
+    def __enter__(self) -> "Workspace":
+        self._token = _MADE.set(self._made)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _MADE.reset(self._token)
+        _note(self._made & self._kept)
+        for folder in self._made - self._kept:
+            _remove(self._spark, folder)
+
+
+def _note(new_folders: Iterable[str]) -> None:
+    if (made := _MADE.get()) is not None:
+        made.update(new_folders)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, located = folders.locate(spark, folder)
+    file_system.delete(located, True)

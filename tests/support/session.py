@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rewardlens.sources import folders
+from rewardlens.sources.scratch import shared_folder
 from tests.support.compare import rows_of
 from tests.support.tables import Rows, arrow_table
 
@@ -73,3 +75,8 @@ def lose_first_map_outputs(spark: SparkSession) -> int:
 def kept_on_executors(spark: SparkSession) -> set[int]:
     """The datasets that are stored on executors, and would be lost with them."""
     return set(spark.sparkContext._jsc.getPersistentRDDs().keys())
+
+
+def scratch_folders(spark: SparkSession, pattern: str = "scratch-*") -> set[str]:
+    """What the shared folder holds at present."""
+    return set(folders.matching(spark, folders.child(shared_folder(spark), pattern)))
