@@ -33,17 +33,27 @@ _PARTS = "block int, shard int, keys binary, counts binary"
 class Blocks:
     """Rows with a ``doc_id`` and a ``text``, dealt into blocks that one task can hold.
 
-    A row's block follows from its content, so every pass and every retried task finds the same
-    rows in it, and neither a source nor a group of copies can crowd one block.
+    A row's block follows from its id and text, so every pass and every retried task finds the same
+    rows in it, and neither a source nor a group of copies can crowd one block. Where more than a
+    block of rows agree in both, such as copies without ids, all rows are numbered and saved first.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text") + 8))).first()[0]
+        place, length = F.xxhash64("doc_id", "text"), F.octet_length("text") + 8
+        alike = docs.groupBy(place).agg(F.sum(length).alias("bytes"), F.count("*").alias("n"))
+        size, most_repeated = alike.agg(
+            F.zeroifnull(F.sum("bytes")), F.zeroifnull(F.max(F.expr("bytes - bytes / n")))
+        ).first()
+        numbered = docs
+        if most_repeated > block_bytes:
+            numbered = saved(docs.withColumn("serial", F.monotonically_increasing_id())).rows
+            place = F.xxhash64("serial")
+
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.count = max(math.ceil(size / block_bytes), partitions)
         self.shards = max(math.ceil(size / SHARD_BYTES), partitions)
-        block = F.pmod(F.xxhash64("doc_id", "text"), self.count).cast("int")
-        self._rows = for_python(docs).withColumn("block", block)
+        block = F.pmod(place, self.count).cast("int").alias("block")
+        self._rows = for_python(numbered).select(*docs.columns, block)
 
     def apply(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The results of some work on each block."""

@@ -91,6 +91,15 @@ def test_the_sketch_never_underestimates_and_clears_most_single_items(spark):
     assert np.mean([estimate > 1 for key, estimate in found if key % 30 >= 10]) < 0.01
 
 
+@pytest.mark.parametrize("key", [None, 7])
+def test_rows_that_agree_in_id_and_text_do_not_crowd_one_block(spark, key):
+    rows = [(key, prose(0, 20))] * 1_000 + [(k, prose(k, 20)) for k in range(10, 2_010)]
+    blocks = Blocks(corpus(spark, rows).select("doc_id", "text"), block_bytes=20_000)
+    counted = blocks.apply(lambda block: pa.table({"n": [len(block)]}), "n long")
+    sizes = [size for size, in rows_of(counted)]
+    assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 10
+
+
 def without_passages(rows: list[tuple], width: int) -> list[tuple]:
     earliest, result = defaultdict(lambda: NEVER), []
 
@@ -132,6 +141,13 @@ def test_repeated_passages_are_removed_as_by_brute_force(cluster_like, width):
     assert_same_rows(found.withColumn("removed", ranges), without_passages(rows, width))
 
 
+def test_a_crowd_of_repeated_rows_loses_the_passages_that_one_would(cluster_like):
+    early, late = f"{prose(1, 20)} {prose(2, 20)}", f"{prose(2, 20)} {prose(3, 20)}"
+    rows = [(5, early)] * 150 + [(None, late)] * 150 + [(1, prose(1, 15)), (9, prose(3, 14))]
+    found = remove_repeated_passages(corpus(cluster_like, rows), block_bytes=5_000)
+    assert_same_rows(found.drop("removed"), [row[:-1] for row in without_passages(rows, 13)])
+
+
 def components_of(sets: list[set], percent: int = 80) -> list[set[int]]:
     groups = [{member} for member in range(len(sets))]
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
@@ -202,6 +218,13 @@ def test_near_copies_are_grouped_as_by_brute_force(spark, tile_shingles):
     assert found.where("doc_id < 900 AND kept != (doc_id = component_id)").count() == 0
 
 
+def test_a_crowd_of_copies_without_ids_is_grouped_whole(spark):
+    rows = [(None, prose(1, 1_000))] * 600 + [(4, prose(1, 990)), (2, prose(2, 1_000))]
+    found = near_duplicates(corpus(spark, rows)).drop("text_hash")
+    expected = [(None, 996, 4, 601, False)] * 600 + [(4, 986, 4, 601, True), (2, 996, 2, 1, True)]
+    assert_same_rows(found, expected)
+
+
 def test_links_are_counted_as_by_brute_force(spark):
     rows = edited_copies() + odd_rows()
     sets = shingle_sets(rows)
