@@ -13,6 +13,7 @@ from rewardlens.llm.mixing import Mix
 from rewardlens.llm.near_dedup import near_duplicates
 from rewardlens.llm.quality import judge_quality
 from rewardlens.llm.queries import SOURCE_WEIGHTS, round_trip_digests
+from rewardlens.sources.scratch import Workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +51,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's result to the shared folder."""
+    """Apply the stages to ``documents``, writing each one's result to the shared folder.
+
+    A stage's intermediate tables are freed when it ends, and its result when the next one does.
+    """
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        result = saved(stage(spark, docs, sf_dir))
+        with Workspace(spark) as workspace:
+            result = workspace.keep(saved(stage(spark, docs, sf_dir)))
         if previous:
             previous.discard()
         docs, previous = result.rows, result

@@ -14,7 +14,7 @@ from rewardlens.llm.corpus import read_table, saved, without_keys
 from rewardlens.llm.mixing import Mix
 from tests.llm.support import corpus, odd_rows, prose, words_of
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.session import first_plan, frame
+from tests.support.session import first_plan, frame, scratch_folders
 
 LABELS = "doc_id long, quality int"
 
@@ -160,8 +160,10 @@ def test_an_empty_corpus_stays_empty(spark, sample):
     )
 
 
-def test_the_pipeline_encodes_good_documents_only(spark, sample):
+def test_the_pipeline_encodes_good_documents_only_and_keeps_just_that(spark, sample):
+    before = scratch_folders(spark, "{scratch-*,dedup-*/documents}")
     result = corpus_pipeline.run(spark, sample)
+    assert len(scratch_folders(spark, "{scratch-*,dedup-*/documents}") - before) == 1
     assert result.where(F.size("ids") != F.col("n_tokens")).count() == 0
     labelled = result.join(read_table(spark, sample, "labels"), "doc_id")
     assert labelled.agg(F.avg("quality")).first()[0] > 0.95
