@@ -6,6 +6,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from rewardlens.sources.schemas import TableSpec
 
+# Spark ignores files a week older than the newest one unless told otherwise.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_table_stream(
     spark: SparkSession,
@@ -44,6 +47,5 @@ def read_feed_stream(
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    # Spark ignores files a week older than the newest one unless told otherwise.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.options(recursiveFileLookup=True, **ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
