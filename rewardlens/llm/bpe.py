@@ -2,7 +2,8 @@
 
 Every word has a segment tree over the ranks of its adjacent pairs. The root names the leftmost
 pair of the lowest rank; merging it changes three leaves and the paths above them. A word of n
-bytes therefore takes O(n log n) steps. The trees of a batch of words advance together in numpy.
+bytes therefore takes O(n log n) steps. The trees of a batch of words advance together in numpy,
+and the last few are finished one by one.
 """
 
 import json
@@ -30,6 +31,8 @@ _SPLIT = regex.compile(
 # Beyond the Latin, Greek and Cyrillic blocks, what is a letter depends on the Unicode version.
 _UNSETTLED = regex.compile("[^\u0000-ԯ]")
 _GAP = -1
+# With fewer words than this, a step in numpy costs more than a step for each word without it.
+_FEWEST_TOGETHER = 16
 
 
 def encode(
@@ -44,7 +47,8 @@ def encode(
 
     No special token is added, but one that is spelled out in a text gets its id. Null and empty
     texts have no ids. Texts of any length are encoded whole. Each input row gives one row, even
-    if it is repeated or its id is null, and an empty table gives an empty one.
+    if it is repeated or its id is null, and an empty table gives an empty one. Other columns are
+    ignored, whatever their names.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
@@ -90,6 +94,7 @@ class Merges:
 
     def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray):
         self._pairs = pd.Index(left << 32 | right)
+        self._ranks = {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
         self._merged = merged
         self._no_rank = len(merged)
 
@@ -128,7 +133,7 @@ class Merges:
             trees[:, 1 << level : 2 << level] = np.minimum(below[:, ::2], below[:, 1::2])
 
         nodes, roots, words = trees.ravel(), trees[:, 1], np.arange(len(trees))
-        while len(words := words[roots[words] >> depth < self._no_rank]):
+        while len(words := words[roots[words] >> depth < self._no_rank]) >= _FEWEST_TOGETHER:
             left = words << depth | roots[words] & (width - 1)
             right = following[left]
             grid[left], grid[right] = self._merged[roots[words] >> depth], _GAP
@@ -143,6 +148,32 @@ class Merges:
                 node >>= 1
                 nodes[tree + node] = lowest
 
+        for word in words.tolist():
+            own = slice(word << depth, (word + 1) << depth)
+            links = [(places[own] - own.start).tolist() for places in (following, preceding)]
+            grid[own] = self._finish(grid[own].tolist(), *links, trees[word].tolist())
+
+    def _finish(
+        self, symbols: list[int], following: list[int], preceding: list[int], tree: list[int]
+    ) -> list[int]:
+        """Make the remaining merges of one word, on its tree as it stands."""
+        width, depth = len(symbols), len(symbols).bit_length() - 1
+        while (rank := tree[1] >> depth) < self._no_rank:
+            left = tree[1] & (width - 1)
+            right = following[left]
+            symbols[left], symbols[right] = self._merged.item(rank), _GAP
+            following[left] = following[right]
+            preceding[following[left]] = left
+            for at in (preceding[left], right, left):
+                pair, node = symbols[at] << 32 | symbols[following[at]], width | at
+                lowest = self._ranks.get(pair, self._no_rank) << depth | at
+                while node and tree[node] != lowest:
+                    tree[node] = lowest
+                    if tree[node ^ 1] < lowest:
+                        lowest = tree[node ^ 1]
+                    node >>= 1
+        return symbols
+
 
 class Codec:
     """Encodes and decodes Arrow columns by the content of a ``tokenizers`` file."""

@@ -1,7 +1,10 @@
 """Re-Pair compression of one shard of token ids (Larsson and Moffat, 2000).
 
 Frequent adjacent pairs are replaced by new symbols, again and again. A pass replaces many pairs
-at once; where two overlap, the more frequent one wins.
+at once; where two overlap, the more frequent one wins. It ends when no pair is worth a rule.
+
+A pair that is too rare marks a cut for good: whatever later forms across it occurs only where that
+pair did. Each pass therefore counts only the pairs that were still frequent in the one before.
 """
 
 from typing import NamedTuple
@@ -13,9 +16,8 @@ from rewardlens.llm.arrays import offsets_of
 
 # A rule takes the room of about four symbols, so rarer pairs would not pay for it.
 LEAST_USES = 5
-# Compression ends with the first pass that shortens the sequence by less than this share.
-LEAST_GAIN = 0.03
 
+_GAP = -1
 _MAGIC = b"RPG1"
 
 
@@ -71,32 +73,42 @@ class Grammar(NamedTuple):
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """A grammar that expands to exactly these ids."""
+    """A grammar that expands to exactly these ids, and leaves no pair with ``LEAST_USES``."""
     sequence, terminals = pd.factorize(ids)
     sizes, rules = np.ones(len(terminals), np.int64), [np.empty(0, np.int64)]
-    while len(sequence) > LEAST_USES:
-        kinds, pairs = _number_pairs(sequence, len(sizes))
-        places = _winning_places(kinds)
+    # Where the two symbols stand, for each pair that may yet be replaced.
+    lefts, rights = np.arange(len(sequence) - 1), np.arange(1, len(sequence))
+    while len(lefts):
+        kinds, pairs = _number_pairs(sequence[lefts], sequence[rights], len(sizes))
+        overlaps = rights[:-1] == lefts[1:]
+        strengths = _strengths(kinds, overlaps)
+        places = _winning_places(strengths, overlaps)
         worthwhile = np.bincount(kinds[places], minlength=len(pairs)) >= LEAST_USES
         places = places[worthwhile[kinds[places]]]
 
-        sequence[places] = (len(sizes) - 1 + np.cumsum(worthwhile))[kinds[places]]
-        sequence = np.delete(sequence, places + 1)
+        sequence[lefts[places]] = (len(sizes) - 1 + np.cumsum(worthwhile))[kinds[places]]
+        sequence[rights[places]] = _GAP
+        followed = places[np.append(overlaps, False)[places]]
+        lefts[followed + 1] = lefts[followed]
+        strengths[places] = 0
+        still_open = np.flatnonzero(strengths >= LEAST_USES << 32)
+        lefts, rights = lefts[still_open], rights[still_open]
+
         rules.append(new := pairs[worthwhile])
         sizes = np.concatenate([sizes, sizes[new >> 32] + sizes[new & 0xFFFFFFFF]])
-        if len(places) < LEAST_GAIN * len(sequence):
-            break
-    pairs = np.concatenate(rules)
+    pairs, sequence = np.concatenate(rules), sequence[sequence != _GAP]
     return Grammar(terminals, pairs >> 32, pairs & 0xFFFFFFFF, sizes[len(terminals) :], sequence)
 
 
-def _number_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The kind of each adjacent pair, and each kind as ``left << 32 | right``."""
-    bits, place_bits = symbols.bit_length(), len(sequence).bit_length()
+def _number_pairs(
+    left: np.ndarray, right: np.ndarray, symbols: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The kind of each pair, and each kind as ``left << 32 | right``."""
+    bits, place_bits = symbols.bit_length(), len(left).bit_length()
     if 2 * bits + place_bits > 63:
-        return pd.factorize(sequence[:-1] << 32 | sequence[1:])
+        return pd.factorize(left << 32 | right)
     # Where a pair and its place fit in one number, sorting is faster than hashing.
-    ordered = (sequence[:-1] << bits | sequence[1:]) << place_bits
+    ordered = (left << bits | right) << place_bits
     ordered |= np.arange(len(ordered))
     ordered.sort()
     places = ordered & (1 << place_bits) - 1
@@ -108,17 +120,27 @@ def _number_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.nd
     return kinds, pairs >> bits << 32 | pairs & (1 << bits) - 1
 
 
-def _winning_places(kinds: np.ndarray) -> np.ndarray:
-    """Where a pair is more frequent than both pairs that overlap it.
+def _strengths(kinds: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+    """Each pair's number of uses in the high half, and a tiebreak in the low half.
 
-    Ties go by a hash of the pair, so that a repeated passage has winners all along, and within a
-    run of one symbol to every other place.
+    Ties go by a hash of the pair, so that a repeated passage has winners all along. Within a run
+    of one symbol only every other place is a use, and those are the stronger ones.
     """
-    counts = np.bincount(kinds)
-    tiebreak = np.arange(len(counts)) * 0x4F1BBCDD & 0x7FFFFFFF
-    strength = (counts << 32 | tiebreak << 1)[kinds]
-    strength[::2] |= 1
-    wins = np.ones(len(kinds), bool)
-    wins[1:] = strength[1:] > strength[:-1]
-    wins[:-1] &= ~wins[1:].copy()
+    inside = np.flatnonzero(overlaps & (kinds[1:] == kinds[:-1])) + 1
+    run_starts = np.maximum.accumulate(np.where(np.diff(inside, prepend=-1) > 1, inside - 1, 0))
+    unusable = inside[(inside - run_starts) % 2 == 1]
+    uses = np.bincount(kinds)
+    np.subtract.at(uses, kinds[unusable], 1)
+    tiebreak = np.arange(len(uses)) * 0x4F1BBCDD & 0x7FFFFFFF
+    strengths = (uses << 32 | tiebreak << 1 | 1)[kinds]
+    strengths[unusable] -= 1
+    return strengths
+
+
+def _winning_places(strengths: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+    """Where a pair is stronger than both pairs that overlap it."""
+    rises = strengths[1:] > strengths[:-1]
+    wins = np.ones(len(strengths), bool)
+    wins[1:] = rises | ~overlaps
+    wins[:-1] &= ~(rises & overlaps)
     return np.flatnonzero(wins)
