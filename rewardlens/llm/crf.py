@@ -3,7 +3,8 @@
 A word's shape has ``X`` for a capital, ``x`` for any other letter and ``d`` for a digit, and keeps
 its punctuation. The model sees features of the shapes of a word and its neighbours, never the
 words, so it holds none of the data it was trained on. Each line of a text is one chain, and all
-chains of a batch advance together in numpy.
+chains of a batch advance together in numpy. A long line is cut into pieces that advance together
+too, and still gets the best path through the whole of it.
 """
 
 import re
@@ -14,9 +15,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from rewardlens.llm.arrays import Words
+from rewardlens.llm.arrays import Words, ranges
 
 OUTSIDE = 0
+PIECE_WORDS = 256
 
 _NEIGHBOURS = (-1, 0, 1)
 _SHAPE_BYTES = np.frombuffer(
@@ -41,7 +43,7 @@ def shape_features(shape: str) -> set[str]:
 
 
 class Chains:
-    """The lines of some texts as chains of shapes, longest first."""
+    """The lines of some texts as chains of shapes."""
 
     def __init__(self, texts: pa.Array):
         self.words = words = Words(texts, _SHAPE_BYTES)
@@ -57,13 +59,11 @@ class Chains:
         before, after = np.roll(codes, 1), np.roll(codes, -1)
         before[firsts] = after[firsts + lengths - 1] = len(distinct)
         self.context = (before, codes, after)
-
-        self._firsts = firsts[np.argsort(-lengths, kind="stable")]
-        self._alive = len(lengths) - np.cumsum(np.bincount(lengths, minlength=1))[:-1]
+        self.firsts, self.lengths = firsts, lengths
 
     def steps(self) -> list[np.ndarray]:
         """The first words of all chains, then the second ones of those that go on, and so forth."""
-        return [self._firsts[:alive] + step for step, alive in enumerate(self._alive)]
+        return _steps(self.firsts, self.lengths)
 
 
 @dataclass
@@ -90,19 +90,29 @@ class Model:
         ]
         return _scores(np.concatenate(blocks, axis=1), chains)
 
-    def best_labels(self, chains: Chains) -> np.ndarray:
-        """The labels of the best path through each chain, by the Viterbi algorithm."""
-        scores, steps, best = self.scores(chains), chains.steps(), []
-        for words in steps:
-            here = np.ascontiguousarray(scores.take(words, axis=0).T)
-            if best:
-                here += (best[-1][:, None, : len(words)] + self.transitions[:, :, None]).max(axis=0)
-                here -= here[OUTSIDE].copy()
-            best.append(here)
-        labels, later = np.zeros(len(scores), np.int64), np.empty(0, np.int64)
-        for words, here in zip(reversed(steps), reversed(best)):
-            here[:, : len(later)] += self.transitions.take(later, axis=1)
-            labels[words] = later = here.argmax(axis=0)
+    def best_labels(self, chains: Chains, piece_words: int = PIECE_WORDS) -> np.ndarray:
+        """The labels of the best path through each chain, by the Viterbi algorithm.
+
+        Every ``piece_words``-th word of a chain is a *post*. The best scores from each post to the
+        next are found for all pieces at once, which leaves a short chain of posts to decode. Given
+        the labels of the posts, the words between them are independent chains.
+        """
+        scores, moves = self.scores(chains), self.transitions
+        labels = np.zeros(len(scores), np.int64)
+        pieces = (chains.lengths - 1) // piece_words
+        posts = np.repeat(chains.firsts, pieces) + piece_words * ranges(0 * pieces, pieces)
+        crossings = _crossings(scores, moves, posts, piece_words)
+        for post, crossing in zip(posts, crossings):
+            crossing += scores[post, :, None] - scores[post, OUTSIDE]
+            scores[post + piece_words] = crossing.max(axis=0)
+
+        skipped = pieces * piece_words
+        _viterbi(scores, moves, _steps(chains.firsts + skipped, chains.lengths - skipped), labels)
+        for post, crossing in zip(posts[::-1], crossings[::-1]):
+            labels[post] = crossing[:, labels[post + piece_words]].argmax()
+        scores[posts + 1] += moves[labels[posts]]
+        scores[posts + piece_words - 1] += moves.T[labels[posts + piece_words]]
+        _viterbi(scores, moves, _steps(posts + 1, np.full(len(posts), piece_words - 1)), labels)
         return labels
 
     def spans(self, chains: Chains) -> Iterator[tuple[int, str, int, int]]:
@@ -170,5 +180,48 @@ def marginals(
     return forward * backward, pairs * moves
 
 
+def _steps(firsts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    longest_first = firsts[np.argsort(-lengths, kind="stable")]
+    alive = len(lengths) - np.cumsum(np.bincount(lengths, minlength=1))[:-1]
+    return [longest_first[:count] + step for step, count in enumerate(alive)]
+
+
+def _viterbi(
+    scores: np.ndarray, moves: np.ndarray, steps: Sequence[np.ndarray], labels: np.ndarray
+) -> None:
+    """Fill in the labels of the best path through each of the chains that take these steps."""
+    best = []
+    for words in steps:
+        here = np.ascontiguousarray(scores.take(words, axis=0).T)
+        if best:
+            here += (best[-1][:, None, : len(words)] + moves[:, :, None]).max(axis=0)
+            here -= here[OUTSIDE].copy()
+        best.append(here)
+    later = np.empty(0, np.int64)
+    for words, here in zip(reversed(steps), reversed(best)):
+        here[:, : len(later)] += moves.take(later, axis=1)
+        labels[words] = later = here.argmax(axis=0)
+
+
+def _crossings(scores: np.ndarray, moves: np.ndarray, posts: np.ndarray, words: int) -> np.ndarray:
+    """For each post, the best score from each of its labels to each label so many words on.
+
+    Paths from different labels usually soon merge. From there on their scores differ only by
+    constants, and one of them is enough to follow.
+    """
+    best = moves[:, :, None] + np.ascontiguousarray(scores[posts + 1].T)
+    constants = np.zeros_like(best[:, :1])
+    for step in range(2, words + 1) if len(posts) else ():
+        constants += best[:, [OUTSIDE]]
+        best -= best[:, [OUTSIDE]]
+        if (best[1:] == best[0]).all():
+            best = best[:1]
+        onward = best[:, 0, None] + moves[0, :, None]
+        for via in range(1, len(moves)):
+            np.maximum(onward, best[:, via, None] + moves[via, :, None], out=onward)
+        best = onward + np.ascontiguousarray(scores[posts + step].T)
+    return (best + (constants - constants[OUTSIDE])).transpose(2, 0, 1).copy()
+
+
 def _scores(by_shape: np.ndarray, chains: Chains) -> np.ndarray:
     return sum(table.take(codes, axis=0) for table, codes in zip(by_shape, chains.context))

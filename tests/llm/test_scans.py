@@ -93,6 +93,24 @@ def test_viterbi_and_marginals_agree_with_listing_every_path():
         assert chances[line[1], 2] == pytest.approx(odds[paths[:, 1] == 2].sum() / odds.sum(), 1e-3)
 
 
+@pytest.mark.parametrize("piece_words", [2, 3, 16])
+def test_a_line_decoded_in_pieces_gets_the_best_path_of_the_whole_line(piece_words):
+    draw = np.random.default_rng(piece_words)
+    lines = [" ".join(draw.choice(["A", "1", "b.", "22", "@x"], n)) for n in (1, 2, 17, 33, 400)]
+    chains = crf.Chains(pa.array(["\n".join(lines), "", lines[-1]]))
+    names = sorted({name for shape in chains.shapes for name in crf.shape_features(shape)})
+    weights, moves = (draw.normal(size=s).astype(np.float32) for s in [(3, len(names), 5), (5, 5)])
+    model = crf.Model(["a", "b"], {name: at for at, name in enumerate(names)}, weights, 9 * moves)
+    scores, goes_on = model.scores(chains), np.concatenate(chains.steps()[1:])
+
+    def total(labels: np.ndarray) -> float:
+        steps = model.transitions[labels[goes_on - 1], labels[goes_on]]
+        return scores[np.arange(len(labels)), labels].sum(dtype=float) + steps.sum(dtype=float)
+
+    whole, pieced = (model.best_labels(chains, words) for words in (1_000, piece_words))
+    assert total(pieced) == pytest.approx(total(whole), abs=1e-2)
+
+
 @settings(max_examples=400, deadline=None)
 @given(
     st.lists(
