@@ -6,12 +6,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rewardlens.llm import bpe, pii
-from rewardlens.llm.corpus import without_rejected
 from rewardlens.llm.exact_dedup import Deduplicator
 from rewardlens.llm.mixing import Mix
 from rewardlens.llm.near_dedup import SHINGLE_WORDS, SIMILARITY_PERCENT, near_duplicates
 from rewardlens.llm.quality import judge_quality
 from rewardlens.llm.secret_scan import find_secrets
+from rewardlens.llm.selection import without_rejected
 from rewardlens.llm.substring_dedup import WINDOW_WORDS, remove_repeated_passages
 from rewardlens.llm.token_store import write_tokens
 from rewardlens.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls

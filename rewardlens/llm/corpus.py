@@ -1,4 +1,4 @@
-"""What the corpus operators share on Spark's side: columns, saved steps and row filters."""
+"""What the corpus operators share on Spark's side: columns and saved steps."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -12,14 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.functions.text import column
-from rewardlens.operators.joins import join_evenly
 from rewardlens.sources import folders
 from rewardlens.sources.scratch import ScratchTable
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# A membership filter is broadcast as at most 2^18 rows of 64 bits, whatever it holds.
-_FILTER_BITS = 1 << 24
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -49,41 +46,6 @@ def saved(rows: DataFrame, **metrics: Column) -> ScratchTable:
         return ScratchTable(rows, **metrics)
 
 
-def flag_suspects(rows: DataFrame, key: Column, keys: DataFrame, flag: str) -> DataFrame:
-    """Add a flag that is true wherever the key is in the one column of ``keys``, and seldom else.
-
-    The test is a bitmap of fixed size. It spares most rows a join, and their texts a shuffle.
-    """
-    bit = F.pmod(F.xxhash64(column(keys.columns[0])), _FILTER_BITS)
-    bitmap = keys.groupBy(F.shiftright(bit, 6).alias(f"{flag}_word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))).alias(flag)
-    )
-    own = F.pmod(F.xxhash64(key), _FILTER_BITS)
-    joined = rows.join(F.broadcast(bitmap), F.shiftright(own, 6) == F.col(f"{flag}_word"), "left")
-    is_set = F.bit_get(F.zeroifnull(flag), (own % 64).cast("int")) == 1
-    return joined.withColumn(flag, is_set).drop(f"{flag}_word")
-
-
-def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The rows, with all their columns, whose key is not in the one column of ``unwanted``."""
-    unwanted = saved(unwanted.toDF("key").distinct()).rows
-    packed = rows.select(F.struct("*").alias("row"), key.alias("key"))
-    marked = flag_suspects(packed, F.col("key"), unwanted, "suspect")
-    cleared = join_evenly(marked.where("suspect"), unwanted, ["key"], "anti")
-    return marked.where("NOT suspect").unionByName(cleared).select("row.*")
-
-
-def without_rejected(
-    docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """The documents but those whose verdict (``doc_id``, ``text_hash``, ``kept``) rejects them."""
-    key = F.struct(
-        column(id_col).cast("long").alias("doc_id"), text_hash(text_col).alias("text_hash")
-    )
-    rejected = verdicts.where("NOT kept").select(F.struct("doc_id", "text_hash"))
-    return without_keys(docs, key, rejected)
-
-
 def for_python(rows: DataFrame) -> DataFrame:
     """The same rows, once the executors are able to import this package."""
     _ship_package(rows.sparkSession.sparkContext)

@@ -6,28 +6,31 @@ When a digest is seen again, both texts are fetched by their locators and compar
 so a collision of digests cannot merge different texts. Copies are combined before the shuffle,
 and so a text that makes up much of the corpus reaches its state as one row per task.
 
-Input files must stay in place and unchanged, since the locators point into them.
+Texts are fetched from just the files that hold a hit, and no other text is ever shuffled. Input
+files must stay in place and unchanged, since the locators point into them.
 """
 
-import re
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rewardlens.functions.text import column
-from rewardlens.llm.corpus import flag_suspects, saved, text_of, without_keys
+from rewardlens.llm.corpus import saved, text_of
+from rewardlens.llm.selection import LOCATOR, locator, parquet_path, rows_at
 from rewardlens.operators.joins import join_evenly, lookup
 from rewardlens.operators.stacking import stack
 from rewardlens.sources import folders
-from rewardlens.sources.scratch import new_folder
+from rewardlens.sources.scratch import Workspace, new_folder
 from rewardlens.sources.stored import BatchTable, KeyedTable
+from rewardlens.sources.streams import ANY_FILE_AGE
 from rewardlens.streaming.runner import saved_first, start
 
-_LOCATOR = "struct<file: string, row: bigint>"
-_ROW = f"struct<doc_id: bigint, locator: {_LOCATOR}>"
+# A backlog is worked off in batches of this size, so that a stop loses no more than one of them.
+BYTES_PER_BATCH = 1 << 40
+
+_ROW = f"struct<doc_id: bigint, locator: {LOCATOR}>"
 # A row whose text differs from the first one with its digest keeps that text as its ``variant``.
 _SIGHTINGS = {"digest": "string", "row": _ROW, "variant": "string"}
 _GROUPS = {"digest": "string", "group_size": "bigint", "keeper": _ROW}
@@ -39,7 +42,8 @@ class Deduplicator:
     Of identical texts the row with the largest id stays. Null texts are empty ones, and texts of
     any length are compared whole. A null id is the smallest. Of rows that tie, such as repeated
     ones, the last in the files stays, so exactly one row of each group is kept. An empty table
-    gives an empty result.
+    gives an empty result. Other columns, whatever their names, are only passed on by
+    ``documents``. The folder may be partitioned, and a file counts however old it is.
     """
 
     def __init__(
@@ -60,11 +64,17 @@ class Deduplicator:
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Take in new files, once or at an interval. A stopped run resumes where it was."""
-        reader = self.spark.readStream.schema(self._schema)
+        needed = self._rows().select(column(self._id_col), column(self._text_col)).schema
+        reader = self.spark.readStream.schema(needed).options(**ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        row = F.struct(column(self._id_col).cast("long").alias("doc_id"), _locator())
-        arrivals = reader.parquet(_as_pattern(self.source)).select(
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        files = reader.parquet(_streamable(self.spark, self.source))
+        row = F.struct(
+            column(self._id_col).cast("long").alias("doc_id"), locator(files).alias("locator")
+        )
+        arrivals = files.select(
             self._digest(text_of(self._text_col)).cast("string").alias("digest"), row.alias("row")
         )
         sighting = F.struct("seen_at", "row.locator")
@@ -113,56 +123,47 @@ class Deduplicator:
         )
 
     def documents(self) -> DataFrame:
-        """The source's rows and columns, without the rows known to be copies of one that stays."""
-        rows = self.spark.read.schema(self._schema).parquet(self.source)
-        return without_keys(rows, _locator(), self.verdicts().where("NOT kept").select("locator"))
+        """The rows that stay, with all columns. Those of files not yet taken in are left out."""
+        return rows_at(self._rows(), self.verdicts().where("kept").select("locator"))
+
+    def _rows(self) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(self.source)
 
     def _record(self, batch_rows: DataFrame, batch: int) -> None:
         arrivals = batch_rows.where("row IS NOT NULL").select("digest", "row", "row.locator")
         states = batch_rows.where("row IS NULL")
         repeated = states.where("group_size > 1").select("digest", "first")
         hits = join_evenly(arrivals, repeated, ["digest"]).where("locator != first")
-        with saved(hits.select("locator", "first")) as pairs:
-            with saved(self._differing(pairs.rows)) as variants:
-                self._groups.write(states, batch)
-                self._sightings.write(lookup(arrivals, variants.rows, ["locator"]), batch)
+        with Workspace(self.spark):
+            variants = saved(self._differing(saved(hits.select("locator", "first")).rows)).rows
+            self._groups.write(states, batch)
+            self._sightings.write(lookup(arrivals, variants, ["locator"]), batch)
 
     def _differing(self, pairs: DataFrame) -> DataFrame:
         """The ``locator`` and text (``variant``) of each row that differs from its ``first``."""
-        wanted = pairs.select(F.explode(F.array("locator", "first")).alias("locator")).distinct()
-        # Only the files that hold a wanted row are read. As in any listing, this is one name each.
-        files = [unquote(name) for (name,) in wanted.select("locator.file").distinct().collect()]
-        if not files:
-            return pairs.select("locator", F.lit("").alias("variant"))
-        rows = self.spark.read.schema(self._schema).parquet(*map(_escaped, files))
-        texts = rows.select(_locator(), text_of(self._text_col).alias("variant"))
-        texts = flag_suspects(texts, F.col("locator"), wanted, "near").where("near").drop("near")
+        rows = self._rows()
+        texts = rows_at(
+            rows.select(locator(rows).alias("locator"), text_of(self._text_col).alias("variant")),
+            pairs.select(F.explode(F.array("locator", "first"))),
+        )
         firsts = texts.toDF("first", "original")
         compared = join_evenly(join_evenly(pairs, texts, ["locator"]), firsts, ["first"])
         return compared.where("variant != original").select("locator", "variant")
 
 
 def drop_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each distinct text of any DataFrame, chosen as ``Deduplicator`` does."""
-    spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "dedup")
-    source = folders.child(folder, "documents")
-    rest = F.struct(*[column(name) for name in docs.columns if name != text_col])
-    packed = docs.select(column(id_col), column(text_col), rest).toDF("doc_id", "text", "rest")
-    packed.write.parquet(source)
-    kept = Deduplicator(spark, source, folders.child(folder, "state")).catch_up().documents()
-    own = [F.col("text") if name == text_col else F.col("rest")[name] for name in docs.columns]
-    return kept.select(*own).toDF(*docs.columns)
+    """One row for each distinct text of any DataFrame, chosen as ``Deduplicator`` does.
 
-
-def _locator() -> Column:
-    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    return F.struct(file.alias("file"), row.alias("row")).alias("locator")
-
-
-def _escaped(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    A Parquet table is streamed from where it lies; any other rows are saved first.
+    """
+    spark, source = docs.sparkSession, parquet_path(docs) or parquet_path(saved(docs).rows)
+    stream = Deduplicator(
+        spark, source, new_folder(spark, "dedup"), id_col=id_col, text_col=text_col
+    )
+    return stream.catch_up().documents()
 
 
-def _as_pattern(path: str) -> str:
-    """A pattern that matches just this path. A stream takes a single file only in this form."""
-    return f"{path[:-1]}[{path[-1]}]" if path[-1].isalnum() else path
+def _streamable(spark: SparkSession, path: str) -> str:
+    """A stream takes a folder as it is, but a single file only as a pattern that matches it."""
+    file_system, located = folders.locate(spark, path)
+    return f"{path[:-1]}[{path[-1]}]" if file_system.isFile(located) else path

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rewardlens.functions.text import column
 from rewardlens.llm.corpus import WORD, saved, text_of
+from rewardlens.llm.selection import locatable, locator
 from rewardlens.operators.joins import join_evenly
 from rewardlens.operators.ordered import look_back
 
@@ -25,9 +26,11 @@ class Mix:
     times the words of the corpus; if the caps cannot hold it, every source stops at its cap.
 
     Null is a source like any other. Null and empty texts have size 0, and a source of size 0 is
-    not taken. Documents are never cut, so a source misses its target by up to half of one. Rows
-    that are equal in id and text count separately but are taken equally often. Null ids need no
-    special care. An empty table gives empty results. The same seed gives the same mix.
+    not taken. Documents of any length are never cut, so a source misses its target by up to half
+    of one. That holds for rows equal in id and text too: each counts separately, and only as many
+    of them as fit get a further copy. Null ids need no special care. Other columns, whatever their
+    names, are only passed on by ``documents``. An empty table gives empty results. The same seed
+    gives the same mix.
     """
 
     def __init__(
@@ -42,11 +45,13 @@ class Mix:
         most_epochs: float = 3.0,
         seed: int = 0,
     ):
-        self._docs = docs
+        self._docs = docs = locatable(docs)
+        # Equal rows draw the same lot, and are told apart by where they lie.
+        lot = F.xxhash64(F.lit(seed), column(id_col), text_of(text_col)).alias("lot")
         self._placing = [
             # Inside a struct, a null source is a key that matches itself.
             F.struct(column(source_col).cast("string").alias("source")).alias("key"),
-            F.xxhash64(F.lit(seed), column(id_col), text_of(text_col)).alias("draw"),
+            F.struct(lot, F.xxhash64(locator(docs)).alias("place")).alias("draw"),
         ]
         size = F.regexp_count(text_of(text_col), F.lit(WORD)).cast("long").alias("size")
         sizes = docs.select(column(id_col).cast("long").alias("doc_id"), size, *self._placing)
@@ -124,8 +129,7 @@ def _with_cutoffs(targets: DataFrame, sizes: DataFrame, most_epochs: float) -> D
     whole = F.when(F.col("source_size") > 0, F.floor(epochs + 1e-12)).otherwise(0)
     plan = targets.withColumn("whole", whole)
 
-    draws = sizes.groupBy("key", "draw").agg(F.sum("size").alias("size"))
-    running = look_back(draws, ["key"], ["draw"], sums={"before": F.col("size")})
+    running = look_back(sizes.drop("doc_id"), ["key"], ["draw"], sums={"before": F.col("size")})
     missing = F.col("target") - F.col("whole") * F.col("source_size")
     fits = F.col("before") + F.col("size") / 2 < missing
     cutoff = F.max(F.when(fits, F.col("draw"))).alias("cutoff")

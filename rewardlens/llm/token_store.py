@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 from rewardlens.llm.arrays import as_text, binary, flat, lists, offsets_of, pieces
 from rewardlens.llm.corpus import for_python, ids_and_texts
 from rewardlens.llm.grammar import Grammar, compress
+from rewardlens.llm.selection import locatable, locator
 from rewardlens.llm.vocabulary import ChunkCache, share_tokenizer, word_ends
 from rewardlens.sources import folders
 
@@ -49,7 +50,8 @@ def write_tokens(
 
     The folder must be new. Null ids come first, and rows that share an id are all stored, in an
     order fixed by their texts. A null or empty text is just the end id. A document is never cut,
-    so a very long one makes a long shard. An empty table gives an empty store.
+    so a very long one makes a long shard. An empty table gives an empty store. Other columns are
+    ignored, whatever their names.
     """
     spark = docs.sparkSession
     definition = share_tokenizer(spark, tokenizer_path)
@@ -60,9 +62,11 @@ def write_tokens(
         encoded = ((piece["doc_id"], encoder.encode(piece["text"])) for piece in texts)
         return _shards(encoded, end_id, shard_tokens)
 
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = ids_and_texts(docs, id_col, text_col).repartitionByRange(*order)
-    shards = for_python(ordered.sortWithinPartitions(*order)).mapInArrow(write_part, _SHARDS)
+    # Rows that agree in id and text differ in where they lie, so a range can end among them.
+    texts = locatable(ids_and_texts(docs, id_col, text_col))
+    order = ["doc_id", F.xxhash64("text"), "place"]
+    ranged = texts.withColumn("place", F.hash(locator(texts))).repartitionByRange(*order)
+    shards = for_python(ranged.sortWithinPartitions(*order)).mapInArrow(write_part, _SHARDS)
     shards.write.parquet(folders.child(path, "shards"))
 
     # One row per writing task, so the window sees no more rows than there are partitions.

@@ -13,7 +13,10 @@ from tests.support.session import frame
 
 TOKENIZER = str(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
 # Extra columns with the names of results and of working columns.
-CLASHING = ("kept", "size", "block", "key", "row", "spans", "ids", "digest", "suspect", "a.b")
+CLASHING = (
+    "kept", "size", "block", "key", "row", "spans", "ids", "digest", "locator", "slot", "word",
+    "runs", "node", "_metadata", "a.b",
+)
 
 
 def corpus(spark: SparkSession, rows: list[tuple], more: str = "") -> DataFrame:

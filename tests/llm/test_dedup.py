@@ -1,7 +1,9 @@
 """Exact, substring and near de-duplication, against brute force."""
 
 import json
+import os
 import random
+import time
 from collections import defaultdict
 from itertools import combinations, groupby
 
@@ -57,6 +59,33 @@ def test_copies_are_found_across_restarts_whatever_the_digest(spark, tmp_path, d
     assert "rocksdb" in json.dumps(query.lastProgress["stateOperators"][0]["customMetrics"])
 
 
+def exact_groups(rows: list[tuple]) -> list[tuple]:
+    ids = defaultdict(list)
+    for key, text, *_ in rows:
+        ids[text or ""].append(key)
+    return [(key, max(own), len(own), key == max(own)) for own in ids.values() for key in own]
+
+
+def test_a_late_file_with_an_old_date_gets_verdicts(spark, tmp_path):
+    inbox, rows = tmp_path / "inbox", [(1, "same"), (2, "same"), (3, "same"), (4, "same"), (5, "")]
+    deliver(inbox, "a.parquet", rows[:2])
+    stream = Deduplicator(spark, inbox, tmp_path / "state").catch_up()
+    deliver(inbox, "b.parquet", rows[2:])
+    os.utime(inbox / "b.parquet", (time.time() - 30 * 86_400,) * 2)
+    assert_same_rows(stream.documents(), [(2, "same")])
+    assert_same_rows(stream.catch_up().verdicts().drop("digest", "locator"), exact_groups(rows))
+    assert_same_rows(stream.documents(), [(4, "same"), (5, "")])
+
+
+def test_a_partitioned_table_is_grouped_like_a_flat_one(spark, tmp_path):
+    rows = [(key, prose(key % 7, 5), ["en", "de", None][key % 3]) for key in range(20)]
+    source = str(tmp_path / "documents")
+    corpus(spark, rows, "lang string").write.partitionBy("lang").parquet(source)
+    stream = Deduplicator(spark, source, tmp_path / "state").catch_up()
+    assert_same_rows(stream.verdicts().drop("digest", "locator"), exact_groups(rows))
+    assert_same_rows(stream.documents().select("doc_id", "text", "lang"), rows[13:])
+
+
 def test_one_row_stays_of_each_odd_text(spark):
     docs = corpus(spark, [*odd_rows(), (None, prose(905, 60))])
     kept = drop_copies(docs)

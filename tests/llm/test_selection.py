@@ -4,13 +4,14 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rewardlens.llm import quality
-from rewardlens.llm.corpus import read_table, saved, without_keys
+from rewardlens.llm.corpus import read_table, saved
 from rewardlens.llm.mixing import Mix
 from tests.llm.support import corpus, odd_rows, prose, words_of
 from tests.support.compare import assert_same_rows, rows_of
@@ -124,10 +125,55 @@ def test_the_mixed_corpus_follows_the_allocation_however_rows_are_laid_out(spark
     assert not any(copies[key] for key in range(2, 300, 3))
 
 
-def test_dropping_keys_keeps_every_other_row(spark):
-    rows = spark.range(60_000).select("id", F.lit("x").alias("key"))
-    kept = without_keys(rows, F.col("id"), spark.range(0, 60_000, 2))
-    assert kept.agg(F.count("*"), F.min(F.col("id") % 2), F.max("key")).first() == (30_000, 1, "x")
+def mix_targets(sizes: dict, most_epochs: int = 3) -> dict:
+    """Each source's target, by clamping one source at a time in exact fractions."""
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    free, left, targets = {n: 1 + at % 3 for at, n in enumerate(names)}, sum(sizes.values()), {}
+    while free:
+        shares = {name: Fraction(left * free[name], sum(free.values())) for name in free}
+        over = [name for name in free if shares[name] > most_epochs * sizes[name]]
+        if not over:
+            return targets | shares
+        targets[over[0]] = most_epochs * sizes[over[0]]
+        left -= targets[over[0]]
+        del free[over[0]]
+    return targets
+
+
+def assert_mixed_as_by_brute_force(mix: Mix, rows: list[tuple]) -> None:
+    sizes, taken = defaultdict(list), Counter()
+    for _, text, source in rows:
+        sizes[source].append(len(words_of(text)))
+    targets = mix_targets({source: sum(own) for source, own in sizes.items()})
+    allocation = rows_of(mix.allocation())
+    assert_same_rows(
+        [row[:4] for row in allocation],
+        [(key, len(words_of(text)), sum(sizes[s]), float(targets[s])) for key, text, s in rows],
+    )
+    for _, size, _, _, words, copies, source in allocation:
+        assert words == copies * size and 0 <= copies <= 3
+        taken[source] += words
+    assert all(abs(taken[source] - targets[source]) <= max(sizes[source]) / 2 for source in sizes)
+
+
+def test_the_sample_is_mixed_as_by_brute_force(spark, sample):
+    docs = read_table(spark, sample, "documents")
+    rows = rows_of(docs.select("doc_id", "text", "source"))
+    assert_mixed_as_by_brute_force(Mix(docs, (1, 2, 3)), rows)
+
+
+@pytest.mark.parametrize("key", [None, 7])
+def test_only_as_many_equal_rows_as_fit_are_taken(cluster_like, key):
+    rows = [(key, prose(0, 10), "a")] * 1_000 + [(key, prose(1, 10), "b")] * 1_000
+    docs = corpus(cluster_like, rows, "source string")
+    assert_mixed_as_by_brute_force(Mix(docs, (1, 2, 3)), rows)
+    mixed = Mix(docs.repartition(5), (1, 2, 3)).documents()
+    assert_same_rows(mixed.groupBy("source").count(), [("a", 667), ("b", 1_333)])
+
+
+def test_an_empty_table_has_an_empty_allocation(spark):
+    mix = Mix(corpus(spark, [], "source string"), (1, 2, 3))
+    assert mix.allocation().count() == mix.sources().count() == 0
 
 
 def run_stages(spark, docs, folder) -> dict[str, list]:
@@ -161,9 +207,9 @@ def test_an_empty_corpus_stays_empty(spark, sample):
 
 
 def test_the_pipeline_encodes_good_documents_only_and_keeps_just_that(spark, sample):
-    before = scratch_folders(spark, "{scratch-*,dedup-*/documents}")
+    before = scratch_folders(spark, "{scratch,dedup}-*")
     result = corpus_pipeline.run(spark, sample)
-    assert len(scratch_folders(spark, "{scratch-*,dedup-*/documents}") - before) == 1
+    assert len(scratch_folders(spark, "{scratch,dedup}-*") - before) == 1
     assert result.where(F.size("ids") != F.col("n_tokens")).count() == 0
     labelled = result.join(read_table(spark, sample, "labels"), "doc_id")
     assert labelled.agg(F.avg("quality")).first()[0] > 0.95

@@ -3,7 +3,8 @@
 import hashlib
 import json
 import zlib
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rewardlens.llm import bpe, queries, token_store, vocabulary
-from rewardlens.llm.grammar import Grammar, compress
+from rewardlens.llm.grammar import LEAST_USES, Grammar, compress
 from rewardlens.llm.token_store import read_tokens, write_tokens
 from tests.llm.support import TOKENIZER, corpus, odd_rows, prose
 from tests.support.compare import assert_same_rows, rows_of
@@ -54,6 +55,11 @@ def test_the_leftmost_pair_of_the_lowest_rank_merges_first():
     assert (ids.tolist(), counts.tolist()) == ([5, 4, 3, 3, 7], [2, 2, 1])
 
 
+def test_very_long_words_are_encoded_as_the_library_does():
+    texts = [prose(1, 20_000).replace(" ", ""), "ab" * 30_000]
+    assert CODEC.encode(pa.array(texts)).to_pylist() == [ids_of(text) for text in texts]
+
+
 def test_a_full_cache_changes_no_result(monkeypatch):
     monkeypatch.setattr(vocabulary, "CACHED_CHUNKS", 30)
     codec = bpe.Codec(Path(TOKENIZER).read_text())
@@ -97,6 +103,32 @@ def test_any_stretch_of_a_stored_grammar_expands_to_its_ids(ids, start, stop):
     assert grammar.expand(start, stop).tolist() == ids[start:stop]
 
 
+def most_uses(sequence: np.ndarray) -> int:
+    """How often the most frequent pair could be replaced."""
+    uses, free_from = Counter(), {}
+    for at, pair in enumerate(pairwise(sequence.tolist())):
+        if at >= free_from.get(pair, 0):
+            uses[pair], free_from[pair] = uses[pair] + 1, at + 2
+    return max(uses.values(), default=0)
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=5), st.integers(1, 12))))
+def test_compression_leaves_no_pair_that_is_worth_a_rule(repeats):
+    ids = [number for phrase, times in repeats for number in phrase * times]
+    grammar = compress(np.array(ids, np.int32))
+    assert grammar.expand().tolist() == ids
+    assert most_uses(grammar.sequence) < LEAST_USES
+
+
+def test_a_shard_of_the_sample_is_compressed_to_the_end(sample):
+    texts = pq.read_table(f"{sample}/documents.parquet")["text"].combine_chunks().fill_null("")
+    ids = STORE_ENCODER.encode(texts).values.to_numpy()[: token_store.SHARD_TOKENS]
+    grammar = compress(ids)
+    assert np.array_equal(grammar.expand(), ids)
+    assert most_uses(grammar.sequence) < LEAST_USES
+
+
 def test_repetition_is_compressed_by_nested_rules():
     grammar = compress(np.tile(np.arange(100, dtype=np.int32), 300))
     assert len(grammar.to_bytes()) < 1_000
@@ -116,6 +148,14 @@ def test_the_store_holds_odd_rows_in_order_and_serves_a_range(cluster_like, tmp_
     assert rows_of(read_tokens(spark, path, (17, 41)).orderBy("start")) == stored[19:44]
 
 
+def test_a_crowd_of_equal_rows_is_written_by_several_tasks(cluster_like, tmp_path):
+    write_tokens(corpus(cluster_like, [(None, "the same")] * 700), str(tmp_path / "store"))
+    shards = pq.read_table(tmp_path / "store" / "shards")
+    assert max(map(len, shards["doc_ids"])) < 350
+    starts = read_tokens(cluster_like, str(tmp_path / "store")).select("start")
+    assert_same_rows(starts, [(start,) for start in range(0, 2_100, 3)])
+
+
 def test_an_empty_table_makes_an_empty_store(spark, tmp_path):
     write_tokens(corpus(spark, []), str(tmp_path / "store"))
     assert read_tokens(spark, str(tmp_path / "store")).count() == 0
