@@ -1,43 +1,64 @@
 """From raw documents to token ids: filter, de-duplicate, mix and encode.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return those documents' own columns, whatever they are. Null texts count as
-empty, and an empty table stays empty.
+All but the last return those documents' own columns, whatever they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rewardlens.llm.corpus import read_table, saved, without_rejected
+from rewardlens.llm.corpus import read_table, saved
 from rewardlens.llm.exact_dedup import drop_copies
 from rewardlens.llm.mixing import Mix
 from rewardlens.llm.near_dedup import near_duplicates
 from rewardlens.llm.quality import judge_quality
 from rewardlens.llm.queries import SOURCE_WEIGHTS, round_trip_digests
+from rewardlens.llm.selection import without_rejected
 from rewardlens.sources.scratch import Workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, empty texts included. Repeated rows share a verdict."""
+    """Drop what the quality rules reject, null and empty texts included.
+
+    A very long text is measured whole, a null language is a stratum of its own, and repeated rows
+    share a verdict. Other columns stay, whatever their names. An empty table stays empty.
+    """
     return without_rejected(docs, judge_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text: the one with the largest id. Repeated rows become one."""
+    """Keep one row of each text: the one with the largest id, a null id being the smallest.
+
+    Null texts equal empty ones, very long ones are compared whole, and repeated rows become one.
+    Other columns stay, whatever their names. An empty table stays empty.
+    """
     return drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and all empty texts."""
+    """Keep the document with the smallest id of each group of near copies, a null id coming last.
+
+    Null and empty texts all stay, very long ones are compared whole, and repeated rows share a
+    verdict. Other columns stay, whatever their names. An empty table stays empty.
+    """
     return without_rejected(docs, near_duplicates(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, under their own ids, until each source meets its weight."""
+    """Leave out or repeat documents, under their own ids, until each source meets its weight.
+
+    Null is a source, null and empty texts weigh nothing, a very long text is never cut, and
+    repeated rows count one by one. Other columns stay, whatever their names. An empty table stays
+    empty.
+    """
     return Mix(docs, SOURCE_WEIGHTS).documents()
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row, repeated or not, its token ``ids`` with their count and digests."""
+    """Give each row, repeated or not, its token ``ids`` with their count and digests.
+
+    Null and empty texts have no ids, and very long ones are encoded whole. Only ``doc_id`` is
+    passed on, null or not. An empty table stays empty.
+    """
     return round_trip_digests(docs, "ids")
 
 
