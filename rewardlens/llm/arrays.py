@@ -1,16 +1,18 @@
 """What the corpus operators share inside a task: Arrow columns seen as flat numpy arrays."""
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 # A task works on about this much text at a time, which bounds its memory.
 PIECE_BYTES = 2 << 20
 
+FINGERPRINT = np.dtype("V16")
 SPACE = 0x20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LONG_WORD = 32
@@ -36,6 +38,20 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def runs_of(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array, and the offsets of their runs."""
+    is_first = np.ones(len(ordered), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    return ordered[is_first], np.append(np.flatnonzero(is_first), len(ordered))
+
+
+def numbered(fingerprints: np.ndarray) -> np.ndarray:
+    """A small number for each fingerprint, the same for equal ones."""
+    buffers = [None, pa.py_buffer(fingerprints.view(np.uint8))]
+    values = pa.Array.from_buffers(pa.binary(FINGERPRINT.itemsize), len(fingerprints), buffers)
+    return values.dictionary_encode().indices.to_numpy()
+
+
 def flat(values: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The content of a text or binary column as one array, and each row's offsets into it."""
     values = values.cast(pa.large_binary())
@@ -51,7 +67,7 @@ def flat(values: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray
 
 def binary(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The reverse of ``flat``: a binary column with a row for each run of the array."""
-    buffers = [None, pa.py_buffer(offsets * np.int64(content.itemsize)), pa.py_buffer(content)]
+    buffers = [None, *map(pa.py_buffer, (offsets * np.int64(content.itemsize), content.view("B")))]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
@@ -127,8 +143,25 @@ class Words:
         """The words at which ``width`` consecutive words of one row begin."""
         return ranges(self.bounds[:-1], np.maximum(self.counts - width + 1, 0))
 
+    @cached_property
     def single_spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """All words with one space after each, and the words' offsets into that."""
         kept, data = ~is_space(self.data), self.data.copy()
         kept[self.ends], data[self.ends] = True, SPACE
         return data[kept], offsets_of(self.ends - self.starts + 1)
+
+    def fingerprints(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """A 128-bit fingerprint of the bytes of each range of words, whatever parts the words."""
+        spaced, offsets = self.single_spaced
+        view, joined = memoryview(spaced), bytearray()
+        for start, end in zip(offsets[firsts].data, offsets[stops].data):
+            joined += xxh3_128_digest(view[start:end])
+        return np.frombuffer(joined, FINGERPRINT)
+
+    def without(self, removed: np.ndarray) -> pa.StringArray:
+        """Each row's words but the removed ones, with single spaces between them."""
+        spaced, offsets = self.single_spaced
+        lengths = np.diff(offsets)
+        offsets = offsets_of(lengths * ~removed)[self.bounds]
+        kept = binary(spaced[np.repeat(~removed, lengths)], offsets)
+        return pc.ascii_rtrim(kept.view(pa.string()), " ")

@@ -7,35 +7,39 @@ lose no link:
    those cannot link. Of the others, equal sets are joined only once.
 2. Linked sets share one of their rarest shingles (prefix filtering). Sets that are connected by
    such shingles form a *neighbourhood*, and no link leaves one.
-3. A neighbourhood goes to one tree if it fits a task, and is otherwise dealt into tiles. Sets that
-   the tiles leave apart meet in a second pass, if they share a rare shingle.
+3. A neighbourhood goes to one tree if it fits a task. In a larger one, sets that agree on their
+   first or last shared shingle meet first, which connects most near copies. What is left apart is
+   parted by content and pruned by signatures, as ``content_tiles`` describes.
 
 Trees return only links that connect something new, so a large group never becomes all its pairs.
 """
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from rewardlens.llm.arrays import Words, binary, flat, lists, offsets_of, window_hashes
+from rewardlens.llm import linking
+from rewardlens.llm.arrays import FINGERPRINT, binary, flat, lists, numbered, offsets_of
+from rewardlens.llm.content_tiles import meetings
 from rewardlens.llm.corpus import ids_and_texts, saved, text_hash
+from rewardlens.llm.shingles import Shingles
 from rewardlens.llm.signature_tree import SignatureTree
-from rewardlens.llm.sketch import Blocks, Estimates, find_repeats, runs_of
-from rewardlens.operators.components import connected_components
+from rewardlens.llm.sketch import Blocks, Estimates, apply_with_estimates
 from rewardlens.operators.joins import join_evenly, lookup
-from rewardlens.operators.stacking import stack
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 # A tile holds about this many shingles, and a set counts as at least a thousandth of that.
 TILE_SHINGLES = 500_000
 
-_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-_SETS = "doc_id long, text_hash long, size long, digest binary, tokens binary, prefix array<long>"
+# Near copies are gathered in tiles of a fraction of the size, since a few of each will do.
+_GATHERING_SHARE = 4
+_SETS = (
+    "doc_id long, text_hash long, size long, digest binary, tokens binary, "
+    "prefix array<long>, anchors array<long>"
+)
 
 
 def near_duplicates(
@@ -50,33 +54,33 @@ def near_duplicates(
 ) -> DataFrame:
     """Each row's ``n_shingles``, and the ``component_id`` and ``group_size`` of its linked group.
 
-    A document's set has its distinct runs of ``width`` words with A-Z in lower case, as 64-bit
-    hashes; a shorter text is one shingle. Two sets link if their intersection is at least
-    ``percent`` of their union. The component id is the smallest id that links can reach, and the
-    row that has it is ``kept``. ``count_links`` adds ``n_links``, the number of other rows that a
-    row links with directly. That takes a comparison per link between different sets, so its cost
+    A document's set has its distinct runs of ``width`` words with A-Z in lower case, compared by
+    128-bit fingerprints; a shorter text is one shingle. Two sets link if their intersection is at
+    least ``percent`` of their union. The component id is the smallest id that links can reach, and
+    the row that has it is ``kept``. ``count_links`` adds ``n_links``, the number of other rows that
+    a row links with directly. That takes a comparison per link between different sets, so its cost
     grows with the square of a group of near copies.
 
     Null and empty texts have no shingles and link with nothing. Texts of any length are compared
     whole. Rows that share an id are separate documents, told apart by ``text_hash``; repeated rows
     link and share a verdict. Null ids come after all others. Each input row gives one row, and an
-    empty table gives an empty one.
+    empty table gives an empty one. Other columns are ignored, whatever their names.
     """
     if not 0 < percent <= 100:
         raise ValueError("the similarity must be above 0 and at most 100 percent")
     texts = ids_and_texts(docs, id_col, text_col)
-    blocks = Blocks(texts.withColumn("text_hash", text_hash("text")))
-    shards = blocks.shards
-    repeats = find_repeats(blocks, lambda block: _shingle_sets(block, width)[0])
-    described = blocks.apply_with(
-        repeats, lambda block, own: _describe(block, Estimates(own, shards), width, percent), _SETS
+    described = apply_with_estimates(
+        Blocks(texts.withColumn("text_hash", text_hash("text"))),
+        lambda block: Shingles(block["text"], width).hashes,
+        lambda block, estimates: _describe(block, estimates, width, percent),
+        _SETS,
     )
     rows = saved(described.withColumn("node", F.monotonically_increasing_id())).rows
 
     equal = rows.where("digest IS NOT NULL").groupBy("digest")
     distinct = saved(equal.agg(F.min("node").alias("node"), F.count("*").alias("copies"))).rows
     join = _Join(rows, distinct.select("node"), percent, tile_shingles)
-    groups = lookup(distinct, join.components(), ["node"]).withColumn("group", _label())
+    groups = lookup(distinct, join.components(), ["node"]).withColumn("group", linking.label())
     if count_links:
         groups = lookup(groups, join.partners(distinct.select("node", "copies")), ["node"])
         groups = groups.withColumn("n_links", F.zeroifnull("partners") + F.col("copies") - 1)
@@ -84,18 +88,12 @@ def near_duplicates(
 
     members = rows.select("doc_id", "text_hash", "size", "digest", "node")
     members = lookup(members, groups, ["digest"], spread_by=["node"])
-    members = saved(members.drop("digest", "node")).rows
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    firsts = members.where("group IS NOT NULL").groupBy("group").agg(
-        F.min(place).alias("first"), F.count("*").alias("group_size")
-    )
-    first = F.coalesce("first", place)
-    return lookup(members, firsts, ["group"], spread_by=["doc_id", "text_hash"]).select(
+    return linking.with_first_of_group(members.drop("digest", "node")).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        first["doc_id"].alias("component_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (first == place).alias("kept"),
+        "component_id",
+        "group_size",
+        "kept",
         "text_hash",
         *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
     )
@@ -105,40 +103,36 @@ class _Join:
     """The join of the distinct sets that may have links, each named by its ``node``."""
 
     def __init__(self, rows: DataFrame, nodes: DataFrame, percent: int, tile_shingles: int):
-        self._percent, self._tile_shingles = percent, tile_shingles
+        self._percent, self._capacity = percent, tile_shingles
         self._sets = rows.where("tokens IS NOT NULL").select("node", "size", "tokens")
-        weight = F.greatest("size", F.lit(tile_shingles // 1000)).alias("weight")
-        prefixes = rows.where("prefix IS NOT NULL").select("node", weight, "prefix")
+        weight = linking.weight_of("size", tile_shingles)
+        prefixes = rows.where("prefix IS NOT NULL").select("node", weight, "anchors", "prefix")
         self._prefixes = join_evenly(prefixes, nodes, ["node"], "semi")
         members = join_evenly(self._neighbourhoods(), self._prefixes.drop("prefix"), ["node"])
-        self._members = saved(members).rows
+        tiled = linking.dealt_into_tiles(saved(members).rows, ["area"], tile_shingles)
+        members = saved(tiled.withColumn("crowded", F.col("tiles") > 1), any=F.max("crowded"))
+        self._members, self._is_crowded = members.rows.drop("tiles", "tile"), members.seen["any"]
 
     def components(self) -> DataFrame:
         """The ``component`` of every ``node`` that is linked to another."""
-        tiled = saved(self._tiled(self._members, ["area"]), split=F.count_if(F.col("tiles") > 1))
-
-        # A quarter of each tile also visits a parent tile, which joins up a group of near copies.
-        parent = F.when(F.pmod(F.xxhash64("node", F.lit(1)), 4) == 0, F.shiftright("tile", 1))
-        cells = F.array_distinct(F.array_compact(F.array("tile", parent)))
-        visits = tiled.rows.select("node", "area", F.explode(cells).alias("cell"))
-        links = saved(self._links(visits.withColumn("known", F.col("node")))).rows
-        if not tiled.seen["split"]:
-            return links.toDF("node", "component")
-
-        labels = saved(_components_of_stars(links)).rows
-        apart = lookup(tiled.rows.where("tiles > 1"), labels, ["node"])
-        apart = apart.select("node", "area", "weight", _label().alias("known"))
-        late = saved(self._links(self._meetings(apart)), links=F.count("*"))
-        if not late.seen["links"]:
-            return labels
-        merged = saved(_components_of_stars(late.rows)).rows
-        return stack([_renamed(labels, merged), join_evenly(merged, labels, ["node"], "anti")])
+        if not self._is_crowded:
+            return saved(self._links(self._whole_areas())).rows.toDF("node", "component")
+        crowd = self._members.where("crowded")
+        anchored = crowd.select("node", "weight", F.explode("anchors").alias("group"))
+        gathered = linking.gathering_cells(anchored, max(self._capacity // _GATHERING_SHARE, 1))
+        labels = linking.components_of_stars(self._links(self._whole_areas().union(gathered)))
+        apart = lookup(crowd, labels, ["node"]).withColumn("known", linking.label())
+        return linking.with_more_links(labels, self._links(self._meetings(apart)))
 
     def partners(self, copies: DataFrame) -> DataFrame:
         """For each linked ``node``, the total ``copies`` of the nodes that it links with."""
-        percent = self._percent
-        visits = self._meetings(self._members.withColumn("known", F.col("node")))
-        counts = self._cells(join_evenly(visits, copies, ["node"])).applyInArrow(
+        percent, crowd = self._percent, self._members.where("crowded")
+        met = self._meetings(crowd.withColumn("known", F.col("node")))
+        routes = self._whole_areas().union(met).groupBy("node").agg(
+            F.collect_set("cell").alias("cells")
+        )
+        visits = join_evenly(routes, copies, ["node"]).withColumn("cell", F.explode("cells"))
+        counts = self._cells(visits).applyInArrow(
             lambda cell: _count_in_cell(cell, percent), "node long, partners long"
         )
         return counts.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -152,95 +146,47 @@ class _Join:
         hubs = postings.groupBy("token").agg(F.min("node").alias("dst"), F.count("*").alias("n"))
         spokes = join_evenly(postings, hubs.where("n > 1"), ["token"])
         edges = spokes.select(F.col("node").alias("src"), "dst").where("src != dst")
-        return _components_of_stars(edges).toDF("node", "area")
+        return linking.components_of_stars(edges).toDF("node", "area")
 
-    def _tiled(self, members: DataFrame, keys: list[str]) -> DataFrame:
-        """Deal each group's members into as many ``tiles`` as their weight needs."""
-        tiles = members.groupBy(*keys).agg(
-            F.ceil(F.sum("weight") / self._tile_shingles).alias("tiles")
-        )
-        tile = F.pmod(F.xxhash64("node"), F.col("tiles"))
-        return join_evenly(members, tiles, keys).withColumn("tile", tile)
+    def _whole_areas(self) -> DataFrame:
+        whole = self._members.where("NOT crowded")
+        return whole.selectExpr("area AS cell", "node", "node AS known")
 
     def _meetings(self, members: DataFrame) -> DataFrame:
-        """Cells in which all members meet that share a prefix token but no ``known`` component.
-
-        One of such a pair is a *stray*, outside its area's largest component. Strays get tiles of
-        their own, and a cell is a pair of tiles of which at least one holds strays.
-        """
-        members = saved(members).rows
-        sizes = members.groupBy("area", "known").count()
-        largest = sizes.groupBy("area").agg(
-            F.max(F.struct("count", "known"))["known"].alias("main")
-        )
-        marked = join_evenly(members, largest, ["area"]).withColumn(
-            "stray", F.expr("known != main")
-        )
-        tiled = self._tiled(saved(marked).rows, ["area", "stray"]).select(
-            "node", "area", "known", "stray", F.struct("stray", "tile").alias("tile")
-        )
-        postings = saved(join_evenly(self._postings(), tiled, ["node"])).rows
+        """Visits for the members that share a prefix token with another ``known`` component."""
+        postings = join_evenly(self._postings(), members.select("node", "known"), ["node"])
         mixed = postings.groupBy("token").agg((F.min("known") != F.max("known")).alias("mixed"))
-        postings = saved(join_evenly(postings, mixed.where("mixed"), ["token"], "semi")).rows
-
-        tiles = postings.select("token", F.col("tile").alias("other")).distinct()
-        visits = stack(
-            [
-                join_evenly(postings.where("stray"), tiles, ["token"]),
-                join_evenly(postings.where("NOT stray"), tiles.where("other.stray"), ["token"]),
-            ]
-        )
-        ends = F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
-        cell = F.struct(*ends).alias("cell")
-        return visits.select("node", "area", "known", "tile", cell).distinct()
+        hopeful = join_evenly(postings, mixed.where("mixed"), ["token"], "semi").select("node")
+        members = saved(join_evenly(members, hopeful.distinct(), ["node"], "semi"), n=F.count("*"))
+        if not members.seen["n"]:
+            return self._whole_areas().limit(0)
+        sets = join_evenly(members.rows, self._sets, ["node"])
+        return meetings(sets, self._percent, self._capacity)
 
     def _cells(self, visits: DataFrame) -> GroupedData:
-        return join_evenly(visits, self._sets, ["node"]).groupBy("area", "cell")
+        return join_evenly(visits, self._sets, ["node"]).groupBy("cell")
 
     def _links(self, visits: DataFrame) -> DataFrame:
-        """Run a tree on each ``cell`` of each ``area``; the links come as ``src`` and ``dst``."""
+        """Run a tree on each ``cell``; the links come as ``src`` and ``dst``."""
         percent = self._percent
         return self._cells(visits).applyInArrow(
             lambda cell: _link_cell(cell, percent), "src long, dst long"
         )
 
 
-def _label() -> Column:
-    return F.coalesce("component", "node")
-
-
-def _components_of_stars(edges: DataFrame) -> DataFrame:
-    """``connected_components`` for a graph whose edges all end in a few hubs.
-
-    Each node takes the name of its first hub, which leaves a far smaller graph between hubs. A
-    node has at most one hub for each of its prefix tokens or cells, so the lists are short.
-    """
-    spokes = edges.selectExpr("explode(array(src, dst)) AS src", "dst")
-    hubs = saved(spokes.groupBy("src").agg(F.collect_set("dst").alias("hubs"))).rows
-    first = F.array_min("hubs")
-    between_hubs = hubs.select(first.alias("src"), F.explode("hubs").alias("dst")).distinct()
-    named = hubs.select(F.col("src").alias("node"), first.alias("component"))
-    return _renamed(named, connected_components(between_hubs))
-
-
-def _renamed(labels: DataFrame, names: DataFrame) -> DataFrame:
-    """Replace each ``component`` that is a ``node`` of ``names`` by that node's component."""
-    renamed = lookup(labels, names.toDF("component", "name"), ["component"])
-    return renamed.select("node", F.coalesce("name", "component").alias("component"))
-
-
 def _tree_of(cell: pa.Table, percent: int) -> SignatureTree:
-    tokens, offsets = flat(cell["tokens"], np.uint64)
-    return SignatureTree(cell["size"].to_pylist(), np.split(tokens, offsets[1:-1]), percent)
+    fingerprints, offsets = flat(cell["tokens"], FINGERPRINT)
+    tokens = np.split(numbered(fingerprints), offsets[1:-1])
+    return SignatureTree(cell["size"].to_pylist(), tokens, percent)
 
 
 def _count_in_cell(cell: pa.Table, percent: int) -> pa.Table:
-    """Count the links that belong to this pair of tiles. Those within one have their own cell."""
-    tiles, copies = cell["tile"].to_pylist(), cell["copies"].to_pylist()
-    low, high = cell["cell"][0].as_py().values()
+    """Count the links whose two sets meet in no cell with a smaller number."""
+    here, copies = cell["cell"][0].as_py(), cell["copies"].to_pylist()
+    earlier = [{other for other in own if other < here} for own in cell["cells"].to_pylist()]
     partners = [0] * len(cell)
     for one, other in _tree_of(cell, percent).links():
-        if low == high or tiles[one] != tiles[other]:
+        if earlier[one].isdisjoint(earlier[other]):
             partners[one] += copies[other]
             partners[other] += copies[one]
     return pa.table({"node": cell["node"], "partners": partners})
@@ -256,51 +202,43 @@ def _link_cell(cell: pa.Table, percent: int) -> pa.Table:
     return pa.table({"src": src, "dst": dst}).filter(src != dst)
 
 
-def _shingle_sets(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's distinct shingle hashes in ascending order, and the rows' offsets into them."""
-    words = Words(block["text"], _LOWER_CASE)
-    hashes = words.hashes()
-    shingles = window_hashes(hashes, words.window_starts(width), width)
-    offsets = offsets_of(np.maximum(words.counts - width + 1, 0))
-    sets = [runs_of(np.sort(shingles[start:stop]))[0] for start, stop in pairwise(offsets)]
-    for row in np.flatnonzero((words.counts > 0) & (words.counts < width)):
-        own = hashes[words.bounds[row] : words.bounds[row + 1]]
-        sets[row] = window_hashes(own, np.zeros(1, np.int64), len(own))
-    return np.concatenate(sets), offsets_of([len(own) for own in sets])
-
-
 def _describe(block: pa.Table, estimates: Estimates, width: int, percent: int) -> pa.Table:
-    """Each row's size and, if it may have a link, its digest, shareable tokens and prefix.
+    """Each row's size and, if it may have a link, its digest, shareable tokens, prefix and anchors.
 
     A link needs ``percent`` of a set's tokens. In the order of their estimated counts, two linked
     sets therefore agree on a token before either is down to fewer than that.
     """
-    shingles, offsets = _shingle_sets(block, width)
-    counts, sizes = estimates.of(shingles), np.diff(offsets)
-    shared_offsets = offsets_of(counts > 1)[offsets]
-    shared = np.diff(shared_offsets)
+    shingles = Shingles(block["text"], width)
+    hashes, offsets = shingles.hashes.view(np.int64), shingles.offsets
+    counts, sizes = estimates.of(shingles.hashes), np.diff(offsets)
+    shared = np.diff(offsets_of(counts > 1)[offsets])
     spare = shared - (percent * sizes + 99) // 100
     may_link = (sizes > 0) & (spare >= 0)
 
-    digests, prefixes = [None] * len(block), [np.empty(0, np.uint64)]
+    places = np.flatnonzero((counts > 1) & np.repeat(may_link, sizes))
+    tokens, bounds = shingles.fingerprints(places), offsets_of(shared * may_link)
+    digests, prefixes = [None] * len(block), [np.empty(0, np.int64)]
     for row in np.flatnonzero(may_link):
-        own = slice(offsets[row], offsets[row + 1])
-        digests[row] = xxh3_128_digest(shingles[own])
-        singles = sizes[row] - shared[row]
-        rarest = np.argsort(counts[own], kind="stable")[singles : singles + spare[row] + 1]
-        prefixes.append(shingles[own][rarest])
+        own = slice(bounds[row], bounds[row + 1])
+        # Only one document has a shingle that is not among the tokens, so its hash is enough.
+        whole = hashes[offsets[row] : offsets[row + 1]].tobytes() + tokens[own].tobytes()
+        digests[row] = xxh3_128_digest(whole)
+        rarest = np.argsort(counts[places[own]], kind="stable")[: spare[row] + 1]
+        prefixes.append(hashes[places[own][rarest]])
+    ends = np.column_stack([bounds[:-1], bounds[1:] - 1])[may_link].ravel()
 
     def where_linkable(values: pa.Array) -> pa.Array:
         return values.take(pa.array(np.arange(len(block)), mask=~may_link))
 
-    prefix = lists(np.concatenate(prefixes).view(np.int64), offsets_of((spare + 1) * may_link))
+    prefix = lists(np.concatenate(prefixes), offsets_of((spare + 1) * may_link))
     return pa.table(
         {
             "doc_id": block["doc_id"],
             "text_hash": block["text_hash"],
             "size": sizes,
             "digest": pa.array(digests, pa.binary()),
-            "tokens": where_linkable(binary(shingles[counts > 1], shared_offsets)),
+            "tokens": where_linkable(binary(tokens, bounds)),
             "prefix": where_linkable(prefix),
+            "anchors": where_linkable(lists(hashes[places[ends]], offsets_of(2 * may_link))),
         }
     )

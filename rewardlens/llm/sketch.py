@@ -6,28 +6,29 @@ Each block of documents builds its own sketch, in sparse form; each shard adds u
 dense rows of counters, and tells every block which of its windows may occur more than once.
 
 Estimates are never too low. Only four bytes and a count are shuffled per distinct window of a
-block, so a passage that all documents share costs one entry per block.
+block, so a passage that all documents share costs one entry per block. An ``Exchange`` carries the
+entries both ways, so a block writes and reads a bounded number of rows however many shards exist.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rewardlens.llm.arrays import binary, flat, offsets_of
 from rewardlens.llm.corpus import for_python, saved
+from rewardlens.llm.exchange import FAN_OUT, Exchange
 
 BLOCK_BYTES = 3 << 20
-# The text whose windows one shard counts: about a million of them.
-SHARD_BYTES = 6 << 20
+# A shard counts the windows of so many blocks: about a million of them.
+BLOCKS_PER_SHARD = 2
 COUNTERS_PER_KEY = 8
 
 # One odd multiplier for each row of counters.
 _ROW_HASHES = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
-_PARTS = "block int, shard int, keys binary, counts binary"
 
 
 class Blocks:
@@ -38,7 +39,7 @@ class Blocks:
     block of rows agree in both, such as copies without ids, all rows are numbered and saved first.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT):
         place, length = F.xxhash64("doc_id", "text"), F.octet_length("text") + 8
         alike = docs.groupBy(place).agg(F.sum(length).alias("bytes"), F.count("*").alias("n"))
         size, most_repeated = alike.agg(
@@ -51,7 +52,8 @@ class Blocks:
 
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.count = max(math.ceil(size / block_bytes), partitions)
-        self.shards = max(math.ceil(size / SHARD_BYTES), partitions)
+        self.shards = max(math.ceil(size / block_bytes / BLOCKS_PER_SHARD), partitions)
+        self._fan_out = fan_out
         block = F.pmod(place, self.count).cast("int").alias("block")
         self._rows = for_python(numbered).select(*docs.columns, block)
 
@@ -62,40 +64,27 @@ class Blocks:
     def apply_with(
         self, notes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """The same, given also the rows of ``notes`` that name the block."""
-        both = self._rows.groupBy("block").cogroup(notes.groupBy("block"))
+        """The same, given also the rows of ``notes`` whose ``target`` is the block."""
+        both = self._rows.groupBy("block").cogroup(notes.groupBy("target"))
         return both.applyInArrow(work, schema)
 
-
-def find_repeats(blocks: Blocks, items: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """Count the 64-bit hashes that ``items`` makes of each block, for ``Estimates`` to read."""
-    shards = blocks.shards
-
-    def sketch_block(block: pa.Table) -> pa.Table:
-        codes, counts = np.unique(_codes(items(block), shards), return_counts=True)
-        used, offsets = runs_of(codes >> np.uint64(32))
-        return pa.table(
-            {
-                "block": pa.repeat(block["block"][0], len(used)),
-                "shard": used.astype(np.int32),
-                "keys": binary(codes.astype(np.uint32), offsets),
-                "counts": binary(np.minimum(counts, 255).astype(np.uint8), offsets),
-            }
+    def exchanges(
+        self, asked: Mapping[str, DTypeLike], answered: Mapping[str, DTypeLike]
+    ) -> tuple[Exchange, Exchange]:
+        """The way from the blocks to the shards and the way back, for records of these fields."""
+        return (
+            Exchange(self.count, self.shards, asked, self._fan_out),
+            Exchange(self.shards, self.count, answered, self._fan_out),
         )
 
-    parts = blocks.apply(sketch_block, _PARTS)
-    return saved(parts.groupBy("shard").applyInArrow(_merge_shard, _PARTS)).rows
-
 
 class Estimates:
     """What the merged sketch says about one block's items. Equal items get equal answers."""
 
-    def __init__(self, repeats: pa.Table, shards: int):
-        repeats = repeats.sort_by("shard")
-        keys, offsets = flat(repeats["keys"], np.uint32)
-        shard = np.repeat(repeats["shard"].to_numpy().astype(np.uint64), np.diff(offsets))
-        self._codes = np.append(shard << np.uint64(32) | keys, np.iinfo(np.uint64).max)
-        self._counts = np.append(flat(repeats["counts"], np.uint16)[0], np.uint16(1))
+    def __init__(self, shards: int, senders: np.ndarray, replies: Mapping[str, np.ndarray]):
+        codes = senders.astype(np.uint64) << np.uint64(32) | replies["keys"]
+        self._codes = np.append(codes, np.iinfo(np.uint64).max)
+        self._counts = np.append(replies["counts"], np.uint16(1))
         self._shards = shards
 
     def of(self, items: np.ndarray) -> np.ndarray:
@@ -111,11 +100,35 @@ class Estimates:
         return counts
 
 
-def runs_of(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of a sorted array, and the offsets of their runs."""
-    is_first = np.ones(len(ordered), bool)
-    is_first[1:] = ordered[1:] != ordered[:-1]
-    return ordered[is_first], np.append(np.flatnonzero(is_first), len(ordered))
+def apply_with_estimates(
+    blocks: Blocks,
+    items: Callable[[pa.Table], np.ndarray],
+    work: Callable[[pa.Table, Estimates], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Count the 64-bit hashes that ``items`` makes of each block, then do some work on each."""
+    shards = blocks.shards
+    parts, replies = blocks.exchanges(
+        {"keys": np.uint32, "counts": np.uint8}, {"keys": np.uint32, "counts": np.uint16}
+    )
+
+    def sketch_block(block: pa.Table) -> pa.Table:
+        codes, counts = np.unique(_codes(items(block), shards), return_counts=True)
+        sender, counts = block["block"][0].as_py(), np.minimum(counts, 255)
+        return parts.post(sender, codes >> np.uint64(32), keys=codes, counts=counts)
+
+    def merge_shard(parcels: pa.Table) -> pa.Table:
+        shard, (senders, entries) = parcels["target"][0].as_py(), parts.open(parcels)
+        keys, counts = entries["keys"], _merged_counts(**entries)
+        repeated = np.flatnonzero(counts > 1)
+        return replies.post(shard, senders[repeated], keys=keys[repeated], counts=counts[repeated])
+
+    def informed(block: pa.Table, parcels: pa.Table) -> pa.Table:
+        return work(block, Estimates(shards, *replies.open(parcels)))
+
+    at_shards = parts.deliver(blocks.apply(sketch_block, parts.schema)).groupBy("target")
+    repeats = saved(replies.deliver(at_shards.applyInArrow(merge_shard, replies.schema))).rows
+    return blocks.apply_with(repeats, informed, schema)
 
 
 def _codes(items: np.ndarray, shards: int) -> np.ndarray:
@@ -124,21 +137,12 @@ def _codes(items: np.ndarray, shards: int) -> np.ndarray:
     return (items >> half) * np.uint64(shards) >> half << half | items & np.uint64(0xFFFFFFFF)
 
 
-def _merge_shard(parts: pa.Table) -> pa.Table:
-    keys, offsets = flat(parts["keys"], np.uint32)
-    counts = flat(parts["counts"])[0].astype(np.uint32)
-    bits = min((COUNTERS_PER_KEY * len(keys)).bit_length(), 23)
+def _merged_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Add the blocks' counts up in rows of counters, and read each key's smallest counter."""
+    counts, bits = counts.astype(np.uint32), min((COUNTERS_PER_KEY * len(keys)).bit_length(), 23)
     estimates = np.full(len(keys), np.iinfo(np.uint16).max, np.uint32)
     for multiplier in _ROW_HASHES:
         cells, counters = keys * multiplier >> np.uint32(32 - bits), np.zeros(1 << bits, np.uint32)
         np.add.at(counters, cells, counts)
         np.minimum(estimates, counters[cells], out=estimates)
-    repeated = estimates > 1
-    offsets = offsets_of(repeated)[offsets]
-    replies = {
-        "block": parts["block"],
-        "shard": parts["shard"],
-        "keys": binary(keys[repeated], offsets),
-        "counts": binary(estimates[repeated].astype(np.uint16), offsets),
-    }
-    return pa.table(replies).filter(np.diff(offsets) > 0)
+    return estimates

@@ -8,18 +8,18 @@ passage that is everywhere is no burden on the task that groups it.
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from xxhash import xxh3_128_digest
 
-from rewardlens.llm.arrays import Words, binary, flat, lists, offsets_of, window_hashes
+from rewardlens.llm.arrays import FINGERPRINT, Words, lists, numbered, offsets_of, window_hashes
 from rewardlens.llm.corpus import ids_and_texts
-from rewardlens.llm.sketch import BLOCK_BYTES, Blocks, Estimates, find_repeats, runs_of
+from rewardlens.llm.exchange import FAN_OUT, Records
+from rewardlens.llm.sketch import BLOCK_BYTES, Blocks, Estimates, apply_with_estimates
 
 WINDOW_WORDS = 13
 
 _LAST = np.iinfo(np.int64).max
-_CLAIMS = "bucket int, block int, places binary, fingerprints binary, owners binary"
+# A window's *place* is the number of its first word in its block.
+_CLAIMS = {"places": np.uint32, "fingerprints": FINGERPRINT, "owners": np.int64, "lost": bool}
 _RESULT = (
     "doc_id long, n_words long, n_removed long, text string, "
     "removed array<struct<start: long, end: long>>"
@@ -33,6 +33,7 @@ def remove_repeated_passages(
     text_col: str = "text",
     width: int = WINDOW_WORDS,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Drop every word in a run of ``width`` words that a document with a smaller id also has.
 
@@ -43,19 +44,32 @@ def remove_repeated_passages(
     Null and empty texts have no words, and texts of any length are treated whole. A passage that
     recurs only within a document stays. Rows with equal ids, such as repeated rows, do not remove
     words from each other, and null ids come after all others. Each input row gives one row, and an
-    empty table gives an empty one.
+    empty table gives an empty one. Other columns are ignored, whatever their names.
     """
-    blocks = Blocks(ids_and_texts(docs, id_col, text_col), block_bytes)
+    blocks = Blocks(ids_and_texts(docs, id_col, text_col), block_bytes, fan_out)
+    shards, (claims, losses) = blocks.shards, blocks.exchanges(_CLAIMS, {"places": np.uint32})
 
     def all_windows(block: pa.Table) -> np.ndarray:
         words = Words(block["text"])
         return window_hashes(words.hashes(), words.window_starts(width), width)
 
-    shards = blocks.shards
-    repeats = find_repeats(blocks, all_windows)
-    claims = blocks.apply_with(repeats, lambda b, r: _claim_windows(b, r, width, shards), _CLAIMS)
-    losses = claims.groupBy("bucket").applyInArrow(_settle_claims, "block int, places binary")
-    return blocks.apply_with(losses, lambda b, lost: _cut_windows(b, lost, width), _RESULT)
+    def claim(block: pa.Table, estimates: Estimates) -> pa.Table:
+        sender, own = block["block"][0].as_py(), _suspected_windows(block, estimates, width)
+        spread = np.where(own["lost"], sender, own["fingerprints"].view(np.int64)[::2])
+        return claims.post(sender, spread % shards, **own)
+
+    def settle(parcels: pa.Table) -> pa.Table:
+        senders, claimed = claims.open(parcels)
+        lost = claimed["lost"] | _is_late(claimed["fingerprints"], claimed["owners"])
+        shard = parcels["target"][0].as_py()
+        return losses.post(shard, senders[lost], places=claimed["places"][lost])
+
+    def cut(block: pa.Table, parcels: pa.Table) -> pa.Table:
+        return _cut_windows(block, losses.open(parcels)[1]["places"], width)
+
+    at_shards = claims.deliver(apply_with_estimates(blocks, all_windows, claim, claims.schema))
+    settled = at_shards.groupBy("target").applyInArrow(settle, losses.schema)
+    return blocks.apply_with(losses.deliver(settled), cut, _RESULT)
 
 
 def _in_order(block: pa.Table) -> pa.Table:
@@ -63,78 +77,38 @@ def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _claim_windows(block: pa.Table, repeats: pa.Table, width: int, buckets: int) -> pa.Table:
-    """Send the suspected windows to their buckets, under the block's earliest id that has them.
+def _suspected_windows(block: pa.Table, estimates: Estimates, width: int) -> Records:
+    """The windows that may be repeated, each with the id of the document that owns it.
 
-    A window's *place* is the number of its first word in the block. Places that have lost already
-    travel in a bucket of their own, with a negative number.
+    Those that have ``lost`` within the block need no grouping, and are blanked so that they take
+    next to no room in a shuffle.
     """
     block = _in_order(block)
     words = Words(block["text"])
     places = words.window_starts(width)
-    estimates = Estimates(repeats, buckets).of(window_hashes(words.hashes(), places, width))
-    places = places[estimates > 1]
-
-    spaced, offsets = words.single_spaced()
-    view, joined = memoryview(spaced), bytearray()
-    for start, end in zip(offsets[places].data, offsets[places + width].data):
-        joined += xxh3_128_digest(view[start:end])
-    fingerprints = np.frombuffer(joined, np.uint64).reshape(-1, 2)
+    places = places[estimates.of(window_hashes(words.hashes(), places, width)) > 1]
+    fingerprints = words.fingerprints(places, places + width)
     owners = np.repeat(block["doc_id"].fill_null(_LAST).to_numpy(), words.counts)[places]
-
     lost = _is_late(fingerprints, owners)
-    bucket = (fingerprints[:, 0] % np.uint64(buckets)).astype(np.int32)
-    bucket[lost] = -1 - block["block"][0].as_py()
-    order = np.argsort(bucket, kind="stable")
-    used, offsets = runs_of(bucket[order])
-    still_open, open_offsets = order[lost.sum() :], np.maximum(offsets - lost.sum(), 0)
-    return pa.table(
-        {
-            "bucket": used,
-            "block": pa.repeat(block["block"][0], len(used)),
-            "places": binary(places[order].astype(np.uint32), offsets),
-            "fingerprints": binary(fingerprints[still_open].ravel(), 2 * open_offsets),
-            "owners": binary(owners[still_open], open_offsets),
-        }
-    )
-
-
-def _settle_claims(claims: pa.Table) -> pa.Table:
-    """Tell each block which of its places have a window that an earlier document has."""
-    if claims["bucket"][0].as_py() < 0:
-        return claims.select(["block", "places"])
-    places, offsets = flat(claims["places"], np.uint32)
-    fingerprints = flat(claims["fingerprints"], np.uint64)[0].reshape(-1, 2)
-    lost = _is_late(fingerprints, flat(claims["owners"], np.int64)[0])
-    offsets = offsets_of(lost)[offsets]
-    losses = pa.table({"block": claims["block"], "places": binary(places[lost], offsets)})
-    return losses.filter(np.diff(offsets) > 0)
+    fingerprints[lost], owners[lost] = bytes(FINGERPRINT.itemsize), 0
+    return {"places": places, "fingerprints": fingerprints, "owners": owners, "lost": lost}
 
 
 def _is_late(fingerprints: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Which entries share their fingerprint with one of a smaller owner."""
-    values = pa.Array.from_buffers(pa.binary(16), len(owners), [None, pa.py_buffer(fingerprints)])
-    groups = values.dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(owners), _LAST)
+    groups, earliest = numbered(fingerprints), np.full(len(owners), _LAST)
     np.minimum.at(earliest, groups, owners)
     return owners > earliest[groups]
 
 
-def _cut_windows(block: pa.Table, losses: pa.Table, width: int) -> pa.Table:
+def _cut_windows(block: pa.Table, places: np.ndarray, width: int) -> pa.Table:
     block = _in_order(block)
     words = Words(block["text"])
-    places = flat(losses["places"], np.uint32)[0]
     steps = np.zeros(len(words.starts) + 1, np.int32)
     steps[places] += 1
     steps[places + width] -= 1
     removed = np.cumsum(steps[:-1]) > 0
 
-    spaced, offsets = words.single_spaced()
-    lengths = np.diff(offsets)
-    kept = binary(
-        spaced[np.repeat(~removed, lengths)], offsets_of(lengths * ~removed)[words.bounds]
-    )
-
     # A range begins or ends wherever removal does, and at the edges of a document.
     joined = np.zeros(len(steps), bool)
     joined[1:-1] = removed[1:] & removed[:-1]
@@ -148,7 +122,7 @@ def _cut_windows(block: pa.Table, losses: pa.Table, width: int) -> pa.Table:
             "doc_id": block["doc_id"],
             "n_words": words.counts,
             "n_removed": np.diff(offsets_of(removed)[words.bounds]),
-            "text": pc.ascii_rtrim(kept.view(pa.string()), " "),
+            "text": words.without(removed),
             "removed": lists(spans, range_bounds),
         }
     )

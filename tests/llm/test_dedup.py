@@ -5,7 +5,7 @@ import os
 import random
 import time
 from collections import defaultdict
-from itertools import combinations, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rewardlens.llm import queries
+from rewardlens.llm import near_dedup, queries
+from rewardlens.llm.corpus import for_python, saved
 from rewardlens.llm.exact_dedup import Deduplicator, drop_copies
+from rewardlens.llm.exchange import FAN_OUT, Exchange
 from rewardlens.llm.near_dedup import near_duplicates
 from rewardlens.llm.signature_tree import SignatureTree
-from rewardlens.llm.sketch import Blocks, Estimates, find_repeats
+from rewardlens.llm.sketch import Blocks, Estimates, apply_with_estimates
 from rewardlens.llm.substring_dedup import remove_repeated_passages
+from tests.llm.similarity import (
+    COLLIDING,
+    components_of,
+    edited_copies,
+    near_groups,
+    shingle_sets,
+    templated_pages,
+)
 from tests.llm.support import assert_matches_own_sql, corpus, odd_rows, prose, words_of
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -107,19 +117,42 @@ def test_the_sketch_never_underestimates_and_clears_most_single_items(spark):
         return np.concatenate([draw.integers(0, 2**64, 500, np.uint64) for draw in draws])
 
     blocks = Blocks(spark.range(40).select(F.col("id").alias("doc_id"), F.lit("").alias("text")))
-    shards = blocks.shards
 
-    def estimate(block: pa.Table, repeats: pa.Table) -> pa.Table:
-        estimates = Estimates(repeats, shards).of(items(block)).astype(np.int64)
-        return pa.table({"doc_id": np.repeat(block["doc_id"], 500), "estimate": estimates})
+    def estimate(block: pa.Table, estimates: Estimates) -> pa.Table:
+        counts = estimates.of(items(block)).astype(np.int64)
+        return pa.table({"doc_id": np.repeat(block["doc_id"], 500), "estimate": counts})
 
-    found = rows_of(
-        blocks.apply_with(find_repeats(blocks, items), estimate, "doc_id long, estimate long")
-    )
+    found = rows_of(apply_with_estimates(blocks, items, estimate, "doc_id long, estimate long"))
     assert all(estimate >= 2 for key, estimate in found if key % 30 < 10)
     assert np.mean([estimate > 1 for key, estimate in found if key % 30 >= 10]) < 0.01
 
 
+@pytest.mark.parametrize("senders, receivers, hops", [(4, 3, 1), (9, 16, 2), (50, 23, 3)])
+def test_an_exchange_delivers_everything_in_a_bounded_number_of_rows(
+    spark, senders, receivers, hops
+):
+    exchange = Exchange(senders, receivers, {"numbers": np.int32}, fan_out=4)
+
+    def send(own: pa.Table) -> pa.Table:
+        numbers = np.arange(100)
+        return exchange.post(own["id"][0].as_py(), numbers % receivers, numbers=numbers)
+
+    def receive(parcels: pa.Table) -> pa.Table:
+        origins, records = exchange.open(parcels)
+        mail = list(zip(origins.tolist(), records["numbers"].tolist()))
+        return pa.table({"to": parcels["target"][:1], "rows": [len(parcels)], "mail": [str(mail)]})
+
+    posted = for_python(spark.range(senders)).groupBy("id").applyInArrow(send, exchange.schema)
+    delivered = exchange.deliver(posted).groupBy("target")
+    received = sorted(rows_of(delivered.applyInArrow(receive, "to int, rows long, mail string")))
+    assert exchange.hops == hops and len(send(pa.table({"id": [0]}))) <= 4
+    assert max(rows for _, rows, _ in received) <= 4
+    assert [mail for *_, mail in received] == [
+        str([(sender, number) for sender in range(senders) for number in range(to, 100, receivers)])
+        for to in range(receivers)
+    ]
+
+
 @pytest.mark.parametrize("key", [None, 7])
 def test_rows_that_agree_in_id_and_text_do_not_crowd_one_block(spark, key):
     rows = [(key, prose(0, 20))] * 1_000 + [(k, prose(k, 20)) for k in range(10, 2_010)]
@@ -154,8 +187,8 @@ def without_passages(rows: list[tuple], width: int) -> list[tuple]:
     return result
 
 
-@pytest.mark.parametrize("width", [3, 13])
-def test_repeated_passages_are_removed_as_by_brute_force(cluster_like, width):
+@pytest.mark.parametrize("width, fan_out", [(3, FAN_OUT), (13, FAN_OUT), (13, 4)])
+def test_repeated_passages_are_removed_as_by_brute_force(cluster_like, width, fan_out):
     draw, passages = random.Random(1), [prose(seed, 11 + seed) for seed in range(6)]
     rows = [
         (
@@ -165,7 +198,9 @@ def test_repeated_passages_are_removed_as_by_brute_force(cluster_like, width):
         for key in range(100, 220)
     ]
     rows += [*odd_rows(), (None, passages[5]), (1, f"{prose(50, 20)} {prose(50, 20)}")]
-    found = remove_repeated_passages(corpus(cluster_like, rows), width=width, block_bytes=20_000)
+    found = remove_repeated_passages(
+        corpus(cluster_like, rows), width=width, block_bytes=20_000, fan_out=fan_out
+    )
     ranges = F.transform("removed", lambda span: F.array(span["start"], span["end"])).cast("string")
     assert_same_rows(found.withColumn("removed", ranges), without_passages(rows, width))
 
@@ -177,34 +212,6 @@ def test_a_crowd_of_repeated_rows_loses_the_passages_that_one_would(cluster_like
     assert_same_rows(found.drop("removed"), [row[:-1] for row in without_passages(rows, 13)])
 
 
-def components_of(sets: list[set], percent: int = 80) -> list[set[int]]:
-    groups = [{member} for member in range(len(sets))]
-    for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        common = len(one & other)
-        if common and 100 * common >= percent * (len(one) + len(other) - common):
-            groups[a] |= groups[b]
-            for member in groups[a]:
-                groups[member] = groups[a]
-    return groups
-
-
-def shingle_sets(rows: list[tuple]) -> list[set]:
-    sets = []
-    for _, text in rows:
-        words = words_of((text or "").encode().lower().decode())
-        starts = range(max(len(words) - 4, 1) if words else 0)
-        sets.append({hash(tuple(words[at : at + 5])) for at in starts})
-    return sets
-
-
-def near_groups(rows: list[tuple]) -> list[tuple]:
-    sets = shingle_sets(rows)
-    return [
-        (key, len(own), min({rows[m][0] for m in group} - {None}, default=None), len(group))
-        for (key, _), own, group in zip(rows, sets, components_of(sets))
-    ]
-
-
 @settings(max_examples=200, deadline=None)
 @given(
     st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=25),
@@ -223,30 +230,38 @@ def test_the_tree_opens_far_fewer_than_all_pairs(shared):
     assert tree.comparisons < 20_000
 
 
-def edited_copies() -> list[tuple]:
-    """Chains of ever more edited copies, a crowd around one passage, and pairs at the threshold."""
-    draw, rows = random.Random(2), []
-    for family in range(6):
-        words = prose(family, 90).split()
-        for _ in range(15):
-            for _ in range(draw.randint(0, 3)):
-                words[draw.randrange(90)] = prose(draw.random(), 1)
-            rows.append(" ".join(words))
-    rows += [f"{prose(70, 60)} {prose(71 + k, k % 14)}" for k in range(60)]
-    rows += [prose(200, 12), prose(200, 14), prose(201, 11), prose(201, 13), prose(0, 90).upper()]
-    rows += ["Two words", "two\nWORDS", "two words more", "É", "é"]
-    draw.shuffle(rows)
-    return list(enumerate(rows))
-
-
 @pytest.mark.parametrize("tile_shingles", [500_000, 300], ids=["whole", "tiled"])
 def test_near_copies_are_grouped_as_by_brute_force(spark, tile_shingles):
-    rows = edited_copies() + odd_rows() + [(None, prose(905, 60))]
+    rows = edited_copies() + odd_rows() + COLLIDING + [(None, prose(905, 60))]
     found = near_duplicates(corpus(spark, rows), tile_shingles=tile_shingles)
     assert_same_rows(found.drop("kept", "text_hash"), near_groups(rows))
     assert found.where("doc_id < 900 AND kept != (doc_id = component_id)").count() == 0
 
 
+def test_templated_pages_lose_no_link_between_tiles(spark):
+    rows = templated_pages(300, pool=14, words=60)
+    expected = near_groups(rows)
+    assert 10 < sum(size > 1 for *_, size in expected) < 100
+    found = near_duplicates(corpus(spark, rows), tile_shingles=3_000)
+    assert_same_rows(found.drop("kept", "text_hash"), expected)
+
+
+def test_twice_the_templated_pages_shuffle_about_twice_the_sets(spark, monkeypatch):
+    shuffled, cells = [], near_dedup._Join._cells
+
+    def counted(join, visits):
+        visits = saved(visits, sets=F.count("*"))
+        shuffled[-1] += visits.seen["sets"]
+        return cells(join, visits.rows)
+
+    monkeypatch.setattr(near_dedup._Join, "_cells", counted)
+    for count in (1_500, 3_000):
+        shuffled.append(0)
+        pages = corpus(spark, templated_pages(count, pool=300, words=40))
+        assert near_duplicates(pages, tile_shingles=50_000).where("group_size > 1").count() == 0
+    assert shuffled[1] <= 2.5 * shuffled[0] and shuffled[1] < 3 * 3_000
+
+
 def test_a_crowd_of_copies_without_ids_is_grouped_whole(spark):
     rows = [(None, prose(1, 1_000))] * 600 + [(4, prose(1, 990)), (2, prose(2, 1_000))]
     found = near_duplicates(corpus(spark, rows)).drop("text_hash")
