@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rewardlens.llm import bpe, pii
 from rewardlens.llm.exact_dedup import Deduplicator
+from rewardlens.llm.minhash import minhash_duplicates
 from rewardlens.llm.mixing import Mix
 from rewardlens.llm.near_dedup import SHINGLE_WORDS, SIMILARITY_PERCENT, near_duplicates
+from rewardlens.llm.periodic_runs import FEWEST_REPEATS, SHORTEST_RUN, collapse_periodic_runs
 from rewardlens.llm.quality import judge_quality
 from rewardlens.llm.secret_scan import find_secrets
 from rewardlens.llm.selection import without_rejected
+from rewardlens.llm.spelling import SHORTEST_WORD, letter_runs, spelling_variants
+from rewardlens.llm.starter_labels import labelled_sentences, labelled_urls
 from rewardlens.llm.substring_dedup import WINDOW_WORDS, remove_repeated_passages
 from rewardlens.llm.token_store import write_tokens
 from rewardlens.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls
@@ -49,8 +53,8 @@ def _exact_dedup(docs: DataFrame, options: Namespace) -> DataFrame:
 
 def _near_dedup(docs: DataFrame, options: Namespace) -> DataFrame:
     """Keep one of each group of near copies."""
-    groups = near_duplicates(docs, width=options.width, percent=options.percent)
-    return without_rejected(docs, groups)
+    join = minhash_duplicates if options.minhash else near_duplicates
+    return without_rejected(docs, join(docs, width=options.width, percent=options.percent))
 
 
 def _passages(docs: DataFrame, options: Namespace) -> DataFrame:
@@ -58,9 +62,21 @@ def _passages(docs: DataFrame, options: Namespace) -> DataFrame:
     return remove_repeated_passages(docs, width=options.width)
 
 
+def _periodic_runs(docs: DataFrame, options: Namespace) -> DataFrame:
+    """Cut stretches that repeat the same words over and over back to one period."""
+    return collapse_periodic_runs(docs, shortest=options.shortest, repeats=options.repeats)
+
+
+def _spellings(docs: DataFrame, options: Namespace) -> DataFrame:
+    """List each word with the far more frequent one that it is a variant of."""
+    shortest = options.shortest
+    return spelling_variants(letter_runs(docs, shortest=shortest), shortest=shortest)
+
+
 def _personal_data(docs: DataFrame, options: Namespace) -> DataFrame:
     """List each document's spans of personal data."""
-    return pii.find_personal_data(docs, pii.train_tagger(_labels(docs, options)))
+    labelled = _labels(docs, options) if options.labels else labelled_sentences(docs)
+    return pii.find_personal_data(docs, pii.train_tagger(labelled))
 
 
 def _secrets(docs: DataFrame, options: Namespace) -> DataFrame:
@@ -75,7 +91,8 @@ def _urls(pages: DataFrame, options: Namespace) -> DataFrame:
         for verdict in (ALLOW, BLOCK)
         for host, _, path in (rule.partition("/") for rule in getattr(options, verdict))
     ]
-    return judge_urls(pages, rules, UrlModel(_labels(pages, options)))
+    labelled = _labels(pages, options) if options.labels else labelled_urls(pages.sparkSession)
+    return judge_urls(pages, rules, UrlModel(labelled))
 
 
 def _mix(docs: DataFrame, options: Namespace) -> DataFrame:
@@ -112,16 +129,16 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("python -m rewardlens.llm", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(name: str, run: Command, labels: str | None = None) -> ArgumentParser:
+    def add(name: str, run: Command) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         command.add_argument("-i", "--input", required=True, help="a Parquet file or folder")
         command.add_argument("-o", "--output", required=True, help="a new folder")
-        if labels:
-            command.add_argument("--labels", required=True, help=f"a Parquet table of {labels}")
         return command
 
-    add("quality", _quality, "doc_id and quality").add_argument(
+    quality = add("quality", _quality)
+    quality.add_argument("--labels", required=True, help="a Parquet table of doc_id and quality")
+    quality.add_argument(
         "--risk", type=float, default=0.05, help="the share of good documents that may be lost"
     )
     add("exact-dedup", _exact_dedup).add_argument(
@@ -130,12 +147,24 @@ def _parser() -> ArgumentParser:
     near = add("near-dedup", _near_dedup)
     near.add_argument("--width", type=int, default=SHINGLE_WORDS, help="words in a shingle")
     near.add_argument("--percent", type=int, default=SIMILARITY_PERCENT, help="least similarity")
+    near.add_argument("--minhash", action="store_true", help="find the pairs by MinHash signatures")
     add("passages", _passages).add_argument(
         "--width", type=int, default=WINDOW_WORDS, help="words in the shortest passage"
     )
-    add("personal-data", _personal_data, "text and spans")
+    runs = add("periodic-runs", _periodic_runs)
+    runs.add_argument("--shortest", type=int, default=SHORTEST_RUN, help="fewest words in a run")
+    runs.add_argument("--repeats", type=int, default=FEWEST_REPEATS, help="fewest periods in a run")
+    add("spellings", _spellings).add_argument(
+        "--shortest", type=int, default=SHORTEST_WORD, help="fewest letters in a word"
+    )
+    add("personal-data", _personal_data).add_argument(
+        "--labels", help="a Parquet table of text and spans, in place of made-up examples"
+    )
     add("secrets", _secrets)
-    urls = add("urls", _urls, "url and blocked")
+    urls = add("urls", _urls)
+    urls.add_argument(
+        "--labels", help="a Parquet table of url and blocked, in place of made-up examples"
+    )
     for verdict in (ALLOW, BLOCK):
         urls.add_argument(f"--{verdict}", nargs="+", default=[], metavar="HOST/PATH")
     mix = add("mix", _mix)

@@ -25,20 +25,22 @@ _SHAPE_BYTES = np.frombuffer(
     re.sub(rb"[0-9]", b"d", re.sub(rb"[a-z\x80-\xff]", b"x", bytes(range(256)))), np.uint8
 ).copy()
 _SHAPE_BYTES[ord("A") : ord("Z") + 1] = ord("X")
+_ONE_BRACKET = str.maketrans("[{]}", "(())")
 
 
 def shape_features(shape: str) -> set[str]:
     """What the model knows of a word. The empty shape stands beyond the ends of a line."""
+    shape = shape.translate(_ONE_BRACKET)
     core = shape.rstrip(".,;:!?") or shape
-    digits, outline = core.count("d"), re.sub(r"(.)\1+", r"\1", core)
+    digits, outline = core.count("d"), re.sub(r"(.)\1+", r"\1", core.lower())
     return {
         f"outline {outline[:16]}",
         f"shape {re.sub('x+', 'x', core)[:20]}",
         f"digits {min(digits, 20)}",
         f"letters {any(mark in core for mark in 'xX')} digits {digits > 0}",
-        f"starts {shape[:1]}",
+        f"starts {outline[:1]}",
         f"ends {shape[-1:]}",
-        *(f"has {mark}" for mark in set(core)),
+        *(f"has {mark}" for mark in set(outline)),
     }
 
 

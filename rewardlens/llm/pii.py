@@ -68,6 +68,7 @@ def find_personal_data(
 
     Null and empty texts have no spans, and texts of any length are scanned whole. Each input row
     gives one row, even if it is repeated or its id is null. An empty table gives an empty one.
+    Other columns are ignored, whatever their names.
     """
     places = {kind: place for place, kind in enumerate(dict.fromkeys([*KINDS, *tagger.kinds]))}
 

@@ -67,7 +67,8 @@ def judge_quality(
     Null and empty texts have no words and fail the base rules. Texts of any length are measured
     whole. Null is a stratum like any other. A null label is no label, and of conflicting labels
     the highest counts. A value equal to a cutoff passes. Each input row gives one row, even if it
-    is repeated or its id is null, and an empty table gives an empty one.
+    is repeated or its id is null, and an empty table gives an empty one. Other columns are ignored,
+    whatever their names.
     """
     counts = saved(measure(docs, id_col=id_col, text_col=text_col, stratum_col=stratum_col)).rows
     known = labels.groupBy(column(id_col).cast("long").alias("doc_id")).agg(

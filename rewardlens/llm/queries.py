@@ -1,26 +1,50 @@
 """The corpus operators on a folder of Parquet tables, with results that are easy to compare.
 
-Each takes a session and the folder that holds ``documents`` and, where needed, ``labels``. Long
+Each takes a session and the folder that holds ``documents``, ``labels`` and ``pages``. Long
 outputs such as texts and token ids are given as digests.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardlens.llm import bpe, spans
+from rewardlens.llm import bpe, pii, spans
 from rewardlens.llm.corpus import read_table
 from rewardlens.llm.exact_dedup import Deduplicator
+from rewardlens.llm.minhash import minhash_duplicates
 from rewardlens.llm.mixing import Mix
 from rewardlens.llm.near_dedup import near_duplicates
+from rewardlens.llm.periodic_runs import collapse_periodic_runs, most_repeated
 from rewardlens.llm.quality import judge_quality
 from rewardlens.llm.secret_scan import find_secrets
+from rewardlens.llm.starter_labels import labelled_sentences, labelled_urls
 from rewardlens.llm.substring_dedup import remove_repeated_passages
 from rewardlens.llm.token_store import read_tokens, write_tokens
+from rewardlens.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls
 from rewardlens.sources import folders
 from rewardlens.sources.scratch import new_folder
 
 # Dealt to the sources in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: what the patterns find by kind, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    found = pii.find_personal_data(docs, pii.train_tagger(labelled_sentences(docs)))
+    return _span_digests(found, pii.KINDS)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's verdict, from four rules or else from trees that have seen none of the pages."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES, UrlModel(labelled_urls(spark)))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,12 +80,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's credentials: those that patterns find by kind, and all spans."""
-    return find_secrets(read_table(spark, folder, "documents")).select(
-        "doc_id",
-        *[spans.count_of("base", kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
-        F.sha2(spans.spelled_out("base"), 256).alias("base_sha256"),
-        spans.spelled_out("spans").alias("spans"),
-    )
+    found = find_secrets(read_table(spark, folder, "documents"))
+    return _span_digests(found, ("assign", "access", "hex"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +109,34 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken of each document by a mix of the corpus's size, in at most three epochs."""
     return Mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS).allocation()
+
+
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies by shingles of four words, and whether it stays."""
+    groups = minhash_duplicates(read_table(spark, folder, "documents"), width=4)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept", "group_size")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's most repeated run, with digests of all its runs and of what they leave."""
+    best = F.col("best")
+    lines = F.transform(
+        "runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])
+    )
+    return collapse_periodic_runs(docs).withColumn("best", most_repeated("runs")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.call_function("div", 1000 * best["length"], best["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def _span_digests(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    return found.select(
+        "doc_id",
+        *[spans.count_of("base", kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(spans.spelled_out("base"), 256).alias("base_sha256"),
+        spans.spelled_out("spans").alias("spans"),
+    )

@@ -60,7 +60,8 @@ def find_secrets(
 
     Null and empty texts have no spans, and texts of any length are scanned whole. Each input row
     gives one row, even if it is repeated or its id is null; a repeated token is counted once when
-    the thresholds are set. An empty table gives an empty one.
+    the thresholds are set. An empty table gives an empty one. Other columns are ignored, whatever
+    their names.
     """
     texts = for_python(ids_and_texts(docs, id_col, text_col))
     found = saved(texts.mapInArrow(_scan, f"doc_id long, base {SPANS}, tokens {_TOKENS}")).rows

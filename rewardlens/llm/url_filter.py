@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rewardlens.functions.text import column
@@ -19,12 +19,16 @@ from rewardlens.llm.corpus import saved, text_of
 
 ALLOW, BLOCK = "allow", "block"
 MOST_EXAMPLES = 20_000
+THRESHOLD = 0.5
 
 _PARTS = r"://([^/?#]*)([^?#]*)(\?[^#]*)?"
 # The endings whose record among the examples is a feature: the host's last label, the path's type.
 _SUFFIXES = {"host": r"\.([^.]*+)\z", "path": r"\.([^./]*+)\z"}
 # A suffix's record starts as this many examples of the overall mix, which tempers rare ones.
 _PRIOR_EXAMPLES = 20
+# A word is telling if at least so many hosts have it, nine in ten of them blocked.
+_FEWEST_HOSTS = 5
+_MOST_TELLING_WORDS = 500
 
 
 class Rule(NamedTuple):
@@ -58,11 +62,12 @@ class UrlModel:
         shuffled = urls.agg(F.max(label).alias("label")).orderBy(F.xxhash64("url"))
         sample = saved(shuffled.limit(most_examples), share=F.zeroifnull(F.avg("label")))
         examples, self._share = _with_parts(sample.rows), sample.seen["share"]
-        self._records = [
-            saved(self._record(examples, part)).rows for part in _SUFFIXES if 0 < self._share < 1
-        ]
-        learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed)
-        self._trees = learner.fit(self._featured(examples)) if self._records else None
+        self._trees = None
+        if 0 < self._share < 1:
+            self._records = [saved(self._record(examples, part)).rows for part in _SUFFIXES]
+            self._telling_words = _telling_words(examples)
+            learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed)
+            self._trees = learner.fit(self._featured(examples))
 
     def score(self, urls: DataFrame) -> DataFrame:
         """Add the ``block_chance`` to rows with a ``url``, ``host``, ``path`` and ``query``."""
@@ -79,7 +84,8 @@ class UrlModel:
         )
 
     def _featured(self, urls: DataFrame) -> DataFrame:
-        features = lexical_features()
+        telling = F.filter(_host_words(), lambda word: word.isin(self._telling_words))
+        features = lexical_features() | {"telling_words": F.size(telling)}
         for part, record in zip(_SUFFIXES, self._records):
             # A record has at most one row for each example.
             urls = urls.join(F.broadcast(record), _suffix(part) == F.col(f"{part}_suffix"), "left")
@@ -96,7 +102,7 @@ def judge_urls(
     *,
     id_col: str = "page_id",
     url_col: str = "url",
-    threshold: float = 0.5,
+    threshold: float = THRESHOLD,
 ) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, deciding ``rule``, ``verdict``, ``block_chance``.
 
@@ -106,7 +112,8 @@ def judge_urls(
 
     A null or empty URL, or one without ``://``, has an empty host and path and is left to the
     model. URLs of any length are read whole. Each input row gives one row, even if it is repeated
-    or its id is null. An empty table gives an empty one.
+    or its id is null. An empty table gives an empty one. Other columns are ignored, whatever their
+    names.
     """
     urls = _with_parts(pages.select(column(id_col).alias("page_id"), text_of(url_col).alias("url")))
     fitting = [
@@ -121,6 +128,27 @@ def judge_urls(
     )
 
 
+def held_out_quality(
+    labelled: DataFrame, *, url_col: str = "url", label_col: str = "blocked", **settings: int
+) -> Row:
+    """The ``precision`` and ``recall`` of blocking on a fifth of the ``hosts``, picked by hash.
+
+    A ``UrlModel`` with the given settings is fitted on the other hosts, so it gains nothing by
+    remembering any. A figure is null if there is nothing to divide by.
+    """
+    label = column(label_col).cast("boolean").alias("blocked")
+    urls = _with_parts(labelled.select(text_of(url_col).alias("url"), label).dropna())
+    is_held_out = F.pmod(F.xxhash64("host"), 5) == 0
+    scored = UrlModel(urls.where(~is_held_out), **settings).score(urls.where(is_held_out))
+    blocks = F.col("block_chance") > THRESHOLD
+    hits = F.count_if(blocks & F.col("blocked"))
+    return scored.agg(
+        F.try_divide(hits, F.count_if(blocks)).alias("precision"),
+        F.try_divide(hits, F.count_if("blocked")).alias("recall"),
+        F.count_distinct("host").alias("hosts"),
+    ).first()
+
+
 def lexical_features() -> dict[str, Column]:
     """Numbers about the spelling of ``url``, ``host``, ``path`` and ``query``."""
     url, host, path, query = map(F.col, ("url", "host", "path", "query"))
@@ -165,6 +193,19 @@ def _with_parts(urls: DataFrame) -> DataFrame:
     return urls.withColumns({"host": lowered, "path": path, "query": query})
 
 
+def _host_words() -> Column:
+    return F.array_distinct(F.regexp_extract_all("host", F.lit("[a-z]+"), 0))
+
+
+def _telling_words(examples: DataFrame) -> list[str]:
+    """Words are counted by host, so that the pages of one host cannot make its name a feature."""
+    hosts = examples.groupBy("host").agg(F.avg("label").alias("label"))
+    words = hosts.select("label", F.explode(_host_words()).alias("word")).groupBy("word")
+    records = words.agg(F.count("*").alias("hosts"), F.avg("label").alias("blocked"))
+    telling = records.where((F.col("hosts") >= _FEWEST_HOSTS) & (F.col("blocked") >= 0.9))
+    return [row.word for row in telling.orderBy(F.desc("hosts"), "word").take(_MOST_TELLING_WORDS)]
+
+
 def _suffix(part: str) -> Column:
     return F.regexp_extract(part, _SUFFIXES[part], 1)
 

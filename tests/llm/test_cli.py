@@ -42,6 +42,9 @@ def run(spark, tmp_path):
         ("exact-dedup", "doc_id", [2, 3, 4]),
         ("near-dedup", "doc_id", [1, 4]),
         ("passages", "n_removed", [0, 100, 99, 0]),
+        ("near-dedup --minhash", "doc_id", [1, 4]),
+        ("periodic-runs", "n_words - n_removed", [100, 100, 99, 2]),
+        ("spellings --shortest 8", "count(*)", [0]),
         ("secrets", "size(base)", [0, 0, 0, 1]),
         ("mix --weights source1=1 --epochs 2", "doc_id", [1, 1]),
     ],
