@@ -170,7 +170,7 @@ def _tile_visits(leaves: DataFrame, profiles: DataFrame, percent: int, capacity:
         F.max("most").alias("most"),
         F.array(*[F.bit_or(_bitmap_word(at)) for at in range(_BITMAP_WORDS)]).alias("bitmap"),
     )
-    signatures = saved(tiles.select("group", F.struct(*tiles.columns[1:]).alias("own"))).rows
+    signatures = tiles.select("group", F.struct(*tiles.columns[1:]).alias("own"))
     pairs = tile_pairs(signatures).where(_may_link(F.col("own.most"), F.col("own.size"), percent))
     pairs = pairs.select("group", "own.stray", "own.tile", "other", "cell")
 

@@ -46,14 +46,26 @@ def gathering_cells(visits: DataFrame, capacity: int) -> DataFrame:
 
 
 def with_strays(visits: DataFrame) -> DataFrame:
-    """Mark as ``stray`` the visits outside their group's heaviest component.
+    """Mark as ``stray`` the visits outside their group's heaviest component, and weigh them all.
 
     A link that connects anything new has a stray at one end at least.
     """
     components = visits.groupBy("group", "known").agg(F.sum("weight").alias("weight"))
-    heaviest = components.groupBy("group").agg(F.max(F.struct("weight", "known")).alias("main"))
-    marked = join_evenly(visits, heaviest, ["group"])
-    return marked.withColumn("stray", F.col("known") != F.col("main.known")).drop("main")
+    groups = components.groupBy("group").agg(
+        F.max(F.struct("weight", "known"))["known"].alias("main"),
+        (F.sum("weight") - F.max("weight")).alias("stray_weight"),
+    )
+    marked = join_evenly(visits, groups, ["group"])
+    return marked.withColumn("stray", F.col("known") != F.col("main")).drop("main")
+
+
+def pairing_cells(marked: DataFrame, capacity: int) -> DataFrame:
+    """Cells in which each stray meets its whole group. Of two different tiles, one is ``host``."""
+    tiled = dealt_into_tiles(marked, ["group", "stray"], capacity)
+    tiled = saved(tiled.select("group", "node", "known", F.struct("stray", "tile").alias("own")))
+    pairs = tile_pairs(tiled.rows.select("group", "own").distinct())
+    visits = join_evenly(tiled.rows, pairs, ["group", "own"])
+    return visits.selectExpr("cell", "node", "known", "own < other AS host")
 
 
 def tile_pairs(tiles: DataFrame) -> DataFrame:
@@ -61,11 +73,12 @@ def tile_pairs(tiles: DataFrame) -> DataFrame:
 
     ``own`` is a struct with the fields ``stray`` and ``tile`` among others.
     """
+    tiles = saved(tiles).rows
     pairs = lookup_all(tiles.where("own.stray"), tiles.withColumnRenamed("own", "other"), ["group"])
-    mirrored = pairs.where("NOT other.stray").selectExpr("group", "other AS own", "own AS other")
     ends = [F.struct(f"{side}.stray", f"{side}.tile") for side in ("own", "other")]
-    cell = F.xxhash64("group", F.least(*ends), F.greatest(*ends))
-    return stack([pairs, mirrored]).withColumn("cell", cell)
+    named = pairs.withColumn("cell", F.xxhash64("group", F.least(*ends), F.greatest(*ends)))
+    both = "stack(2, own, other, true, other, own, NOT other.stray) AS (own, other, is_new)"
+    return named.selectExpr("group", "cell", both).where("is_new").drop("is_new")
 
 
 def components_of_stars(links: DataFrame) -> DataFrame:

@@ -166,7 +166,8 @@ class _Join:
         apart = saved(self._mixed_lists(labels), visits=F.count("*"))
         if not apart.seen["visits"]:
             return labels
-        visits = saved(self._tile_visits(apart.rows)).rows
+        marked = saved(linking.with_strays(apart.rows)).rows
+        visits = saved(linking.pairing_cells(marked, self._capacity)).rows
         matches = self._links(visits, self._members.drop("text"))
         matched = saved(matches.selectExpr("cell", "explode(array(src, dst)) AS known")).rows
         again = join_evenly(visits, matched.distinct(), ["cell", "known"], "semi")
@@ -181,15 +182,6 @@ class _Join:
         visits = join_evenly(postings, mixed.where("mixed"), ["token"], "semi")
         return visits.select(F.col("hub").alias("group"), "node", "known", "weight").distinct()
 
-    def _tile_visits(self, visits: DataFrame) -> DataFrame:
-        """A ``cell`` for each pair of a hub's tiles. Of two different ones, one is the ``host``."""
-        marked = saved(linking.with_strays(visits)).rows
-        tiled = linking.dealt_into_tiles(marked, ["group", "stray"], self._capacity)
-        tiled = saved(tiled.withColumn("own", F.struct("stray", "tile"))).rows
-        pairs = linking.tile_pairs(tiled.select("group", "own").distinct())
-        visits = join_evenly(tiled, pairs, ["group", "own"])
-        return visits.selectExpr("cell", "node", "known", "own < other AS host")
-
     def _links(self, visits: DataFrame, members: DataFrame) -> DataFrame:
         """Each ``cell``'s links between components, or without texts its matches."""
         test, cells = self._test, join_evenly(visits, members, ["node"]).groupBy("cell")

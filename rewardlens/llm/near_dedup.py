@@ -28,6 +28,7 @@ from rewardlens.llm.shingles import Shingles
 from rewardlens.llm.signature_tree import SignatureTree
 from rewardlens.llm.sketch import Blocks, Estimates, apply_with_estimates
 from rewardlens.operators.joins import join_evenly, lookup
+from rewardlens.operators.stacking import stack
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -153,15 +154,27 @@ class _Join:
         return whole.selectExpr("area AS cell", "node", "node AS known")
 
     def _meetings(self, members: DataFrame) -> DataFrame:
-        """Visits for the members that share a prefix token with another ``known`` component."""
+        """Visits for the members that share a prefix token with another ``known`` component.
+
+        Strays that fit one tile can meet their whole area while each other set moves only once.
+        """
         postings = join_evenly(self._postings(), members.select("node", "known"), ["node"])
         mixed = postings.groupBy("token").agg((F.min("known") != F.max("known")).alias("mixed"))
         hopeful = join_evenly(postings, mixed.where("mixed"), ["token"], "semi").select("node")
-        members = saved(join_evenly(members, hopeful.distinct(), ["node"], "semi"), n=F.count("*"))
-        if not members.seen["n"]:
-            return self._whole_areas().limit(0)
-        sets = join_evenly(members.rows, self._sets, ["node"])
-        return meetings(sets, self._percent, self._capacity)
+        members = join_evenly(members, hopeful.distinct(), ["node"], "semi")
+        is_varied = F.col("stray_weight") > self._capacity
+        marked = saved(
+            linking.with_strays(saved(members.withColumn("group", F.col("area"))).rows),
+            plain=F.count_if(~is_varied),
+            varied=F.count_if(is_varied),
+        )
+        visits = [self._whole_areas().limit(0)]
+        if marked.seen["plain"]:
+            visits.append(linking.pairing_cells(marked.rows.where(~is_varied), self._capacity))
+        if marked.seen["varied"]:
+            sets = join_evenly(marked.rows.where(is_varied), self._sets, ["node"])
+            visits.append(meetings(sets, self._percent, self._capacity))
+        return stack(visits).drop("host")
 
     def _cells(self, visits: DataFrame) -> GroupedData:
         return join_evenly(visits, self._sets, ["node"]).groupBy("cell")
