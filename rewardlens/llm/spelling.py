@@ -156,10 +156,10 @@ def _walk_tries(stretches: DataFrame) -> DataFrame:
     )
     arrivals = []
     for level in range((stretches.seen["deepest"] or 0) + 1):
-        states = saved(_advance(frontier, _edges(stretches.rows, level))).rows
-        has_arrived = F.col("position") > F.length("letters")
-        arrivals.append(states.where(has_arrived))
-        frontier = states.where(~has_arrived)
+        states = _advance(frontier, _edges(stretches.rows, level))
+        states = saved(states.withColumn("arrived", F.col("position") > F.length("letters"))).rows
+        arrivals.append(states.where("arrived"))
+        frontier = states.where("NOT arrived")
     ends = F.least("word", "node").alias("low"), F.greatest("word", "node").alias("high")
     return stack(arrivals).select(*ends).distinct()
 
