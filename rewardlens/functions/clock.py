@@ -69,6 +69,16 @@ def home_clock(moment: Column | str) -> Column:
     return _read_in_utc(F.from_utc_timestamp(moment, HOME_ZONE))
 
 
+def zone_offset(moment: Column | str, zone: Column) -> Column:
+    """How many microseconds the zone's clocks are ahead of UTC then; null for an unknown zone."""
+    return F.when(is_known_zone(zone), micros_between(moment, F.from_utc_timestamp(moment, zone)))
+
+
+def utc_text(moment: Column | str) -> Column:
+    """The instant spelled as in the exports, in UTC and to the microsecond."""
+    return F.concat(_read_in_utc(moment).cast("string"), F.lit("Z"))
+
+
 def _read_in_utc(moment: Column) -> Column:
     # A cast to timestamp_ntz would use the session's zone; counting from the epoch does not.
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -5,14 +5,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardlens.functions.clock import home_clock, order_label, wall_clock
+from rewardlens.functions.clock import home_clock, order_label, wall_clock, zone_offset
 from rewardlens.functions.parsing import parse_reward_days
 from rewardlens.operators.cleaning import clean_values
-from rewardlens.operators.joins import lookup, lookup_all
+from rewardlens.operators.joins import join_evenly, lookup
+from rewardlens.operators.ranges import join_within
 from rewardlens.operators.stacking import stack
 from rewardlens.plans.cleaned import clean_table
 from rewardlens.plans.entities import STATUS_ID, typed
-from rewardlens.programme import LEAD_SOURCE
+from rewardlens.programme import HOME_ZONE, LEAD_SOURCE
 from rewardlens.sources.schemas import (
     GRANT_LOGS,
     LEADS,
@@ -154,29 +155,48 @@ def payment_clock_mismatch(spark: SparkSession, source: Source) -> DataFrame:
 
     The audit compares a payment's wall clock in its own zone with the referral's at home, so an
     earlier payment further east can look later. It also ignores the year when comparing months.
+    Either mistake concerns a range of a payment's claims, so no other pair is ever built.
     """
     tables = open_tables(spark, source)
     claims = typed(tables[REFERRALS], REFERRALS, "referral_id", "transaction_id", "referral_at")
     payments = typed(
         tables[PAYMENTS], PAYMENTS, "transaction_id", "transaction_at", "timezone_transaction"
     )
-    pairs = lookup_all(
-        claims.dropna().distinct().withColumn("referred", home_clock("referral_at")),
-        payments.dropna()
-        .distinct()
-        .withColumn("paid", wall_clock("transaction_at", F.col("timezone_transaction"))),
-        ["transaction_id"],
+    zone, paid_at = F.col("timezone_transaction"), F.unix_micros("transaction_at")
+    paid, referred = wall_clock("transaction_at", zone), home_clock("referral_at")
+
+    def row(**values: Column) -> Column:
+        return F.struct(*[value.cast("bigint").alias(name) for name, value in values.items()])
+
+    # A claim lies on two lines: at its instant among the claims with its offset from UTC, and at
+    # its year among those with its month number.
+    lines = F.array(
+        row(line=zone_offset("referral_at", F.lit(HOME_ZONE)), at=F.unix_micros("referral_at")),
+        row(line=F.month(referred), at=F.year(referred)),
+    )
+    keys = ["transaction_id", "by_year", "line"]
+    points = claims.dropna().distinct().select("*", F.posexplode(lines))
+    points = points.selectExpr(*claims.columns, "pos = 1 AS by_year", "col.*")
+    extents = points.groupBy(*keys).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+
+    # The order is mistaken for the claims between a payment and the instant that it seems to be.
+    seems = paid_at + F.col("offset") - F.col("line")
+    first, last, by_year = map(F.col, ("first", "last", "by_year"))
+    earlier, later = F.least(paid_at, seems), F.greatest(paid_at, seems)
+    between = row(low=F.greatest(earlier, first), high=F.least(later, last))
+    other_years = row(low=first, high=F.year(paid) - 1), row(low=F.year(paid) + 1, high=last)
+    ranges = F.when(~by_year & (seems != paid_at), F.array(between)).when(
+        by_year & (F.month(paid) == F.col("line")), F.array(*other_years)
     )
-    paid, referred = F.col("paid"), F.col("referred")
-    same_month = F.month(paid) == F.month(referred)
-    compared = pairs.withColumns(
-        {
-            "true_order": order_label(F.col("transaction_at"), F.col("referral_at")),
-            "clock_order": order_label(paid, referred),
-            "year_ignored": same_month & (F.year(paid) != F.year(referred)),
-        }
+    zoned = payments.dropna().distinct().withColumn("offset", zone_offset("transaction_at", zone))
+    spans = join_evenly(zoned, extents, ["transaction_id"]).select("*", F.inline(ranges))
+    return join_within(spans, points, keys).select(
+        *claims.columns,
+        *payments.columns[1:],
+        order_label(F.col("transaction_at"), F.col("referral_at")).alias("true_order"),
+        order_label(paid, referred).alias("clock_order"),
+        by_year.alias("year_ignored"),
     )
-    return compared.where("true_order != clock_order OR year_ignored").drop("paid", "referred")
 
 
 def reward_catalog_usage(spark: SparkSession, source: Source) -> DataFrame:

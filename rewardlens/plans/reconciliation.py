@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardlens.functions.logic import holds
 from rewardlens.operators.joins import join_evenly, lookup
-from rewardlens.operators.ordered import join_history, look_back
-from rewardlens.operators.stacking import stack
+from rewardlens.operators.matching import match_latest
+from rewardlens.operators.ordered import join_history
 from rewardlens.plans.entities import (
     current_referrals,
     time_with_status,
@@ -25,7 +24,7 @@ def unclaimed_payment_matches(spark: SparkSession, source: Source) -> DataFrame:
 
     A referral's ``candidates`` are the unclaimed new memberships paid at its referrer's club after
     the referral and by its last update. Pairs are chosen one to one, the shortest time from
-    payment to update first. Candidates are counted and searched in time order, never paired up.
+    payment to update first. Candidates are counted and matched in time order, never paired up.
     """
     tables = open_tables(spark, source)
     columns = ("referral_at", "updated_at", "referrer_id", "user_referral_status_id")
@@ -49,8 +48,18 @@ def unclaimed_payment_matches(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("referral_id")
         .agg(F.sum(F.col("sign") * F.col("so_far")).alias("candidates"))
     )
+    matches = match_latest(
+        spans.selectExpr(
+            "referral_id AS id",
+            "homeclub AS key",
+            "unix_micros(referral_at) AS since",
+            "unix_micros(updated_at) AS at",
+        ),
+        free.selectExpr("transaction_id AS id", "homeclub AS key", "unix_micros(paid_at) AS at"),
+    ).toDF("referral_id", "transaction_id")
+    proposed = join_evenly(matches, free.drop("homeclub"), ["transaction_id"])
     counted = lookup(seekers.select("referral_id"), counts, ["referral_id"])
-    return lookup(counted, _nearest_first(spans, free), ["referral_id"]).select(
+    return lookup(counted, proposed, ["referral_id"]).select(
         "referral_id", F.zeroifnull("candidates").alias("candidates"), "transaction_id", "paid_at"
     )
 
@@ -69,36 +78,3 @@ def _free_payments(tables: Tables) -> DataFrame:
     )
     claims = typed(tables[REFERRALS], REFERRALS, "transaction_id").dropna().distinct()
     return join_evenly(payments, claims, ["transaction_id"], "anti")
-
-
-def _nearest_first(referrals: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each matched ``referral_id`` with its ``transaction_id`` and ``paid_at``.
-
-    In a pass, each referral asks for the latest free payment up to its update, and each payment
-    goes to the first who asks. No later pass could give either of them a closer partner. There are
-    as many passes as referrals queue for the same stretch of payments.
-    """
-    # Payments are walked backwards in time, so that of equally late ones the first id comes first.
-    payments = payments.withColumn("until", -F.unix_micros("paid_at"))
-    numbered = look_back(payments, ["homeclub"], ["until", "transaction_id"], sums={"n": F.lit(1)})
-    free, waiting, matches = numbered.drop("until"), referrals, []
-    while True:
-        offer = F.struct((-F.col("n")).alias("lateness"), "transaction_id", "paid_at")
-        asked = join_history(
-            waiting.select("referral_id", "homeclub", "referral_at", "updated_at"),
-            free.withColumn("updated_at", F.col("paid_at")),
-            "homeclub",
-            "updated_at",
-            maxima={"wish": offer},
-        )
-        hopeful = asked.where(holds(F.col("wish.paid_at") > F.col("referral_at")))
-        wishes = ScratchTable(hopeful, asking=F.count("*"))
-        chosen = wishes.rows.groupBy("wish.transaction_id", "wish.paid_at").agg(
-            F.min(F.struct("updated_at", "referral_id"))["referral_id"].alias("referral_id")
-        )
-        matches.append(ScratchTable(chosen, served=F.count("*")))
-        if matches[-1].seen["served"] == wishes.seen["asking"]:
-            return stack(match.rows for match in matches)
-        waiting = join_evenly(wishes.rows, matches[-1].rows, ["referral_id"], "anti")
-        taken = stack(match.rows for match in matches)
-        free = join_evenly(numbered.drop("until"), taken, ["transaction_id"], "anti")

@@ -13,51 +13,9 @@ from rewardlens.plans import fraud, histories, monitoring, performance, profilin
 from rewardlens.plans.audit import audited_rows
 from rewardlens.plans.reconciliation import unclaimed_payment_matches
 from rewardlens.programme import PERIOD_CLOSE
-from rewardlens.sources.schemas import SPECS
 from rewardlens.sources.stored import BatchTable
+from tests.support.cases import earned, log, member, payment, referral, tables
 from tests.support.compare import ask, assert_same_rows
-from tests.support.session import raw
-from tests.support.tables import STATUS_ROWS
-
-REWARD_ROWS = [{"id": "1", "reward_value": "10 days"}, {"id": "2", "reward_value": "30 days"}]
-
-
-def tables(spark, **given) -> dict:
-    given = {"user_referral_statuses": STATUS_ROWS, "referral_rewards": REWARD_ROWS} | given
-    return {name: raw(spark, name, given.get(name, [])) for name in SPECS}
-
-
-def referral(key: str, at: str = "2024-05-01", **changes) -> dict:
-    """A successful referral worth ten days, with a member and a payment of its own name."""
-    names = dict.fromkeys(["referral_id", "referrer_id", "transaction_id"], key)
-    codes = {"user_referral_status_id": "2", "referral_reward_id": "1"}
-    return names | codes | {"referral_at": at, "updated_at": at} | changes
-
-
-def member(key: str, expires: str = "2030-01-01", club: str = "north") -> dict:
-    return {"user_id": key, "membership_expired_date": expires, "is_deleted": "f", "homeclub": club}
-
-
-def payment(key: str, at: str = "2024-05-02", status: str = "PAID", **changes) -> dict:
-    details = {"transaction_type": "NEW", "timezone_transaction": "Asia/Jakarta"}
-    return details | {
-        "transaction_id": key, "transaction_status": status, "transaction_at": at
-    } | changes
-
-
-def log(key: str, at: str = "2024-05-03", granted: str = "t") -> dict:
-    return {"user_referral_id": key, "created_at": at, "is_reward_granted": granted}
-
-
-def earned(spark, keys: str, **changes) -> dict:
-    """Tables in which each one-letter referral has earned its reward, but for the changes."""
-    makers = {
-        "user_referrals": referral,
-        "user_logs": member,
-        "paid_transactions": payment,
-        "user_referral_logs": log,
-    }
-    return tables(spark, **{name: list(map(make, keys)) for name, make in makers.items()} | changes)
 
 
 def test_a_burst_may_span_exactly_one_hour(spark):
