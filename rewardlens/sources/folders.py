@@ -1,7 +1,6 @@
 """Look at folders on any file system that the session can reach: local, HDFS or an object store."""
 
 from collections.abc import Sequence
-from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -36,15 +35,15 @@ def contains(spark: SparkSession, folder: str, path: str) -> bool:
     return inner.startswith(outer)
 
 
-def version(spark: SparkSession, files: Sequence[str]) -> str:
-    """A digest that changes when one of these file URIs comes, goes or is written again."""
-    digest, jvm = sha256(), spark._jvm
+def versions(spark: SparkSession, files: Sequence[str]) -> dict[str, tuple[int, int]]:
+    """The size and the time of last change of each of these file URIs."""
+    found, jvm = {}, spark._jvm
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     for file in sorted(files):
         located = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
         status = located.getFileSystem(settings).getFileStatus(located)
-        digest.update(f"{file} {status.getLen()} {status.getModificationTime()}\n".encode())
-    return digest.hexdigest()[:32]
+        found[file] = status.getLen(), status.getModificationTime()
+    return found
 
 
 def locate(spark: SparkSession, path: str):

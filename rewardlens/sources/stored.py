@@ -24,8 +24,9 @@ from rewardlens.sources.schemas import ddl, no_rows
 
 # Beyond so many wanted values a clustered table is scanned, since they would touch most pages.
 MOST_SOUGHT_VALUES = 256
+# Stored with every row: the number of the batch that wrote it.
+BATCH = "_batch"
 
-_BATCH = "_batch"
 _ROWS_PER_PAGE = 2_000
 _FINISHED_FOLDER = re.compile(r"(.*/(\d+)-(changes|snapshot)-\w+)/_SUCCESS")
 
@@ -65,7 +66,7 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, as it stood before a batch or now; none if nothing was written."""
-        return self._scan(self.commits(before)).drop(_BATCH)
+        return self._scan(self.commits(before)).drop(BATCH)
 
     def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows whose clustering column, which must be text, has a value that ``wanted`` has."""
@@ -97,7 +98,7 @@ class BatchTable:
             batch = max((commit.batch + 1 for commit in self.commits()), default=0)
         attempt = len(folders.matching(self.spark, folders.child(self.path, f"{batch:08d}-*")))
         folder = folders.child(self.path, f"{batch:08d}-{kind}-{attempt:04d}_{uuid4().hex}")
-        stamped = rows.select(*map(column, self.columns), F.lit(batch).cast("bigint").alias(_BATCH))
+        stamped = rows.select(*map(column, self.columns), F.lit(batch).cast("bigint").alias(BATCH))
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         if self.clustered_by:
             stamped = stamped.sortWithinPartitions(self.clustered_by)
@@ -105,7 +106,7 @@ class BatchTable:
         stamped.write.options(**options).parquet(folder)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        stored = self.columns | {_BATCH: "bigint"}
+        stored = self.columns | {BATCH: "bigint"}
         if not commits:
             return no_rows(self.spark, stored)
         return self.spark.read.schema(ddl(stored)).parquet(*[commit.folder for commit in commits])
@@ -125,7 +126,7 @@ class KeyedTable(BatchTable):
         path: str,
         columns: Mapping[str, str],
         keys: Sequence[str],
-        most_commits: int = 32,
+        most_commits: float = 32,
         clustered_by: str | None = None,
     ):
         super().__init__(spark, path, columns, clustered_by)
@@ -136,9 +137,9 @@ class KeyedTable(BatchTable):
         rows = self._scan(commits)
         if len(commits) > 1:
             key = F.struct(*self.keys).alias("_key")
-            changed = self._scan(commits[1:]).groupBy(key).agg(F.max(_BATCH).alias("_newest"))
+            changed = self._scan(commits[1:]).groupBy(key).agg(F.max(BATCH).alias("_newest"))
             rows = lookup(rows.select("*", key), changed, ["_key"])
-            rows = rows.where(F.col(_BATCH) == F.coalesce("_newest", _BATCH))
+            rows = rows.where(F.col(BATCH) == F.coalesce("_newest", BATCH))
         return rows.select(*self.columns)
 
     def write(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -148,6 +149,13 @@ class KeyedTable(BatchTable):
             self.compact()
 
 
+def stored_table(spark: SparkSession, path: str) -> BatchTable:
+    """The table under a path, with the columns that it was last written with."""
+    commits = BatchTable(spark, path, {}).commits()
+    columns = spark.read.parquet(commits[-1].folder).drop(BATCH).dtypes if commits else []
+    return BatchTable(spark, path, dict(columns))
+
+
 def _is_any_of(name: str, texts: Sequence[str]) -> str:
     """A balanced tree of comparisons. Parquet would reduce a long IN list to its two ends."""
     if len(texts) > 1:

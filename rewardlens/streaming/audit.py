@@ -11,13 +11,12 @@ from rewardlens.functions.text import clean_text
 from rewardlens.plans.audit import GROWING_SIDES, audited_rows, narrowed_to
 from rewardlens.session import side_by_side
 from rewardlens.sources import folders
+from rewardlens.sources.clustered import KEY, ClusteredCopy
 from rewardlens.sources.schemas import AUDITED_COLUMNS, REFERRALS, TableSpec
 from rewardlens.sources.stored import BatchTable
 from rewardlens.sources.tables import Source, Tables, open_tables
 from rewardlens.streaming.runner import start_on_new_rows
 
-_KEY = "_cleaned_key"
-
 
 def audited_table(spark: SparkSession, path: str) -> BatchTable:
     """The report rows of all referrals so far, without row ids."""
@@ -37,8 +36,8 @@ def audit_arrivals(
     Each batch sees a standing folder as it is at that time, and earlier batches are not audited
     again. A raw row that is identical to an earlier one adds nothing.
 
-    Each version of a growing table's files is copied once, clustered by its cleaned key, so that a
-    small batch reads only a few pages of it.
+    Each file of a growing table is copied when it first appears, clustered by its cleaned key, so
+    that a small batch reads only a few pages of the table.
     """
     spark = referrals.sparkSession
     tables = open_tables(spark, standing)
@@ -56,17 +55,10 @@ def _concerned(tables: Tables, arrivals: DataFrame, path: str) -> Tables:
         return narrowed_to(tables, arrivals)
 
     def matching(spec: TableSpec, key: str) -> tuple[str, DataFrame]:
-        wanted = arrivals.select(clean_text(F.col(key)).alias(_KEY))
-        return spec.name, _clustered(tables[spec], spec, path).read_matching(wanted).drop(_KEY)
+        folder = folders.child(path, "standing", spec.name)
+        copy = ClusteredCopy(tables[spec], clean_text(F.col(spec.key)), folder).catch_up()
+        wanted = arrivals.select(clean_text(F.col(key)).alias(KEY))
+        return spec.name, copy.read_matching(wanted).drop(KEY)
 
     sides = side_by_side(tables.spark, [partial(matching, *side) for side in GROWING_SIDES])
     return tables.replacing(dict(sides) | {REFERRALS.name: arrivals})
-
-
-def _clustered(raw: DataFrame, spec: TableSpec, path: str) -> BatchTable:
-    spark, keyed = raw.sparkSession, raw.withColumn(_KEY, clean_text(F.col(spec.key)))
-    folder = folders.child(path, "standing", spec.name, folders.version(spark, raw.inputFiles()))
-    table = BatchTable(spark, folder, dict(keyed.dtypes), _KEY)
-    if not table.commits():
-        table.overwrite(keyed.where(F.isnotnull(_KEY)))
-    return table
