@@ -14,7 +14,7 @@ _ZONED = _SECOND + r" ?[A-Z+-]\S*"
 
 # Times that name no zone, and the ending that puts each in UTC rather than the session's zone.
 _UTC_ENDINGS = {_SECOND: "Z", _DAY: "T00:00:00Z", _MINUTE: ":00Z"}
-_END = r"(?<=\S)\s*\z"
+_WHITE_SPACE = " \t\n\v\f\r"
 
 # The words for true and false, in any case.
 _FLAG_WORDS = "(?i)t|true|y|yes|1|f|false|n|no|0"
@@ -35,8 +35,9 @@ def _matches_padded(text: Column, pattern: str) -> Column:
 def parse_time(text: Column) -> Column:
     """An instant from a year-first time with an optional offset."""
     zoned = F.when(_matches_padded(text, _ZONED), text)
+    trimmed = F.rtrim(text, F.lit(_WHITE_SPACE))
     for spelling, ending in _UTC_ENDINGS.items():
-        zoned = zoned.when(_matches_padded(text, spelling), F.regexp_replace(text, _END, ending))
+        zoned = zoned.when(_matches_padded(text, spelling), F.concat(trimmed, F.lit(ending)))
     return zoned.try_cast("timestamp")
 
 

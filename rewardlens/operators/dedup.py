@@ -49,5 +49,5 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame
     moments = rows.groupBy(*keys).agg(F.max(time).alias(time))
     # Inside a struct, nulls match each other.
     moment = F.struct(*keys, time).alias(_MOMENT)
-    latest = join_evenly(rows.select("*", moment), moments.select(moment), [_MOMENT], "semi")
-    return latest.drop(_MOMENT)
+    # Spark would push a semi join below the step that parses the times, and parse for each use.
+    return join_evenly(rows.select("*", moment), moments.select(moment), [_MOMENT]).drop(_MOMENT)
