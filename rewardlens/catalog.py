@@ -6,7 +6,19 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rewardlens.jobs import archive, export, merges, quarantine, reach, refresh, review_queue
+from rewardlens.jobs import (
+    archive,
+    corrections,
+    deliveries,
+    export,
+    merges,
+    quarantine,
+    reach,
+    refresh,
+    review_queue,
+    trails,
+    zone_repair,
+)
 from rewardlens.jobs.backfill import MonthlyReport
 from rewardlens.models import anomalies, forecast, outcomes, segments
 from rewardlens.plans import (
@@ -26,6 +38,7 @@ from rewardlens.plans import (
 from rewardlens.plans.steps import cleaning, findings, joining, values
 from rewardlens.sources import feed
 from rewardlens.sources.schemas import FEED, GRANT_LOGS, PAYMENTS, REFERRALS
+from rewardlens.sources.stored import stored_table
 from rewardlens.streaming import activity, grants, ingest, payments
 from rewardlens.streaming.audit import audit_arrivals, audited_table
 
@@ -53,9 +66,10 @@ TOPICS = {
     "The audit": _reports_in(cleaned, enrichment, audit),
     "Verdicts": _reports_in(verdicts, export),
     "Data quality": _reports_in(feed, quarantine, profiling, integrity),
-    "Histories": _reports_in(histories),
+    "Histories": _reports_in(histories, trails),
     "Programme performance": _reports_in(performance, reach),
     "Monitoring and upkeep": _reports_in(monitoring, reconciliation, archive),
+    "Deliveries and corrections": _reports_in(deliveries, corrections, zone_repair),
     "Abuse and the network of people": _reports_in(fraud, network, review_queue),
     "Models": _reports_in(outcomes, segments, forecast, anomalies),
     "Single steps of the audit": _reports_in(cleaning, joining, values, findings),
@@ -85,6 +99,11 @@ STORED_TABLES = {
     "referrals": _rows_of(merges.referral_table),
     "members": merges.live_members,
     "review-queue": _rows_of(review_queue.queue_table),
+    "trails": _rows_of(trails.trail_table),
+    "corrected-log": corrections.corrected_log,
+    "repaired-payments": _rows_of(stored_table),
+    "delivered-report": lambda *place: deliveries.DeliveredAudit(*place).report(),
+    "delivered-quarantine": lambda *place: deliveries.DeliveredAudit(*place).quarantine(),
     "feed": _rows_of(ingest.ingested_table),
     "feed-quarantine": _rows_of(ingest.quarantine_table),
     "audit": _rows_of(audited_table),

@@ -26,12 +26,17 @@ def merge_newest(table: KeyedTable, rows: DataFrame, newest_first: Sequence[Colu
         return
     # Saved first, so that the planner knows whether the batch is small enough to broadcast.
     with ScratchTable(incoming) as batch:
-        stored = table.read_matching(batch.rows)
-        rivals = stored.withColumn("_incoming", F.lit(False)).unionByName(
-            batch.rows.withColumn("_incoming", F.lit(True))
-        )
-        winners = first_per_key(rivals, table.keys, [*newest_first, "_incoming"])
-        table.write(winners.where("_incoming"))
+        table.write(newer_than_stored(table, batch.rows, newest_first))
+
+
+def newer_than_stored(
+    table: KeyedTable, incoming: DataFrame, newest_first: Sequence[Column]
+) -> DataFrame:
+    """The incoming rows, one for each key, that would replace the stored ones or add a key."""
+    stored = table.read_matching(incoming).withColumn("_incoming", F.lit(False))
+    rivals = stored.unionByName(incoming.withColumn("_incoming", F.lit(True)))
+    winners = first_per_key(rivals, table.keys, [*newest_first, "_incoming"])
+    return winners.where("_incoming").drop("_incoming")
 
 
 def referral_table(spark: SparkSession, path: str) -> KeyedTable:

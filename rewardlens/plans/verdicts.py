@@ -43,15 +43,19 @@ def _rows_and_referrals() -> list[Column]:
     return [F.sum(WEIGHT).alias("report_rows"), F.count_distinct("referral_id").alias("referrals")]
 
 
-def _changed_outcomes(**reports: DataFrame) -> DataFrame:
-    """The referrals whose outcomes differ between two reports, under the reports' names."""
+def outcomes_of(**reports: DataFrame) -> DataFrame:
+    """Each referral's outcome in each report, under the report's name; 'absent' if it has none."""
     codes = stack(
         rows.select("referral_id", _verdict_code().alias(name)) for name, rows in reports.items()
     )
     outcomes = [F.coalesce(_outcome(F.col(name)), F.lit("absent")).alias(name) for name in reports]
+    return codes.where(F.isnotnull("referral_id")).groupBy("referral_id").agg(*outcomes)
+
+
+def changed_outcomes(**reports: DataFrame) -> DataFrame:
+    """The referrals whose outcomes differ between two reports, under the reports' names."""
     first, second = map(F.col, reports)
-    by_referral = codes.where(F.isnotnull("referral_id")).groupBy("referral_id")
-    return by_referral.agg(*outcomes).where(first != second)
+    return outcomes_of(**reports).where(first != second)
 
 
 def referral_verdicts(
@@ -94,7 +98,7 @@ def verdict_drift(
     """Replay the audit as it stood on an earlier date, and list the outcomes that have changed."""
     tables = open_tables(spark, source).open_all()
     earlier = as_it_stood(tables, datetime.combine(then, time(), timezone.utc))
-    return _changed_outcomes(
+    return changed_outcomes(
         outcome_then=weighted_verdicts(earlier, then),
         outcome_now=weighted_verdicts(tables, as_of),
     )
@@ -114,7 +118,7 @@ def superseded_row_effects(
         REFERRALS.name: current_referrals(tables, *list(REFERRALS.columns)[1:]),
         MEMBERS.name: current_members(tables, *PROFILE_COLUMNS),
     }
-    return _changed_outcomes(
+    return changed_outcomes(
         audited_outcome=judge(enrich_weighted(cleaned), as_of),
         current_outcome=judge(enrich_weighted(cleaned | current), as_of),
     )
