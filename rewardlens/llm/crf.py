@@ -8,6 +8,7 @@ too, and still gets the best path through the whole of it.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ OUTSIDE = 0
 PIECE_WORDS = 256
 
 _NEIGHBOURS = (-1, 0, 1)
+# The least share of the training words that a feature must have.
+_RAREST_FEATURE = 3e-4
 _SHAPE_BYTES = np.frombuffer(
     re.sub(rb"[0-9]", b"d", re.sub(rb"[a-z\x80-\xff]", b"x", bytes(range(256)))), np.uint8
 ).copy()
@@ -37,6 +40,8 @@ def shape_features(shape: str) -> set[str]:
         f"outline {outline[:16]}",
         f"shape {re.sub('x+', 'x', core)[:20]}",
         f"digits {min(digits, 20)}",
+        f"digit groups {min(outline.count('d'), 6)} many digits {digits > 6}",
+        f"letter groups {min(outline.count('x'), 4)}",
         f"letters {any(mark in core for mark in 'xX')} digits {digits > 0}",
         f"starts {outline[:1]}",
         f"ends {shape[-1:]}",
@@ -133,8 +138,15 @@ class Model:
 def fit(
     chains: Chains, labels: np.ndarray, kinds: Sequence[str], passes: int = 80, decay: float = 0.05
 ) -> Model:
-    """Maximise the labels' likelihood, less ``decay`` on squared weights, by Adagrad."""
-    names = sorted({name for shape in chains.shapes for name in shape_features(shape)})
+    """Maximise the labels' likelihood, less ``decay`` on squared weights, by Adagrad.
+
+    The rarest features are left out. Their words then teach the model what to make of shapes that
+    it does not know.
+    """
+    uses = Counter()
+    for shape, count in zip(chains.shapes, np.bincount(np.concatenate(chains.context[1:])) / 2):
+        uses.update(dict.fromkeys(shape_features(shape), count))
+    names = sorted(name for name, count in uses.items() if count >= _RAREST_FEATURE * len(labels))
     size = 1 + 2 * len(kinds)
     weights = np.zeros((len(_NEIGHBOURS), len(names), size), np.float32)
     model = Model(
@@ -155,7 +167,7 @@ def fit(
             [np.bincount(codes, error, len(design)) for error in errors.T]
             for codes in chains.context
         ]
-        gradients = (design.T @ np.transpose(by_shape, (0, 2, 1)), expected_pairs - seen_pairs)
+        gradients = ((by_shape @ design).transpose(0, 2, 1), expected_pairs - seen_pairs)
         for parameter, gradient, squares in zip(parameters, gradients, history):
             gradient += decay * parameter
             squares += gradient**2

@@ -19,36 +19,42 @@ from rewardlens.llm.spans import ARROW_SPANS
 SENTENCES = 3_000
 URLS = 8_000
 
-# In a spelling, # is a digit, % one or two digits, * a hexadecimal digit, ~ a name and ^ a jumble
-# of letters and digits. <a|b> is one of the alternatives, and the same one wherever it recurs.
-_GAP, _DOT = "<-|.| |-| >", "<.|.|.|[.]|(.)|[dot]|(dot)| [dot] | (dot) >"
+# In a spelling, # is a digit, % one or two digits, ! two to four, * a hexadecimal digit, ~ a name
+# and ^ a jumble of letters and digits. <a|b> is one of the alternatives, and the same one wherever
+# it recurs.
+_GAP, _DOT = "<-|.| |-| >", "<.|.|[.]|(.)|[dot]>"
+_MAILBOX = "<~|~|~.~|~_~|~%|~.~%|~-~|~+~|~.~.~>"
 PERSONAL_DATA = {
     "email": [
-        "<~|~.~|~_~|~%|~.~%|~-~>@<~|~#|~.~|~-~>.<com|org|net|co.uk>",
-        f"<~|~.~|~%><[at]|(at)| [at] | (at) | @ |@>~{_DOT}<com|org|de>",
+        f"{_MAILBOX}<@|@|[at]|(at)><~|~|~#|~.~|~-~>{_DOT}<com|org|net|co.uk>",
+        f"{_MAILBOX}< [at] | (at) | @ >~<.|.| [dot] | (dot) ><com|org|de>",
+        "~<[at]| (at) >~<.|[dot]><com|org|de>",
     ],
     "ip": [
-        f"1%{_DOT}%{_DOT}<%|1%>{_DOT}<1%|%>".replace("| [dot] | (dot) ", ""),
-        "<2###|fe8#>:<db#|****|*>::<*|****|**:***>",
+        f"1%{_DOT}%{_DOT}<%|1%>{_DOT}<1%|%>",
+        f"1%.%.<%|1%>{_DOT}<1%|%><||/2#|:!>",
+        "<2###|fe8#>:<db#:|****:|>:<*|****|**:***|****:****:****>",
         "2###:****:****:<*|****>:****:***:****:****",
     ],
     "card": [
-        "<4|5|6>###<| |->####<| |->####<| |->####",
+        "<4|5|6>###<| | |-|.>####<| | |-|.>####<| | |-|.>####",
+        f"<4|6>###{_GAP}####{_GAP}####{_GAP}####{_GAP}#%",
         "3###<| |->######<| |->####<#|>",
     ],
     "phone": [
         f"<|+# |#->###{_GAP}###{_GAP}####",
-        f"<|+% >(##<#|>)< | |>###<|#>{_GAP}####",
-        f"+%{_GAP}#%{_GAP}###<#|>{_GAP}###<|#>",
+        f"<|+% >(!)< | |>###<#|>{_GAP}####",
+        f"<+%|0!>{_GAP}!{_GAP}###<#|>{_GAP}!",
         f"<0#|+## #>{_GAP}##{_GAP}##{_GAP}##{_GAP}##",
-        "0##<|#>-####-###<#|>",
-        "<+%|0#>##<-|/>######<#|>",
+        f"0!{_GAP}!{_GAP}##!",
+        "<+%##|0!|(0!)><-|/| >####!",
     ],
     # These only look like personal data.
     None: [
         "<#.#|v#.%|#.%.%|version #>",
         "<19##|20##|(20##)|19##-20##|%-%|###|%/%>",
         "<20##-0#-1#|1#/0#/20##|1#.0#.20##>< 1#:##:##| 1#:##|>",
+        "<(%)|(%.#)|[%-%]|%(~)|%~|%.%~|%x!|!:%|%.#~-#>",
         "<$|€||>%<,###|,###,###|><.##|>",
         "<@~|~.~|~-~|~_~|(~)|[~]|[#]|~(s)|~/~|~#>",
         "<https://|http://www.|www.>~.<com|org></~|/~/%|>",
@@ -108,6 +114,7 @@ def labelled_sentences(
         draw = random.Random(f"{seed} {number}")
         kind = draw.choice([*PERSONAL_DATA, None])
         value = spelled(draw.choice(PERSONAL_DATA[kind]), draw)
+        value = draw.choice([value, value, value, value.title(), value.upper()])
         cut, mark = draw.randint(0, _CONTEXT_WORDS), draw.choice(["", "", ".", ","])
         words = contexts[number % len(contexts)] if contexts else spelled("~ " * 9, draw).split()
         before = "".join(f"{word} " for word in words[:cut])
@@ -132,6 +139,7 @@ def spelled(spelling: str, draw: random.Random) -> str:
     fillings = {
         "#": (digits, 1, 1),
         "%": (digits, 1, 2),
+        "!": (digits, 2, 4),
         "*": (digits + "abcdef", 1, 1),
         "~": (_SYLLABLES, 1, 4),
         "^": (ascii_lowercase + 2 * digits, 9, 14),
@@ -141,7 +149,7 @@ def spelled(spelling: str, draw: random.Random) -> str:
         parts, fewest, most = fillings[mark[0]]
         return "".join(draw.choices(parts, k=draw.randint(fewest, most)))
 
-    return re.sub("[#%*~^]", filled, spelling)
+    return re.sub("[#%!*~^]", filled, spelling)
 
 
 def _context(text: str) -> list[str]:
