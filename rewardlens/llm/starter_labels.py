@@ -99,8 +99,8 @@ def labelled_sentences(
     """So many rows of ``text`` and ``spans``: words of the corpus around one made-up value.
 
     The words come from anywhere in at most a quarter as many documents, picked by hash. Words with
-    a digit or an at sign are left out, since nobody has marked them. There are always ``sentences``
-    rows: where the corpus has no words to give, made-up ones take their place.
+    a digit, a bracket or an at sign are left out, since nobody has marked them. There are always
+    ``sentences`` rows: where the corpus has no words to give, made-up ones take their place.
     """
     texts, most = ids_and_texts(docs, id_col, text_col), max(sentences // 4, 1)
     lot = F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("text")))
@@ -154,7 +154,7 @@ def spelled(spelling: str, draw: random.Random) -> str:
 
 def _context(text: str) -> list[str]:
     """Consecutive unsuspicious words, from the place that a hash of the words there picks."""
-    words = [word for word in re.findall(WORD, text) if not re.search("[0-9@]", word)]
+    words = [word for word in re.findall(WORD, text) if not re.search("[0-9@({[]", word)]
     starts = range(max(len(words) - _CONTEXT_WORDS, 0) + 1)
     start = min(starts, key=lambda at: crc32(" ".join(words[at : at + 2]).encode()))
     return words[start : start + _CONTEXT_WORDS]

@@ -17,7 +17,7 @@ from rewardlens.llm.url_filter import held_out_quality
 from tests.llm.support import corpus, odd_rows, prose
 from tests.support.compare import assert_same_rows, rows_of
 
-# None of these spellings is among those that the tagger is trained on.
+# Written by hand, not drawn from the spellings that the tagger is trained on.
 UNSEEN = {
     "phone": ["###/###-####", "(0###) ######", "+##(0)###-######", "#-###-###-###", "#### ### ###"],
     "email": ["jo{at}post{dot}org", "Ann.Lee[AT]Mail.Org", "x_#(at)post[.]co[.]uk", "jo (AT) a.io"],
@@ -26,8 +26,12 @@ UNSEEN = {
     None: ["#.##e-##", "20##/0#/1#", "£#,###", "##:## pm", "p. ###-###", "#x####", "-##.#°C", "#th"],
 }
 ALSO_UNSEEN = {
-    "phone": ["+## (#) ### ## ##", "0### ### ####", "[###] ###-####", "00##-###-#######", "###-####"],
-    "email": ["Bo_Li(At)Web(Dot)De", "kim {at} uni {dot} edu", "A.B+tag@X.IO", "j.r.r[at]a-b.ac.uk"],
+    "phone": [
+        "+## (#) ### ## ##", "0### ### ####", "[###] ###-####", "00##-###-#######", "###-####"
+    ],
+    "email": [
+        "Bo_Li(At)Web(Dot)De", "kim {at} uni {dot} edu", "A.B+tag@X.IO", "j.r.r[at]a-b.ac.uk"
+    ],
     "ip": ["1##(.)1#.#.##", "::ffff:1##.#.#.##", "1##.1#.#.#:80##", "FE8#::#FF:FE##:###A"],
     "card": ["4###-######-#####", "5### #### #### #### ###", "4###_####_####_####"],
     None: ["#.###,##", "Q#/20##", "##h##", "(#.#)", "§ ###(b)", "#:#", "¥######", "A#-B#"],
