@@ -5,14 +5,22 @@ compared. ``known`` names the component that the node is in so far. A *tile* is
 that weighs about one ``capacity``, and a *cell* is what one task compares.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rewardlens.llm.corpus import saved
+from rewardlens.llm.corpus import for_python, saved
 from rewardlens.operators.components import connected_components
 from rewardlens.operators.joins import join_evenly, lookup, lookup_all
 from rewardlens.operators.stacking import stack
 
+# A task contracts about so many edges between hubs.
+EDGES_PER_TASK = 2_000_000
+
 
 def weight_of(size: Column | str, capacity: int) -> Column:
     """A set's size, but at least a thousandth of a tile, which bounds the pairs in a cell."""
@@ -81,23 +89,29 @@ def tile_pairs(tiles: DataFrame) -> DataFrame:
     return named.selectExpr("group", "cell", both).where("is_new").drop("is_new")
 
 
-def components_of_stars(links: DataFrame) -> DataFrame:
+def components_of_stars(links: DataFrame, contract: bool = True) -> DataFrame:
     """``connected_components`` for a graph whose edges all end in a few hubs.
 
     Each node takes the name of its first hub, which leaves a far smaller graph between hubs. A
-    node has at most one hub for each of its prefix tokens or cells, so the lists are short.
+    node has at most one hub for each of its prefix tokens or cells, so the lists are short. Each
+    task then contracts its share of that graph to stars once more, before the search in passes.
     """
     spokes = links.selectExpr("explode(array(src, dst)) AS src", "dst")
     hubs = saved(
         spokes.groupBy("src").agg(F.collect_set("dst").alias("hubs")),
-        bridges=F.count_if(F.size("hubs") > 1),
+        bridges=F.sum(F.size("hubs") - 1),
     )
     first = F.array_min("hubs")
     named = hubs.rows.select(F.col("src").alias("node"), first.alias("component"))
     if not hubs.seen["bridges"]:
         return named
-    between_hubs = hubs.rows.select(first.alias("src"), F.explode("hubs").alias("dst")).distinct()
-    return saved(_renamed(named, connected_components(between_hubs))).rows
+    bridges = hubs.rows.select(first.alias("src"), F.explode("hubs").alias("dst"))
+    bridges = for_python(bridges.where("src != dst").distinct())
+    if not contract:
+        return saved(_renamed(named, connected_components(bridges))).rows
+    shares = bridges.repartition(math.ceil(hubs.seen["bridges"] / EDGES_PER_TASK))
+    stars = shares.mapInArrow(_contracted, "src long, dst long")
+    return saved(_renamed(named, components_of_stars(stars, contract=False))).rows
 
 
 def with_more_links(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -129,6 +143,22 @@ def with_first_of_group(members: DataFrame) -> DataFrame:
     )
 
 
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of a task's edges with the smallest node that those edges lead to."""
+    if not (batches := list(batches)):
+        return
+    edges = pa.Table.from_batches(batches)
+    nodes, ends = np.unique([edges["src"].to_numpy(), edges["dst"].to_numpy()], return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield pa.record_batch({"src": nodes, "dst": nodes[roots]})
+
+
 def _renamed(labels: DataFrame, names: DataFrame) -> DataFrame:
     """Replace each ``component`` that is a ``node`` of ``names`` by that node's component."""
     renamed = lookup(labels, names.toDF("component", "name"), ["component"])

@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rewardlens.llm import near_dedup, queries
+from rewardlens.llm import linking, near_dedup, queries
 from rewardlens.llm.corpus import for_python, saved
 from rewardlens.llm.exact_dedup import Deduplicator, drop_copies
 from rewardlens.llm.exchange import FAN_OUT, Exchange
@@ -230,6 +230,15 @@ def test_the_tree_opens_far_fewer_than_all_pairs(shared):
     assert tree.comparisons < 20_000
 
 
+@pytest.mark.parametrize("edges_per_task", [linking.EDGES_PER_TASK, 20])
+def test_chains_of_hubs_are_joined_however_they_are_shared_out(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(linking, "EDGES_PER_TASK", edges_per_task)
+    chains = spark.range(60).where("id % 20 > 0").selectExpr("id AS src", "id - 1 AS dst")
+    groups = linking.components_of_stars(chains).groupBy("component")
+    found = groups.agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
+    assert_same_rows(found, [(0, 19, 20), (20, 39, 20), (40, 59, 20)])
+
+
 @pytest.mark.parametrize("tile_shingles", [500_000, 300], ids=["whole", "tiled"])
 def test_near_copies_are_grouped_as_by_brute_force(spark, tile_shingles):
     rows = edited_copies() + odd_rows() + COLLIDING + [(None, prose(905, 60))]
