@@ -10,9 +10,9 @@ from tests.support.session import kept_on_executors, lose_first_map_outputs
 
 @pytest.fixture(scope="module")
 def rearranged(tmp_path_factory, sample) -> str:
-    """The sample's documents and labels, backwards and dealt out to three files each."""
+    """The sample's documents, labels and pages, backwards and dealt out to three files each."""
     folder = tmp_path_factory.mktemp("rearranged")
-    for name in ("documents.parquet", "labels.parquet"):
+    for name in ("documents.parquet", "labels.parquet", "pages.parquet"):
         table = pq.read_table(f"{sample}/{name}")
         backwards = list(reversed(range(table.num_rows)))
         (folder / name).mkdir()
@@ -32,6 +32,9 @@ def rearranged(tmp_path_factory, sample) -> str:
         queries.repeated_passages,
         queries.source_mix,
         queries.similar_documents,
+        queries.personal_data,
+        queries.url_verdicts,
+        queries.minhash_groups,
     ],
 )
 def test_neither_lost_shuffles_nor_the_layout_change_a_result(

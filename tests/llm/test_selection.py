@@ -15,7 +15,13 @@ from rewardlens.llm.corpus import read_table, saved
 from rewardlens.llm.mixing import Mix
 from tests.llm.support import corpus, odd_rows, prose, words_of
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.session import first_plan, frame, scratch_folders
+from tests.support.session import (
+    first_plan,
+    frame,
+    kept_on_executors,
+    lose_first_map_outputs,
+    scratch_folders,
+)
 
 LABELS = "doc_id long, quality int"
 
@@ -70,6 +76,52 @@ def test_cutoffs_follow_each_stratum_and_need_enough_labels(spark):
     assert not any(verdicts[key] for key, label in labels[2:] if label)
 
 
+def certified_verdicts(docs: list[tuple], labels: dict) -> list[tuple]:
+    """Each id and whether it is kept. A document is an id, a text, a language and its part."""
+    signals, examples = {}, set()
+    for key, text, lang, is_design in docs:
+        words, chars, repeated, symbols, lines, again, failed = counts_of(text)
+        if not failed:
+            shares = symbols / words, again / lines, repeated / words
+            signals[key] = *shares, chars / words, -chars / words
+            if labels.get(key) is not None:
+                examples.add((text, lang, is_design, labels[key] > 0, signals[key]))
+
+    ladder, design = {}, [(good, own) for _, _, part, good, own in examples if part]
+    for at, (_, cutoffs) in enumerate(quality.RULES.values()):
+        gains = [sum(1 - 2 * good for good, own in design if own[at] > c) for c in cutoffs]
+        best = [place for place, gain in enumerate(gains) if gain == max(gains) > 0]
+        ladder[at] = cutoffs[: best[len(best) // 2] + 1] if best else ()
+
+    def needs(own: tuple) -> int:
+        return max(sum(own[at] > cutoff for cutoff in cutoffs) for at, cutoffs in ladder.items())
+
+    def tail(k: int, n: int) -> float:
+        return sum(math.comb(n, j) * 19 ** (n - j) for j in range(k + 1)) / 20**n
+
+    holdout, slack = defaultdict(list), {}
+    for _, lang, is_design, good, own in examples:
+        if good and not is_design:
+            holdout[lang].append(needs(own))
+    for lang, own in holdout.items():
+        for step in reversed(range(max(1, *map(len, ladder.values())))):
+            if tail(sum(need > step for need in own), len(own)) <= 0.05 / len(holdout):
+                slack[lang] = step
+    return [
+        (key, key in signals and needs(signals[key]) <= slack.get(lang, math.inf))
+        for key, _, lang, _ in docs
+    ]
+
+
+def test_the_sample_is_judged_as_by_plain_python(spark, sample):
+    docs, labels = (read_table(spark, sample, name) for name in ("documents", "labels"))
+    parted = docs.selectExpr("doc_id", "text", "lang", "pmod(xxhash64(0, xxhash64(text)), 3) = 0")
+    expected = certified_verdicts(rows_of(parted), dict(rows_of(labels.drop("toxic"))))
+    judged = quality.judge_quality(docs, labels)
+    assert_same_rows(judged.select("doc_id", "kept"), expected)
+    assert judged.where("NOT kept AND NOT base_failed").count() > 0
+
+
 def test_the_strictest_filter_that_the_binomial_bound_allows_is_certified(spark):
     needs = {"clean": [0] * 100, "few": [0] * 70, "noisy": [0] * 380 + [1] * 14 + [2] * 6}
     holdout = frame(
@@ -207,9 +259,11 @@ def test_an_empty_corpus_stays_empty(spark, sample):
 
 
 def test_the_pipeline_encodes_good_documents_only_and_keeps_just_that(spark, sample):
-    before = scratch_folders(spark, "{scratch,dedup}-*")
+    before, kept = scratch_folders(spark, "{scratch,dedup}-*"), kept_on_executors(spark)
     result = corpus_pipeline.run(spark, sample)
     assert len(scratch_folders(spark, "{scratch,dedup}-*") - before) == 1
+    lose_first_map_outputs(spark)
+    assert kept_on_executors(spark) <= kept
     assert result.where(F.size("ids") != F.col("n_tokens")).count() == 0
     labelled = result.join(read_table(spark, sample, "labels"), "doc_id")
     assert labelled.agg(F.avg("quality")).first()[0] > 0.95
