@@ -193,14 +193,21 @@ class _Join:
 def _link_cell(cell: pa.Table, threshold: int, width: int, percent: int) -> pa.Table:
     cell = cell.sort_by([("host", "descending"), ("node", "ascending")])
     tokens, known = cell["tokens"].combine_chunks(), cell["known"].to_numpy()
+    bits = {}
 
     @cache
-    def full_set(member: int) -> set[bytes]:
-        return shingle_set(cell["text"][member].as_buffer().to_pybytes(), width)
-
-    def is_link(one: int, other: int) -> bool:
-        common = len(full_set(one) & full_set(other))
-        return 100 * common >= percent * (len(full_set(one)) + len(full_set(other)) - common)
+    def full_set(member: int) -> tuple[int, int]:
+        """A member's number of shingles, and a bitmap in which each has a bit of its own."""
+        shingles = shingle_set(cell["text"][member].as_buffer().to_pybytes(), width)
+        own = [bits.setdefault(shingle, len(bits)) for shingle in shingles]
+        mask = np.zeros(len(bits), bool)
+        mask[own] = True
+        return len(own), int.from_bytes(np.packbits(mask, bitorder="little"), "little")
+
+    def is_link(*members: int) -> bool:
+        (size, bitmap), (other_size, other_bitmap) = map(full_set, members)
+        common = (bitmap & other_bitmap).bit_count()
+        return 100 * common >= percent * (size + other_size - common)
 
     inverted = InvertedLists(tokens.values.to_numpy(), tokens.offsets.to_numpy(), threshold)
     confirm = is_link if "text" in cell.column_names else lambda *_: True
