@@ -22,7 +22,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from rewardlens.functions.text import column
 from rewardlens.llm.arrays import as_text, binary, flat, lists, offsets_of, pieces, ranges
 from rewardlens.llm.corpus import for_python, ids_and_texts
-from rewardlens.llm.vocabulary import ChunkCache, share_tokenizer
+from rewardlens.llm.vocabulary import ChunkCache, parting_marks, share_tokenizer
 
 # How byte-level tokenizers split a text into the words that are merged separately.
 _SPLIT = regex.compile(
@@ -194,7 +194,7 @@ class Codec:
             f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})"
         )
         self._library_splitter = ByteLevel(add_prefix_space=False)
-        self._cache = ChunkCache(self._encode_chunks)
+        self._cache = ChunkCache(self._encode_chunks, parting_marks(added))
 
         byte_of = {character: byte for byte, character in enumerate(characters)}
         spellings = [b""] * (2 + max([*vocabulary.values(), *added.values()]))

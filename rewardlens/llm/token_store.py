@@ -6,6 +6,7 @@ writing task's part of the corpus begins. It is written last, so a store without
 """
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -21,14 +22,15 @@ from rewardlens.llm.arrays import as_text, binary, flat, lists, offsets_of, piec
 from rewardlens.llm.corpus import for_python, ids_and_texts
 from rewardlens.llm.grammar import Grammar, compress
 from rewardlens.llm.selection import locatable, locator
-from rewardlens.llm.vocabulary import ChunkCache, share_tokenizer, word_ends
+from rewardlens.llm.vocabulary import ChunkCache, parting_marks, share_tokenizer, word_ends
 from rewardlens.sources import folders
 
 SHARD_TOKENS = 1 << 18
 
 # Each piece of text is compared with the whole cache, so fewer and larger pieces cost less.
 _PIECE_BYTES = 6 << 20
-_CHUNKS_PER_CALL = 256
+# The library is fastest on short texts, a few of them at a time.
+_CHUNKS_PER_TEXT, _TEXTS_PER_CALL = 32, 8
 _SHARDS = (
     "part int, start_in_part long, n_tokens long, first_id long, last_id long, "
     "doc_ids array<long>, lengths array<long>, grammar binary"
@@ -160,21 +162,25 @@ def _encoder(definition: str) -> ChunkCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    added = {n: token.content for n, token in tokenizer.get_added_tokens_decoder().items()}
+    marks = parting_marks(added.values())
     # The bytes that each id stands for: one per character, except in an added token.
     sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-    sizes |= {n: len(t.content.encode()) for n, t in tokenizer.get_added_tokens_decoder().items()}
+    sizes |= {number: len(token.encode()) for number, token in added.items()}
     token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     def encode_chunks(chunks: pa.StringArray) -> pa.ListArray:
         # A call per chunk is slow, so chunks go in together where the library parts them anyway.
         data, offsets = flat(chunks)
-        apart = ~word_ends(data)[offsets]
-        apart[::_CHUNKS_PER_CALL] = True
+        apart = ~word_ends(data, marks)[offsets]
+        apart[::_CHUNKS_PER_TEXT] = True
         texts = as_text(binary(data, offsets[apart])).to_pylist()
-        encodings = (
-            tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts
-        )
-        ids = np.concatenate([np.array(encoding.ids, np.int32) for (encoding,) in encodings])
+        found = array("i")
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            few = texts[first : first + _TEXTS_PER_CALL]
+            for encoding in tokenizer.encode_batch_fast(few, add_special_tokens=False):
+                found.fromlist(encoding.ids)
+        ids = np.array(found, np.int32)
         return lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets))
 
-    return ChunkCache(encode_chunks)
+    return ChunkCache(encode_chunks, marks)

@@ -2,8 +2,9 @@
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -52,12 +53,12 @@ def _is_plain_byte_level(definition: dict) -> bool:
 class ChunkCache:
     """Encodes texts chunk by chunk, and remembers the ids of the most used chunks.
 
-    A chunk is a word with the white space before it. Byte-level tokenizers never join a word to
-    the white space after it, so the chunks' ids add up to exactly the ids of the whole text.
+    A chunk is a word with the white space or the ``marks`` before it. Byte-level tokenizers never
+    join a word to those after it, so the chunks' ids add up to exactly the ids of the whole text.
     """
 
-    def __init__(self, encode_chunks: Callable[[pa.StringArray], pa.ListArray]):
-        self._encode_chunks = encode_chunks
+    def __init__(self, encode_chunks: Callable[[pa.StringArray], pa.ListArray], marks: np.ndarray):
+        self._encode_chunks, self._marks = encode_chunks, marks
         self._chunks = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
         self._uses = np.empty(0, np.int64)
@@ -65,7 +66,7 @@ class ChunkCache:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         data, offsets = flat(texts)
-        is_cut = word_ends(data)
+        is_cut = word_ends(data, self._marks)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary(data, cuts).dictionary_encode()
@@ -99,11 +100,20 @@ class ChunkCache:
             self._uses = self._uses[kept]
 
 
-def word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks the offsets at which white space follows something that is surely not white space."""
-    spaces = np.flatnonzero(is_space(data)[2:]) + 2
-    last = data[spaces - 1]
-    may_be_wide_space = (last >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
+def parting_marks(added_tokens: Iterable[str]) -> np.ndarray:
+    """Which bytes part from a letter before them: ASCII punctuation that is in no added token."""
+    marks = set(punctuation).difference(*added_tokens)
+    return np.isin(np.arange(256), list(map(ord, marks)))
+
+
+def word_ends(data: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Where white space follows what is surely none, or one of the ``marks`` an ASCII letter."""
     is_end = np.zeros(len(data) + 1, bool)
-    is_end[spaces[(last > SPACE) & ~may_be_wide_space]] = True
+    is_end[2:-1] = is_space(data[2:]) & (data[1:-1] > SPACE)
+    after_wide = np.flatnonzero(is_end[1:] & (data >= 0x80)) + 1
+    is_end[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)
+
+    is_letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (data[1:] > SPACE)) + 1
+    is_end[after_letters] = marks[data[after_letters]]
     return is_end

@@ -4,8 +4,9 @@ import hashlib
 import json
 import zlib
 from collections import Counter
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,29 @@ def test_characters_of_all_scripts_are_split_as_the_library_does():
     assert CODEC.encode(pa.array(texts)).to_pylist() == [ids_of(text) for text in texts]
 
 
+@pytest.mark.parametrize("added", [[], ["a.s", "[tool_call]"]], ids=["plain", "added tokens"])
+def test_punctuation_is_parted_from_words_as_the_library_does(added):
+    library = Tokenizer.from_file(TOKENIZER)
+    library.add_special_tokens(added)
+    parts = [*"as.'1é \n\u00a0", "[tool_call]", "<|endoftext|>"]
+    texts = [*map("".join, product(parts, repeat=4)), *(f"it{m}s{m}{m} x" for m in punctuation)]
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    for encoder in (bpe.Codec(library.to_str()), token_store._encoder(library.to_str())):
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_a_word_is_encoded_once_whatever_punctuation_follows_it():
+    asked = []
+
+    def encode_chunks(chunks: pa.StringArray) -> pa.ListArray:
+        asked.extend(chunks.to_pylist())
+        return pa.array([[0]] * len(chunks), pa.list_(pa.int32()))
+
+    cache = vocabulary.ChunkCache(encode_chunks, vocabulary.parting_marks([]))
+    cache.encode(pa.array([" club club, club.", " club!"]))
+    assert asked == [" club", ",", ".", "!"]
+
+
 def test_the_leftmost_pair_of_the_lowest_rank_merges_first():
     merges = bpe.Merges(np.array([1, 0, 3]), np.array([2, 0, 0]), np.array([4, 3, 5]))
     ids, counts = merges.apply(np.array([0, 0, 0, 1, 2, 0, 0, 0, 0, 7]), np.array([5, 4, 1]))
