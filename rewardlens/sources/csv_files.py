@@ -1,9 +1,10 @@
 """Headed CSV files in the exports' dialect: commas, double quotes and backslash escapes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.functions.csv_lines import is_whole_record
+from rewardlens.sources import folders
 
 # Spark's defaults would cut times to milliseconds and strip spaces and tabs around values.
 _TIME_FORMATS = {
@@ -42,12 +43,16 @@ def read_csv(
     return reader.csv(str(path), schema=schema)
 
 
-def require_whole_records(spark: SparkSession, path: str, fields: int) -> None:
-    """Raise unless every line that is not blank can be read by itself as a record of the table."""
-    line = F.col("value")
-    broken = (F.trim(line) != "") & ~is_whole_record(line, fields)
-    files = spark.read.text(str(path)).where(broken).agg(F.min("_metadata.file_path"), F.count("*"))
-    file, lines = files.first()
+def require_whole_records(table: DataFrame, path: str, only_files: Column | None = None) -> None:
+    """Raise unless every line that is not blank can be read by itself as a record of the table.
+
+    ``only_files`` is a condition on ``_metadata``; files that fail it are not opened.
+    """
+    line, fields = F.col("value"), len(table.columns)
+    text = table.sparkSession.read.text(str(path))
+    text = text if only_files is None else text.where(only_files)
+    broken = text.where((F.trim(line) != "") & ~is_whole_record(line, fields))
+    file, lines = broken.agg(F.min("_metadata.file_path"), F.count("*")).first()
     if lines:
         raise BrokenCsvError(
             f"{lines} lines have an open quote or not {fields} fields, some of them in {file}; "
@@ -55,6 +60,26 @@ def require_whole_records(spark: SparkSession, path: str, fields: int) -> None:
         )
 
 
+class CheckedFiles:
+    """Remembers which files hold whole records, for tables that are opened again and again."""
+
+    def __init__(self):
+        self._passed: dict[tuple[str, int], dict[str, tuple[int, int]]] = {}
+
+    def require_whole_records(self, table: DataFrame, path: str) -> None:
+        """Check the files that are new or changed in size or time, and any others of their time.
+
+        A file that fails is not remembered, so it fails again until it is mended.
+        """
+        layout = str(path), len(table.columns)
+        versions = folders.versions(table.sparkSession, table.inputFiles())
+        unchecked = versions.items() - self._passed.get(layout, {}).items()
+        if times := {modified for _, (_, modified) in unchecked}:
+            written = F.unix_millis("_metadata.file_modification_time")
+            require_whole_records(table, path, written.isin(*times))
+        self._passed[layout] = versions
+
+
 def write_csv(
     rows: DataFrame, path: str, *, files: int | None = None, replace: bool = False
 ) -> None:

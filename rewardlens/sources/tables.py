@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rewardlens.session import side_by_side
 from rewardlens.sources import folders
-from rewardlens.sources.csv_files import read_csv, require_whole_records
+from rewardlens.sources.csv_files import CheckedFiles, read_csv, require_whole_records
 from rewardlens.sources.schemas import SOURCE_TABLES, MissingInputError, TableSpec
 
 
 class Tables:
     """Raw tables by their spec. Each is opened and checked on first use.
 
-    ``are_files`` says that each table is just what its files hold.
+    ``are_files`` says that each table is just what its files hold. ``open_again`` takes the place
+    of ``open_table`` after ``reopened``, and may remember what it has checked.
     """
 
     def __init__(
@@ -23,9 +24,10 @@ class Tables:
         spark: SparkSession,
         open_table: Callable[[TableSpec], DataFrame],
         are_files: bool = False,
+        open_again: Callable[[TableSpec], DataFrame] | None = None,
     ):
         self.spark, self.are_files = spark, are_files
-        self._open_table = open_table
+        self._open_table, self._open_again = open_table, open_again or open_table
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
@@ -40,7 +42,7 @@ class Tables:
 
     def reopened(self) -> "Tables":
         """The same tables, with their folders listed afresh on next use."""
-        return Tables(self.spark, self._open_table, self.are_files)
+        return Tables(self.spark, self._open_again, self.are_files)
 
     def replacing(self, replacements: Mapping[str, DataFrame]) -> "Tables":
         """The same tables, with those named swapped for other rows."""
@@ -53,6 +55,7 @@ class Tables:
 Source = str | PathLike | Mapping[str, DataFrame] | Tables
 # Which CSV tables may have line breaks in quoted values: all, none, or those named.
 Multiline = bool | Collection[str]
+_RecordCheck = Callable[[DataFrame, str], None]
 
 
 def open_tables(spark: SparkSession, source: Source, *, multiline: Multiline = False) -> Tables:
@@ -69,15 +72,16 @@ def open_tables(spark: SparkSession, source: Source, *, multiline: Multiline = F
             raise MissingInputError(f"there is no table {spec.name}")
         return source[spec.name]
 
-    def from_folder(spec: TableSpec) -> DataFrame:
+    def from_folder(spec: TableSpec, check: _RecordCheck = require_whole_records) -> DataFrame:
         path = folders.child(source, f"{spec.name}.parquet")
         if folders.exists(spark, path):
             return spark.read.parquet(path)
-        return _read_export(spark, source, spec, multiline)
+        return _read_export(spark, source, spec, multiline, check)
 
     if isinstance(source, Mapping):
         return Tables(spark, from_mapping)
-    return Tables(spark, from_folder, are_files=True)
+    again = partial(from_folder, check=CheckedFiles().require_whole_records)
+    return Tables(spark, from_folder, are_files=True, open_again=again)
 
 
 def load_csv_tables(spark: SparkSession, prefix: str, *, multiline: Multiline = False) -> Tables:
@@ -86,7 +90,11 @@ def load_csv_tables(spark: SparkSession, prefix: str, *, multiline: Multiline =
 
 
 def _read_export(
-    spark: SparkSession, prefix: str, spec: TableSpec, multiline: Multiline
+    spark: SparkSession,
+    prefix: str,
+    spec: TableSpec,
+    multiline: Multiline,
+    check: _RecordCheck = require_whole_records,
 ) -> DataFrame:
     path = folders.child(prefix, f"{spec.name}.csv")
     if not folders.exists(spark, path):
@@ -94,5 +102,5 @@ def _read_export(
     if multiline if isinstance(multiline, bool) else spec.name in multiline:
         return read_csv(spark, path, multiline=True)
     rows = spec.check(read_csv(spark, path))
-    require_whole_records(spark, path, len(rows.columns))
+    check(rows, path)
     return rows

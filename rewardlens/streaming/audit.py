@@ -37,7 +37,8 @@ def audit_arrivals(
     again. A raw row that is identical to an earlier one adds nothing.
 
     Each file of a growing table is copied when it first appears, clustered by its cleaned key, so
-    that a small batch reads only a few pages of the table.
+    that a small batch reads only a few pages of the table. While the stream runs, a CSV file is
+    likewise searched for broken lines only when it is new or has changed.
     """
     spark = referrals.sparkSession
     tables = open_tables(spark, standing)
