@@ -2,9 +2,11 @@
 
 A word's shape has ``X`` for a capital, ``x`` for any other letter and ``d`` for a digit, and keeps
 its punctuation. The model sees features of the shapes of a word and its neighbours, never the
-words, so it holds none of the data it was trained on. Each line of a text is one chain, and all
-chains of a batch advance together in numpy. A long line is cut into pieces that advance together
-too, and still gets the best path through the whole of it.
+words, so it holds none of the data it was trained on. Numbers are often written in groups, so a
+word without letters also knows how many digits its whole number has.
+
+Each line of a text is one chain, and all chains of a batch advance together in numpy. A long line
+is cut into pieces that advance together too, and still gets the best path through the whole of it.
 """
 
 import re
@@ -28,24 +30,36 @@ _SHAPE_BYTES = np.frombuffer(
     re.sub(rb"[0-9]", b"d", re.sub(rb"[a-z\x80-\xff]", b"x", bytes(range(256)))), np.uint8
 ).copy()
 _SHAPE_BYTES[ord("A") : ord("Z") + 1] = ord("X")
-_ONE_BRACKET = str.maketrans("[{]}", "(())")
+_ONE_BRACKET = str.maketrans("[{<]}>", "((()))")
+_CLOSING_MARKS = ".,;:!?"
+_MOST_DIGITS = 20
+# Marks the features that count for the word alone. Seen from its neighbours as well, so many of
+# them would teach the model that no value stands next to another.
+_OWN = "own"
 
 
 def shape_features(shape: str) -> set[str]:
-    """What the model knows of a word. The empty shape stands beyond the ends of a line."""
-    shape = shape.translate(_ONE_BRACKET)
-    core = shape.rstrip(".,;:!?") or shape
+    """What the model knows of a word. The empty shape stands beyond the ends of a line.
+
+    The shape of a part of a number is followed by a space and the count of that number's digits.
+    """
+    shape, _, number_digits = shape.translate(_ONE_BRACKET).partition(" ")
+    core = shape.rstrip(_CLOSING_MARKS) or shape
     digits, outline = core.count("d"), re.sub(r"(.)\1+", r"\1", core.lower())
+    skeleton = re.sub("[^dx]+", "-", outline).strip("-")
     return {
         f"outline {outline[:16]}",
         f"shape {re.sub('x+', 'x', core)[:20]}",
-        f"digits {min(digits, 20)}",
+        f"digits {min(digits, _MOST_DIGITS)}",
         f"digit groups {min(outline.count('d'), 6)} many digits {digits > 6}",
         f"letter groups {min(outline.count('x'), 4)}",
         f"letters {any(mark in core for mark in 'xX')} digits {digits > 0}",
         f"starts {outline[:1]}",
         f"ends {shape[-1:]}",
         *(f"has {mark}" for mark in set(outline)),
+        f"{_OWN} skeleton {skeleton[:16]}",
+        *(f"{_OWN} part {outline[at : at + 3]}" for at in range(len(outline) - 1)),
+        *(f"{_OWN} number of over {count} digits" for count in range(int(number_digits or 0))),
     }
 
 
@@ -58,13 +72,13 @@ class Chains:
         example = np.empty(len(distinct), np.int64)
         example[codes] = np.arange(len(codes))
         spelled = (words.data[words.starts[word] : words.ends[word]].tobytes() for word in example)
-        self.shapes = [*map(bytes.decode, spelled), ""]
 
         breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
         bounds = np.unique(np.append(breaks, 0))
         firsts, lengths = bounds[:-1], np.diff(bounds)
+        self.shapes = [*_mark_numbers(list(map(bytes.decode, spelled)), codes, firsts), ""]
         before, after = np.roll(codes, 1), np.roll(codes, -1)
-        before[firsts] = after[firsts + lengths - 1] = len(distinct)
+        before[firsts] = after[firsts + lengths - 1] = len(self.shapes) - 1
         self.context = (before, codes, after)
         self.firsts, self.lengths = firsts, lengths
 
@@ -153,6 +167,8 @@ def fit(
         kinds, dict(zip(names, range(len(names)))), weights, np.zeros((size, size), np.float32)
     )
     design, steps = model.design(chains.shapes), chains.steps()
+    is_own = np.array([name.startswith(_OWN) for name in names], bool)
+    designs = np.array([design * ~is_own if offset else design for offset in _NEIGHBOURS])
 
     seen_pairs = np.zeros((size, size))
     for words in steps[1:]:
@@ -167,7 +183,7 @@ def fit(
             [np.bincount(codes, error, len(design)) for error in errors.T]
             for codes in chains.context
         ]
-        gradients = ((by_shape @ design).transpose(0, 2, 1), expected_pairs - seen_pairs)
+        gradients = ((by_shape @ designs).transpose(0, 2, 1), expected_pairs - seen_pairs)
         for parameter, gradient, squares in zip(parameters, gradients, history):
             gradient += decay * parameter
             squares += gradient**2
@@ -194,6 +210,24 @@ def marginals(
     return forward * backward, pairs * moves
 
 
+def _mark_numbers(shapes: list[str], codes: np.ndarray, firsts: np.ndarray) -> list[str]:
+    """Add shapes that name the digits of a whole number, and point its parts' codes at them.
+
+    A number is a stretch of words without letters. A closing mark or the end of a line ends it.
+    """
+    is_part = np.array(["x" not in shape.lower() for shape in shapes], bool)
+    closes = np.array([shape[-1] in _CLOSING_MARKS for shape in shapes], bool)
+    digits = np.array([shape.count("d") for shape in shapes], np.int64)
+    parts = np.flatnonzero(is_part[codes])
+    own = codes[parts]
+    begins = (np.diff(parts, prepend=-2) > 1) | np.isin(parts, firsts) | np.roll(closes[own], 1)
+    numbers = np.cumsum(begins)
+    totals = np.bincount(numbers, digits[own]).astype(np.int64).clip(max=_MOST_DIGITS)
+    marked, distinct = pd.factorize(totals[numbers] << 32 | own)
+    codes[parts] = len(shapes) + marked
+    return shapes + [f"{shapes[key & 0xFFFFFFFF]} {key >> 32}" for key in distinct.tolist()]
+
+
 def _steps(firsts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     longest_first = firsts[np.argsort(-lengths, kind="stable")]
     alive = len(lengths) - np.cumsum(np.bincount(lengths, minlength=1))[:-1]

@@ -36,6 +36,30 @@ ALSO_UNSEEN = {
     "card": ["4###-######-#####", "5### #### #### #### ###", "4###_####_####_####"],
     None: ["#.###,##", "Q#/20##", "##h##", "(#.#)", "§ ###(b)", "#:#", "¥######", "A#-B#"],
 }
+NATIONAL_AND_DISGUISED = {
+    "phone": [
+        "+## ## #### ####", "(0##) #### ####", "0##-####-####", "+# (###) ###-##-##",
+        "0### / ## ## ##", "+##.#.##.##.##.##", "##########", "#-8##-###-####", "(+##) ### ### ###",
+        "0#### ######", "+###-#-#######", "(##) #####-####",
+    ],
+    "email": [
+        "mia.k[at]post[dot]de", "t_berg (at) uni-x (dot) edu", "lee<at>corp<dot>com",
+        "Info@Shop[.]Net", "r.diaz @ correo . es", "x##[@]mail.ru", "sam(a)web.de",
+        "JO.WU [AT] LAB.ORG",
+    ],
+    "ip": [
+        "1##[.]1##[.]#[.]##:44#", "2##.#.1##.#/2#", "[2###:db#::#]:80##", "1#[dot]#[dot]#[dot]##",
+        "2a0#:####:##::####", "1##.1#.2##(.)#",
+    ],
+    "card": [
+        "4###-####-####-####", "3### ###### ####", "5###############", "4### #### #### #",
+        "6##### #############", "5###/####/####/####",
+    ],
+    None: [
+        "1#/0#/20##", "20##-0#-1#T1#:##:##Z", "$#,###,###.##", "# ### ### €", "##.#%", "v#.#.#-rc#",
+        "pp. ##-##", "#.##### N", "1###×1###", "##-##-20##", "Fig. #.#", "#,### km",
+    ],
+}
 AWKWARD = [
     "4111 1111 1111 1111", "5555-5555-5555-4444", "+1 (555) 010", "2030", "a.b@c.de", "10.0.0.",
     "256", *" -.é\n", "Token", "api_key'", " = ", ":", '"', "AKIA", "ZZ99ZZ99", "0123abcd",
@@ -128,7 +152,7 @@ def unseen_quality(tagger: crf.Model, unseen: dict) -> tuple[float, float]:
 def test_the_starter_tagger_finds_spellings_that_it_has_not_seen(spark, sample):
     docs = spark.read.parquet(f"{sample}/documents.parquet")
     tagger = pii.train_tagger(labelled_sentences(docs))
-    for unseen in (UNSEEN, ALSO_UNSEEN):
+    for unseen in (UNSEEN, ALSO_UNSEEN, NATIONAL_AND_DISGUISED):
         precision, recall = unseen_quality(tagger, unseen)
         assert precision >= 0.9 and recall >= 0.9
 

@@ -79,6 +79,13 @@ def test_a_tagger_without_examples_adds_nothing(spark):
     ).first().spans == []
 
 
+def test_the_parts_of_a_number_know_how_many_digits_it_has():
+    texts = ["call (555) 010-2030, 12 / 3 or 4\n56 x7", "", "8 " * 30]
+    chains = crf.Chains(pa.array(texts))
+    counts = [chains.shapes[code].partition(" ")[2] for code in chains.context[1]]
+    assert counts == ["", "10", "10", "3", "3", "3", "", "1", "2", "", *["20"] * 30]
+
+
 def test_viterbi_and_marginals_agree_with_listing_every_path():
     chains, draw = crf.Chains(pa.array(["A 1 b.\n22 x", "", "@ Bb 3 c"])), np.random.default_rng(0)
     names = sorted({name for shape in chains.shapes for name in crf.shape_features(shape)})
