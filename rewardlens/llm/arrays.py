@@ -27,6 +27,12 @@ def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterat
             yield batch.slice(start, stop - start)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and numpy have freed. A worker outlives its task, and would keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from rewardlens.functions.text import column
-from rewardlens.llm.arrays import as_text, binary, flat, lists, offsets_of, pieces, ranges
+from rewardlens.llm.arrays import (
+    as_text,
+    binary,
+    flat,
+    lists,
+    offsets_of,
+    pieces,
+    ranges,
+    release_memory,
+)
 from rewardlens.llm.corpus import for_python, ids_and_texts
 from rewardlens.llm.vocabulary import ChunkCache, parting_marks, share_tokenizer
 
@@ -33,6 +42,8 @@ _UNSETTLED = regex.compile("[^\u0000-ԯ]")
 _GAP = -1
 # With fewer words than this, a step in numpy costs more than a step for each word without it.
 _FEWEST_TOGETHER = 16
+# So much text is encoded at a time. Its words and their trees take many times as much memory.
+_PIECE_BYTES = 1 << 20
 
 
 def encode(
@@ -54,10 +65,12 @@ def encode(
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(definition.value)
-        for piece in pieces(batches):
+        release_memory()
+        for piece in pieces(batches, _PIECE_BYTES):
             ids = codec.encode(piece["text"])
             decoded = {"decoded": codec.decode(ids)} if decode_again else {}
             yield pa.record_batch({"doc_id": piece["doc_id"], "ids": ids} | decoded)
+        release_memory()
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if decode_again else "")
     return for_python(ids_and_texts(docs, id_col, text_col)).mapInArrow(encode_batches, schema)
