@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from rewardlens.llm import queries
+from rewardlens.llm.corpus import read_table
+from rewardlens.llm.spelling import letter_runs, spelling_variants
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.session import kept_on_executors, lose_first_map_outputs
 
@@ -21,6 +23,14 @@ def rearranged(tmp_path_factory, sample) -> str:
     return str(folder)
 
 
+def spellings(spark, folder: str):
+    return spelling_variants(letter_runs(read_table(spark, folder, "documents")))
+
+
+def periodic_runs(spark, folder: str):
+    return queries.run_digests(read_table(spark, folder, "documents"))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -35,6 +45,8 @@ def rearranged(tmp_path_factory, sample) -> str:
         queries.personal_data,
         queries.url_verdicts,
         queries.minhash_groups,
+        spellings,
+        periodic_runs,
     ],
 )
 def test_neither_lost_shuffles_nor_the_layout_change_a_result(
