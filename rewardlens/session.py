@@ -18,6 +18,11 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # The audit alone generates more classes than Spark keeps by default. Loops and streams repeat
+    # their stages, and reuse the compiled code only if its name and class loader stay the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Hadoop's S3 settings and the environment variables that may hold their values.
