@@ -18,15 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.functions.text import column
-from rewardlens.operators.joins import join_evenly, lookup
+from rewardlens.operators.joins import keep_keys, lookup_few
+from rewardlens.operators.sieve import keep_candidates
 from rewardlens.sources import folders
 from rewardlens.sources.schemas import ddl, no_rows
+from rewardlens.sources.scratch import PACKED
 
 # Beyond so many wanted values a clustered table is scanned, since they would touch most pages.
 MOST_SOUGHT_VALUES = 256
 # Stored with every row: the number of the batch that wrote it.
 BATCH = "_batch"
 
+_FIRST_VALUES = 4_096
 _ROWS_PER_PAGE = 2_000
 _FINISHED_FOLDER = re.compile(r"(.*/(\d+)-(changes|snapshot)-\w+)/_SUCCESS")
 
@@ -68,15 +71,25 @@ class BatchTable:
         """The table's rows, as it stood before a batch or now; none if nothing was written."""
         return self._scan(self.commits(before)).drop(BATCH)
 
-    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows whose clustering column, which must be text, has a value that ``wanted`` has."""
+    def read_matching(
+        self, wanted: DataFrame, before: int | None = None, *, exact: bool = True
+    ) -> DataFrame:
+        """The rows whose clustering column, which must be text, has a value that ``wanted`` has.
+
+        A caller who joins on that column anyway can save a shuffle by not asking for an ``exact``
+        result. It may then hold all rows of some other values too.
+        """
         name = self.clustered_by
-        values = wanted.select(name).dropna().distinct()
+        values = wanted.select(name).dropna()
         rows = self.read(before)
-        sought = [value for (value,) in values.limit(MOST_SOUGHT_VALUES + 1).collect()]
+        # Listing distinct values shuffles them all, so their first rows are looked at beforehand.
+        first = values.limit(_FIRST_VALUES).collect()
+        if len(first) == _FIRST_VALUES and len(set(first)) <= MOST_SOUGHT_VALUES:
+            first = values.distinct().limit(MOST_SOUGHT_VALUES + 1).collect()
+        sought = sorted({value for (value,) in first})
         if len(sought) <= MOST_SOUGHT_VALUES:
             return rows.where(_is_any_of(name, sought))
-        return join_evenly(rows, values, [name], "semi")
+        return (keep_keys if exact else keep_candidates)(rows, column(name), values)
 
     def write(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows as the given batch, or as the next one."""
@@ -99,7 +112,7 @@ class BatchTable:
         attempt = len(folders.matching(self.spark, folders.child(self.path, f"{batch:08d}-*")))
         folder = folders.child(self.path, f"{batch:08d}-{kind}-{attempt:04d}_{uuid4().hex}")
         stamped = rows.select(*map(column, self.columns), F.lit(batch).cast("bigint").alias(BATCH))
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        options = PACKED | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         if self.clustered_by:
             stamped = stamped.sortWithinPartitions(self.clustered_by)
             options["parquet.page.row.count.limit"] = _ROWS_PER_PAGE
@@ -138,7 +151,7 @@ class KeyedTable(BatchTable):
         if len(commits) > 1:
             key = F.struct(*self.keys).alias("_key")
             changed = self._scan(commits[1:]).groupBy(key).agg(F.max(BATCH).alias("_newest"))
-            rows = lookup(rows.select("*", key), changed, ["_key"])
+            rows = lookup_few(rows.select("*", key), changed, "_key")
             rows = rows.where(F.col(BATCH) == F.coalesce("_newest", BATCH))
         return rows.select(*self.columns)
 

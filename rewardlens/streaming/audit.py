@@ -51,7 +51,7 @@ def audit_arrivals(
 
 
 def _concerned(tables: Tables, arrivals: DataFrame, path: str) -> Tables:
-    """Tables with just these referrals and the rows that they can match."""
+    """Tables with just these referrals, the rows that they can match, and few others."""
     if not tables.are_files:
         return narrowed_to(tables, arrivals)
 
@@ -59,7 +59,7 @@ def _concerned(tables: Tables, arrivals: DataFrame, path: str) -> Tables:
         folder = folders.child(path, "standing", spec.name)
         copy = ClusteredCopy(tables[spec], clean_text(F.col(spec.key)), folder).catch_up()
         wanted = arrivals.select(clean_text(F.col(key)).alias(KEY))
-        return spec.name, copy.read_matching(wanted).drop(KEY)
+        return spec.name, copy.read_matching(wanted, exact=False).drop(KEY)
 
     sides = side_by_side(tables.spark, [partial(matching, *side) for side in GROWING_SIDES])
     return tables.replacing(dict(sides) | {REFERRALS.name: arrivals})
