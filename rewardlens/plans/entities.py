@@ -26,6 +26,7 @@ from rewardlens.sources.schemas import (
     STATUSES,
     TableSpec,
 )
+from rewardlens.sources.scratch import PackedTable
 from rewardlens.sources.tables import Tables
 
 STATUS_ID = "user_referral_status_id"
@@ -49,6 +50,8 @@ def current_referrals(tables: Tables, *columns: str) -> DataFrame:
     Ties are settled by the columns from left to right. Those after the last one asked for cannot
     change the answer, so they are neither read nor shuffled.
     """
+    if tables.newest_states is not None:
+        return tables.newest_states.select(REFERRALS.key, *columns)
     declared = list(REFERRALS.columns)
     needed = declared[: 1 + max(map(declared.index, ("updated_at", *columns)))]
     states = typed(tables[REFERRALS], REFERRALS, *needed).where(F.isnotnull(REFERRALS.key))
@@ -56,6 +59,13 @@ def current_referrals(tables: Tables, *columns: str) -> DataFrame:
     return current.select(REFERRALS.key, *columns)
 
 
+def with_saved_states(tables: Tables) -> Tables:
+    """The same tables, for several reports: ``current_referrals`` is worked out once, now."""
+    saved = tables.replacing({})
+    saved.newest_states = PackedTable(current_referrals(tables, *list(REFERRALS.columns)[1:])).rows
+    return saved
+
+
 def member_rows(raw: DataFrame) -> DataFrame:
     """The cleaned profile log of known members, repeats included."""
     return with_club_in_capitals(typed(raw, MEMBERS)).where(F.isnotnull(MEMBERS.key))

@@ -3,10 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rewardlens.jobs import review_queue
 from rewardlens.operators import dedup, joins, sieve
 from rewardlens.operators.joins import keep_keys, lookup, lookup_all
+from rewardlens.plans import entities
+from rewardlens.programme import PERIOD_CLOSE
 from rewardlens.sources.stored import BatchTable, KeyedTable
+from rewardlens.sources.tables import open_tables
 from tests.support.compare import assert_same_rows
+from tests.support.session import first_plan
 from tests.support.volume import measured, volume_of
 
 ROWS = 20_000
@@ -81,3 +86,15 @@ def test_unchanged_stored_rows_are_read_without_a_shuffle(cluster_like, tmp_path
     table.write(keyed(cluster_like, 500).withColumn("id", F.lit(-1).cast("bigint")))
     assert volume_of(table.read()).shuffled_rows < ROWS // 4
     assert table.read().agg(F.count("*"), F.count_if(F.col("id") < 0)).first() == (ROWS, 500)
+
+
+def test_saved_states_are_not_ranked_again(spark, mess):
+    tables = open_tables(spark, mess)
+    saved = entities.current_referrals(entities.with_saved_states(tables), "referrer_id")
+    assert "Exchange" not in first_plan(saved)
+    assert_same_rows(saved, entities.current_referrals(tables, "referrer_id"))
+
+
+def test_the_queue_audits_without_names(spark, mess):
+    rewarded = review_queue._rewarded_referrals(spark, open_tables(spark, mess), PERIOD_CLOSE)
+    assert "referee_name" not in first_plan(rewarded)
