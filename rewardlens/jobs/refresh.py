@@ -10,6 +10,7 @@ from rewardlens.functions.text import clean_text
 from rewardlens.jobs.audit_date import StoredAuditDate
 from rewardlens.operators.cleaning import coerce
 from rewardlens.operators.joins import flag_matches
+from rewardlens.operators.sieve import flag_candidates
 from rewardlens.plans.audit import audited_rows, narrowed_to
 from rewardlens.programme import audit_date
 from rewardlens.session import side_by_side
@@ -101,6 +102,11 @@ def touched_referrals(
         ("referral_id", new_logs, GRANT_LOGS.key, "_logged"),
         ("transaction_id", new_payments, PAYMENTS.key, "_paid"),
     )
+    # Most referrals are untouched, and are sieved out before the joins shuffle them.
+    for own_key, rows, key, flag in news:
+        new_keys = rows.select(clean_text(F.col(key)).alias("_key")).dropna()
+        referrals = flag_candidates(referrals, clean_text(F.col(own_key)), new_keys, flag)
+    referrals = referrals.where("_logged OR _paid").drop("_logged", "_paid")
     for own_key, rows, key, flag in news:
         referrals = flag_matches(
             referrals.withColumn("_key", clean_text(F.col(own_key))),

@@ -4,15 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from rewardlens.jobs import review_queue
+from rewardlens.jobs.refresh import touched_referrals
 from rewardlens.operators import dedup, joins, sieve
 from rewardlens.operators.joins import keep_keys, lookup, lookup_all
 from rewardlens.plans import entities
 from rewardlens.programme import PERIOD_CLOSE
+from rewardlens.sources.schemas import GRANT_LOGS, PAYMENTS, REFERRALS
 from rewardlens.sources.stored import BatchTable, KeyedTable
 from rewardlens.sources.tables import open_tables
 from tests.support.compare import assert_same_rows
 from tests.support.session import first_plan
 from tests.support.volume import measured, volume_of
+from tests.test_joins import text_table
 
 ROWS = 20_000
 
@@ -88,6 +91,16 @@ def test_unchanged_stored_rows_are_read_without_a_shuffle(cluster_like, tmp_path
     assert table.read().agg(F.count("*"), F.count_if(F.col("id") < 0)).first() == (ROWS, 500)
 
 
+def test_untouched_referrals_are_not_shuffled(cluster_like):
+    touched = touched_referrals(
+        text_table(cluster_like, REFERRALS, ROWS, referral_id="id", transaction_id="-id"),
+        text_table(cluster_like, GRANT_LOGS, 100, user_referral_id="id"),
+        text_table(cluster_like, PAYMENTS, 100, transaction_id="-id - 50"),
+    )
+    assert volume_of(touched).shuffled_rows < ROWS // 10
+    assert_same_rows(touched.select("referral_id"), [(str(number),) for number in range(150)])
+
+
 def test_saved_states_are_not_ranked_again(spark, mess):
     tables = open_tables(spark, mess)
     saved = entities.current_referrals(entities.with_saved_states(tables), "referrer_id")
