@@ -5,6 +5,7 @@ claims is kept in both stores, so each store can be audited by itself.
 """
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from datetime import datetime, timezone
 from functools import partial
 
@@ -12,15 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.functions.clock import instant
+from rewardlens.functions.logic import holds
 from rewardlens.functions.text import clean_text
-from rewardlens.operators.joins import flag_matches, join_evenly
+from rewardlens.operators.joins import flag_matches, join_evenly, lookup
 from rewardlens.operators.stacking import stack
 from rewardlens.plans.entities import STATUS_ID, current_referrals, grant_events, status_ids, typed
 from rewardlens.programme import FAILED, SUCCESSFUL
 from rewardlens.session import side_by_side
 from rewardlens.sources import folders
 from rewardlens.sources.schemas import GRANT_LOGS, PAYMENTS, REFERRALS, STATUSES, TableSpec
-from rewardlens.sources.scratch import ScratchTable, new_folder
+from rewardlens.sources.scratch import PackedTable, new_folder
 from rewardlens.sources.stored import BatchTable
 from rewardlens.sources.tables import Source, Tables, open_tables
 
@@ -56,17 +58,16 @@ class ReferralStores:
     def archive(self, cutoff: datetime = CLOSED_BEFORE) -> None:
         """Move the referrals that were decided, last logged and last paid before the cut-off."""
         active = self.tables(ACTIVE)
-        with ScratchTable(_closed_referrals(active, instant(cutoff))) as closed:
-            referrals = _flagged(active[REFERRALS], REFERRALS, closed.rows, "_closed")
-            logs = _flagged(active[GRANT_LOGS], GRANT_LOGS, closed.rows, "_closed")
-            claims = referrals.select(clean_text(F.col("transaction_id")), "_closed")
-            payments = active[PAYMENTS]
-            for flag, keys in (
-                ("_closed", claims.where("_closed")),
-                ("_open", claims.where("NOT _closed")),
-                ("_archived", typed(self.tables(ARCHIVE)[PAYMENTS], PAYMENTS, PAYMENTS.key)),
-            ):
-                payments = _flagged(payments, PAYMENTS, keys, flag)
+        with ExitStack() as scratch:
+            # Both stores are written from the flagged rows, so these are worked out only once.
+            def saved(rows: DataFrame) -> DataFrame:
+                return scratch.enter_context(PackedTable(rows)).rows
+
+            closed = saved(_closed_referrals(active, instant(cutoff)))
+            referrals = saved(_flagged(active[REFERRALS], REFERRALS, closed, "_closed"))
+            logs = saved(_flagged(active[GRANT_LOGS], GRANT_LOGS, closed, "_closed"))
+            archived = self.tables(ARCHIVE)[PAYMENTS]
+            payments = saved(_flagged_payments(active[PAYMENTS], referrals, archived))
             staying = {
                 REFERRALS.name: referrals.where("NOT _closed"),
                 GRANT_LOGS.name: logs.where("NOT _closed"),
@@ -137,6 +138,20 @@ def _closed_referrals(tables: Tables, cutoff: Column) -> DataFrame:
     return join_evenly(candidates, recent.select("referral_id").distinct(), ["referral_id"], "anti")
 
 
+def _flagged_payments(raw: DataFrame, referrals: DataFrame, archived: DataFrame) -> DataFrame:
+    """Flag the payments that a closed referral claims, that an open one does, and archived ones."""
+    key, flags = clean_text(F.col(PAYMENTS.key)).alias("_key"), ("_closed", "_open", "_archived")
+    mentions = stack(
+        [
+            referrals.select(key, "_closed", (~F.col("_closed")).alias("_open")),
+            archived.select(key, F.lit(True).alias("_archived")),
+        ]
+    )
+    known = mentions.groupBy("_key").agg(*[F.bool_or(flag).alias(flag) for flag in flags])
+    found = lookup(raw.select("*", key), known, ["_key"], spread_by=list(PAYMENTS.columns))
+    return found.withColumns({flag: holds(F.col(flag)) for flag in flags}).drop("_key")
+
+
 def _flagged(raw: DataFrame, spec: TableSpec, keys: DataFrame, flag: str) -> DataFrame:
     """Flag the raw rows whose cleaned key is in the first column of ``keys``."""
     keyed = raw.withColumn("_key", clean_text(F.col(spec.key)))

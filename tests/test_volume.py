@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rewardlens.jobs import review_queue
+from rewardlens.jobs import archive, review_queue
 from rewardlens.jobs.refresh import touched_referrals
 from rewardlens.operators import dedup, joins, sieve
 from rewardlens.operators.joins import keep_keys, lookup, lookup_all
@@ -111,3 +111,15 @@ def test_saved_states_are_not_ranked_again(spark, mess):
 def test_the_queue_audits_without_names(spark, mess):
     rewarded = review_queue._rewarded_referrals(spark, open_tables(spark, mess), PERIOD_CLOSE)
     assert "referee_name" not in first_plan(rewarded)
+
+
+def test_both_stores_are_written_without_a_shuffle(cluster_like, mess, tmp_path, monkeypatch):
+    stores, plans = archive.ReferralStores(cluster_like, mess, str(tmp_path)), []
+    stores.load()
+
+    def note_plans(*parts):
+        plans.extend(first_plan(rows) for part in parts for rows in part.values())
+
+    monkeypatch.setattr(stores, "_commit", note_plans)
+    stores.archive()
+    assert len(plans) == 6 and not any("Exchange" in plan for plan in plans)
