@@ -7,7 +7,7 @@ from rewardlens.jobs import archive, review_queue
 from rewardlens.jobs.refresh import touched_referrals
 from rewardlens.operators import dedup, joins, sieve
 from rewardlens.operators.joins import keep_keys, lookup, lookup_all
-from rewardlens.plans import entities
+from rewardlens.plans import entities, verdicts
 from rewardlens.programme import PERIOD_CLOSE
 from rewardlens.sources.schemas import GRANT_LOGS, PAYMENTS, REFERRALS
 from rewardlens.sources.stored import BatchTable, KeyedTable
@@ -123,3 +123,7 @@ def test_both_stores_are_written_without_a_shuffle(cluster_like, mess, tmp_path,
     monkeypatch.setattr(stores, "_commit", note_plans)
     stores.archive()
     assert len(plans) == 6 and not any("Exchange" in plan for plan in plans)
+
+
+def test_drift_is_found_without_reading_names(spark, mess):
+    assert "referee_name" not in first_plan(verdicts.verdict_drift(spark, mess))
