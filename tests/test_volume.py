@@ -127,3 +127,7 @@ def test_both_stores_are_written_without_a_shuffle(cluster_like, mess, tmp_path,
 
 def test_drift_is_found_without_reading_names(spark, mess):
     assert "referee_name" not in first_plan(verdicts.verdict_drift(spark, mess))
+
+
+def test_superseded_rows_are_found_without_reading_places(spark, mess):
+    assert "transaction_location" not in first_plan(verdicts.superseded_row_effects(spark, mess))
