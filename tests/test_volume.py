@@ -1,15 +1,19 @@
 """The audit and its jobs shuffle and write little. All ids, names and phones are made up."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rewardlens.jobs import archive, review_queue
+from rewardlens.jobs.backfill import MonthlyReport
 from rewardlens.jobs.refresh import touched_referrals
 from rewardlens.operators import dedup, joins, sieve
 from rewardlens.operators.joins import keep_keys, lookup, lookup_all
 from rewardlens.plans import entities, verdicts
 from rewardlens.programme import PERIOD_CLOSE
-from rewardlens.sources.schemas import GRANT_LOGS, PAYMENTS, REFERRALS
+from rewardlens.sources.schemas import AUDITED_COLUMNS, GRANT_LOGS, PAYMENTS, REFERRALS
 from rewardlens.sources.stored import BatchTable, KeyedTable
 from rewardlens.sources.tables import open_tables
 from tests.support.compare import assert_same_rows
@@ -131,3 +135,14 @@ def test_drift_is_found_without_reading_names(spark, mess):
 
 def test_superseded_rows_are_found_without_reading_places(spark, mess):
     assert "transaction_location" not in first_plan(verdicts.superseded_row_effects(spark, mess))
+
+
+def test_stored_months_take_less_room_than_their_ids(spark, tmp_path):
+    blanks = {name: F.lit(None).cast(data_type) for name, data_type in AUDITED_COLUMNS.items()}
+    audited = keyed(spark).withColumns(blanks | {"referral_id": F.col("key")})
+    table = MonthlyReport(spark, str(tmp_path))
+    table.backfill(audited.select(*AUDITED_COLUMNS))
+    files = [pq.read_metadata(file) for file in Path(table.rows_path).glob("*/*.parquet")]
+    ids = [file.row_group(0).column(1) for file in files]
+    assert sum(chunk.num_values for chunk in ids) == ROWS
+    assert sum(chunk.total_compressed_size for chunk in ids) < 24 * ROWS
