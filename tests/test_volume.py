@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rewardlens.jobs import archive, review_queue
 from rewardlens.jobs.backfill import MonthlyReport
 from rewardlens.jobs.refresh import touched_referrals
+from rewardlens.models import anomalies
 from rewardlens.operators import dedup, joins, sieve
 from rewardlens.operators.joins import keep_keys, lookup, lookup_all
 from rewardlens.plans import entities, verdicts
@@ -137,6 +138,11 @@ def test_superseded_rows_are_found_without_reading_places(spark, mess):
     assert "transaction_location" not in first_plan(verdicts.superseded_row_effects(spark, mess))
 
 
+def test_warning_signs_are_found_without_reading_places(spark, mess):
+    signs = anomalies.warning_signs(open_tables(spark, mess), PERIOD_CLOSE)
+    assert "transaction_location" not in first_plan(signs)
+
+
 def test_stored_months_take_less_room_than_their_ids(spark, tmp_path):
     blanks = {name: F.lit(None).cast(data_type) for name, data_type in AUDITED_COLUMNS.items()}
     audited = keyed(spark).withColumns(blanks | {"referral_id": F.col("key")})
