@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rewardlens.jobs import archive, review_queue
+from rewardlens.jobs import archive, corrections, review_queue
 from rewardlens.jobs.backfill import MonthlyReport
 from rewardlens.jobs.refresh import touched_referrals
 from rewardlens.models import anomalies
@@ -143,6 +143,11 @@ def test_warning_signs_are_found_without_reading_places(spark, mess):
     assert "transaction_location" not in first_plan(signs)
 
 
+def test_corrections_are_found_without_reading_names(spark, mess):
+    due = corrections._due_actions(open_tables(spark, mess), PERIOD_CLOSE)
+    assert "referee_name" not in first_plan(due)
+
+
 def test_stored_months_take_less_room_than_their_ids(spark, tmp_path):
     blanks = {name: F.lit(None).cast(data_type) for name, data_type in AUDITED_COLUMNS.items()}
     audited = keyed(spark).withColumns(blanks | {"referral_id": F.col("key")})
