@@ -19,7 +19,7 @@ from rewardlens.session import side_by_side
 from rewardlens.sources import folders
 from rewardlens.sources.feed import REJECTED_COLUMNS, judge_lines
 from rewardlens.sources.schemas import FEED, REFERRALS, REPORT_COLUMNS, REPORT_ID
-from rewardlens.sources.scratch import ScratchTable, Workspace, new_folder
+from rewardlens.sources.scratch import PackedTable, Workspace, new_folder
 from rewardlens.sources.stored import BatchTable, KeyedTable
 from rewardlens.sources.tables import Source, Tables, open_tables
 
@@ -89,7 +89,7 @@ class DeliveredAudit:
         return max((commit.batch + 1 for commit in self._referrals.commits()), default=0)
 
     def _store_base(self, tables: Tables, as_of: date) -> None:
-        base = ScratchTable(current_referrals(tables, *list(REFERRALS.columns)[1:])).rows
+        base = PackedTable(current_referrals(tables, *list(REFERRALS.columns)[1:])).rows
         audited = audited_rows(self._spark, tables.replacing({REFERRALS.name: base}), as_of)
         self._report.overwrite(with_row_ids(audited), 0)
         self._first_outcomes.overwrite(outcomes_of(outcome_before=self._report.read()), 0)
@@ -97,12 +97,12 @@ class DeliveredAudit:
         self._referrals.overwrite(base.withColumns(unknown), 0)
 
     def _store_batch(self, tables: Tables, judged: DataFrame, as_of: date) -> None:
-        batch, judged = self._next_batch(), ScratchTable(judged).rows
+        batch, judged = self._next_batch(), PackedTable(judged).rows
         # Of equal states the base export's counts, and else that of the first line.
         order = [*newest_state_first(list(REFERRALS.columns)), *map(F.asc_nulls_first, _ORIGIN)]
         accepted = judged.where("reason IS NULL").select(*self._referrals.columns)
-        incoming = ScratchTable(first_per_key(accepted, [REFERRALS.key], order)).rows
-        changed = ScratchTable(newer_than_stored(self._referrals, incoming, order)).rows
+        incoming = PackedTable(first_per_key(accepted, [REFERRALS.key], order)).rows
+        changed = PackedTable(newer_than_stored(self._referrals, incoming, order)).rows
 
         audited = audited_rows(self._spark, narrowed_to(tables, changed.drop(*_ORIGIN)), as_of)
         last_id = self.report().agg(F.zeroifnull(F.max(REPORT_ID))).first()[0]
