@@ -15,7 +15,7 @@ from rewardlens.session import use_environment_credentials
 from rewardlens.sources import folders
 from rewardlens.sources.csv_files import read_csv, write_csv
 from rewardlens.sources.schemas import PAYMENTS, REPORT_COLUMNS, SOURCE_TABLES, ddl
-from rewardlens.sources.scratch import ScratchTable
+from rewardlens.sources.scratch import PackedTable
 from rewardlens.sources.tables import Multiline, load_csv_tables
 
 DEFAULT_INPUT = "data"
@@ -62,7 +62,7 @@ def run_reward_audit(
     enriched = enrich(cleaned | {PAYMENTS.name: _with_unknown_zone(cleaned[PAYMENTS.name])})
     audited = with_row_ids(judge(enriched, as_of, UNKNOWN_ZONE))
 
-    with ScratchTable(audited, length=F.count("*"), unplaced=F.count(UNKNOWN_ZONE)) as report:
+    with PackedTable(audited, length=F.count("*"), unplaced=F.count(UNKNOWN_ZONE)) as report:
         if report.seen["unplaced"]:
             payment, zone = report.rows.select("transaction_id", UNKNOWN_ZONE).dropna().first()
             raise UnknownZoneError(f"payment {payment} has the unknown zone {zone!r}")
