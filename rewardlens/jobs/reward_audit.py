@@ -13,7 +13,7 @@ from rewardlens.plans.cleaned import clean_tables, register_views
 from rewardlens.plans.enrichment import ENRICHED_VIEW, UNKNOWN_ZONE, enrich
 from rewardlens.session import use_environment_credentials
 from rewardlens.sources import folders
-from rewardlens.sources.csv_files import read_csv, write_csv
+from rewardlens.sources.csv_files import read_csv, write_csv, write_one_csv
 from rewardlens.sources.schemas import PAYMENTS, REPORT_COLUMNS, SOURCE_TABLES, ddl
 from rewardlens.sources.scratch import PackedTable
 from rewardlens.sources.tables import Multiline, load_csv_tables
@@ -48,8 +48,8 @@ def run_reward_audit(
 ) -> int:
     """Audit ``input_prefix/NAME.csv`` as of a date (today by default); return the report's length.
 
-    The output folder is replaced by one headed CSV file, whatever its length. The audit runs in
-    parallel and only that last write is serial; without ``single_file`` each task writes a file.
+    The output folder is replaced by one headed CSV file, whatever its length. On a mounted file
+    system all tasks write it, elsewhere one does; without ``single_file`` each task writes a file.
     Nothing is replaced until the whole report has been computed, so bad input leaves the previous
     report in place. The cleaned tables and the enriched referrals stay available to SQL as
     temporary views.
@@ -68,8 +68,10 @@ def run_reward_audit(
             raise UnknownZoneError(f"payment {payment} has the unknown zone {zone!r}")
         register_views(cleaned | {ENRICHED_VIEW: enriched.drop(UNKNOWN_ZONE)})
         length, rows = report.seen["length"], report.rows.drop(UNKNOWN_ZONE)
-        # The rows are saved already, so one task can read them in turn without a shuffle.
-        write_csv(rows.coalesce(1) if single_file else rows, output_path, replace=True)
+        if single_file:
+            write_one_csv(rows, output_path)
+        else:
+            write_csv(rows, output_path, replace=True)
     log.info("Wrote %d report rows to %s", length, output_path)
     return length
 

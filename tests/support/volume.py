@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 class Volume:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
+    last_stage_tasks: int = 0
 
 
 @contextmanager
@@ -26,8 +27,9 @@ def measured(spark: SparkSession) -> Iterator[Volume]:
     context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for number in {number for job in jobs for number in job.stageIds}:
-        if tracker.getStageInfo(number):
+    for number in sorted({number for job in jobs for number in job.stageIds}):
+        if info := tracker.getStageInfo(number):
+            volume.last_stage_tasks = info.numTasks
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
             volume.shuffled_rows += stage.shuffleWriteRecords()
             volume.shuffled_bytes += stage.shuffleWriteBytes()
