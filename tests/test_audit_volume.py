@@ -3,11 +3,14 @@
 import pytest
 
 from rewardlens.jobs import export
+from rewardlens.operators import dedup
 from rewardlens.operators.joins import lookup_all
-from rewardlens.sources.schemas import PAYMENTS, REFERRALS
+from rewardlens.plans import enrichment
+from rewardlens.plans.cleaned import clean_table
+from rewardlens.sources.schemas import GRANT_LOGS, PAYMENTS, REFERRALS
 from rewardlens.sources.tables import open_tables
 from tests.support.compare import assert_same_rows
-from tests.support.volume import measured
+from tests.support.volume import measured, volume_of
 from tests.test_joins import text_table
 
 ROWS = 1_000
@@ -17,6 +20,7 @@ ROWS = 1_000
     "query",
     [
         export.report_pseudonymized_export,
+        enrichment.enriched_rows,
     ],
 )
 def test_unpaid_referrals_are_not_shuffled_to_meet_payments(cluster_like, empty, query):
@@ -39,3 +43,21 @@ def test_rows_that_pass_a_join_by_are_all_kept(cluster_like):
     found = lookup_all(left, right, ["key"], spread_by=["id"], pairs_per_salt=4, often_null=True)
     assert found.columns == ["id", "key", "value"]
     assert_same_rows(found, left.join(right, "key", "left").select(*found.columns))
+
+
+def test_repeated_log_rows_are_dropped_where_they_are_ranked(cluster_like):
+    logs = text_table(cluster_like, GRANT_LOGS, 2 * ROWS, id="id", user_referral_id="id div 2")
+    cleaned = clean_table(logs, GRANT_LOGS)
+    # Each key is counted, and each row is ranked.
+    assert volume_of(cleaned).shuffled_rows < 3.1 * ROWS
+    assert_same_rows(cleaned.select("id"), [(2 * number,) for number in range(ROWS)])
+
+
+def test_repeats_of_a_crowded_key_are_dropped_before_the_shuffle(cluster_like, monkeypatch):
+    monkeypatch.setattr(dedup, "CROWDED_ROWS", 5)
+    rows = cluster_like.range(6 * ROWS, numPartitions=2).selectExpr(
+        "id", "nullif(id % 2, 0) AS key", "nullif(id % 3, 0) AS at", "id % 12 < 6 AS flag"
+    )
+    latest = dedup.latest_per_key(rows, ["key"], "at", "id")
+    assert volume_of(latest).shuffled_rows < 100
+    assert_same_rows(latest.select("id"), [(2,), (5,), (8,), (11,)])
