@@ -21,6 +21,7 @@ ROWS = 1_000
     [
         export.report_pseudonymized_export,
         enrichment.enriched_rows,
+        enrichment.referral_enrichment,
     ],
 )
 def test_unpaid_referrals_are_not_shuffled_to_meet_payments(cluster_like, empty, query):
