@@ -7,6 +7,7 @@ from rewardlens.operators import dedup
 from rewardlens.operators.joins import lookup_all
 from rewardlens.plans import enrichment
 from rewardlens.plans.cleaned import clean_table
+from rewardlens.plans.steps import joining
 from rewardlens.sources.schemas import GRANT_LOGS, PAYMENTS, REFERRALS
 from rewardlens.sources.tables import open_tables
 from tests.support.compare import assert_same_rows
@@ -22,6 +23,7 @@ ROWS = 1_000
         export.report_pseudonymized_export,
         enrichment.enriched_rows,
         enrichment.referral_enrichment,
+        joining.referrals_with_all_sides,
     ],
 )
 def test_unpaid_referrals_are_not_shuffled_to_meet_payments(cluster_like, empty, query):
