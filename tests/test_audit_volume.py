@@ -5,7 +5,7 @@ import pytest
 from rewardlens.jobs import export
 from rewardlens.operators import dedup
 from rewardlens.operators.joins import lookup_all
-from rewardlens.plans import enrichment
+from rewardlens.plans import audit, enrichment
 from rewardlens.plans.cleaned import clean_table
 from rewardlens.plans.steps import joining
 from rewardlens.sources.schemas import GRANT_LOGS, PAYMENTS, REFERRALS
@@ -24,6 +24,7 @@ ROWS = 1_000
         enrichment.enriched_rows,
         enrichment.referral_enrichment,
         joining.referrals_with_all_sides,
+        audit.audit_report,
     ],
 )
 def test_unpaid_referrals_are_not_shuffled_to_meet_payments(cluster_like, empty, query):
