@@ -7,7 +7,7 @@ from rewardlens.operators import dedup
 from rewardlens.operators.joins import lookup_all
 from rewardlens.plans import audit, enrichment
 from rewardlens.plans.cleaned import clean_table
-from rewardlens.plans.steps import joining
+from rewardlens.plans.steps import findings, joining
 from rewardlens.sources.schemas import GRANT_LOGS, PAYMENTS, REFERRALS
 from rewardlens.sources.tables import open_tables
 from tests.support.compare import assert_same_rows
@@ -25,6 +25,7 @@ ROWS = 1_000
         enrichment.referral_enrichment,
         joining.referrals_with_all_sides,
         audit.audit_report,
+        findings.report_without_ids,
     ],
 )
 def test_unpaid_referrals_are_not_shuffled_to_meet_payments(cluster_like, empty, query):
