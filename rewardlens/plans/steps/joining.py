@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rewardlens.plans import enrichment
-from rewardlens.plans.cleaned import clean_table, clean_tables
+from rewardlens.plans.cleaned import clean_for_joins, clean_table
 from rewardlens.sources.schemas import (
     GRANT_LOGS,
     LEADS,
@@ -61,7 +61,7 @@ def referrals_with_lead(spark: SparkSession, source: Source) -> DataFrame:
 
 def referrals_with_all_sides(spark: SparkSession, source: Source) -> DataFrame:
     """Each referral with all six sides, before its own times are localised."""
-    return enrichment.join_sides(clean_tables(open_tables(spark, source)))
+    return enrichment.join_sides(clean_for_joins(open_tables(spark, source)))
 
 
 def enriched_rows_by_status(spark: SparkSession, source: Source) -> DataFrame:
