@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rewardlens.functions.clock import is_known_zone
 from rewardlens.plans.audit import judge, with_row_ids
-from rewardlens.plans.cleaned import clean_tables, register_views
+from rewardlens.plans.cleaned import clean_for_joins, clean_tables, register_views
 from rewardlens.plans.enrichment import ENRICHED_VIEW, UNKNOWN_ZONE, enrich
 from rewardlens.session import use_environment_credentials
 from rewardlens.sources import folders
@@ -58,7 +58,8 @@ def run_reward_audit(
     _require_replaceable(spark, output_path, input_prefix)
 
     log.info("Reading the exports under %s", input_prefix)
-    cleaned = clean_tables(load_csv_tables(spark, input_prefix, multiline=multiline))
+    tables = load_csv_tables(spark, input_prefix, multiline=multiline)
+    cleaned = clean_for_joins(tables)
     enriched = enrich(cleaned | {PAYMENTS.name: _with_unknown_zone(cleaned[PAYMENTS.name])})
     audited = with_row_ids(judge(enriched, as_of, UNKNOWN_ZONE))
 
@@ -66,7 +67,7 @@ def run_reward_audit(
         if report.seen["unplaced"]:
             payment, zone = report.rows.select("transaction_id", UNKNOWN_ZONE).dropna().first()
             raise UnknownZoneError(f"payment {payment} has the unknown zone {zone!r}")
-        register_views(cleaned | {ENRICHED_VIEW: enriched.drop(UNKNOWN_ZONE)})
+        register_views(clean_tables(tables) | {ENRICHED_VIEW: enriched.drop(UNKNOWN_ZONE)})
         length, rows = report.seen["length"], report.rows.drop(UNKNOWN_ZONE)
         if single_file:
             write_one_csv(rows, output_path)

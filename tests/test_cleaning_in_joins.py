@@ -3,28 +3,34 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rewardlens.jobs.reward_audit import run_reward_audit
 from rewardlens.operators import dedup, joins
-from rewardlens.plans import enrichment
+from rewardlens.plans import audit, enrichment
 from rewardlens.plans.steps import joining
 from rewardlens.sources.schemas import GRANT_LOGS, MEMBERS, PAYMENTS, REFERRALS
 from tests.support.compare import ask, assert_same_rows
-from tests.support.tables import write_tables
+from tests.support.tables import write_csv_tables, write_tables
 from tests.support.volume import measured, volume_of
 from tests.test_joins import largest_task_share
 
 ROWS = 1_000
+# Three joins each count and shuffle two sides, and the log's keys are counted for its ranking.
+NEEDED_ROWS = (3 * 2 * 2 + 1) * ROWS
 
 
-@pytest.fixture(scope="module")
-def matched(tmp_path_factory) -> str:
+def matched_rows() -> dict:
     """Each referral has one log row, one referrer and one payment."""
     keys = [str(number) for number in range(ROWS)]
     tables = {
         spec.name: [{spec.key: key} for key in keys] for spec in (GRANT_LOGS, MEMBERS, PAYMENTS)
     }
     links = ("referral_id", "referrer_id", "transaction_id")
-    tables[REFERRALS.name] = [dict.fromkeys(links, key) for key in keys]
-    return write_tables(tmp_path_factory.mktemp("matched"), **tables)
+    return tables | {REFERRALS.name: [dict.fromkeys(links, key) for key in keys]}
+
+
+@pytest.fixture(scope="module")
+def matched(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("matched"), **matched_rows())
 
 
 @pytest.mark.parametrize(
@@ -32,13 +38,22 @@ def matched(tmp_path_factory) -> str:
     [
         enrichment.referral_enrichment,
         joining.referrals_with_all_sides,
+        audit.audit_report,
     ],
 )
 def test_dropping_repeats_takes_no_shuffle_of_its_own(cluster_like, matched, query):
     with measured(cluster_like) as volume:
         assert len(query(cluster_like, matched).collect()) == ROWS
-    # Three joins each count and shuffle two sides, and the log's keys are counted for its ranking.
-    assert volume.shuffled_rows <= (3 * 2 * 2 + 1) * ROWS
+    assert volume.shuffled_rows <= NEEDED_ROWS
+
+
+def test_csv_files_are_cleaned_in_the_joins_too(cluster_like, tmp_path):
+    prefix = write_csv_tables(tmp_path / "exports", **matched_rows())
+    with measured(cluster_like) as volume:
+        assert run_reward_audit(cluster_like, prefix, str(tmp_path / "report")) == ROWS
+    assert volume.shuffled_rows < 1.01 * NEEDED_ROWS
+    for spec in (REFERRALS, GRANT_LOGS, MEMBERS, PAYMENTS):
+        assert cluster_like.table(spec.name).columns == list(spec.columns)
 
 
 @pytest.mark.parametrize("crowded_rows", [2, 10_000])
