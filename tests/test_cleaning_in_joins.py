@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from rewardlens.jobs.reward_audit import run_reward_audit
 from rewardlens.operators import dedup, joins
-from rewardlens.plans import audit, enrichment
+from rewardlens.plans import audit, cleaned, enrichment
 from rewardlens.plans.steps import findings, joining
 from rewardlens.sources.schemas import GRANT_LOGS, MEMBERS, PAYMENTS, REFERRALS
 from tests.support.compare import ask, assert_same_rows
+from tests.support.session import raw
 from tests.support.tables import write_csv_tables, write_tables
 from tests.support.volume import measured, volume_of
 from tests.test_joins import largest_task_share
@@ -48,6 +49,28 @@ def test_dropping_repeats_takes_no_shuffle_of_its_own(cluster_like, matched, que
     assert volume.shuffled_rows <= NEEDED_ROWS
 
 
+def test_the_logs_keys_are_counted_once_for_its_join_and_its_ranking(cluster_like, matched):
+    volume = volume_of(findings.report_without_ids(cluster_like, matched))
+    assert volume.shuffled_rows <= NEEDED_ROWS - ROWS
+
+
+def test_counting_a_key_takes_few_bytes(cluster_like):
+    keys = cluster_like.range(100 * ROWS, numPartitions=2).selectExpr("uuid() AS key")
+    volume = volume_of(joins.plan_grids(keys, keys.limit(0)))
+    assert volume.shuffled_bytes < 11 * 100 * ROWS
+
+
+def test_tied_log_rows_are_spread_by_the_grids_of_their_join(cluster_like, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_SALT", 10)
+    monkeypatch.setattr(dedup, "CROWDED_ROWS", 10)
+    tied = [{GRANT_LOGS.key: "a", "is_reward_granted": str(number)} for number in range(ROWS)]
+    logs = raw(cluster_like, GRANT_LOGS.name, tied)
+    keys = logs.select(GRANT_LOGS.key)
+    latest = cleaned.latest_logged(logs, joins.plan_grids(keys.limit(0), keys))
+    assert largest_task_share(latest) < 0.3
+    assert_same_rows(latest.select(*logs.columns), logs)
+
+
 def test_csv_files_are_cleaned_in_the_joins_too(cluster_like, tmp_path):
     prefix = write_csv_tables(tmp_path / "exports", **matched_rows())
     with measured(cluster_like) as volume:
